@@ -71,6 +71,13 @@ def is_small(df: DataFrame) -> bool:
     return limit >= 0 and int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def widen(df: DataFrame, size_like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small input ahead of costly per-row work; a large one has splits enough."""
+    if not is_small(df if size_like is None else size_like):
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "id")
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that costs far more than its input's size suggests."""
     spark = df.sparkSession

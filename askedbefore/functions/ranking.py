@@ -34,23 +34,24 @@ def assemble_scores(entries: Column, num_classes: Column) -> Column:
 
 
 def true_class_rank(scores: Column, label: Column) -> Column:
-    """The place, from 1, of class ``label``; counted without sorting."""
-
-    def place(values: Column) -> Column:
-        own = values[label]
-        return F.size(F.filter(values, lambda score, i: (score > own) | ((score == own) & (i < label)))) + 1
-
-    return let(scores, place)
+    """The place, from 1, of class ``label``: after all higher scores, and after equal ones with a lower label."""
+    own = scores[label]
+    first_place_of_own_score = F.array_position(F.sort_array(scores, asc=False), own).cast("int")
+    return first_place_of_own_score + _occurrences(F.slice(scores, 1, label), own)
 
 
 def tied_classes(scores: Column, label: Column) -> Column:
     """How many other classes score exactly what class ``label`` scores."""
-    return let(scores, lambda values: F.size(F.filter(values, lambda score: score == values[label])) - 1)
+    return _occurrences(scores, scores[label]) - 1
+
+
+def _occurrences(scores: Column, score: Column) -> Column:
+    return F.size(scores) - F.size(F.array_remove(scores, score))
 
 
 def top_label(scores: Column) -> Column:
     """The label in first place."""
-    return let(scores, lambda values: (F.array_position(values, F.array_max(values)) - 1).cast("int"))
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
 def ranked_classes(scores: Column, k: int | None = None) -> Column:

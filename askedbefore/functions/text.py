@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # One-line code blocks, and tags.
 TAGS_PATTERN = r"<pre><code>.*?</code></pre>|<[^>]+>"
 # All code blocks, links with their text, tags, and bare URLs.
-NON_PROSE_PATTERN = r"(?is)<(?:pre(?!\w)[^>]*+>.*?</pre>|a(?!\w)[^>]*+>.*?</a>|[^>]++>)|https?://[^\s<]+"
+NON_PROSE_PATTERN = r"(?is:<pre(?!\w)[^>]*+>.*?</pre>|<a(?!\w)[^>]*+>.*?</a>|<[^>]++>|https?://[^\s<]+)"
 
 
 def strip_markup(body: Column) -> Column:
@@ -21,11 +21,12 @@ def strip_markup(body: Column) -> Column:
 
 def clean_text(body: Column) -> Column:
     """Thorough cleaning: keep only the prose, without code blocks, links, tags or URLs, singly spaced."""
-    return F.trim(F.regexp_replace(_prose(body), r"\s{2,}|[^\S ]", " "))
+    return F.trim(F.regexp_replace(_prose(body), " {2,}", " "))
 
 
 def _prose(body: Column) -> Column:
-    return F.regexp_replace(body, NON_PROSE_PATTERN, " ")
+    """Turn what is not prose, and all white space, into spaces. The lookahead skips most characters at once."""
+    return F.regexp_replace(body, rf"(?=[<hH\t-\r])(?:{NON_PROSE_PATTERN}|\s+)", " ")
 
 
 def lower_case(text: Column) -> Column:
@@ -46,8 +47,8 @@ def tokenize(text: Column, keep_empty: bool = False) -> Column:
 
 
 def prose_tokens(body: Column) -> Column:
-    """The tokens of :func:`clean_text`, without the pass that only tidies its white space."""
-    return tokenize(_prose(body))
+    """``tokenize(clean_text(body))``, with one regular expression in place of three."""
+    return F.array_remove(F.split(lower_case(_prose(F.coalesce(body, F.lit("")))), " "), "")
 
 
 def english_stop_words() -> tuple[str, ...]:

@@ -11,7 +11,7 @@ from askedbefore.execution import collect_at_most, concurrently, materialize, un
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.models.features import MAX_TAGS
 from askedbefore.operators.ranking import merge_class_scores
-from askedbefore.operators.similarity import ROW_KEY, centroid_scores, overlap_scores
+from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
 from askedbefore.operators.splitting import ModelSets, class_count
 
 FEATURES = ["cosine", "behind_best", "overlap", "popularity"]
@@ -26,7 +26,7 @@ def boosted_scores(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int =
     features are counted instead of repeated, so the trees are grown on a small table however large the data.
     """
     keys = [*ROW_KEY, "split"]
-    cosines = centroid_scores(sets.rows, sets).withColumnRenamed("scores", "cosines")
+    cosines = Centroids.fit(sets).leave_one_out_scores().withColumnRenamed("scores", "cosines")
     overlaps = overlap_scores(sets.rows.select(*keys, "terms"), sets).withColumnRenamed("scores", "overlaps")
     candidates = _candidates(materialize(cosines.join(overlaps, keys)), keys)
     is_relevant = (F.col("class_label") == F.col("label")).cast("double").alias("relevant")
@@ -48,7 +48,7 @@ def boosted_scores(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int =
     contested = [tag for tag, size in sizes.items() if size > 1]
     certain = held_out.where(~F.col("tag").isin(contested)).select(*ROW_KEY, "class_label", F.lit(1.0).alias("score"))
     scores = union_all([certain, *concurrently(sets.rows.sparkSession, score, contested)])
-    return merge_class_scores(scores, ROW_KEY, sets.classes)
+    return merge_class_scores(sets.test.select(ROW_KEY), scores, ROW_KEY, sets.classes)
 
 
 def _candidates(similarities: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ROWS_PER_BATCH = 512
-# exp() overflows above 709.
-MAX_EXPONENT = 700.0
+# Beyond this margin the loss is linear or nil; clipping keeps exp() within the fast range of single precision.
+MAX_EXPONENT = 30
 
 # (number of rows, used columns, positions of the non-zero cells, their values)
 Batch = tuple[int, np.ndarray, np.ndarray, np.ndarray]
@@ -35,7 +35,7 @@ def batches(tags: pa.Array, indices: pa.Array, values: pa.Array) -> Iterator[tup
 
 def _margins(batch: Batch, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count, columns, cells, values = batch
-    dense = np.zeros((count, len(columns)))
+    dense = np.zeros((count, len(columns)), coefficients.dtype)
     dense.reshape(-1)[cells] = values
     return dense, dense @ coefficients[:, columns].T + coefficients[:, -1]
 
@@ -43,7 +43,8 @@ def _margins(batch: Batch, coefficients: np.ndarray) -> tuple[np.ndarray, np.nda
 def probabilities(batch: Batch, coefficients: np.ndarray) -> np.ndarray:
     """Every classifier's probability for every row."""
     _, margins = _margins(batch, coefficients)
-    return 1 / (1 + np.exp(np.minimum(-margins, MAX_EXPONENT)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margins))
 
 
 def add_loss(
@@ -54,11 +55,13 @@ def add_loss(
     ``side_weights`` gives each classifier's weight for a negative and for a positive row.
     """
     dense, margins = _margins(batch, coefficients)
-    np.negative(margins, out=margins, where=is_positive)
-    odds = np.exp(np.minimum(margins, MAX_EXPONENT))
-    weights = np.where(is_positive, side_weights[:, 1], side_weights[:, 0])
+    positives = np.nonzero(is_positive)
+    weights = np.tile(side_weights[:, 0].astype(margins.dtype), (len(margins), 1))
+    weights[positives] = side_weights[positives[1], 1]
+    margins[positives] *= -1
+    odds = np.exp(np.clip(margins, -MAX_EXPONENT, MAX_EXPONENT))
     errors = weights * odds / (1 + odds)
-    np.negative(errors, out=errors, where=is_positive)
+    errors[positives] *= -1
     total[:, batch[1]] += errors.T @ dense
     total[:, -2] += errors.sum(axis=0)
-    total[:, -1] += np.einsum("rk,rk->k", weights, np.maximum(np.log1p(odds), margins))
+    total[:, -1] += np.einsum("rk,rk->k", weights, np.maximum(np.log(1 + odds), margins))

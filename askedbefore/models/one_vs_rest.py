@@ -165,7 +165,9 @@ class _TagFit:
     def request(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The labels, trial coefficients and row weights of the classifiers that are not finished yet."""
         active = self.optimizer.active
-        return self.labels[active], self.optimizer.trial[active] * self._scale, self._side_weights[active]
+        # Single precision halves the time of a pass; the sums over batches stay in double precision.
+        coefficients = (self.optimizer.trial[active] * self._scale).astype(np.float32)
+        return self.labels[active], coefficients, self._side_weights[active]
 
     def update(self, total: np.ndarray) -> None:
         """Add the penalty to the summed gradient and loss of the last request, and take a step."""

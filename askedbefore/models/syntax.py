@@ -1,4 +1,4 @@
-"""Features that describe how a question is written, alone or next to what it says."""
+"""Features that describe how a question is written, next to what it says."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from askedbefore.models.features import DEFAULT_NUM_FEATURES, hashing_tf
 
 @dataclass(frozen=True)
 class SyntaxFeatures:
-    """Counts syntax tokens in buckets of their own, after ``num_features`` buckets of terms, which may be 0."""
+    """Counts syntax tokens in buckets of their own, after ``num_features`` buckets of terms."""
 
     stop_words: Sequence[str] | None = None
     num_features: int = DEFAULT_NUM_FEATURES
@@ -25,9 +25,10 @@ class SyntaxFeatures:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``text`` by ``vector``."""
         keys = [column for column in rows.columns if column != "text"]
-        parts = {"syntax": (syntax_tokens(F.col("text")), self.syntax_features)}
-        if self.num_features:
-            parts = {"terms": (terms(F.col("text"), self.stop_words), self.num_features), **parts}
+        parts = {
+            "terms": (terms(F.col("text"), self.stop_words), self.num_features),
+            "syntax": (syntax_tokens(F.col("text")), self.syntax_features),
+        }
         for name, (tokens, buckets) in parts.items():
             rows = hashing_tf(rows.withColumn(name, tokens), buckets, name, f"{name}_counts")
         assembler = VectorAssembler(inputCols=[f"{name}_counts" for name in parts], outputCol="vector")

@@ -1,24 +1,30 @@
-"""Word vectors learned from the forum's own questions, as features for a ranker."""
+"""Word vectors learned from the forum's own questions, as features for a ranker.
+
+The method is random indexing (Kanerva, Kristoferson and Holst, "Random Indexing of Text Samples for Latent
+Semantic Analysis", 2000). Every question gets a random signature of plus and minus ones, and a word's vector
+sums the signatures of the questions that use it, so words used together point the same way. That is a single
+aggregation over any vocabulary, whereas MLlib's Word2Vec has to hold its whole vocabulary in one process.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import literal_rows, materialize, spread
+from askedbefore.execution import materialize, spread
+from askedbefore.functions.text import inverse_document_frequency, terms
 from askedbefore.operators.skew import lookup_join
 from askedbefore.operators.vocabulary import with_terms
 from askedbefore.sources.tables import Table
 
-MIN_WORD_COUNT = 3
-# Word2Vec broadcasts two matrices of words by dimensions; this bounds each at 64 MB.
-MAX_MATRIX_CELLS = 16_000_000
+# A word of fewer questions than this would only echo their signatures.
+MIN_QUESTIONS = 3
+HASH_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -37,45 +43,27 @@ class MeanWordVectors:
         """Replace ``text`` by ``vector``. The other columns, ``id`` among them, must identify a row."""
         keys = ["id", *(column for column in rows.columns if column not in ("id", "text"))]
         table = Table(rows.sparkSession, self.folder)
-        used = with_terms(spread(rows, "id"), self.stop_words).select(*keys, F.explode_outer("terms").alias("term"))
-        zeros = array_to_vector(F.array_repeat(F.lit(0.0), self.dimensions))
-        totals = (
+        used = spread(materialize(with_terms(rows, self.stop_words)), "id").select(*keys, F.explode_outer("terms").alias("term"))
+        # Plain averages stay in Spark's hash aggregation, which a vector-valued aggregate would leave.
+        means = [F.coalesce(F.avg(F.col("vector")[n]), F.lit(0.0)) for n in range(self.dimensions)]
+        return (
             lookup_join(used, table.read(table.manifest(self.version)), "term", "left", spread_by="id")
             .groupBy(*keys)
-            .agg(Summarizer.sum(F.coalesce("vector", zeros)).alias("total"), F.count("vector").alias("known"))
+            .agg(array_to_vector(F.array(*means)).alias("vector"))
         )
-        known = F.greatest("known", F.lit(1))
-        mean = F.transform(F.unwrap_udt("total")["values"], lambda total: total / known)
-        return totals.select(*keys, array_to_vector(mean).alias("vector"))
 
 
 def learn_word_vectors(
     questions: DataFrame, folder: str, stop_words: Sequence[str] | None = None, dimensions: int = 64, seed: int = 42
 ) -> MeanWordVectors:
-    """Fit skip-gram vectors to the ``text`` of ``questions`` and store them as a table of ``term, vector``."""
-    spark = questions.sparkSession
-    sentences = materialize(with_terms(spread(questions, "id"), stop_words))
-    min_count, has_words = _vocabulary_cut(sentences, MAX_MATRIX_CELLS // dimensions)
-    if has_words:
-        word2vec = Word2Vec(
-            inputCol="terms",
-            vectorSize=dimensions,
-            minCount=min_count,
-            numPartitions=spark.sparkContext.defaultParallelism,
-            stepSize=0.1,
-            seed=seed,
-        )
-        vectors = word2vec.fit(sentences).getVectors().withColumnRenamed("word", "term")
-    else:
-        nothing = literal_rows(spark, [], "term string, vector array<double>")
-        vectors = nothing.withColumn("vector", array_to_vector(F.col("vector")))
-    return MeanWordVectors(folder, Table(spark, folder).replace(vectors).manifest().version, dimensions, stop_words)
-
-
-def _vocabulary_cut(sentences: DataFrame, max_words: int) -> tuple[int, bool]:
-    """The lowest count that admits at most ``max_words`` words, and whether any word reaches it."""
-    counts = sentences.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.select("count").orderBy(F.desc("count")).limit(max_words + 1)
-    words, lowest, highest = commonest.agg(F.count("*"), F.min("count"), F.max("count")).first()
-    min_count = max(MIN_WORD_COUNT, lowest + 1) if words > max_words else MIN_WORD_COUNT
-    return min_count, words > 0 and highest >= min_count
+    """Learn vectors from the ``id`` and ``text`` of ``questions``, and store them as a table of ``term, vector``."""
+    hashes = [F.xxhash64(F.lit(seed + n), "id").alias(f"bits_{n}") for n in range(math.ceil(dimensions / HASH_BITS))]
+    uses = questions.select(*hashes, F.explode(F.array_distinct(terms(F.col("text"), stop_words))).alias("term"))
+    ones = [F.sum(F.getbit(f"bits_{n // HASH_BITS}", F.lit(n % HASH_BITS))) for n in range(dimensions)]
+    sums = uses.groupBy("term").agg(F.array(*ones).alias("ones"), F.count("*").alias("df"))
+    # A sum of df random signatures grows as the root of df. Undoing that leaves the IDF to set a word's pull.
+    df = F.col("df")
+    scale = inverse_document_frequency(F.lit(questions.count()), df) / F.sqrt(df)
+    vector = F.transform("ones", lambda count: ((2 * count - df) * scale).cast("float"))
+    table = Table(questions.sparkSession, folder).replace(sums.where(df >= MIN_QUESTIONS).select("term", vector.alias("vector")))
+    return MeanWordVectors(folder, table.manifest().version, dimensions, stop_words)

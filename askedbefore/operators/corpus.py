@@ -8,12 +8,13 @@ duplicate, into a class. Ids are joined first; bodies are attached once, at the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askedbefore.execution import is_small, materialize
 from askedbefore.operators.skew import first_per_group, lookup_join
 from askedbefore.sources.forum import Forum, with_parsed_date
 
@@ -124,10 +125,10 @@ def answer_classes(forum: Forum, rules: CorpusRules = CorpusRules()) -> DataFram
     return classes.select("tag", F.col("question_id").alias("original_id"), "answer_id")
 
 
-def class_members(edges: DataFrame, classes: DataFrame) -> DataFrame:
+def class_members(edges: DataFrame, classes: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Put the start of each edge into the classes of its end: ``(kind, tag, id, answer_id, original_id)``."""
     kind = F.when(F.col("id") == F.col("original_id"), "original").otherwise("duplicate")
-    members = lookup_join(edges, classes, "original_id", spread_by="id")
+    members = lookup_join(edges, classes, "original_id", spread_by="id", keys_like=keys_like)
     return members.select(kind.alias("kind"), "tag", "id", "answer_id", "original_id")
 
 
@@ -164,7 +165,7 @@ def labelled_pairs(forum: Forum, rules: CorpusRules = CorpusRules()) -> DataFram
 def pair_keys(forum: Forum, rules: CorpusRules = CorpusRules()) -> DataFrame:
     """The corpus without dates and texts: ``(kind, tag, id, answer_id, original_id)``."""
     edges = known_duplicate_edges(forum) if rules.text_from == "duplicate" else duplicate_edges(forum.post_links)
-    return class_members(_own_edges(forum).unionByName(edges), answer_classes(forum, rules))
+    return class_members(_own_edges(forum).unionByName(edges), answer_classes(forum, rules), keys_like=edges)
 
 
 def _own_edges(forum: Forum) -> DataFrame:
@@ -173,11 +174,15 @@ def _own_edges(forum: Forum) -> DataFrame:
 
 
 def _pairs(forum: Forum, edges: DataFrame, rules: CorpusRules) -> DataFrame:
-    members = class_members(edges, answer_classes(forum, rules))
+    links = duplicate_edges(forum.post_links)
+    members = class_members(edges, answer_classes(forum, rules), keys_like=links)
+    if rules.which == "all":
+        # A question with very many answers is hot too, and the links don't show that.
+        links = members = materialize(members)
     if rules.text_from == "duplicate":
-        return project_pairs(attach_text(members, forum.questions, keys_like=edges))
+        return project_pairs(attach_text(members, forum.questions, keys_like=links))
     texts = question_texts(forum.questions).withColumnRenamed("id", "original_id")
-    return project_pairs(lookup_join(members, texts, "original_id", spread_by="id", keys_like=edges))
+    return project_pairs(lookup_join(members, texts, "original_id", spread_by=["id", "answer_id"], keys_like=links))
 
 
 def duplicate_counts(forum: Forum) -> DataFrame:
@@ -191,6 +196,24 @@ def class_sizes(forum: Forum, tags: Sequence[str] = DEFAULT_TAGS) -> DataFrame:
     return classes.join(duplicate_counts(forum), "original_id", "left").fillna(0, "duplicates")
 
 
+def popular_classes(forum: Forum, edges: DataFrame, tags: Sequence[str], min_duplicates: int) -> DataFrame:
+    """The classes that at least ``min_duplicates`` of ``edges`` lead to, with that number of ``duplicates``.
+
+    Few originals are that popular. Finding them first lets the scans of answers and tags drop all others.
+    """
+    sizes = edges.groupBy(F.col("original_id").alias("id")).agg(F.count("*").alias("duplicates"))
+    popular = sizes.where(F.col("duplicates") >= min_duplicates)
+    popular = popular if is_small(popular) else materialize(popular)
+    parents = popular.select(F.col("id").alias("parent_id"))
+    narrowed = replace(
+        forum,
+        questions=forum.questions.join(popular, "id", "semi"),
+        answers=lookup_join(forum.answers, parents, "parent_id", "semi", spread_by="id"),
+        question_tags=forum.question_tags.join(popular, "id", "semi"),
+    )
+    return answer_classes(narrowed, CorpusRules(tags)).join(popular.withColumnRenamed("id", "original_id"), "original_id")
+
+
 def most_used_tags(forum: Forum, count: int) -> list[str]:
     """The ``count`` tags that most known questions have; ties go by code point order."""
     tags = filter_tags(forum.question_tags, keep=None)

@@ -7,7 +7,7 @@ shared scratch space, which keeps plans short and lets the job outlive lost exec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, union_all
@@ -57,14 +57,14 @@ def chain_roots(edges: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """``(id, group_id, group_size)`` for every end of an edge, where ``group_id`` is its group's lowest id.
 
-    In each pass every node takes the name of its neighbour of lowest hash, itself included, and edges inside one
-    name vanish. Hashing makes a steady share of the nodes merge whatever the order of the ids (Boegeholz, Brand
-    and Todor, "In-database Connected Component Analysis", ICDE 2020).
+    In each pass every node takes the name of a node at most two edges away, and edges within one name vanish.
+    Choosing by hash makes a steady share of the nodes merge whatever the order of the ids, as in Boegeholz, Brand
+    and Todor, "In-database Connected Component Analysis", ICDE 2020.
     """
     remaining = materialize(edges.select(F.col("id").alias("a"), F.col("original_id").alias("b")))
     renamings = []
     while not renamings or not remaining.isEmpty():
-        renamings.append(materialize(_lowest_neighbours(remaining, seed=len(renamings))))
+        renamings.append(materialize(_shared_names(remaining, seed=len(renamings))))
         remaining = materialize(_contract(remaining, renamings[-1]))
 
     names = renamings.pop()
@@ -77,13 +77,20 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return lookup_join(names, groups, "name", spread_by="id").drop("name")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str):
+def _shared_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks its neighbour of lowest hash, and is named after the lower of its pick and its pick's pick.
+
+    Looking two steps ahead lets a much-duplicated original and all its duplicates agree in a single pass.
+    """
+
+    def priority(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
-    lower = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("id"), lower.alias("name"))
-    return offers.groupBy("id").agg(F.min_by("name", priority("name")).alias("name"))
+    both_ways = F.array(*(F.struct(F.col(a).alias("id"), F.col(b).alias("pick")) for a, b in ("ab", "ba")))
+    picks = edges.select(F.inline(both_ways)).groupBy("id").agg(F.min_by("pick", priority("pick")).alias("pick"))
+    onward = picks.select(F.col("id").alias("pick"), F.col("pick").alias("onward"))
+    name = F.when(priority("pick") < priority("onward"), F.col("pick")).otherwise(F.col("onward"))
+    return lookup_join(picks, onward, "pick", spread_by="id").select("id", name.alias("name"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:

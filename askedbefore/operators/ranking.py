@@ -14,16 +14,15 @@ from askedbefore.operators.skew import first_per_group, lookup_join
 from askedbefore.operators.splitting import class_count, with_tag_total
 
 
-def merge_class_scores(scores: DataFrame, keys: Sequence[str], classes: DataFrame) -> DataFrame:
-    """Line up rows of ``keys, class_label, score`` as one list ``scores`` per key, in one aggregation.
+def merge_class_scores(rows: DataFrame, scores: DataFrame, on: Sequence[str], classes: DataFrame) -> DataFrame:
+    """Give each of ``rows`` the list ``scores``, from rows of ``on, class_label, score``; absent ones are 0.
 
-    Classes without a row score 0. A row with a null ``class_label`` only keeps its key in the result.
+    One aggregation lines up all classes, where joining a table per class would take K - 1 joins.
     """
-    entry = F.when(F.col("class_label").isNotNull(), F.struct(F.col("class_label").alias("label"), "score"))
-    merged = scores.groupBy(*keys).agg(F.collect_list(entry).alias("entries"))
-    return with_tag_total(merged, classes, "num_classes").select(
-        *keys, assemble_scores(F.col("entries"), F.col("num_classes")).alias("scores")
-    )
+    entry = F.struct(F.col("class_label").alias("label"), "score")
+    merged = rows.join(scores.groupBy(*on).agg(F.collect_list(entry).alias("entries")), list(on), "left")
+    in_order = assemble_scores(F.coalesce("entries", F.array()), F.col("num_classes"))
+    return with_tag_total(merged, classes, "num_classes").select(*rows.columns, in_order.alias("scores"))
 
 
 def with_answer_id(rows: DataFrame, classes: DataFrame, label: str, name: str, spread_by: str = "id") -> DataFrame:

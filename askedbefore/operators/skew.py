@@ -20,19 +20,19 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: str | Sequence[str],
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` with hot keys; ``how`` is inner, left, semi or anti.
 
     If either side is small, Spark's own join is safe. Otherwise the keys of ``rows`` are counted, each hot
-    key is cut into slices by a hash of the column ``spread_by``, and its ``lookup`` rows are copied to every
+    key is cut into slices by a hash of the ``spread_by`` columns, and its ``lookup`` rows are copied to every
     slice. Other keys join as they are. ``keys_like`` is counted in place of ``rows`` if given: a cheaper
     DataFrame with about the same keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}.")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     counted = rows if keys_like is None else keys_like
     if is_small(lookup) or is_small(counted):
         return rows.join(lookup, keys, how)
@@ -56,20 +56,31 @@ def lookup_join(
         marked = side.join(F.broadcast(hot_keys), key == F.col("_hot_key"), "left")
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
-    salted = sliced(rows, F.pmod(F.xxhash64(spread_by), slices))
+    salted = sliced(rows, F.pmod(F.xxhash64(*_names(spread_by)), slices))
     copied = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def running_total(
-    df: DataFrame, name: str, value: Column, groups: Sequence[str], section: Column, order: Sequence[Column | str]
+    df: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    section: Column,
+    order: Sequence[Column | str],
+    size_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over a row and those before it in its group.
 
     A group is ordered by ``section`` and then by ``order``. Each section is summed by a task of its own and
-    is offset by the totals of the earlier sections, so no task ever holds a whole large group.
+    is offset by the totals of the earlier sections, so no task ever holds a whole large group. A small input
+    takes one plain window instead. The planner cannot size a join, so ``size_like`` may name its larger side.
     """
-    if is_small(df):
+    if is_small(df if size_like is None else size_like):
         return df.withColumn(name, F.sum(value).over(_up_to_row(groups, [section, *order])))
 
     rows = materialize(df.withColumns({"_section": section, "_value": value}))

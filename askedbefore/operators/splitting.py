@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import literal_rows, materialize
+from askedbefore.execution import literal_rows, materialize, widen
 from askedbefore.functions.labels import binarize_label, class_weights, shuffle_key, training_share
-from askedbefore.operators.corpus import CLASS_KEY, DEFAULT_TAGS, CorpusRules, attach_text, pair_keys
+from askedbefore.operators.corpus import CLASS_KEY, DEFAULT_TAGS, attach_text, known_duplicate_edges, popular_classes
 from askedbefore.operators.skew import lookup_join, running_total
 from askedbefore.sources.forum import Forum
 
@@ -29,10 +29,12 @@ class SplitRules:
     def __post_init__(self) -> None:
         if not 0 < self.train_fraction <= 1:
             raise ValueError(f"train_fraction must lie in (0, 1], not {self.train_fraction}.")
+        if self.threshold < 1:
+            raise ValueError("threshold must be at least 1, or every answered question would be a class.")
 
     def duplicates_needed(self) -> int:
-        """The fewest duplicates, at least one, with which a class of one original is kept: 27 by default."""
-        if self.threshold <= 1:
+        """The fewest duplicates with which a class of one original is kept: 27 by default."""
+        if self.threshold == 1:
             return 1
         return int((self.threshold - 1) / Decimal(str(self.train_fraction))) + 2
 
@@ -67,20 +69,22 @@ class ModelSets:
         return self.with_rows(materialize(self.rows))
 
 
-def shuffled_position(rows: DataFrame, strata: Sequence[str] = CLASS_KEY, seed: int = 42) -> DataFrame:
+def shuffled_position(
+    rows: DataFrame, strata: Sequence[str] = CLASS_KEY, seed: int = 42, size_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``position``: the row's place, from 0, in a repeatable shuffle of its stratum.
 
     The first three hex digits of the shuffle key cut even the largest stratum into 4,096 even sections.
     """
     key = shuffle_key(F.col("id"), seed)
-    numbered = running_total(rows, "position", F.lit(1), strata, F.substring(key, 1, 3), [key, "id"])
+    numbered = running_total(rows, "position", F.lit(1), strata, F.substring(key, 1, 3), [key, "id"], size_like)
     return numbered.withColumn("position", F.col("position") - 1)
 
 
 def stratified_rank(rows: DataFrame, strata: Sequence[str] = CLASS_KEY, seed: int = 42) -> DataFrame:
     """Add ``position``, ``stratum_size`` and ``split_rank``, the row's percent rank in its shuffled stratum."""
-    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_size")))
-    placed = shuffled_position(lookup_join(rows, sizes, strata, spread_by="id"), strata, seed)
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+    placed = shuffled_position(lookup_join(rows, sizes, strata, spread_by="id"), strata, seed, size_like=rows)
     return placed.withColumn("split_rank", F.col("position") / F.greatest(F.col("stratum_size") - 1, F.lit(1)))
 
 
@@ -107,17 +111,17 @@ def class_support(sizes: DataFrame, rules: SplitRules = SplitRules()) -> DataFra
     return counted.withColumn("kept", F.col("train_rows") > rules.threshold)
 
 
-def index_labels(classes: DataFrame) -> DataFrame:
+def index_labels(classes: DataFrame, size_like: DataFrame | None = None) -> DataFrame:
     """Add ``label``: 0 for each tag's class with most ``train_rows`` and so on, ties by answer id as text."""
     digits = F.col("answer_id").cast("string")
     section = F.struct((-F.col("train_rows")).alias("size"), F.substring(digits, 1, 2).alias("digits"))
-    numbered = running_total(classes, "label", F.lit(1), ["tag"], section, [digits])
+    numbered = running_total(classes, "label", F.lit(1), ["tag"], section, [digits], size_like)
     return numbered.withColumn("label", (F.col("label") - 1).cast("int"))
 
 
-def kept_classes(sizes: DataFrame, rules: SplitRules = SplitRules()) -> DataFrame:
+def kept_classes(sizes: DataFrame, rules: SplitRules = SplitRules(), size_like: DataFrame | None = None) -> DataFrame:
     """The classes that pass the threshold, with their support and labels."""
-    return materialize(index_labels(class_support(sizes, rules).where("kept").drop("kept")))
+    return materialize(index_labels(class_support(sizes, rules).where("kept").drop("kept"), size_like))
 
 
 def keep_frequent_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -139,20 +143,44 @@ def model_sets(pairs: DataFrame, rules: SplitRules = SplitRules()) -> ModelSets:
     sizes = pairs.groupBy(*CLASS_KEY).agg(
         F.count_if(is_original).alias("originals"), F.count_if(~is_original).alias("duplicates")
     )
-    classes = kept_classes(sizes, rules)
+    classes = kept_classes(sizes, rules, size_like=pairs)
     kept = keep_frequent_classes(pairs, classes.select(*CLASS_KEY, "label", "duplicates"))
-    duplicates = shuffled_position(kept.where(~is_original), CLASS_KEY, rules.seed)
-    duplicates = duplicates.withColumn("split", _side(F.col("duplicates"), rules)).drop("position")
-    return ModelSets(
-        classes.select(*CLASS_KEY, "label", "train_rows", "test_rows"),
-        training_union(duplicates, kept.where(is_original)).drop("duplicates"),
-    )
+    return _split(classes, kept.where(is_original), kept.where(~is_original), rules, size_like=pairs)
+
+
+def forum_classes(forum: Forum, tags: Sequence[str] = DEFAULT_TAGS, rules: SplitRules = SplitRules()) -> DataFrame:
+    """:func:`kept_classes` straight from the forum."""
+    edges = known_duplicate_edges(forum)
+    return kept_classes(popular_classes(forum, edges, tags, rules.duplicates_needed()), rules, size_like=edges)
+
+
+def forum_id_sets(forum: Forum, tags: Sequence[str] = DEFAULT_TAGS, rules: SplitRules = SplitRules()) -> ModelSets:
+    """What :func:`model_sets` gives for the forum's corpus, without its dates and texts.
+
+    The rest of the corpus, which is most of it, is never built.
+    """
+    edges = materialize(known_duplicate_edges(forum))
+    classes = kept_classes(popular_classes(forum, edges, tags, rules.duplicates_needed()), rules, size_like=edges)
+    labels = classes.select("original_id", *CLASS_KEY, "label", "duplicates")
+    originals = labels.withColumnRenamed("original_id", "id").withColumn("kind", F.lit("original"))
+    duplicates = lookup_join(edges, labels, "original_id", spread_by="id").drop("original_id")
+    return _split(classes, originals, duplicates.withColumn("kind", F.lit("duplicate")), rules, size_like=edges)
 
 
 def forum_model_sets(forum: Forum, tags: Sequence[str] = DEFAULT_TAGS, rules: SplitRules = SplitRules()) -> ModelSets:
-    """:func:`model_sets` straight from the forum: ids are split first, and only kept rows get their text."""
-    sets = model_sets(materialize(pair_keys(forum, CorpusRules(tags)).drop("original_id")), rules)
-    return sets.with_rows(attach_text(sets.stored().rows, forum.questions))
+    """:func:`forum_id_sets` with each row's ``date`` and ``text``, which are attached after the split."""
+    sets = forum_id_sets(forum, tags, rules).stored()
+    return sets.with_rows(widen(attach_text(sets.rows, forum.questions), size_like=forum.questions))
+
+
+def _split(
+    classes: DataFrame, originals: DataFrame, duplicates: DataFrame, rules: SplitRules, size_like: DataFrame
+) -> ModelSets:
+    """Both kinds of rows carry their class's ``label`` and number of ``duplicates``."""
+    placed = shuffled_position(duplicates, CLASS_KEY, rules.seed, size_like)
+    sides = placed.withColumn("split", _side(F.col("duplicates"), rules)).drop("position")
+    rows = training_union(sides, originals).drop("duplicates")
+    return ModelSets(classes.select(*CLASS_KEY, "label", "train_rows", "test_rows"), rows)
 
 
 def class_count(classes: DataFrame, tags: Sequence[str] | None = None) -> DataFrame:

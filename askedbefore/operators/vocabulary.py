@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize
+from askedbefore.execution import materialize, widen
 from askedbefore.functions.arrays import bag, neighbours
 from askedbefore.functions.text import inverse_document_frequency, terms
 from askedbefore.operators.corpus import CLASS_KEY, DEFAULT_TAGS, filter_tags, kept_tags, tag_lists
@@ -24,8 +24,8 @@ def with_terms(posts: DataFrame, stop_words: Sequence[str] | None, column: str =
 
 
 def tagged_questions(questions: DataFrame, question_tags: DataFrame, tags: Sequence[str] = DEFAULT_TAGS) -> DataFrame:
-    """``(id, tag_list, text)`` of the staged questions that have any of ``tags``."""
-    return tag_lists(question_tags, tags).join(questions.select("id", F.col("body").alias("text")), "id")
+    """``(id, text, tag_list)`` of the staged questions that have any of ``tags``."""
+    return widen(questions.select("id", F.col("body").alias("text"))).join(tag_lists(question_tags, tags), "id")
 
 
 def first_deliveries(incoming: DataFrame) -> DataFrame:

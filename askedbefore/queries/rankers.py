@@ -134,11 +134,10 @@ def boosted_answer_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def syntax_feature_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's average rank with terms, syntax features, or both; a negative ``rank_change`` beats terms."""
+    """Each tag's average rank without and with syntax features; a negative ``rank_change`` is a gain."""
     stop_words = read_stop_words(spark, data_dir)
     variants = {
         "terms": experiments.Variant(HashedTerms(stop_words)),
-        "syntax": experiments.Variant(SyntaxFeatures(num_features=0)),
         "terms_and_syntax": experiments.Variant(SyntaxFeatures(stop_words)),
     }
     compared = experiments.compare_variants(text_sets(spark, data_dir), DEFAULT_TAGS, variants)

@@ -9,7 +9,7 @@ from askedbefore.functions.ranking import tied_classes, top_label
 from askedbefore.operators import ranking
 from askedbefore.operators.corpus import DEFAULT_TAGS, original_pairs
 from askedbefore.operators.neighbours import similar_originals
-from askedbefore.operators.similarity import ROW_KEY, centroid_scores, overlap_scores
+from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
 from askedbefore.operators.splitting import ModelSets
 from askedbefore.operators.vocabulary import questions_to_match, with_terms
 from askedbefore.queries.inputs import term_sets
@@ -55,7 +55,7 @@ def baseline_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where closeness to each class's TF-IDF centroid ranks the right answer, and which answer comes first."""
     sets = term_sets(spark, data_dir).stored()
-    ranked = ranking.with_true_rank(centroid_scores(sets.test, sets)).select(
+    ranked = ranking.with_true_rank(Centroids.fit(sets).scores(sets.test)).select(
         "tag", "id", "answer_id", _own_score(), "true_rank", top_label(F.col("scores")).alias("top_label")
     )
     return ranking.with_answer_id(ranked, sets.classes, "top_label", "top_answer_id")

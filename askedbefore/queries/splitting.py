@@ -19,7 +19,7 @@ def _class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_sets(spark: SparkSession, data_dir: str) -> splitting.ModelSets:
-    return splitting.model_sets(materialize(pair_keys(Forum.read(spark, data_dir))))
+    return splitting.forum_id_sets(Forum.read(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def class_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map between each tag's labels and answer ids; label 0 is the largest class."""
-    return splitting.kept_classes(_class_sizes(spark, data_dir)).select("tag", "answer_id", "train_rows", "label")
+    return splitting.forum_classes(Forum.read(spark, data_dir)).select("tag", "answer_id", "train_rows", "label")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept class's positives and negatives, and the weights that balance its classifier."""
-    return splitting.class_balance(splitting.kept_classes(_class_sizes(spark, data_dir))).drop("label")
+    return splitting.class_balance(splitting.forum_classes(Forum.read(spark, data_dir))).drop("label")
 
 
 def weighted_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:

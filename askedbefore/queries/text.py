@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.execution import scratch_folder
+from askedbefore.execution import scratch_folder, widen
 from askedbefore.functions import text
 from askedbefore.models import features
 from askedbefore.operators import vocabulary
@@ -14,9 +14,12 @@ from askedbefore.queries.inputs import hashed_terms, tables, term_sets, text_set
 from askedbefore.sources.forum import read_stop_words, read_table
 
 
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return widen(read_table(spark, data_dir, "questions").select("id", "body"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions = read_table(spark, data_dir, "questions").select("id", "body")
-    return vocabulary.with_terms(questions, read_stop_words(spark, data_dir), "body")
+    return vocabulary.with_terms(_bodies(spark, data_dir), read_stop_words(spark, data_dir), "body")
 
 
 def _tagged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's number of tokens, and its terms: the tokens that are no stop words."""
-    tokenized = read_table(spark, data_dir, "questions").select("id", text.prose_tokens(F.col("body")).alias("tokens"))
+    tokenized = _bodies(spark, data_dir).select("id", text.prose_tokens(F.col("body")).alias("tokens"))
     terms = text.remove_stop_words(F.col("tokens"), read_stop_words(spark, data_dir))
     return tokenized.select("id", F.size("tokens").alias("token_count"), terms.alias("terms"))
 
