@@ -49,6 +49,33 @@ def average_rank(ranked: DataFrame, classes: DataFrame, tags: Sequence[str]) ->
     return class_count(classes, tags).join(means, "tag", "left")
 
 
+def hit_rates(ranked: DataFrame, places: Sequence[int] = (1, 3, 5, 10)) -> DataFrame:
+    """Per tag, the share of rows whose answer is within each of ``places``, and the mean reciprocal rank.
+
+    A few hopeless rows can dominate an average rank; these measures show what a short list would achieve.
+    """
+    rank = F.col("true_rank")
+    shares = [F.avg((rank <= place).cast("int")).alias(f"top_{place}_share") for place in places]
+    return ranked.groupBy("tag").agg(F.count("*").alias("test_rows"), *shares, F.avg(1 / rank).alias("reciprocal_rank"))
+
+
+def suggestion_cutoffs(ranked: DataFrame, cutoffs: Sequence[float] = (0.0, 0.5, 0.7, 0.8, 0.9, 0.95)) -> DataFrame:
+    """If only first answers scoring ``cutoff`` or more were shown: how many rows get one, and how many are right."""
+    firsts = ranked.select("tag", F.array_max("scores").alias("score"), (F.col("true_rank") == 1).alias("is_right"))
+    is_shown = F.col("score") >= F.col("cutoff")
+    shown, right = F.count_if(is_shown), F.count_if(is_shown & F.col("is_right"))
+    return (
+        firsts.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .groupBy("tag", "cutoff")
+        .agg(
+            shown.alias("shown_rows"),
+            right.alias("correct_rows"),
+            (shown / F.count("*")).alias("coverage"),
+            F.try_divide(right, shown).alias("precision"),
+        )
+    )
+
+
 def baseline_ranks(overlap_ranked: DataFrame, classes: DataFrame, tags: Sequence[str]) -> DataFrame:
     """How well class size alone ('popularity') and word overlap rank the test rows, next to pure chance."""
     ranks = overlap_ranked.select("tag", (F.col("label") + 1).alias("popularity"), F.col("true_rank").alias("overlap"))

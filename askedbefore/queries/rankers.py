@@ -82,6 +82,16 @@ def class_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.class_errors(trained.ranked_test_rows(), trained.sets.classes)
 
 
+def ranker_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tag's ranker has the right answer among its first one, three, five and ten."""
+    return ranking.hit_rates(_trained(spark, data_dir).ranked_test_rows())
+
+
+def suggestion_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage against precision on held-out duplicates, to choose how sure a shown suggestion must be."""
+    return ranking.suggestion_cutoffs(_trained(spark, data_dir).ranked_test_rows())
+
+
 def match_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trained answer of each new question's tags, ranked by saved rankers."""
     incoming = read_table(spark, data_dir, "incoming_questions")
@@ -133,6 +143,11 @@ def boosted_answer_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.average_rank(ranking.with_true_rank(boosted_scores(sets)), sets.classes, DEFAULT_TAGS)
 
 
+def ensemble_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's average rank by its classifiers, by its centroids, and by a blend of the two."""
+    return experiments.evaluate_ensemble(text_sets(spark, data_dir), DEFAULT_TAGS, hashed_terms(spark, data_dir))
+
+
 def syntax_feature_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's average rank without and with syntax features; a negative ``rank_change`` is a gain."""
     stop_words = read_stop_words(spark, data_dir)

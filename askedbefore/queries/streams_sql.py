@@ -12,8 +12,6 @@ SELECT id, {staged_time("creation_date")}, post_id, related_post_id, link_type_i
 FROM post_links WHERE id NOT IN (SELECT id FROM new_links)
 """
 
-DUPLICATE_PAIRS = f"WITH {BASICS} SELECT tag, id, answer_id, date, text FROM duplicate_rows"
-
 CLASS_GROWTH = f"""
 WITH {BASICS}, first_links AS (
     SELECT post_id AS id, related_post_id AS original_id, min(date) AS linked_at FROM marks GROUP BY ALL

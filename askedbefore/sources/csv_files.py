@@ -62,7 +62,7 @@ def csv_scan(
 
     A malformed record fails the job. A multi-line file is read by one task; other files are split.
     """
-    return spark.read.csv(
+    return spark.read.option("timeZone", "UTC").csv(
         path,
         schema=schema,
         inferSchema=schema is None,
@@ -83,14 +83,14 @@ def csv_scan_dates(spark: SparkSession, path: str, date_column: str, form: str =
     return df.withColumn(date_column, parse_timestamp(F.col(date_column), form))
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
+def csv_sink(df: DataFrame, path: str, encoding: str = ENCODING) -> None:
     """Write headed CSV files that :func:`csv_scan` reads back; times are UTC, to the millisecond."""
     df.write.option("timeZone", "UTC").csv(
         path,
         header=True,
         escape='"',
         nullValue=MISSING,
-        encoding=ENCODING,
+        encoding=encoding,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSS",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

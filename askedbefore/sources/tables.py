@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from askedbefore.execution import union_all
 from askedbefore.sources import files
 
-MAX_UPDATES = 16
+PARTS_PER_MERGE = 16
 
 
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str] = ("tag",), mode: str = "errorifexists",
@@ -102,18 +102,31 @@ class Table:
         return self._publish(df, Manifest(self.manifest().version), properties)
 
     def append(self, df: DataFrame, **properties) -> Table:
-        """Add ``df`` to the table."""
-        return self._publish(df, self.manifest(), properties)
+        """Add ``df`` to the table.
+
+        Every 16th write takes in the 15 parts before it, every 256th the 15 larger ones before those, and so on.
+        A table that a stream appends to for years therefore still has only a few dozen parts.
+        """
+        current = self.manifest()
+        if current.key:
+            raise ValueError("A table that has taken upserts cannot be appended to.")
+        absorbed, writes = 0, current.version + 1
+        while writes % PARTS_PER_MERGE == 0:
+            absorbed, writes = absorbed + PARTS_PER_MERGE - 1, writes // PARTS_PER_MERGE
+        if absorbed:
+            df = self.read(replace(current, parts=current.parts[-absorbed:])).unionByName(df)
+            current = replace(current, parts=current.parts[:-absorbed])
+        return self._publish(df, current, properties)
 
     def upsert(self, df: DataFrame, key: Sequence[str], **properties) -> Table:
         """Let the rows of ``df`` replace all stored rows with the same non-null ``key``, and add the others.
 
-        Only ``df`` is written; readers lay it over the older rows. Once :data:`MAX_UPDATES` of these have
+        Only ``df`` is written; readers lay it over the older rows. Once :data:`PARTS_PER_MERGE` of these have
         piled up, the table is rewritten as one part.
         """
         current = self.manifest()
-        self._publish(df, Manifest(current.version, current.parts, key), properties)
-        return self.replace(self.read(), **properties) if len(current.parts) >= MAX_UPDATES else self
+        self._publish(df, replace(current, key=key), properties)
+        return self.replace(self.read(), **properties) if len(current.parts) >= PARTS_PER_MERGE else self
 
     def _publish(self, df: DataFrame, kept: Manifest, properties: dict) -> Table:
         if kept.parts and self.partition_by:

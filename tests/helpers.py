@@ -3,9 +3,12 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest import mock
 
 import duckdb
 
+from askedbefore.execution import literal_rows
+from askedbefore.sources import files
 from askedbefore.sources.forum import SCHEMAS, table_path
 
 
@@ -74,3 +77,32 @@ def assert_same(actual, expected):
 def physical_plan(df):
     """The text of a DataFrame's plan, with the details of every scan."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """``expression`` applied to a column of ``values``, in their order."""
+    df = literal_rows(spark, enumerate(values), f"n int, value {data_type}")
+    return [result for _, result in rows(df.select("n", expression(df["value"]).alias("result")))]
+
+
+@contextmanager
+def failing_on(owner, method, should_fail):
+    """Stop a job with :class:`Stopped` when it calls ``method`` with arguments that ``should_fail`` picks."""
+    original = getattr(owner, method)
+
+    def guarded(*args, **kwargs):
+        if should_fail(*args):
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, guarded):
+        yield
+
+
+def stopping_before_publishing(name):
+    """Let a job write the data of the table whose folder ends in ``name``, and stop it before it is published."""
+    return failing_on(files, "publish_text", lambda spark, draft, path, text: f"{name}/_manifest" in path)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
