@@ -21,16 +21,23 @@ MAX_EXPONENT = 30
 Batch = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
-def batches(tags: pa.Array, indices: pa.Array, values: pa.Array) -> Iterator[tuple[str, np.ndarray, Batch]]:
-    """Cut sparse rows into batches of one tag: ``(tag, positions of the rows, batch)``."""
+def batches(tags: pa.Array, vectors: pa.StructArray) -> Iterator[tuple[str, np.ndarray, Batch]]:
+    """Cut unwrapped MLlib vectors into batches of one tag: ``(tag, positions of the rows, batch)``."""
     for tag in tags.unique().to_pylist():
         of_tag = np.flatnonzero(pc.equal(tags, tag).to_numpy(zero_copy_only=False))
         for start in range(0, len(of_tag), ROWS_PER_BATCH):
             rows = of_tag[start : start + ROWS_PER_BATCH]
-            row_indices = indices.take(rows)
-            columns, column_of = np.unique(row_indices.flatten().to_numpy(), return_inverse=True)
-            cells = pc.list_parent_indices(row_indices).to_numpy() * len(columns) + column_of
-            yield tag, rows, (len(rows), columns, cells, values.take(rows).flatten().to_numpy())
+            yield tag, rows, _batch(vectors.take(rows))
+
+
+def _batch(vectors: pa.StructArray) -> Batch:
+    values, sparse_indices = vectors.field("values"), vectors.field("indices")
+    row_of = pc.list_parent_indices(values).to_numpy()
+    # A dense vector lists no indices: each value's index is its place in the row.
+    indices = np.arange(len(row_of)) - values.offsets.to_numpy()[row_of]
+    indices[sparse_indices.is_valid().to_numpy(zero_copy_only=False)[row_of]] = sparse_indices.flatten().to_numpy()
+    columns, column_of = np.unique(indices, return_inverse=True)
+    return len(vectors), columns, row_of * len(columns) + column_of, values.flatten().to_numpy()
 
 
 def _margins(batch: Batch, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

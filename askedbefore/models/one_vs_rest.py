@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from askedbefore.execution import collect_at_most, literal_rows, scratch_folder
 from askedbefore.models import kernels
 from askedbefore.models.features import MAX_TAGS, FeatureSummary, Scaling, summarize_features
 from askedbefore.models.lbfgs import BatchedLbfgs
-from askedbefore.models.scoring import CLASSIFIER_SCHEMA, OneVsRestModel, sparse_columns
+from askedbefore.models.scoring import CLASSIFIER_SCHEMA, OneVsRestModel
 from askedbefore.operators.corpus import CLASS_KEY
 from askedbefore.sources import files
 from askedbefore.sources.tables import Table
@@ -129,13 +130,14 @@ def _cached_batches(train: DataFrame, rows: int) -> RDD:
     def pack(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             labels = chunk["label"].to_numpy()
-            for tag, positions, batch in kernels.batches(chunk["tag"], chunk["indices"], chunk["values"]):
+            for tag, positions, batch in kernels.batches(chunk["tag"], chunk["vector"]):
                 yield pa.record_batch({"packed": [pickle.dumps((tag, labels[positions], batch))]})
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, rows // kernels.ROWS_PER_BATCH + 1), math.ceil(rows / MAX_ROWS_PER_TASK))
-    spread_rows = train.repartition(tasks, "id", "answer_id").select("tag", "label", *sparse_columns())
-    packed = spread_rows.mapInArrow(pack, "packed binary").rdd
+    # A fixed order makes the sums, and so the classifiers, the same in every run.
+    ordered = train.repartition(tasks, "id", "answer_id").sortWithinPartitions("tag", "id", "answer_id")
+    packed = ordered.select("tag", "label", F.unwrap_udt("vector").alias("vector")).mapInArrow(pack, "packed binary").rdd
     return packed.map(lambda row: pickle.loads(row.packed)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -152,8 +154,9 @@ class _TagFit:
         scale = summary.scale(training.scaling)
         self._scale = np.append(scale, 1.0)
         self._penalty = np.append(np.full(len(scale), float(training.penalty)), 0.0)
-        self._mean = summary.mean * scale
-        self._curvature = summary.variance * scale**2 + 4 * training.penalty + 1e-6
+        # The last digits of the moments depend on the order of their sums, and must not steer the search.
+        self._mean = summary.mean.astype(np.float32) * scale
+        self._curvature = summary.variance.astype(np.float32) * scale**2 + 4 * training.penalty + 1e-6
         start = np.zeros((len(classes), len(scale) + 1))
         self.optimizer = BatchedLbfgs(start, self._precondition, training.max_iterations, training.tolerance)
 

@@ -26,13 +26,6 @@ MAX_BROADCAST_COEFFICIENTS = 8_000_000
 COEFFICIENT_GRID = 2.0**-36
 
 
-def sparse_columns(vector: str = "vector") -> tuple[Column, Column]:
-    """The ``indices`` and ``values`` of an MLlib vector, sparse or dense, as plain arrays."""
-    parts = F.unwrap_udt(vector)
-    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
-    return indices.alias("indices"), parts["values"].alias("values")
-
-
 @dataclass(frozen=True)
 class OneVsRestModel:
     """One logistic classifier per tag and class, as rows of :data:`CLASSIFIER_SCHEMA`.
@@ -87,13 +80,13 @@ class OneVsRestModel:
 
 def _scores(matrices: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
-    def score(tags: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+    def score(tags: pa.Array, vectors: pa.Array) -> pa.Array:
         positions, lists = [np.zeros(0, dtype=int)], [pa.array([], pa.list_(pa.float64()))]
-        for tag, rows, batch in kernels.batches(tags, indices, values):
+        for tag, rows, batch in kernels.batches(tags, vectors):
             scores = kernels.probabilities(batch, matrices.value[tag])
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * scores.shape[1]
             positions.append(rows)
             lists.append(pa.ListArray.from_arrays(offsets, scores.ravel()))
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
 
-    return score("tag", *sparse_columns())
+    return score("tag", F.unwrap_udt("vector"))

@@ -44,8 +44,9 @@ class MeanWordVectors:
         keys = ["id", *(column for column in rows.columns if column not in ("id", "text"))]
         table = Table(rows.sparkSession, self.folder)
         used = spread(materialize(with_terms(rows, self.stop_words)), "id").select(*keys, F.explode_outer("terms").alias("term"))
-        # Plain averages stay in Spark's hash aggregation, which a vector-valued aggregate would leave.
-        means = [F.coalesce(F.avg(F.col("vector")[n]), F.lit(0.0)) for n in range(self.dimensions)]
+        # Plain sums stay in Spark's generated hash aggregation, which a vector-valued aggregate would leave.
+        known = F.greatest(F.count("vector"), F.lit(1))
+        means = [F.sum(F.coalesce(F.col("vector")[n], F.lit(0.0))) / known for n in range(self.dimensions)]
         return (
             lookup_join(used, table.read(table.manifest(self.version)), "term", "left", spread_by="id")
             .groupBy(*keys)

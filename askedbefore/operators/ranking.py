@@ -28,7 +28,8 @@ def merge_class_scores(rows: DataFrame, scores: DataFrame, on: Sequence[str], cl
 def with_answer_id(rows: DataFrame, classes: DataFrame, label: str, name: str, spread_by: str = "id") -> DataFrame:
     """Replace the column ``label`` by the answer id of that class, called ``name``."""
     names = classes.select("tag", F.col("label").alias(label), F.col("answer_id").alias(name))
-    return lookup_join(rows, names, ["tag", label], spread_by=spread_by).drop(label)
+    # An inner join would add a filter for null labels, and that filter would compute the scores a second time.
+    return lookup_join(rows, names, ["tag", label], "left", spread_by=spread_by).drop(label)
 
 
 def rank_answers(scored: DataFrame, classes: DataFrame, k: int | None = None) -> DataFrame:

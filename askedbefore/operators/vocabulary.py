@@ -55,7 +55,15 @@ def tf_idf(documents: DataFrame) -> DataFrame:
 
 def term_totals(documents: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys`` and term: its ``occurrences``, and ``df``, the number of documents that hold it."""
-    return term_counts(documents, *keys).groupBy(*keys, "term").agg(F.sum("tf").alias("occurrences"), F.count("*").alias("df"))
+    # Listing a document's terms and then its distinct terms yields both counts from one plain explode.
+    twice = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
+    is_use = F.col("position") < F.col("uses")
+    return (
+        documents.select(*keys, "terms", F.size("terms").alias("uses"))
+        .select(*keys, "uses", twice)
+        .groupBy(*keys, "term")
+        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("df"))
+    )
 
 
 def with_training_idf(totals: DataFrame, classes: DataFrame) -> DataFrame:

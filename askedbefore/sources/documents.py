@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from askedbefore.sources import files
+from askedbefore.sources.tables import isolated_writer
 from askedbefore.sources.warehouse import DEFAULT_BATCH_SIZE
 
 DOCUMENT_SCHEMA = "line_id bigint, attributes map<string, string>"
@@ -12,7 +13,7 @@ DOCUMENT_SCHEMA = "line_id bigint, attributes map<string, string>"
 
 def document_sink(documents: DataFrame, folder: str, collection: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
     """Add ``documents`` to a collection in files of at most ``batch_size``, keeping what it already holds."""
-    documents.write.mode("append").option("maxRecordsPerFile", batch_size).json(_path(folder, collection))
+    isolated_writer(documents).mode("append").option("maxRecordsPerFile", batch_size).json(_path(folder, collection))
 
 
 def document_scan(spark: SparkSession, folder: str, collection: str) -> DataFrame:
@@ -21,4 +22,4 @@ def document_scan(spark: SparkSession, folder: str, collection: str) -> DataFram
 
 
 def _path(folder: str, collection: str) -> str:
-    return files.join(folder, "collections", collection)
+    return files.join(folder, "collections", files.plain_name(collection))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def plain_name(name: str) -> str:
+    """Check that ``name`` can be a folder's name, and is no path, glob or hidden file."""
+    if not re.fullmatch(r"[^\W_][\w .-]*", name):
+        raise ValueError(f"{name!r} cannot be the name of a table or collection.")
+    return name
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

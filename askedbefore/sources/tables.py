@@ -8,11 +8,12 @@ a table can be rebuilt from itself, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,10 +23,20 @@ from askedbefore.sources import files
 PARTS_PER_MERGE = 16
 
 
-def partitioned_sink(df: DataFrame, path: str, by: Sequence[str] = ("tag",), mode: str = "errorifexists",
-                     rows_per_file: int = 0) -> None:
+def isolated_writer(df: DataFrame) -> DataFrameWriter:
+    """``df.write`` with a staging folder of its own.
+
+    By default all writes to a path stage their files in the same subfolder, so an append would also publish
+    whatever a killed write had left there.
+    """
+    return df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
+def partitioned_sink(
+    df: DataFrame, path: str, by: Sequence[str] = ("tag",), mode: str = "errorifexists", rows_per_file: int = 0
+) -> None:
     """Write plain Parquet with one folder per value of ``by``; ``rows_per_file=0`` sets no limit."""
-    df.write.mode(mode).partitionBy(*by).option("maxRecordsPerFile", rows_per_file).parquet(path)
+    isolated_writer(df).mode(mode).partitionBy(*by).option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
 def parquet_scan(spark: SparkSession, path: str, tag: str | None = None, schema: str | None = None) -> DataFrame:

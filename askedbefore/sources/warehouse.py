@@ -25,11 +25,11 @@ class Warehouse:
 
     def table(self, name: str, rows_per_file: int = 0) -> Table:
         """The table called ``name``, whether or not it has been written."""
-        return Table(self.spark, table_path(self.folder, name), rows_per_file=rows_per_file)
+        return Table(self.spark, table_path(self.folder, files.plain_name(name)), rows_per_file=rows_per_file)
 
     def quarantine(self, name: str) -> Table:
         """The rejected records of table ``name``: ``file_name, position, record, reason``."""
-        return Table(self.spark, files.join(self.folder, "quarantine", name))
+        return Table(self.spark, files.join(self.folder, "quarantine", files.plain_name(name)))
 
     def forum(self) -> Forum:
         """The four forum tables as they stand now."""

@@ -77,6 +77,18 @@ def test_reading_one_tag_opens_no_file_of_another(spark, tmp_path, tagged):
         assert rows(parquet_scan(spark, path, "go", "tag string, id bigint")) == []
 
 
+def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(spark, tmp_path, tagged):
+    partitioned_sink(tagged(("java", 1)), str(tmp_path / "_temporary/0/task_202001010000_0001_m_000000"))
+    partitioned_sink(tagged(("java", 1)), str(tmp_path), mode="append")
+    assert rows(parquet_scan(spark, str(tmp_path)), "tag", "id") == [("java", 1)]
+
+
+@pytest.mark.parametrize("name", ["../elsewhere", "a/b", "*", "_hidden", ""])
+def test_a_table_name_cannot_leave_the_warehouse(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="cannot be the name"):
+        Warehouse(spark, str(tmp_path)).table(name)
+
+
 def test_a_load_replaces_the_table_in_batches(spark, tmp_path):
     for count in (9, 5):
         table_load(spark.range(count).coalesce(1), str(tmp_path), "numbers", batch_size=2)
