@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,16 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return corpus.run_sql(Forum.read_checked(spark, args.tables), args.query)
 
 
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a function of askedbefore.queries, such as reports.tag_overview, and show or write its result."""
+    module, _, name = args.name.rpartition(".")
+    result = getattr(importlib.import_module(f"askedbefore.queries.{module}"), name)(spark, args.tables)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
 def _export(spark: SparkSession, args: Arguments) -> RawExport:
     return RawExport.from_files(spark, **{name: getattr(args, f"{name}_files") for name in EXPORT_TABLES})
 
@@ -158,10 +169,13 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("--tags", nargs="+", default=DEFAULT_TAGS)
     build.add_argument("--answers", choices=["best", "all"], default=CorpusRules.which)
     build.add_argument("--text-from", choices=["duplicate", "original"], default=CorpusRules.text_from)
-    build.add_argument("--database-tables", nargs=4, default=FORUM_TABLES, metavar=("QUESTIONS", "ANSWERS", "TAGS", "LINKS"))
+    build.add_argument(
+        "--database-tables", nargs=4, default=FORUM_TABLES, metavar=("QUESTIONS", "ANSWERS", "TAGS", "LINKS")
+    )
 
     _add_recipe_options(command(_train, "originals", "duplicates", "output"))
-    command(_match, "rankers", "questions", "output").add_argument("--top", type=int, help="keep only this many answers")
+    match = command(_match, "rankers", "questions", "output")
+    match.add_argument("--top", type=int, help="keep only this many answers")
     suggest = command(_suggest, "rankers", "tables", "output")
     suggest.add_argument("--top", type=int, default=3)
     suggest.add_argument("--interval", help="keep running, with a batch every interval such as '1 minute'")
@@ -171,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_recipe_options(run)
     _add_export_options(command(_refresh, "warehouse", "corpus"))
     command(_sql, "tables", "query")
+    command(_query, "name", "tables").add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

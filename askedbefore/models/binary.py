@@ -10,18 +10,21 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import concurrently, union_all
+from askedbefore.execution import concurrently, literal_rows, union_all
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.models.features import summarize_features
-from askedbefore.operators.splitting import ModelSets, binary_problem
+from askedbefore.operators.splitting import ModelSets, binary_problem, classes_per_tag
 from askedbefore.operators.vocabulary import top_vocabulary
 
-PREDICTION_COLUMNS = ("tag", "id", "answer_id", "target_answer_id")
+PREDICTION_SCHEMA = (
+    "tag string, id bigint, answer_id bigint, target_answer_id bigint, is_positive boolean, probability double"
+)
 
 
 def _fit_and_score(rows: DataFrame, scale: Sequence[float], **solver) -> tuple[LogisticRegressionModel, DataFrame]:
     """Fit on the training rows of a binary problem, with ``vector`` scaled, and score its test rows."""
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="vector", outputCol="features").transform(rows)
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="vector", outputCol="features")
+    scaled = scaler.transform(rows)
     regression = LogisticRegression(
         labelCol="binary_label", weightCol="weight", family="binomial", standardization=False, **solver
     )
@@ -31,7 +34,8 @@ def _fit_and_score(rows: DataFrame, scale: Sequence[float], **solver) -> tuple[L
 
 
 def _predictions(scored: DataFrame) -> DataFrame:
-    return scored.select(*PREDICTION_COLUMNS, (F.col("binary_label") == 1).alias("is_positive"), "probability")
+    is_positive = (F.col("binary_label") == 1).alias("is_positive")
+    return scored.select("tag", "id", "answer_id", "target_answer_id", is_positive, "probability")
 
 
 def binary_classifier(sets: ModelSets, target: int = 0, penalty: float = 0.1, max_iterations: int = 100) -> DataFrame:
@@ -41,8 +45,7 @@ def binary_classifier(sets: ModelSets, target: int = 0, penalty: float = 0.1, ma
     """
     problem = binary_problem(sets, target)
     summaries = summarize_features(sets.train)
-    has_target = sets.classes.where(F.col("label") == max(target, 1)).select("tag")
-    contested = [row.tag for row in has_target.collect()]
+    contested = [tag for tag, size in classes_per_tag(sets.classes).items() if size > max(target, 1)]
 
     def classify(tag: str) -> DataFrame:
         rows = problem.where(F.col("tag") == tag)
@@ -61,8 +64,8 @@ def vocabulary_classifier(sets: ModelSets, tag: str, size: int = 500, penalty: f
     """
     of_tag = F.col("tag") == tag
     problem = binary_problem(sets).where(of_tag)
-    if sets.classes.where(of_tag & (F.col("label") == 1)).isEmpty():
-        return _predictions(problem.withColumn("probability", F.lit(1.0))).withColumn("train_loss", F.lit(0.0)).limit(0)
+    if classes_per_tag(sets.classes).get(tag, 0) < 2:
+        return literal_rows(problem.sparkSession, [], f"{PREDICTION_SCHEMA}, train_loss double")
 
     vocabulary = top_vocabulary(sets.train.where(of_tag), sets.classes, size).select("term", "idf").collect()
     # Without any term, one feature that is always zero leaves just the intercept to fit.

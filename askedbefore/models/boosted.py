@@ -7,12 +7,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import collect_at_most, concurrently, materialize, union_all
+from askedbefore.execution import concurrently, materialize, union_all
 from askedbefore.functions.ranking import positive_probability
-from askedbefore.models.features import MAX_TAGS
 from askedbefore.operators.ranking import merge_class_scores
 from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
-from askedbefore.operators.splitting import ModelSets, class_count
+from askedbefore.operators.splitting import ModelSets, classes_per_tag
 
 FEATURES = ["cosine", "behind_best", "overlap", "popularity"]
 # Trees only ever compare a feature with a few thresholds, so similarities are kept to this many steps.
@@ -32,7 +31,7 @@ def boosted_scores(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int =
     is_relevant = (F.col("class_label") == F.col("label")).cast("double").alias("relevant")
     cells = materialize(candidates.where(F.col("split") == "train").groupBy("tag", *FEATURES, is_relevant).count())
     held_out = candidates.where(F.col("split") == "test")
-    sizes = dict(collect_at_most(class_count(sets.classes).select("tag", "num_classes"), MAX_TAGS, "tags"))
+    sizes = classes_per_tag(sets.classes)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
     def score(tag: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import collect_at_most, literal_rows, materialize
 from askedbefore.functions.text import remove_stop_words, strip_markup, terms, tokenize
+from askedbefore.operators.splitting import MAX_TAGS
 from askedbefore.operators.vocabulary import term_totals
 
 DEFAULT_NUM_FEATURES = 300
-MAX_TAGS = 1_000
 
 Scaling = Literal["idf", "unit_variance"]
 
@@ -102,9 +102,12 @@ def apply_scales(rows: DataFrame, scales: Mapping[str, np.ndarray]) -> DataFrame
 def bucket_collisions(train: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Each training term's hash bucket, how many terms share it, and the term's share of its occurrences."""
     hashed = hashing_tf(term_totals(train, "tag").withColumn("terms", F.array("term")), num_features)
-    placed = materialize(hashed.select("tag", "term", "occurrences", F.unwrap_udt("vector")["indices"][0].alias("bucket")))
+    bucket = F.unwrap_udt("vector")["indices"][0]
+    placed = materialize(hashed.select("tag", "term", "occurrences", bucket.alias("bucket")))
     # At most num_features rows for each tag.
-    buckets = placed.groupBy("tag", "bucket").agg(F.count("*").alias("bucket_terms"), F.sum("occurrences").alias("total"))
+    buckets = placed.groupBy("tag", "bucket").agg(
+        F.count("*").alias("bucket_terms"), F.sum("occurrences").alias("total")
+    )
     return placed.join(F.broadcast(buckets), ["tag", "bucket"]).select(
         *placed.columns, "bucket_terms", (F.col("occurrences") / F.col("total")).alias("bucket_share")
     )

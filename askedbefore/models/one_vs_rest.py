@@ -11,9 +11,11 @@ Classes are fitted in blocks of bounded size, and each block is stored as soon a
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
@@ -23,15 +25,18 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from askedbefore.execution import collect_at_most, literal_rows, scratch_folder
+from askedbefore.execution import literal_rows, scratch_folder
 from askedbefore.models import kernels
-from askedbefore.models.features import MAX_TAGS, FeatureSummary, Scaling, summarize_features
+from askedbefore.models.features import FeatureSummary, Scaling, summarize_features
 from askedbefore.models.lbfgs import BatchedLbfgs
 from askedbefore.models.scoring import CLASSIFIER_SCHEMA, OneVsRestModel
 from askedbefore.operators.corpus import CLASS_KEY
+from askedbefore.operators.splitting import classes_per_tag
 from askedbefore.sources import files
 from askedbefore.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # A block has at most this many coefficients: 8 MB to broadcast per pass, and 20 times that of L-BFGS history.
 MAX_BLOCK_COEFFICIENTS = 1_000_000
 MAX_ROWS_PER_TASK = 250_000
@@ -89,9 +94,11 @@ def one_vs_rest(
     """
     spark = train.sparkSession
     summaries = summarize_features(train)
+    if not summaries:
+        return OneVsRestModel(literal_rows(spark, [], CLASSIFIER_SCHEMA), {}, {})
     settings = {tag: training if isinstance(training, Training) else training[tag] for tag in summaries}
     scales = {tag: summary.scale(settings[tag].scaling) for tag, summary in summaries.items()}
-    num_classes = dict(collect_at_most(classes.groupBy("tag").count(), MAX_TAGS, "tags"))
+    num_classes = classes_per_tag(classes)
 
     progress = progress or Progress(scratch_folder(spark))
     stored = Table(spark, files.join(progress.folder, _fingerprint(summaries, settings)))
@@ -99,20 +106,18 @@ def one_vs_rest(
     block_size = min(max(1, MAX_BLOCK_COEFFICIENTS // width), progress.block_size or math.inf)
     noted = {"scales": {tag: scale.tolist() for tag, scale in scales.items()}}
 
-    fitted, blocks = stored.properties().get("fitted", 0), 0
-    batches = _cached_batches(train, sum(summary.rows for summary in summaries.values()))
-    try:
-        while fitted < sum(num_classes.values()):
+    wanted, fitted, blocks = sum(num_classes.values()), stored.properties().get("fitted", 0), 0
+    with _cached_batches(train, sum(summary.rows for summary in summaries.values())) as batches:
+        while fitted < wanted:
             if blocks == progress.max_blocks:
-                raise TrainingPaused(f"{fitted} of {sum(num_classes.values())} classifiers are stored.")
+                raise TrainingPaused(f"{fitted} of {wanted} classifiers are stored.")
             missing = classes.join(stored.read(), CLASS_KEY, "anti") if fitted else classes
             block = missing.orderBy("label", "tag").take(block_size)
             rows = _fit_block(batches, block, summaries, settings, num_classes)
             fitted, blocks = fitted + len(block), blocks + 1
             stored.append(literal_rows(spark, rows, CLASSIFIER_SCHEMA).coalesce(1), fitted=fitted, **noted)
-    finally:
-        batches.unpersist()
-    return OneVsRestModel(stored.read() if fitted else literal_rows(spark, [], CLASSIFIER_SCHEMA), scales, num_classes)
+            log.info("Stored %d of %d classifiers in %s.", fitted, wanted, stored.folder)
+    return OneVsRestModel(stored.read(), scales, num_classes)
 
 
 def _fingerprint(summaries: Mapping[str, FeatureSummary], settings: Mapping[str, Training]) -> str:
@@ -120,7 +125,8 @@ def _fingerprint(summaries: Mapping[str, FeatureSummary], settings: Mapping[str,
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
 
 
-def _cached_batches(train: DataFrame, rows: int) -> RDD:
+@contextmanager
+def _cached_batches(train: DataFrame, rows: int) -> Iterator[RDD]:
     """The training rows as cached ``(tag, labels, batch)``, spread evenly whatever their tag and class.
 
     This is an RDD because every pass is the same small aggregation: planning it anew would take longer than
@@ -137,8 +143,13 @@ def _cached_batches(train: DataFrame, rows: int) -> RDD:
     tasks = max(min(cores, rows // kernels.ROWS_PER_BATCH + 1), math.ceil(rows / MAX_ROWS_PER_TASK))
     # A fixed order makes the sums, and so the classifiers, the same in every run.
     ordered = train.repartition(tasks, "id", "answer_id").sortWithinPartitions("tag", "id", "answer_id")
-    packed = ordered.select("tag", "label", F.unwrap_udt("vector").alias("vector")).mapInArrow(pack, "packed binary").rdd
-    return packed.map(lambda row: pickle.loads(row.packed)).persist(StorageLevel.MEMORY_AND_DISK)
+    unwrapped = ordered.select("tag", "label", F.unwrap_udt("vector").alias("vector"))
+    packed = unwrapped.mapInArrow(pack, "packed binary").rdd
+    batches = packed.map(lambda row: pickle.loads(row.packed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batches
+    finally:
+        batches.unpersist()
 
 
 class _TagFit:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import literal_rows, materialize
@@ -19,7 +19,7 @@ ROUTING_FEATURES = 2**16
 ROUTE_SCHEMA = "id bigint, own_tag string, predicted_tag string, confidence double"
 
 
-def _only_tag(tags: Sequence[str]):
+def _only_tag(tags: Sequence[str]) -> Column:
     kept = kept_tags(F.col("tag_list"), tags)
     return F.when(F.size(kept) == 1, kept[0])
 
@@ -37,7 +37,9 @@ class TagRouter:
     model: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, questions: DataFrame, stop_words: Sequence[str] | None, tags: Sequence[str] = DEFAULT_TAGS) -> TagRouter:
+    def fit(
+        cls, questions: DataFrame, stop_words: Sequence[str] | None, tags: Sequence[str] = DEFAULT_TAGS
+    ) -> TagRouter:
         """Learn from those ``(tag_list, text)`` that have exactly one of ``tags``."""
         features = HashedTerms(stop_words, ROUTING_FEATURES)
         labelled = questions.select(_only_tag(tags).alias("tag"), "text").dropna(subset="tag")

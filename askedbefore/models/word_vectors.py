@@ -43,7 +43,8 @@ class MeanWordVectors:
         """Replace ``text`` by ``vector``. The other columns, ``id`` among them, must identify a row."""
         keys = ["id", *(column for column in rows.columns if column not in ("id", "text"))]
         table = Table(rows.sparkSession, self.folder)
-        used = spread(materialize(with_terms(rows, self.stop_words)), "id").select(*keys, F.explode_outer("terms").alias("term"))
+        documents = spread(materialize(with_terms(rows, self.stop_words)), "id")
+        used = documents.select(*keys, F.explode_outer("terms").alias("term"))
         # Plain sums stay in Spark's generated hash aggregation, which a vector-valued aggregate would leave.
         known = F.greatest(F.count("vector"), F.lit(1))
         means = [F.sum(F.coalesce(F.col("vector")[n], F.lit(0.0))) / known for n in range(self.dimensions)]
@@ -66,5 +67,6 @@ def learn_word_vectors(
     df = F.col("df")
     scale = inverse_document_frequency(F.lit(questions.count()), df) / F.sqrt(df)
     vector = F.transform("ones", lambda count: ((2 * count - df) * scale).cast("float"))
-    table = Table(questions.sparkSession, folder).replace(sums.where(df >= MIN_QUESTIONS).select("term", vector.alias("vector")))
+    vectors = sums.where(df >= MIN_QUESTIONS).select("term", vector.alias("vector"))
+    table = Table(questions.sparkSession, folder).replace(vectors)
     return MeanWordVectors(folder, table.manifest().version, dimensions, stop_words)

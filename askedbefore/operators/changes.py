@@ -64,7 +64,8 @@ def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataF
         .when(F.col("edited"), "updated")
     )
     marked = lookup_join(materialize(compared), edited, "text_id", "left", spread_by="id")
-    suspects = materialize(marked.select(*PAIR_KEY, "text_id", change_type.alias("change_type")).dropna(subset="change_type"))
+    typed = marked.select(*PAIR_KEY, "text_id", change_type.alias("change_type"))
+    suspects = materialize(typed.dropna(subset="change_type"))
 
     content = F.struct("date", "text")
     texts = question_texts(forum.questions).select(F.col("id").alias("text_id"), content.alias("new"))

@@ -176,13 +176,14 @@ def _own_edges(forum: Forum) -> DataFrame:
 def _pairs(forum: Forum, edges: DataFrame, rules: CorpusRules) -> DataFrame:
     links = duplicate_edges(forum.post_links)
     members = class_members(edges, answer_classes(forum, rules), keys_like=links)
+    keys_like = links
     if rules.which == "all":
-        # A question with very many answers is hot too, and the links don't show that.
-        links = members = materialize(members)
+        # A question with very many answers is hot too. The links don't show that, so the members are counted.
+        members, keys_like = materialize(members), None
     if rules.text_from == "duplicate":
-        return project_pairs(attach_text(members, forum.questions, keys_like=links))
+        return project_pairs(attach_text(members, forum.questions, keys_like))
     texts = question_texts(forum.questions).withColumnRenamed("id", "original_id")
-    return project_pairs(lookup_join(members, texts, "original_id", spread_by=["id", "answer_id"], keys_like=links))
+    return project_pairs(lookup_join(members, texts, "original_id", spread_by=["id", "answer_id"], keys_like=keys_like))
 
 
 def duplicate_counts(forum: Forum) -> DataFrame:
@@ -209,9 +210,10 @@ def popular_classes(forum: Forum, edges: DataFrame, tags: Sequence[str], min_dup
         forum,
         questions=forum.questions.join(popular, "id", "semi"),
         answers=lookup_join(forum.answers, parents, "parent_id", "semi", spread_by="id"),
-        question_tags=forum.question_tags.join(popular, "id", "semi"),
+        question_tags=filter_tags(forum.question_tags, tags).join(popular, "id", "semi"),
     )
-    return answer_classes(narrowed, CorpusRules(tags)).join(popular.withColumnRenamed("id", "original_id"), "original_id")
+    classes = answer_classes(narrowed, CorpusRules(tags))
+    return classes.join(popular.withColumnRenamed("id", "original_id"), "original_id")
 
 
 def most_used_tags(forum: Forum, count: int) -> list[str]:

@@ -145,19 +145,26 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     no step has to wait for a total over all posts. The weights follow at the end from the walks' totals.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct("id", F.lit(0).alias("incoming")), F.struct(F.col("original_id").alias("id"), F.lit(1).alias("incoming"))
-    )
-    posts = materialize(
-        edges.select(F.inline(ends))
-        .groupBy("id")
-        .agg(F.sum("incoming").alias("in_links"), F.sum(1 - F.col("incoming")).alias("out_links"))
-    )
-    moves = materialize(lookup_join(edges, posts.select("id", "out_links"), "id", spread_by="original_id"))
+    posts = materialize(_degrees(edges))
+    walks = _walks(edges, posts, iterations, damping)
+    totals = dict(walks.groupBy("step").sum("mass").collect())
+    weights = F.lit(_walk_weights([totals.get(step, 0.0) for step in range(iterations + 1)]))
+    importance = walks.groupBy("id").agg(F.sum(weights[F.col("step")] * F.col("mass")).alias("importance"))
+    return importance.join(posts, "id")
+
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("id", "original_id")).alias("end", "id"))
+    is_target = F.col("end") == 1
+    return ends.groupBy("id").agg(F.count_if(is_target).alias("in_links"), F.count_if(~is_target).alias("out_links"))
+
+
+def _walks(edges: DataFrame, posts: DataFrame, steps: int, damping: float) -> DataFrame:
+    """``(id, mass, step)``: what is at each post after each number of damped moves, from 0 to ``steps``."""
+    moves = materialize(lookup_join(edges, posts.select("id", "out_links"), "id", spread_by="original_id"))
     walk = posts.select("id", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
-    walks, unwritten = [walk], []
-    for step in range(1, iterations + 1):
+    written, unwritten = [walk], []
+    for step in range(1, steps + 1):
         walk = (
             lookup_join(moves, walk.drop("step"), "id", spread_by="original_id")
             .groupBy(F.col("original_id").alias("id"))
@@ -165,15 +172,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             .withColumn("step", F.lit(step))
         )
         unwritten.append(walk)
-        if step % WALK_STEPS_PER_WRITE == 0 or step == iterations:
-            walks.append(materialize(union_all(unwritten)))
-            walk, unwritten = walks[-1].where(F.col("step") == step), []
-
-    all_walks = union_all(walks)
-    totals = dict(all_walks.groupBy("step").sum("mass").collect())
-    weights = F.lit(_walk_weights([totals.get(step, 0.0) for step in range(iterations + 1)]))
-    importance = all_walks.groupBy("id").agg(F.sum(weights[F.col("step")] * F.col("mass")).alias("importance"))
-    return importance.join(posts, "id")
+        if step % WALK_STEPS_PER_WRITE == 0 or step == steps:
+            written.append(materialize(union_all(unwritten)))
+            walk, unwritten = written[-1].where(F.col("step") == step), []
+    return union_all(written)
 
 
 def _walk_weights(totals: list[float]) -> list[float]:

@@ -80,14 +80,16 @@ def _vectors(documents: DataFrame) -> DataFrame:
         (F.sqrt(F.sum(raw * raw).over(common_first)) / length).alias("reach"),
     )
     weighted = lookup_join(term_counts(spread(documents, "id"), *key), idf, ["tag", "term"], spread_by="id")
-    return materialize(weighted.select(*key, entry.alias("entry")).groupBy(*key).agg(F.collect_list("entry").alias("entries")))
+    entries = weighted.select(*key, entry.alias("entry"))
+    return materialize(entries.groupBy(*key).agg(F.collect_list("entry").alias("entries")))
 
 
 def _candidates(asked: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:
     """The distinct pairs that share a term at which their cosine could reach the question's ``bar``."""
     bar, weight, reach = F.col("bar") - ROUNDING_SLACK, F.col("weight"), F.col("reach")
     known_weight, known_reach = F.col("known_weight"), F.col("known_reach")
-    banded = materialize(postings.where(known_reach >= min_cosine - ROUNDING_SLACK).withColumn("band", _band(known_reach)))
+    reaching = postings.where(known_reach >= min_cosine - ROUNDING_SLACK)
+    banded = materialize(reaching.withColumn("band", _band(known_reach)))
     probes = (
         asked.select(*QUESTION_KEY, "bar", F.inline("entries"))
         .where(reach >= bar)

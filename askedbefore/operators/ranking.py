@@ -36,7 +36,8 @@ def rank_answers(scored: DataFrame, classes: DataFrame, k: int | None = None) ->
     """``(id, tag, answer_id, score, answer_rank)`` for all of each row's ``scores``, or the best ``k``."""
     places = scored.select("id", "tag", F.posexplode(ranked_classes(F.col("scores"), k)).alias("position", "entry"))
     ranked = places.select("id", "tag", "entry.label", "entry.score", (F.col("position") + 1).alias("answer_rank"))
-    return with_answer_id(ranked, classes, "label", "answer_id").select("id", "tag", "answer_id", "score", "answer_rank")
+    named = with_answer_id(ranked, classes, "label", "answer_id")
+    return named.select("id", "tag", "answer_id", "score", "answer_rank")
 
 
 def with_true_rank(scored: DataFrame) -> DataFrame:
@@ -113,5 +114,7 @@ def class_errors(ranked: DataFrame, classes: DataFrame) -> DataFrame:
         .join(drawn, CLASS_KEY, "left")
         .join(mistaken.select(*CLASS_KEY, F.col("predicted").alias("confused_with")), CLASS_KEY, "left")
         .fillna(0, ["correct_rows", "predicted_rows"])
-        .select(*CLASS_KEY, "train_rows", "test_rows", "correct_rows", "predicted_rows", "average_rank", "confused_with")
+        .select(
+            *CLASS_KEY, "train_rows", "test_rows", "correct_rows", "predicted_rows", "average_rank", "confused_with"
+        )
     )

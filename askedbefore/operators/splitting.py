@@ -9,12 +9,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import literal_rows, materialize, widen
+from askedbefore.execution import collect_at_most, literal_rows, materialize, widen
 from askedbefore.functions.labels import binarize_label, class_weights, shuffle_key, training_share
 from askedbefore.operators.corpus import CLASS_KEY, DEFAULT_TAGS, attach_text, known_duplicate_edges, popular_classes
 from askedbefore.operators.skew import lookup_join, running_total
 from askedbefore.sources.forum import Forum
 
+# How many tags one run can train rankers for.
+MAX_TAGS = 1_000
 TOTAL_COLUMNS = ["num_classes", "train_rows", "test_rows"]
 
 
@@ -193,6 +195,11 @@ def class_count(classes: DataFrame, tags: Sequence[str] | None = None) -> DataFr
     return totals if tags is None else for_every_tag(totals, tags).fillna(0, TOTAL_COLUMNS)
 
 
+def classes_per_tag(classes: DataFrame) -> dict[str, int]:
+    """The number of classes of each tag that has any."""
+    return dict(collect_at_most(classes.groupBy("tag").count(), MAX_TAGS, "tags"))
+
+
 def for_every_tag(per_tag: DataFrame, tags: Sequence[str]) -> DataFrame:
     """Give each of ``tags`` a row in a per-tag report, with nulls where it had none."""
     listed = literal_rows(per_tag.sparkSession, [(tag,) for tag in tags], "tag string")

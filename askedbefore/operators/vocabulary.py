@@ -36,7 +36,8 @@ def first_deliveries(incoming: DataFrame) -> DataFrame:
 def questions_to_match(incoming: DataFrame, tags: Sequence[str] = DEFAULT_TAGS) -> DataFrame:
     """``(id, tag, text)`` for each distinct incoming question and each of ``tags`` that it has."""
     wanted = incoming.select("id", kept_tags(F.col("tag_list"), tags).alias("tag_list"), F.col("body").alias("text"))
-    return first_deliveries(wanted.where(F.size("tag_list") > 0)).select("id", F.explode("tag_list").alias("tag"), "text")
+    distinct = first_deliveries(wanted.where(F.size("tag_list") > 0))
+    return distinct.select("id", F.explode("tag_list").alias("tag"), "text")
 
 
 def term_counts(documents: DataFrame, *keys: str) -> DataFrame:
@@ -50,7 +51,8 @@ def tf_idf(documents: DataFrame) -> DataFrame:
     counts = materialize(term_counts(documents, "id"))
     frequencies = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
     weight = F.col("tf") * inverse_document_frequency(F.lit(total), F.col("df"))
-    return lookup_join(counts, frequencies, "term", spread_by="id").select("id", "term", "tf", "df", weight.alias("tf_idf"))
+    joined = lookup_join(counts, frequencies, "term", spread_by="id")
+    return joined.select("id", "term", "tf", "df", weight.alias("tf_idf"))
 
 
 def term_totals(documents: DataFrame, *keys: str) -> DataFrame:

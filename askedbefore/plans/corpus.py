@@ -12,6 +12,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askedbefore.execution import concurrently, materialize
 from askedbefore.operators import demand
@@ -23,12 +24,12 @@ from askedbefore.operators.corpus import (
     duplicate_pairs,
     labelled_pairs,
     original_pairs,
-    project_pairs,
 )
 from askedbefore.plans.ingest import stage_export
 from askedbefore.sources import jdbc
 from askedbefore.sources.export import RawExport
 from askedbefore.sources.forum import FORUM_TABLES, REQUIRED_COLUMNS, Forum
+from askedbefore.sources.records import snake_case
 from askedbefore.sources.tables import Table, parquet_scan
 from askedbefore.sources.warehouse import Warehouse
 
@@ -73,14 +74,16 @@ def export_to_corpus(export: RawExport, warehouse: Warehouse, folder: str, rules
 def read_pairs(spark: SparkSession, originals: str, duplicates: str, tags: Sequence[str] | None = None) -> DataFrame:
     """Read written pairs of both kinds, opening only the folders of ``tags``.
 
-    Each path is a corpus, or a plain Parquet dataset of that one kind with a folder per tag.
+    Each path is a corpus, or plain Parquet of that one kind, whose columns may be spelled like ``answerId``.
+    When a single tag is asked for, a path may also be that tag's own folder.
     """
 
     def read(path: str, kind: str) -> DataFrame:
-        pairs = parquet_scan(spark, path, schema=PAIR_SCHEMA)
-        if "kind" not in pairs.columns:
-            pairs = pairs.withColumn("kind", F.lit(kind))
-        return project_pairs(pairs.where(F.col("kind") == kind))
+        stored = parquet_scan(spark, path)
+        pairs = stored.toDF(*map(snake_case, stored.columns))
+        implied = {"kind": kind, "tag": tags[0]} if tags and len(tags) == 1 else {"kind": kind}
+        pairs = pairs.withColumns({name: F.lit(value) for name, value in implied.items() if name not in pairs.columns})
+        return pairs.where(F.col("kind") == kind).to(StructType.fromDDL(f"kind string, {PAIR_SCHEMA}"))
 
     pairs = read(originals, "original").unionByName(read(duplicates, "duplicate"))
     return pairs if tags is None else pairs.where(F.col("tag").isin(list(tags)))

@@ -29,13 +29,16 @@ def flag_duplicates(rankers: Rankers, sets: ModelSets, forum: Forum, folder: str
     unseen = (
         tagged.unionByName(sets.rows.select("id", "tag", "split"))
         .groupBy("id", "tag")
-        .agg(F.bool_or(F.col("split") == "test").alias("known_duplicate"), F.bool_or(F.col("split") == "train").alias("seen"))
+        .agg(
+            F.bool_or(F.col("split") == "test").alias("known_duplicate"),
+            F.bool_or(F.col("split") == "train").alias("seen"),
+        )
         .where(~F.col("seen"))
         .drop("seen")
     )
     scored = rankers.score(unseen.join(forum.questions.select("id", F.col("body").alias("text")), "id"))
-    best = scored.withColumns({"label": top_label(F.col("scores")), "probability": F.array_max("scores")}).drop("scores")
-    flags = with_answer_id(best, rankers.model.classifiers, "label", "suggested_answer_id").select(
+    best = scored.withColumns({"label": top_label(F.col("scores")), "probability": F.array_max("scores")})
+    flags = with_answer_id(best.drop("scores"), rankers.model.classifiers, "label", "suggested_answer_id").select(
         "tag", "id", "known_duplicate", "suggested_answer_id", "probability"
     )
     return Table(forum.spark, folder, partition_by=("tag",)).replace(flags)

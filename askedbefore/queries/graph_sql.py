@@ -13,7 +13,8 @@ SELECT id, original_id, root_id, hops, root_id IS NULL AS endless FROM pointers
 """
 
 CONNECTED_GROUPS = f"""
-WITH RECURSIVE {BASICS}, both_ways AS (SELECT id AS a, original_id AS b FROM edges UNION SELECT original_id, id FROM edges),
+WITH RECURSIVE {BASICS},
+both_ways AS (SELECT id AS a, original_id AS b FROM edges UNION SELECT original_id, id FROM edges),
 lowest (id, group_id) USING KEY (id) AS (
     SELECT DISTINCT a, a FROM both_ways
     UNION ALL

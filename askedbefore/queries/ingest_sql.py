@@ -60,7 +60,9 @@ csv_answers AS (
       AND {_fits("f[2]")} AND {_fits("f[4]")} AND {_fits("f[5]", "INT")}
 ),
 csv_tags AS (SELECT {_integer("f[1]")} AS id, f[2] AS tag FROM complete WHERE table_name = 'tags' AND id IS NOT NULL),
-new_questions AS (SELECT DISTINCT ON (id) *, creation_date AS date FROM csv_questions ORDER BY file_id DESC, place DESC),
+new_questions AS (
+    SELECT DISTINCT ON (id) *, creation_date AS date FROM csv_questions ORDER BY file_id DESC, place DESC
+),
 new_answers AS (SELECT DISTINCT ON (id) * FROM csv_answers ORDER BY file_id DESC, place DESC),
 new_tags AS (SELECT DISTINCT * FROM csv_tags)
 """

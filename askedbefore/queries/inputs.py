@@ -11,6 +11,7 @@ from askedbefore.models.features import HashedTerms
 from askedbefore.operators.corpus import DEFAULT_TAGS
 from askedbefore.operators.splitting import ModelSets, SplitRules, forum_model_sets
 from askedbefore.operators.vocabulary import with_terms
+from askedbefore.plans.training import Trained, train_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
 from askedbefore.sources.warehouse import Warehouse
 
@@ -41,3 +42,15 @@ def term_sets(spark: SparkSession, data_dir: str, tags: Sequence[str] = DEFAULT_
     """The training and test sets, with each row's ``terms``."""
     sets = text_sets(spark, data_dir, tags)
     return sets.with_rows(with_terms(sets.rows.drop("date"), read_stop_words(spark, data_dir)))
+
+
+def trained_rankers(spark: SparkSession, data_dir: str) -> Trained:
+    """The default rankers of the language tags, with the sets that they were trained on."""
+    return train_rankers(text_sets(spark, data_dir), hashed_terms(spark, data_dir))
+
+
+def saved_rankers(spark: SparkSession, data_dir: str) -> str:
+    """Train the default rankers, save them, and return their folder."""
+    folder = scratch_folder(spark)
+    trained_rankers(spark, data_dir).rankers.save(folder)
+    return folder

@@ -21,7 +21,7 @@ from askedbefore.operators.splitting import SplitRules
 from askedbefore.operators.vocabulary import tagged_questions
 from askedbefore.plans import experiments, matching, training
 from askedbefore.plans.corpus import build_corpus
-from askedbefore.queries.inputs import hashed_terms, tables, term_sets, text_sets
+from askedbefore.queries.inputs import hashed_terms, saved_rankers, tables, term_sets, text_sets, trained_rankers
 from askedbefore.sources.export import RawExport
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
 
@@ -30,17 +30,6 @@ TAG = "python"
 FULL_TRAINING_THRESHOLD = 12
 
 
-def _trained(spark: SparkSession, data_dir: str) -> training.Trained:
-    return training.train_rankers(text_sets(spark, data_dir), hashed_terms(spark, data_dir))
-
-
-def saved_rankers(spark: SparkSession, data_dir: str) -> str:
-    """Train the default rankers, save them, and return their folder."""
-    folder = scratch_folder(spark)
-    _trained(spark, data_dir).rankers.save(folder)
-    return folder
-
-
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus, train the python ranker from its files, and report the right answer's average rank."""
     corpus = build_corpus(Forum.read(spark, data_dir), scratch_folder(spark)).folder
@@ -73,23 +62,23 @@ def resume_full_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_vs_rest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All class probabilities, and the right answer's rank, for every held-out duplicate."""
-    return training.write_predictions(_trained(spark, data_dir), scratch_folder(spark)).read()
+    return training.write_predictions(trained_rankers(spark, data_dir), scratch_folder(spark)).read()
 
 
 def class_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rankers find each class, and which class they mistake it for."""
-    trained = _trained(spark, data_dir)
+    trained = trained_rankers(spark, data_dir)
     return ranking.class_errors(trained.ranked_test_rows(), trained.sets.classes)
 
 
 def ranker_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag's ranker has the right answer among its first one, three, five and ten."""
-    return ranking.hit_rates(_trained(spark, data_dir).ranked_test_rows())
+    return ranking.hit_rates(trained_rankers(spark, data_dir).ranked_test_rows())
 
 
 def suggestion_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage against precision on held-out duplicates, to choose how sure a shown suggestion must be."""
-    return ranking.suggestion_cutoffs(_trained(spark, data_dir).ranked_test_rows())
+    return ranking.suggestion_cutoffs(trained_rankers(spark, data_dir).ranked_test_rows())
 
 
 def match_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +89,7 @@ def match_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest trained answer for every archived question: a list for moderators to go through."""
-    trained, forum = _trained(spark, data_dir), Forum.read(spark, data_dir)
+    trained, forum = trained_rankers(spark, data_dir), Forum.read(spark, data_dir)
     return matching.flag_duplicates(trained.rankers, trained.sets, forum, scratch_folder(spark)).read()
 
 
@@ -118,9 +107,9 @@ def vocabulary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_ranker_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """What class weights, text cleaning and the number of buckets each do to python's average rank."""
     variants = experiments.standard_variants(read_stop_words(spark, data_dir))
-    buckets = F.coalesce(*(F.when(F.col("variant") == name, each.features.num_features) for name, each in variants.items()))
+    buckets = [F.when(F.col("variant") == name, each.features.num_features) for name, each in variants.items()]
     return experiments.compare_variants(text_sets(spark, data_dir, [TAG]), [TAG], variants).select(
-        "variant", buckets.alias("num_features"), "num_classes", "train_rows", "test_rows", "average_rank"
+        "variant", F.coalesce(*buckets).alias("num_features"), "num_classes", "train_rows", "test_rows", "average_rank"
     )
 
 
@@ -163,4 +152,5 @@ def syntax_feature_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_untagged_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language tag that each new question's body suggests, next to the one that it came with."""
     staged = tagged_questions(*tables(spark, data_dir, "questions", "question_tags"))
-    return TagRouter.fit(staged, read_stop_words(spark, data_dir)).route(read_table(spark, data_dir, "incoming_questions"))
+    router = TagRouter.fit(staged, read_stop_words(spark, data_dir))
+    return router.route(read_table(spark, data_dir, "incoming_questions"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askedbefore.functions.ranking import tied_classes, top_label
@@ -21,10 +21,11 @@ def _test_overlaps(sets: ModelSets) -> DataFrame:
 
 
 def _incoming_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_terms(questions_to_match(read_table(spark, data_dir, "incoming_questions")), read_stop_words(spark, data_dir))
+    questions = questions_to_match(read_table(spark, data_dir, "incoming_questions"))
+    return with_terms(questions, read_stop_words(spark, data_dir))
 
 
-def _own_score():
+def _own_score() -> Column:
     return F.col("scores")[F.col("label")].alias("true_score")
 
 

@@ -6,7 +6,8 @@ from askedbefore.queries.inputs_sql import BASICS, SETS
 def _overlaps(questions: str) -> str:
     return f"""
     SELECT q.*, o.label AS class_label, o.answer_id AS class_id,
-           coalesce(len(list_intersect(q.terms, o.terms)) / nullif(len(list_distinct(q.terms || o.terms)), 0), 0) AS score
+           coalesce(len(list_intersect(q.terms, o.terms))
+                    / nullif(len(list_distinct(q.terms || o.terms)), 0), 0) AS score
     FROM {questions} q JOIN model_rows o ON o.tag = q.tag AND o.kind = 'original'"""
 
 

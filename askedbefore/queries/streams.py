@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from askedbefore.execution import scratch_folder
-from askedbefore.queries.rankers import saved_rankers
+from askedbefore.queries.inputs import saved_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
 from askedbefore.streaming import answers, feed, links
 from askedbefore.streaming.runtime import table_stream

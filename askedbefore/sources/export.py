@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askedbefore.operators.skew import first_per_group
@@ -35,15 +35,6 @@ class RawExport:
     export_id: str
     raw: Callable[[str], DataFrame]
 
-    @classmethod
-    def from_frames(cls, csv_rows: DataFrame, xml_lines: DataFrame, export_id: str) -> RawExport:
-        """An export held as one row per CSV file and one row per XML line."""
-
-        def raw(name: str) -> DataFrame:
-            return dump_lines(xml_lines, name) if name == LINK_DUMP else table_records(csv_rows, name)
-
-        return cls(export_id, raw)
-
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> RawExport:
         """An export held in the tables ``csv_files`` and ``xml_lines``; a job opens only those it needs."""
@@ -84,7 +75,7 @@ def dump_lines(xml_lines: DataFrame, dump_name: str) -> DataFrame:
     return xml_lines.where(F.col("dump_name") == dump_name).drop("dump_name")
 
 
-def last_per_id(parsed: DataFrame, *extra) -> DataFrame:
+def last_per_id(parsed: DataFrame, *extra: Column) -> DataFrame:
     """The last accepted record of each id, followed by any ``extra`` columns."""
     return first_per_group(accepted(parsed, *extra, "sequence"), ["id"], [F.desc("sequence")]).drop("sequence")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import collect_at_most, concurrently
 from askedbefore.functions.parsing import parse_timestamp
+from askedbefore.functions.text import english_stop_words
 from askedbefore.sources import files
 from askedbefore.sources.tables import parquet_scan
 
@@ -43,12 +44,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table: a stored table of a warehouse, or plain Parquet with the declared schema."""
+    return parquet_scan(spark, table_path(data_dir, name), schema=SCHEMAS[name])
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
-    """The stop word list, lower-cased and sorted."""
+    """The forum's stop words, lower-cased and sorted; MLlib's English list if it has no such table."""
+    if not files.exists(spark, table_path(data_dir, "stop_words")):
+        return english_stop_words()
     rows = collect_at_most(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "stop words")
     return tuple(sorted({row.word.lower() for row in rows}))
 

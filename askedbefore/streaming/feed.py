@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askedbefore.execution import cached
 from askedbefore.functions.text import inverse_document_frequency, terms
 from askedbefore.models.rankers import Rankers
 from askedbefore.operators.corpus import DEFAULT_TAGS, kept_tags
 from askedbefore.operators.vocabulary import first_deliveries
 from askedbefore.sources import files
 from askedbefore.sources.tables import Table
-from askedbefore.streaming.runtime import append_once, for_each_batch, upsert_into
+from askedbefore.streaming.runtime import append_once, for_each_batch, upsert_into, whole_batch
 
 OTHER_TAG = "other"
 HOUR_MICROSECONDS = 3_600_000_000
@@ -36,8 +35,7 @@ def suggest_answers(
     table = suggestion_table(incoming.sparkSession, folder)
 
     def suggest(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
+        with whole_batch(batch):
             matches = rankers.match(batch, k).select("id", "tag", "answer_rank", "answer_id", "probability")
             append_once(table, matches, batch_id)
 

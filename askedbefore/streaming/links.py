@@ -28,7 +28,7 @@ from askedbefore.sources.export import LINK_DUMP, dump_lines, last_per_id
 from askedbefore.sources.forum import Forum, with_parsed_date
 from askedbefore.sources.records import rejected
 from askedbefore.sources.tables import Table, partitioned_sink
-from askedbefore.streaming.runtime import append_once, for_each_batch, start
+from askedbefore.streaming.runtime import append_once, for_each_batch, start, whole_batch
 
 DAY_SECONDS = 86_400
 QUICK_DUPLICATE_SCHEMA = (
@@ -41,7 +41,9 @@ def link_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, files.join(folder, "post_links"))
 
 
-def follow_link_dump(xml_lines: DataFrame, staged_links: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def follow_link_dump(
+    xml_lines: DataFrame, staged_links: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Start from ``staged_links`` and apply a stream of dump lines; per link id, the highest line wins."""
     table = link_table(xml_lines.sparkSession, folder)
     quarantine = Table(xml_lines.sparkSession, files.join(folder, "quarantine"))
@@ -51,16 +53,20 @@ def follow_link_dump(xml_lines: DataFrame, staged_links: DataFrame, folder: str,
     def apply(lines: DataFrame, batch_id: int) -> None:
         with cached(xml_dumps.parse_links(lines)) as parsed:
             append_once(quarantine, rejected(parsed), batch_id)
-            records = last_per_id(parsed, F.col("position").alias("line_id"))
-            # When lines arrive in order, Parquet's statistics skip the whole table for this filter.
-            first_line = parsed.agg(F.min("position")).first()[0]
-            later = table.read().where(F.col("line_id") >= F.lit(first_line)).select("id", F.col("line_id").alias("stored"))
-            newer = records.join(later, "id", "left").where(F.coalesce(F.col("line_id") > F.col("stored"), F.lit(True)))
-            table.upsert(newer.drop("stored"), ["id"])
+            table.upsert(_newer_records(parsed, table.read()), ["id"])
 
     return for_each_batch(dump_lines(xml_lines, LINK_DUMP), apply, folder, interval)
 
 
+def _newer_records(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's last record in a batch, unless that line or a later one has been applied before."""
+    first_line = parsed.agg(F.min("position")).first()[0]
+    # When lines arrive in order, Parquet's statistics let this filter skip the whole table.
+    applied = stored.where(F.col("line_id") >= F.lit(first_line)).select("id", F.col("line_id").alias("applied"))
+    records = last_per_id(parsed, F.col("position").alias("line_id")).join(applied, "id", "left")
+    return records.where(F.col("applied").isNull() | (F.col("line_id") > F.col("applied"))).drop("applied")
+
+
 def grown_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset that :func:`grow_duplicates` writes, plain Parquet with one folder per tag."""
     return spark.read.schema(PAIR_SCHEMA).parquet(files.join(folder, "duplicates")).select(*PAIR_COLUMNS)
@@ -80,8 +86,10 @@ def grow_duplicates(
 
     def add(batch: DataFrame, _: int) -> None:
         edges = duplicate_edges(batch)
-        new = class_members(edges, classes).join(grown_duplicates(forum.spark, folder), ["tag", "id", "answer_id"], "anti")
-        partitioned_sink(attach_text(new, forum.questions, keys_like=edges).select(*PAIR_COLUMNS), dataset, mode="append")
+        stored = grown_duplicates(forum.spark, folder)
+        new = class_members(edges, classes).join(stored, ["tag", "id", "answer_id"], "anti")
+        pairs = attach_text(new, forum.questions, keys_like=edges).select(*PAIR_COLUMNS)
+        partitioned_sink(pairs, dataset, mode="append")
 
     return for_each_batch(links, add, folder, interval)
 
@@ -109,19 +117,12 @@ def follow_class_growth(
     needed = rules.duplicates_needed()
 
     def recount(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            if changed.count() == 0 and members.exists():
-                return
+        with whole_batch(changed):
             known = lookup_join(changed, forum.questions.select("id"), "id", "semi", spread_by="original_id")
             stored = members.upsert(known, ["id", "original_id"]).read()
-            touched = lookup_join(stored, changed.select("original_id").distinct(), "original_id", "semi", spread_by="id")
-            earliest = top_per_group(touched.dropna(), ["original_id"], ["linked_at"], needed)
-            reached = earliest.where(F.col("place") == needed).select("original_id", F.col("linked_at").alias("trainable_at"))
-            sizes = touched.groupBy("original_id").agg(F.count("*").alias("duplicates")).join(reached, "original_id", "left")
-            growth = sizes.join(classes, "original_id").select(
-                *CLASS_KEY, "duplicates", (F.col("duplicates") >= needed).alias("trainable"), "trainable_at"
-            )
-            class_growth_table(forum.spark, folder).upsert(growth, CLASS_KEY)
+            originals = changed.select("original_id").distinct()
+            touched = lookup_join(stored, originals, "original_id", "semi", spread_by="id")
+            class_growth_table(forum.spark, folder).upsert(_class_growth(touched, classes, needed), CLASS_KEY)
 
     first_links = (
         with_parsed_date(filter_duplicate_links(links))
@@ -131,6 +132,18 @@ def follow_class_growth(
     return for_each_batch(first_links, recount, folder, interval)
 
 
+def _class_growth(members: DataFrame, classes: DataFrame, needed: int) -> DataFrame:
+    earliest = top_per_group(members.dropna(), ["original_id"], ["linked_at"], needed)
+    reached = earliest.where(F.col("place") == needed).select("original_id", F.col("linked_at").alias("trainable_at"))
+    return (
+        members.groupBy("original_id")
+        .agg(F.count("*").alias("duplicates"))
+        .join(reached, "original_id", "left")
+        .join(classes, "original_id")
+        .select(*CLASS_KEY, "duplicates", (F.col("duplicates") >= needed).alias("trainable"), "trainable_at")
+    )
+
+
 def quick_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that :func:`follow_quick_duplicates` has committed."""
     return spark.read.schema(QUICK_DUPLICATE_SCHEMA).parquet(files.join(folder, "matches"))

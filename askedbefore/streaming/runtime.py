@@ -9,11 +9,14 @@ RocksDB, so it is bounded by the executors' disks rather than their memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askedbefore.execution import cached
 from askedbefore.sources import files
 from askedbefore.sources.forum import SCHEMAS, table_path
 from askedbefore.sources.tables import Table
@@ -28,6 +31,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,14 +47,15 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start ``writer`` from the checkpoint in ``folder``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        return writer.option("checkpointLocation", files.join(folder, "checkpoint")).trigger(**trigger).start()
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            return writer.option("checkpointLocation", files.join(folder, "checkpoint")).trigger(**trigger).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def for_each_batch(
@@ -60,7 +65,17 @@ def for_each_batch(
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
 
 
-def upsert_into(totals: DataFrame, table: Table, key: Sequence[str], folder: str, interval: str | None) -> StreamingQuery:
+@contextmanager
+def whole_batch(batch: DataFrame) -> Iterator[None]:
+    """Run a batch's stateful operators once and in full, however often or partly the block reads the batch."""
+    with cached(batch):
+        batch.count()
+        yield
+
+
+def upsert_into(
+    totals: DataFrame, table: Table, key: Sequence[str], folder: str, interval: str | None
+) -> StreamingQuery:
     """Keep a streaming aggregate in ``table``. A batch carries totals, not increments, so a replay is harmless."""
     return for_each_batch(totals, lambda changed, _: table.upsert(changed, key), folder, interval)
 

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from askedbefore.operators import skew
 from tests import samples
-from tests.helpers import session_settings
+from tests.helpers import plans_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +49,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Treat every input as too large to broadcast and every busy key as hot, as on a cluster."""
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Run the test with the plans that large data gets."""
+    with plans_for_large_data(spark):
         yield

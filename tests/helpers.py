@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's and with expected rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from unittest import mock
@@ -8,6 +9,7 @@ from unittest import mock
 import duckdb
 
 from askedbefore.execution import literal_rows
+from askedbefore.operators import skew
 from askedbefore.sources import files
 from askedbefore.sources.forum import SCHEMAS, table_path
 
@@ -28,6 +30,21 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def plans_for_large_data(spark):
+    """Treat every input as too large to broadcast and every busy key as hot, as on a cluster."""
+    with mock.patch.object(skew, "ROWS_PER_SLICE", 10):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
+
+
+def run_queries(spark, data_dir, queries):
+    """Run many queries side by side, as each alone leaves most cores idle. Returns a lookup of their results."""
+    with ThreadPoolExecutor(4) as pool:
+        futures = {query: pool.submit(lambda each: each(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: futures[query].result()
+
+
 def run_sql(data_dir, sql):
     """The Arrow table that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -107,7 +107,9 @@ def _staged_tables(make):
     ids, originals = make.ids, make.ids[:6]
     # python gets four classes, java a lone one and javascript none that is large enough.
     tags = [(id_, "python") for id_ in originals[:4]] + [(originals[0], "java"), (originals[5], "c#")]
-    tags += [(make.random.choice([*ids[6:], 1]), make.random.choice(TAGS)) for _ in range(900)] + [(ids[9], "java")] * 300
+    tags += [
+        (make.random.choice([*ids[6:], 1]), make.random.choice(TAGS)) for _ in range(900)
+    ] + [(ids[9], "java")] * 300
     parents = [*originals[:4], originals[5], *[originals[0]] * 150, *(make.post_id() for _ in range(300))]
     ends = [(id_, originals[make.topics[id_]], 3) for id_ in ids[6:380]]
     ends += [(ids[n], ids[n + 1], 3) for n in range(380, 410)]
@@ -116,7 +118,9 @@ def _staged_tables(make):
     ends += [(make.post_id(), make.post_id(), make.random.choice([1, 1, 3, 7, None])) for _ in range(90)] + ends[:20]
     links = [(FIRST_ID + n, make.date(), *end) for n, end in enumerate(ends)]
     return {
-        "questions": [(id_, make.post_id(), make.date(), None, make.score(), "Why? 😀", make.body(make.topics[id_])) for id_ in ids],
+        "questions": [
+            (id_, make.post_id(), make.date(), None, make.score(), "Why? 😀", make.body(make.topics[id_])) for id_ in ids
+        ],
         "answers": [
             (FIRST_ID + 7 * n + 1, None, make.date(), parent, make.score(), make.body(0))
             for n, parent in enumerate(parent for parent in parents if parent != originals[4])
@@ -145,23 +149,42 @@ def _export_tables(make):
     }
     csv_files = []
     for file_id, table in enumerate([*records] * 3):
-        content = csv_bytes(table, [records[table]() for _ in range(50)] + [(1,), range(9)], ["\n", "\r\n"][file_id % 2])
+        content = csv_bytes(
+            table, [records[table]() for _ in range(50)] + [(1,), range(9)], ["\n", "\r\n"][file_id % 2]
+        )
         csv_files.append((file_id, table, f"{file_id}.csv", [content, content.rstrip(), content + b"\n"][file_id // 3]))
     csv_files.append((99, "tags", "empty.csv", b"Id,Tag"))
 
     def link():
         ends = {"PostId": exported_id(question_ids), "RelatedPostId": exported_id(question_ids[:8])}
         kind = make.random.choice([3, 3, 3, 1, ""])
-        return xml_row(Id=exported_id(range(FIRST_ID - 80, FIRST_ID + 40)), CreationDate=date(".120"), **ends, LinkTypeId=kind)
+        return xml_row(
+            Id=exported_id(range(FIRST_ID - 80, FIRST_ID + 40)), CreationDate=date(".120"), **ends, LinkTypeId=kind
+        )
 
     def post():
         kind, tags = make.random.choice([1, 1, 2, 5, None]), make.random.choice(["<b><a><b>", "<><c #>x", "", None])
         fields = {"ParentId": exported_id([1, 2]), "CreationDate": date(".000"), "Score": score(), "Body": make.body(2)}
         return xml_row(Id=exported_id(range(60)), PostTypeId=kind, Tags=tags, **fields)
 
-    broken = ['\ufeff<?xml version="1.0"?>', "<posts>", "", "<!-- x -->", '<row Id="1', '<row Id="1" A="&" />', "<row/>"]
-    lines = [(dump, text) for dump, line in (("postlinks", link), ("posts", post)) for text in [*broken, *(line() for _ in range(120))]]
-    return {"csv_files": csv_files, "xml_lines": [(n, dump, f"{dump}.xml", text) for n, (dump, text) in enumerate(lines)]}
+    broken = [
+        '\ufeff<?xml version="1.0"?>',
+        "<posts>",
+        "",
+        "<!-- x -->",
+        '<row Id="1',
+        '<row Id="1" A="&" />',
+        "<row/>",
+    ]
+    lines = [
+        (dump, text)
+        for dump, line in (("postlinks", link), ("posts", post))
+        for text in [*broken, *(line() for _ in range(120))]
+    ]
+    return {
+        "csv_files": csv_files,
+        "xml_lines": [(n, dump, f"{dump}.xml", text) for n, (dump, text) in enumerate(lines)],
+    }
 
 
 def _feed(make):

@@ -20,7 +20,9 @@ def folder(request):
 
 
 def test_vocabulary_sizes(spark, folder):
-    estimated, exact = rows(text.approx_vocabulary_size(spark, folder)), rows(run_sql(folder, text_sql.EXACT_VOCABULARY_SIZES))
+    estimated, exact = rows(text.approx_vocabulary_size(spark, folder)), rows(
+        run_sql(folder, text_sql.EXACT_VOCABULARY_SIZES)
+    )
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     errors = [(abs(guess[3] - truth[3]), truth[3]) for guess, truth in zip(estimated, exact)]
     assert all(error <= max(5, 0.15 * size) for error, size in errors)
@@ -44,7 +46,9 @@ def test_link_delays(spark, folder):
         delays = exact.pop(tag)
         assert count == len(delays)
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles):
-            assert estimate in delays[max(0, math.floor((share - 0.005) * count) - 1) : math.ceil((share + 0.005) * count)]
+            assert estimate in delays[
+                max(0, math.floor((share - 0.005) * count) - 1) : math.ceil((share + 0.005) * count)
+            ]
     assert not exact
 
 
@@ -69,7 +73,9 @@ def test_the_search_can_be_exact_whatever_its_first_pass_finds(spark, data_dir,
     monkeypatch.setattr(neighbours, "FIRST_PASS_POSTINGS", 1)
     stop_words = read_stop_words(spark, data_dir)
     questions = with_terms(questions_to_match(read_table(spark, data_dir, "incoming_questions")), stop_words)
-    originals = with_terms(original_pairs(Forum.read(spark, data_dir)).select("id", "tag", "answer_id", "text"), stop_words)
+    originals = with_terms(
+        original_pairs(Forum.read(spark, data_dir)).select("id", "tag", "answer_id", "text"), stop_words
+    )
     assert_close_to_the_exact_matches(neighbours.similar_originals(questions, originals, accuracy=1), data_dir, 1)
 
 
@@ -77,6 +83,8 @@ def test_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
     copies = literal_rows(spark, [(n, "java", n, ["same", "text"] if n % 3 else [str(n)]) for n in range(900)],
                           "id bigint, tag string, answer_id bigint, terms array<string>")
     compared, with_cosine = [], neighbours._with_cosine
-    monkeypatch.setattr(neighbours, "_with_cosine", lambda pairs, *rest: compared.append(pairs.count()) or with_cosine(pairs, *rest))
+    monkeypatch.setattr(
+        neighbours, "_with_cosine", lambda pairs, *rest: compared.append(pairs.count()) or with_cosine(pairs, *rest)
+    )
     assert neighbours.similar_originals(copies.drop("answer_id"), copies).count() == 600 * 5 + 300
     assert sum(compared) < 900 * 15

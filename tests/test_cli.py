@@ -39,7 +39,9 @@ def test_loaders(spark, data_dir, raw, tmp_path):
     run("split-posts", tmp_path / "dump", raw / "posts")
     assert_same(parquet_scan(spark, table_path(tmp_path, "questions")), run_sql(data_dir, ingest_sql.LOADED_QUESTIONS))
     assert_same(parquet_scan(spark, table_path(tmp_path, "post_links")), run_sql(data_dir, ingest_sql.CONVERTED_LINKS))
-    assert document_scan(spark, str(tmp_path), "posts").count() > parquet_scan(spark, table_path(tmp_path / "dump", "answers")).count() > 0
+    assert document_scan(spark, str(tmp_path), "posts").count() > parquet_scan(
+        spark, table_path(tmp_path / "dump", "answers")
+    ).count() > 0
 
 
 def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
@@ -51,6 +53,10 @@ def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
     run("refresh", staged, corpus, *export)
     assert_same(parquet_scan(spark, str(corpus)), run_sql(data_dir, corpus_sql.EXPORT_CORPUS))
 
+    run("query", "steps.duplicate_pairs", staged, "--output", tmp_path / "duplicates")
+    written = parquet_scan(spark, str(corpus)).where("kind = 'duplicate'").drop("kind")
+    assert_same(parquet_scan(spark, str(tmp_path / "duplicates")), written)
+
     run("sql", staged, "SELECT count(*) AS labelled_duplicates FROM duplicates")
     run("train", corpus, corpus, model, "--tags", "java", "--threshold", 5)
     shown = capsys.readouterr().out

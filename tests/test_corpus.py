@@ -25,7 +25,16 @@ def forum(spark):
         spark,
         questions=[(1, "sort a list"), (2, "order a list"), (3, "read a file"), (4, "unanswered"), (5, "use channels")],
         answers=[(11, 1, 5), (13, 1, 9), (12, 1, 9), (30, 3, None), (31, 3, -1), (51, 5, 2), (61, None, 9)],
-        tags=[(1, "python"), (1, "python"), (1, "java"), (2, "python"), (3, "python"), (3, "Java"), (4, "python"), (5, "go")],
+        tags=[
+            (1, "python"),
+            (1, "python"),
+            (1, "java"),
+            (2, "python"),
+            (3, "python"),
+            (3, "Java"),
+            (4, "python"),
+            (5, "go"),
+        ],
         links=[(2, 1, 3), (2, 1, 3), (1, 1, 3), (99, 1, 3), (None, 1, 3), (3, 1, 1), (2, 4, 3)],
     )
 
@@ -36,7 +45,9 @@ def test_the_best_answer_has_the_top_score_then_the_lowest_id(forum):
 
 
 def test_originals(forum):
-    assert rows(corpus.original_pairs(forum), "id", "answer_id", "tag") == [(1, 12, "java"), (1, 12, "python"), (3, 31, "python")]
+    assert rows(
+        corpus.original_pairs(forum), "id", "answer_id", "tag"
+    ) == [(1, 12, "java"), (1, 12, "python"), (3, 31, "python")]
     assert corpus.original_pairs(forum, CorpusRules(which="all")).count() == 8
 
 
@@ -62,10 +73,13 @@ def test_a_corpus_has_a_folder_per_kind_and_tag_and_is_never_overwritten(forum,
 
 def test_pairs_are_read_alike_from_a_corpus_and_from_plain_parquet(spark, forum, tmp_path):
     folder = build_corpus(forum, str(tmp_path / "corpus")).folder
-    partitioned_sink(corpus.original_pairs(forum).drop("kind"), str(tmp_path / "originals"))
+    foreign = corpus.original_pairs(forum).withColumn("answerId", F.col("answer_id").cast("int"))
+    partitioned_sink(foreign.drop("kind", "answer_id"), str(tmp_path / "originals"))
     expected = corpus.labelled_pairs(forum, CorpusRules(["java"]))
-    assert_same(read_pairs(spark, folder, folder, ["java"]), expected)
-    assert_same(read_pairs(spark, str(tmp_path / "originals"), folder, ["java"]), expected)
+    for originals in (folder, tmp_path / "originals", tmp_path / "originals/tag=java"):
+        assert_same(read_pairs(spark, str(originals), folder, ["java"]), expected)
+    pruning = re.findall("PartitionFilters: (.*)", physical_plan(read_pairs(spark, folder, folder, ["java"])))
+    assert len(pruning) == 2 and all("= java" in filters for filters in pruning)
 
 
 def test_missing_tables_and_columns_are_reported(spark, forum, tmp_path):
@@ -104,7 +118,9 @@ def test_the_split_is_complete_and_independent_of_partitioning(spark):
     assert rows(splitting.stratified_split(members, rules=SplitRules(seed=1))) != rows(split)
 
 
-@pytest.mark.parametrize("rules", [SplitRules(), SplitRules(12), SplitRules(1), SplitRules(2), SplitRules(8, 0.7), SplitRules(5, 1)])
+@pytest.mark.parametrize(
+    "rules", [SplitRules(), SplitRules(12), SplitRules(1), SplitRules(2), SplitRules(8, 0.7), SplitRules(5, 1)]
+)
 def test_the_threshold_is_strict_and_known_in_advance(spark, rules):
     support = splitting.class_support(spark.range(60).toDF("duplicates"), rules)
     smallest = support.where("kept").agg(F.min("duplicates"), F.min("train_rows")).first()
@@ -115,7 +131,14 @@ def test_labels_are_those_of_a_string_indexer(spark, as_if_large):
     answers = literal_rows(spark, [("java", id_) for id_ in (9, 10, 7, 7, 100, -3, 1)], "tag string, answer_id bigint")
     labelled = splitting.index_labels(answers.groupBy("tag", "answer_id").agg(F.count("*").alias("train_rows")))
     in_label_order = [str(id_) for _, id_ in rows(labelled, "label", "answer_id")]
-    assert in_label_order == StringIndexer(inputCol="answer_id").fit(answers).labels == ["7", "-3", "1", "10", "100", "9"]
+    assert in_label_order == StringIndexer(inputCol="answer_id").fit(answers).labels == [
+        "7",
+        "-3",
+        "1",
+        "10",
+        "100",
+        "9",
+    ]
 
 
 def test_sets_from_written_pairs_equal_sets_from_the_forum(spark, awkward_dir, as_if_large):
@@ -126,7 +149,9 @@ def test_sets_from_written_pairs_equal_sets_from_the_forum(spark, awkward_dir, a
     assert_same(written.rows.select(direct.rows.columns), direct.rows)
 
 
-@pytest.mark.parametrize("make", [lambda: SplitRules(0), lambda: SplitRules(train_fraction=0), lambda: CorpusRules(which="first")])
+@pytest.mark.parametrize(
+    "make", [lambda: SplitRules(0), lambda: SplitRules(train_fraction=0), lambda: CorpusRules(which="first")]
+)
 def test_senseless_rules_are_refused(make):
     with pytest.raises(ValueError):
         make()

@@ -19,19 +19,27 @@ HARD_FIELD = 'café, "quoted"\nnext\r\n\nline \\'
 
 
 def records(spark, *contents):
-    return csv_files.records_of_bytes(samples.frame(spark, "csv_files", [(n, "any", f"{n}.csv", each) for n, each in enumerate(contents)]))
+    return csv_files.records_of_bytes(
+        samples.frame(spark, "csv_files", [(n, "any", f"{n}.csv", each) for n, each in enumerate(contents)])
+    )
 
 
 def test_fields_come_through_intact(spark):
-    content = samples.csv_bytes("questions", [(2**40, None, "2020-01-02T03:04:05Z", "as text", -1, " padded ", HARD_FIELD)], "\r\n")
+    content = samples.csv_bytes(
+        "questions", [(2**40, None, "2020-01-02T03:04:05Z", "as text", -1, " padded ", HARD_FIELD)], "\r\n"
+    )
     parsed = csv_files.parse_records(records(spark, content), csv_files.LAYOUTS["questions"], "CreationDate")
-    assert rows(accepted(parsed)) == [(2**40, None, datetime(2020, 1, 2, 3, 4, 5), "as text", -1, " padded ", HARD_FIELD)]
+    assert rows(accepted(parsed)) == [
+        (2**40, None, datetime(2020, 1, 2, 3, 4, 5), "as text", -1, " padded ", HARD_FIELD)
+    ]
     assert "Exchange" not in physical_plan(parsed)
 
 
 def test_every_record_is_accepted_or_rejected_with_a_reason(spark):
     content = b'Id,Tag\n1,null\n\n"2","NA"\r\n\r\n3,""\n4,5" disk\nNA,a\n12x,a\n5\n6,a,b\n1,null'
-    parsed = csv_files.parse_records(records(spark, content, b"Id,Name\n7,a", b"Tag,Id\nswapped,8"), csv_files.LAYOUTS["tags"])
+    parsed = csv_files.parse_records(
+        records(spark, content, b"Id,Name\n7,a", b"Tag,Id\nswapped,8"), csv_files.LAYOUTS["tags"]
+    )
     assert rows(accepted(parsed)) == [(1, "null"), (1, "null"), (2, None), (3, None), (4, '5" disk'), (8, "swapped")]
     assert rows(rejected(parsed)) == [
         ("0.csv", 5, "NA,a", "no Id"),
@@ -50,7 +58,9 @@ def test_a_field_of_megabytes_is_read_whole(spark):
 
 def test_a_large_file_is_split_and_gives_the_same_records(spark, tmp_path, monkeypatch, as_if_large):
     generator = random.Random(3)
-    written = [(n, "x" + "".join(generator.choices('é,"\n\n ab', k=generator.choice([0, 9, 60, 3000])))) for n in range(120)]
+    written = [
+        (n, "x" + "".join(generator.choices('é,"\n\n ab', k=generator.choice([0, 9, 60, 3000])))) for n in range(120)
+    ]
     (tmp_path / "a large.csv").write_bytes(samples.csv_bytes("tags", written, "\r\n") + b"\r\n")
     (tmp_path / "b.csv").write_bytes(samples.csv_bytes("tags", [(120, "small")]))
     whole = csv_files.records_of_files(spark, str(tmp_path)).toArrow()
@@ -69,7 +79,13 @@ def test_an_unknown_table_gets_inferred_types(spark, tmp_path):
     for _ in range(2):
         load_csv(files, warehouse, "votes")
     votes = warehouse.table("votes").read()
-    assert votes.dtypes == [("id", "bigint"), ("user_id", "bigint"), ("seen", "timestamp"), ("note", "string"), ("unused", "string")]
+    assert votes.dtypes == [
+        ("id", "bigint"),
+        ("user_id", "bigint"),
+        ("seen", "timestamp"),
+        ("note", "string"),
+        ("unused", "string"),
+    ]
     assert (votes.count(), warehouse.quarantine("votes").read().count()) == (2, 1)
 
 
@@ -80,16 +96,22 @@ def test_an_unknown_date_column_is_refused(spark):
 
 def test_sparks_reader_takes_the_same_dialect(spark, tmp_path):
     body = 'café, "quoted"\nline \\'
-    (tmp_path / "a.csv").write_bytes(samples.csv_bytes("answers", [(1, None, "2020-01-02T03:04:05Z", 2, 3, body), (4, 5, "never", 6, 7, "")]))
+    (tmp_path / "a.csv").write_bytes(
+        samples.csv_bytes("answers", [(1, None, "2020-01-02T03:04:05Z", 2, 3, body), (4, 5, "never", 6, 7, "")])
+    )
     scanned = csv_files.csv_scan_dates(spark, str(tmp_path), "CreationDate")
     assert rows(scanned) == [(1, None, datetime(2020, 1, 2, 3, 4, 5), 2, 3, body), (4, 5, None, 6, 7, None)]
 
 
 def test_written_files_have_a_header_and_standard_quoting(spark, tmp_path):
-    csv_files.csv_sink(literal_rows(spark, [(1, ' a,"é"\n')], "id bigint, tag string").coalesce(1), str(tmp_path / "out"))
+    csv_files.csv_sink(
+        literal_rows(spark, [(1, ' a,"é"\n')], "id bigint, tag string").coalesce(1), str(tmp_path / "out")
+    )
     (written,) = tmp_path.glob("out/*.csv")
     assert list(csv.reader(io.StringIO(written.read_text("latin-1")))) == [["id", "tag"], ["1", ' a,"é"\n']]
 
 
 def test_column_names():
-    assert [snake_case(name) for name in ("RelatedPostId", "ID", "closed_date", "Up Votes")] == ["related_post_id", "id", "closed_date", "up_votes"]
+    assert [
+        snake_case(name) for name in ("RelatedPostId", "ID", "closed_date", "Up Votes")
+    ] == ["related_post_id", "id", "closed_date", "up_votes"]

@@ -50,14 +50,25 @@ def test_bucket_collisions(spark, awkward_dir, bucket_of, model_rows):
     for (tag, term), count in uses.items():
         sharing[tag, bucket_of[term]].append(count)
     expected = [
-        (tag, term, count, bucket_of[term], len(sharing[tag, bucket_of[term]]), count / sum(sharing[tag, bucket_of[term]]))
+        (
+            tag,
+            term,
+            count,
+            bucket_of[term],
+            len(sharing[tag, bucket_of[term]]),
+            count / sum(sharing[tag, bucket_of[term]]),
+        )
         for (tag, term), count in sorted(uses.items())
     ]
     assert rows(text.bucket_collisions(spark, awkward_dir)) == expected
 
 
 def test_the_vocabulary_classifier_reaches_newtons_optimum(spark, data_dir):
-    vocabulary = [(term, idf) for tag, term, idf in rows(run_sql(data_dir, text_sql.TOP_VOCABULARY), "tag", "term", "idf") if tag == "python"]
+    vocabulary = [
+        (term, idf)
+        for tag, term, idf in rows(run_sql(data_dir, text_sql.TOP_VOCABULARY), "tag", "term", "idf")
+        if tag == "python"
+    ]
     python = [row for row in rows(run_sql(data_dir, text_sql.MODEL_ROW_TERMS)) if row[0] == "python"]
     features = np.array([[row[-1].count(term) * idf for term, idf in vocabulary] + [1] for row in python])
     trains, positive = np.array([row[4] == "train" for row in python]), np.array([row[3] == 0 for row in python])
@@ -78,7 +89,9 @@ def test_the_vocabulary_classifier_reaches_newtons_optimum(spark, data_dir):
 
 def test_word_vectors_bring_words_of_one_topic_together(spark, tmp_path):
     bodies = [(n, ["sort list", "open file"][n % 2] + f" rare{n}") for n in range(200)] + [(200, None)]
-    features = learn_word_vectors(literal_rows(spark, bodies, "id bigint, text string"), str(tmp_path), [], dimensions=70)
+    features = learn_word_vectors(
+        literal_rows(spark, bodies, "id bigint, text string"), str(tmp_path), [], dimensions=70
+    )
     vectors = {term: np.array(vector) for term, vector in rows(Table(spark, str(tmp_path)).read())}
     assert set(vectors) == {"sort", "list", "open", "file"}
     assert vectors["sort"] @ vectors["list"] > 2 * abs(vectors["sort"] @ vectors["file"])
@@ -87,4 +100,6 @@ def test_word_vectors_bring_words_of_one_topic_together(spark, tmp_path):
     asked = literal_rows(spark, [(1, "sort sort unknown file"), (2, "unknown"), (3, None)], "id bigint, text string")
     means = features.transform(asked)
     expected = [(2 * vectors["sort"] + vectors["file"]) / 3, np.zeros(70), np.zeros(70)]
-    np.testing.assert_allclose([row[1] for row in rows(means.select("id", vector_to_array(means["vector"])))], expected, atol=1e-9)
+    np.testing.assert_allclose(
+        [row[1] for row in rows(means.select("id", vector_to_array(means["vector"])))], expected, atol=1e-9
+    )

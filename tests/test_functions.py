@@ -17,14 +17,37 @@ from askedbefore.functions import arrays, labels, parsing, ranking, syntax, text
 from tests.helpers import evaluate, rows
 
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
-MARKUP_PIECES = ["<pre>", "</PRE>", "<a ", "<A>", "</a>", "<article>", "<", ">", "HTTP://", "h", "É", "x", " ", "\r\n", "\x0b", "\xa0"]
+MARKUP_PIECES = [
+    "<pre>",
+    "</PRE>",
+    "<a ",
+    "<A>",
+    "</a>",
+    "<article>",
+    "<",
+    ">",
+    "HTTP://",
+    "h",
+    "É",
+    "x",
+    " ",
+    "\r\n",
+    "\x0b",
+    "\xa0",
+]
 bodies = st.lists(st.lists(st.sampled_from(MARKUP_PIECES), max_size=25).map("".join), min_size=20, max_size=40)
 score_lists = st.lists(st.lists(st.sampled_from([0.0, 0.2, 0.5, 1.0]), min_size=1, max_size=8), min_size=5, max_size=20)
 
 
 def test_only_real_times_in_the_exact_form_are_parsed(spark):
     wrong = [None, "", "2019-02-30 10:15:00", "2020-01-01 24:00:00", "2020-01-01 00:00:60", "0000-01-01 00:00:00"]
-    wrong += ["2020-1-1 00:00:00", " 2020-01-01 00:00:00", "2020-01-01 00:00:00\n", "2020-01-01T00:00:00Z", "2020-01-01"]
+    wrong += [
+        "2020-1-1 00:00:00",
+        " 2020-01-01 00:00:00",
+        "2020-01-01 00:00:00\n",
+        "2020-01-01T00:00:00Z",
+        "2020-01-01",
+    ]
     parsed = evaluate(spark, parsing.parse_timestamp, ["2020-02-29 23:59:59", *wrong])
     assert parsed == [datetime(2020, 2, 29, 23, 59, 59)] + [None] * len(wrong)
 
@@ -81,7 +104,11 @@ def test_tokens_keep_punctuation_and_optionally_empties(spark):
     sentence = " The  Cat,\nsat.  "
     assert evaluate(spark, text.tokenize, [sentence, None]) == [["the", "cat,", "sat."], []]
     texts = literal_rows(spark, [(sentence,), (" \t",), ("a",)], "text string")
-    both = Tokenizer(inputCol="text", outputCol="mllib").transform(texts).withColumn("ours", text.tokenize(F.col("text"), True))
+    both = (
+        Tokenizer(inputCol="text", outputCol="mllib")
+        .transform(texts)
+        .withColumn("ours", text.tokenize(F.col("text"), True))
+    )
     assert rows(both, "ours") == rows(both, "mllib") == [([],), (["", "the", "", "cat,", "sat."],), (["a"],)]
 
 
@@ -106,8 +133,12 @@ def test_stop_words_match_whole_tokens_in_any_case(spark):
 def test_bags_and_neighbours(spark, examples):
     bags = evaluate(spark, arrays.bag, examples, "array<string>")
     pairs = evaluate(spark, arrays.neighbours, examples, "array<string>")
-    assert [[tuple(entry.values()) for entry in bag] for bag in bags] == [sorted(Counter(each).items()) for each in examples]
-    assert [[tuple(pair.values()) for pair in each] for each in pairs] == [list(zip(each, each[1:])) for each in examples]
+    assert [
+        [tuple(entry.values()) for entry in bag] for bag in bags
+    ] == [sorted(Counter(each).items()) for each in examples]
+    assert [
+        [tuple(pair.values()) for pair in each] for each in pairs
+    ] == [list(zip(each, each[1:])) for each in examples]
 
 
 def test_training_share_and_shuffle_key(spark):
@@ -124,7 +155,9 @@ def test_binary_labels_and_their_weights(spark):
 
 
 def test_positive_probability(spark):
-    assert evaluate(spark, lambda pair: ranking.positive_probability(array_to_vector(pair)), [[0.3, 0.7]], "array<double>") == [0.7]
+    assert evaluate(
+        spark, lambda pair: ranking.positive_probability(array_to_vector(pair)), [[0.3, 0.7]], "array<double>"
+    ) == [0.7]
 
 
 @few_examples
@@ -148,14 +181,22 @@ def test_rankings_agree_with_a_stable_sort(spark, examples):
 
 
 def test_absent_classes_score_zero(spark):
-    entries = [[{"label": 3, "score": 0.3}, {"label": 1, "score": 0.1}], [], [{"label": 0, "score": 1.0}, {"label": 4, "score": 0.4}]]
-    lists = evaluate(spark, lambda value: ranking.assemble_scores(value, F.lit(5)), entries, "array<struct<label int, score double>>")
+    entries = [
+        [{"label": 3, "score": 0.3}, {"label": 1, "score": 0.1}],
+        [],
+        [{"label": 0, "score": 1.0}, {"label": 4, "score": 0.4}],
+    ]
+    lists = evaluate(
+        spark, lambda value: ranking.assemble_scores(value, F.lit(5)), entries, "array<struct<label int, score double>>"
+    )
     assert lists == [[0, 0.1, 0, 0.3, 0], [0] * 5, [1, 0, 0, 0, 0.4]]
 
 
 def test_parts_of_speech_and_sentence_features(spark):
     tags = evaluate(spark, syntax.parts_of_speech, ["Why is my_list sorted badly? It has 42 items"])
-    assert tags == [["WH", "AUXILIARY", "IDENTIFIER", "VERB", "ADVERB", "END", "PRONOUN", "AUXILIARY", "NUMBER", "NOUN"]]
+    assert tags == [
+        ["WH", "AUXILIARY", "IDENTIFIER", "VERB", "ADVERB", "END", "PRONOUN", "AUXILIARY", "NUMBER", "NOUN"]
+    ]
     tokens, empty = evaluate(spark, syntax.syntax_tokens, ["<p>Why? It fails. Help</p><pre>x = 1</pre>", None])
     assert {"WH END", "sentences=2", "questions=1", "code_blocks=1", "links=0"} <= set(tokens)
     assert all(token.endswith("=0") for token in empty)

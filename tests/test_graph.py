@@ -15,8 +15,16 @@ from tests.helpers import rows
 def pairs():
     """A chain of 130, a cycle of 8 with a tail, a cycle of 2, a star, a diamond, and random edges."""
     generator = random.Random(5)
-    shapes = [(n, n + 1) for n in range(130)] + [(200 + n, 200 + (n + 1) % 8) for n in range(8)] + [(209, 208), (208, 200)]
-    shapes += [(300, 301), (301, 300)] + [(400 + n, 2**62) for n in range(80)] + [(-1, -2), (-1, -3), (-2, -4), (-3, -5), (-5, -4)]
+    shapes = [(n, n + 1) for n in range(130)] + [
+        (200 + n, 200 + (n + 1) % 8) for n in range(8)
+    ] + [(209, 208), (208, 200)]
+    shapes += [(300, 301), (301, 300)] + [(400 + n, 2**62) for n in range(80)] + [
+        (-1, -2),
+        (-1, -3),
+        (-2, -4),
+        (-3, -5),
+        (-5, -4),
+    ]
     shapes += [tuple(generator.sample(range(500, 560), 2)) for _ in range(55)]
     return sorted(set(shapes))
 
@@ -50,7 +58,9 @@ def test_chain_roots(edges, pairs):
 def test_connected_groups(edges, pairs):
     both_ways = pairs + [pair[::-1] for pair in pairs]
     groups = {post: distances(both_ways, post) for post, _ in both_ways}
-    assert rows(graph.connected_groups(edges)) == sorted((post, min(group), len(group)) for post, group in groups.items())
+    assert rows(graph.connected_groups(edges)) == sorted(
+        (post, min(group), len(group)) for post, group in groups.items()
+    )
 
 
 def test_shortest_paths(edges, pairs):

@@ -43,7 +43,9 @@ def coefficients(fitted):
 
 
 def test_lbfgs_solves_problems_of_different_difficulty_together():
-    curvature, optimum = np.array([[1.0, 1, 1], [1, 30, 900], [5, 5, 5]]), np.array([[1.0, 2, 3], [-1, 0.5, 2], [0, 0, 0]])
+    curvature, optimum = np.array(
+        [[1.0, 1, 1], [1, 30, 900], [5, 5, 5]]
+    ), np.array([[1.0, 2, 3], [-1, 0.5, 2], [0, 0, 0]])
     optimizer, evaluated = BatchedLbfgs(np.zeros((3, 3)), lambda gradient: gradient, 100, 1e-14), np.zeros(3)
     while optimizer.active.any():
         offset, active = optimizer.trial - optimum, optimizer.active
@@ -58,7 +60,9 @@ def test_each_classifier_is_the_one_that_mllib_fits(sets, weights, label):
     problem = binary_problem(sets, label).where("tag = 'python'")
     scaled = IDF(inputCol="vector", outputCol="features").fit(problem.where("split = 'train'")).transform(problem)
     regression = LogisticRegression(labelCol="binary_label", regParam=0.1, standardization=False, tol=1e-9)
-    single = (regression.setWeightCol("weight") if weights == "balanced" else regression).fit(scaled.where("split = 'train'"))
+    single = (
+        regression.setWeightCol("weight") if weights == "balanced" else regression
+    ).fit(scaled.where("split = 'train'"))
     expected = single.transform(scaled).select(*KEYS, positive_probability(F.col("probability")))
 
     joint = one_vs_rest(sets.train, sets.classes, Training(weights=weights, tolerance=1e-8))
@@ -93,7 +97,11 @@ def test_blocks_and_a_deep_tree_of_tasks_give_the_same_classifiers(sets, model,
 
 def test_a_paused_run_fits_only_the_missing_classifiers(sets, model, tmp_path, monkeypatch):
     fitted, fit_block = [], trainer._fit_block
-    monkeypatch.setattr(trainer, "_fit_block", lambda batches, block, *rest: fitted.append(len(block)) or fit_block(batches, block, *rest))
+    monkeypatch.setattr(
+        trainer,
+        "_fit_block",
+        lambda batches, block, *rest: fitted.append(len(block)) or fit_block(batches, block, *rest),
+    )
     with pytest.raises(TrainingPaused, match="2 of 5"):
         one_vs_rest(sets.train, sets.classes, progress=Progress(str(tmp_path), block_size=2, max_blocks=1))
     for _ in range(2):
@@ -114,8 +122,14 @@ def test_scoring_needs_no_shuffle_and_a_model_too_large_to_broadcast_scores_the_
 
 
 def test_scores_are_identical_whatever_the_neighbouring_rows(spark, model):
-    bodies = ["topic1word1 common3 topic0word2 topic1word1", "<p>TOPIC0WORD2 the topic1word1</p> topic1word1 common3", "other"]
-    many = spark.range(1500).select("id", F.lit("python").alias("tag"), F.lit(bodies)[(F.col("id") % 3).cast("int")].alias("text"))
+    bodies = [
+        "topic1word1 common3 topic0word2 topic1word1",
+        "<p>TOPIC0WORD2 the topic1word1</p> topic1word1 common3",
+        "other",
+    ]
+    many = spark.range(1500).select(
+        "id", F.lit("python").alias("tag"), F.lit(bodies)[(F.col("id") % 3).cast("int")].alias("text")
+    )
     rankers = Rankers(FEATURES, model)
     scored = rows(rankers.score(many), "scores") + rows(rankers.score(many.where("id = 0")), "scores")
     assert len({tuple(scores) for (scores,) in scored}) == 2

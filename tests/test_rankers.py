@@ -7,7 +7,7 @@ import pytest
 
 from askedbefore.queries import rankers, similarity_sql, streams, text, text_sql
 from askedbefore.queries.inputs_sql import BASICS, SETS
-from tests.helpers import rows, run_sql
+from tests.helpers import plans_for_large_data, rows, run_queries, run_sql
 
 COUNTS = ("num_classes", "train_rows", "test_rows")
 TAG_COUNTS = f"""
@@ -16,7 +16,29 @@ SELECT tag, count(label) AS num_classes, coalesce(sum(train_rows), 0)::BIGINT AS
        coalesce(sum(test_rows), 0)::BIGINT AS test_rows, sum((label + 1) * test_rows) / sum(test_rows) AS by_size
 FROM languages LEFT JOIN classes USING (tag) GROUP BY tag
 """
-PER_TAG = [rankers.train_and_evaluate, rankers.evaluate_by_tag, rankers.embedding_ranker, rankers.boosted_answer_ranker, rankers.syntax_feature_ranker]
+PER_TAG = [
+    rankers.train_and_evaluate,
+    rankers.evaluate_by_tag,
+    rankers.embedding_ranker,
+    rankers.boosted_answer_ranker,
+    rankers.syntax_feature_ranker,
+]
+SUMMARIES = [*PER_TAG, rankers.export_to_report, rankers.compare_ranker_variants]
+PER_ROW = [
+    rankers.one_vs_rest_predictions,
+    rankers.ranker_hit_rates,
+    rankers.suggestion_cutoffs,
+    rankers.resume_full_training,
+    rankers.class_error_report,
+    rankers.match_questions,
+    rankers.flag_duplicates,
+    rankers.binary_classifier,
+    rankers.vocabulary_classifier,
+    rankers.cross_validate_ranker,
+    rankers.route_untagged_questions,
+    streams.stream_match_questions,
+    text.feature_vectors,
+]
 
 
 def by_name(query):
@@ -24,26 +46,45 @@ def by_name(query):
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, data_dir):
-    return rows(rankers.one_vs_rest_predictions(spark, data_dir))
+def on_sample(spark, data_dir):
+    return run_queries(spark, data_dir, [*SUMMARIES, *PER_ROW, rankers.ensemble_ranker])
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir):
+    with plans_for_large_data(spark):
+        return run_queries(spark, awkward_dir, [*PER_TAG, rankers.binary_classifier])
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty_dir):
+    return run_queries(spark, empty_dir, [*SUMMARIES, *PER_ROW])
+
+
+@pytest.fixture(scope="module")
+def predictions(on_sample):
+    return rows(on_sample(rankers.one_vs_rest_predictions))
 
 
 @pytest.fixture(scope="module")
 def answer_of(data_dir):
-    return {(tag, label): id_ for tag, label, id_ in rows(run_sql(data_dir, f"WITH {SETS} SELECT tag, label, answer_id FROM classes"))}
+    return {
+        (tag, label): id_
+        for tag, label, id_ in rows(run_sql(data_dir, f"WITH {SETS} SELECT tag, label, answer_id FROM classes"))
+    }
 
 
 @pytest.fixture(scope="module")
-def matches(spark, data_dir):
-    return rows(rankers.match_questions(spark, data_dir), "id", "tag", "answer_rank", "answer_id", "probability")
+def matches(on_sample):
+    return rows(on_sample(rankers.match_questions), "id", "tag", "answer_rank", "answer_id", "probability")
 
 
-@pytest.mark.parametrize("forum", ["data_dir", "awkward_dir"])
+@pytest.mark.parametrize("forum, on_forum", [("data_dir", "on_sample"), ("awkward_dir", "on_awkward")])
 @pytest.mark.parametrize("query", PER_TAG, ids=by_name)
-def test_rankers_beat_ranking_by_class_size(spark, request, forum, query):
+def test_rankers_beat_ranking_by_class_size(request, forum, on_forum, query):
     folder = request.getfixturevalue(forum)
     expected = {tag: figures for tag, *figures in rows(run_sql(folder, TAG_COUNTS))}
-    results = rows(query(spark, folder), "tag", *COUNTS, "average_rank")
+    results = rows(request.getfixturevalue(on_forum)(query), "tag", *COUNTS, "average_rank")
     assert {row[0] for row in results} == ({"python"} if query is rankers.train_and_evaluate else set(expected))
     for tag, *counts, average_rank in results:
         *expected_counts, by_size = expected[tag]
@@ -61,7 +102,7 @@ def test_predictions_cover_the_test_rows_and_rank_consistently(data_dir, predict
         assert true_rank == list(np.argsort(-np.array(probabilities), kind="stable")).index(label) + 1
 
 
-def test_the_error_report_summarizes_the_predictions(spark, data_dir, predictions, answer_of):
+def test_the_error_report_summarizes_the_predictions(on_sample, predictions, answer_of):
     outcomes = defaultdict(list)
     for tag, _, answer_id, _, _, probabilities, rank in predictions:
         outcomes[tag, answer_id].append((answer_of[tag, np.argmax(probabilities)], rank))
@@ -70,26 +111,36 @@ def test_the_error_report_summarizes_the_predictions(spark, data_dir, prediction
     for (tag, answer_id), each in sorted(outcomes.items()):
         wrong = Counter(sorted(guess for guess, _ in each if guess != answer_id))
         mean_rank = pytest.approx(np.mean([rank for _, rank in each]))
-        expected.append((tag, answer_id, len(each), len(each) - wrong.total(), drawn[tag, answer_id], mean_rank, max(wrong, key=wrong.get, default=None)))
-    assert rows(rankers.class_error_report(spark, data_dir).drop("train_rows")) == expected
-
-
-def test_hit_rates_and_cutoffs_summarize_the_predictions(spark, data_dir, predictions):
+        expected.append(
+            (
+                tag,
+                answer_id,
+                len(each),
+                len(each) - wrong.total(),
+                drawn[tag, answer_id],
+                mean_rank,
+                max(wrong, key=wrong.get, default=None),
+            )
+        )
+    assert rows(on_sample(rankers.class_error_report).drop_columns("train_rows")) == expected
+
+
+def test_hit_rates_and_cutoffs_summarize_the_predictions(on_sample, predictions):
     ranks = np.array([row[6] for row in predictions if row[0] == "java"])
     best = np.array([max(row[5]) for row in predictions if row[0] == "java"])
     shares = [(ranks <= place).mean() for place in (1, 3, 5, 10)]
-    assert rows(rankers.ranker_hit_rates(spark, data_dir))[0][1:] == pytest.approx((len(ranks), *shares, (1 / ranks).mean()))
+    assert rows(on_sample(rankers.ranker_hit_rates))[0][1:] == pytest.approx((len(ranks), *shares, (1 / ranks).mean()))
 
-    cutoffs = rankers.suggestion_cutoffs(spark, data_dir).where("tag = 'java'").collect()
+    cutoffs = [row for row in rows(on_sample(rankers.suggestion_cutoffs)) if row[0] == "java"]
     assert len(cutoffs) == 6
     for _, cutoff, *figures in cutoffs:
         right = ranks[best >= cutoff] == 1
         assert figures == pytest.approx([len(right), right.sum(), len(right) / len(ranks), right.mean()])
 
 
-def test_the_ensemble_reports_its_parts_and_beats_the_classifiers(spark, data_dir, predictions):
+def test_the_ensemble_reports_its_parts_and_beats_the_classifiers(on_sample, data_dir, predictions):
     centroid_ranks = rows(run_sql(data_dir, similarity_sql.CENTROID_RANKS))
-    for tag, *_, classifier, centroid, ensemble in rows(rankers.ensemble_ranker(spark, data_dir)):
+    for tag, *_, classifier, centroid, ensemble in rows(on_sample(rankers.ensemble_ranker)):
         assert classifier == pytest.approx(np.mean([row[6] for row in predictions if row[0] == tag]))
         assert centroid == pytest.approx(np.mean([row[4] for row in centroid_ranks if row[0] == tag]))
         assert 1 <= ensemble <= classifier
@@ -110,88 +161,89 @@ def test_matches_rank_every_class_and_agree_with_word_overlap(data_dir, matches,
     assert agreeing > sum(answer_of[tag, 0] == answer for _, tag, answer in closest)
 
 
-def test_the_stream_suggests_the_first_three_matches(spark, data_dir, matches):
-    suggested, podium = rows(streams.stream_match_questions(spark, data_dir)), [row for row in matches if row[2] <= 3]
+def test_the_stream_suggests_the_first_three_matches(on_sample, data_dir, matches):
+    suggested, podium = rows(on_sample(streams.stream_match_questions)), [row for row in matches if row[2] <= 3]
     assert [row[:4] for row in suggested] == [row[:4] for row in podium]
     np.testing.assert_allclose([row[4] for row in suggested], [row[4] for row in podium], atol=1e-5)
 
 
-def test_flags_cover_the_unseen_archive_and_favour_true_duplicates(spark, data_dir, predictions, answer_of):
+def test_flags_cover_the_unseen_archive_and_favour_true_duplicates(on_sample, data_dir, predictions, answer_of):
     unseen = f"""
     WITH {SETS}, tested AS (SELECT tag, id FROM model_rows WHERE split = 'test')
     SELECT tag, id, (tag, id) IN (SELECT (tag, id) FROM tested) AS known FROM (
         SELECT tag, id FROM tagged SEMI JOIN classes USING (tag) UNION SELECT * FROM tested
         EXCEPT SELECT tag, id FROM model_rows WHERE split = 'train')"""
-    flags = rows(rankers.flag_duplicates(spark, data_dir))
+    flags = rows(on_sample(rankers.flag_duplicates))
     assert [row[:3] for row in flags] == rows(run_sql(data_dir, unseen))
-    best = {row[:2]: (answer_of[row[0], np.argmax(row[5])], pytest.approx(max(row[5]), abs=1e-5)) for row in predictions}
+    best = {
+        row[:2]: (answer_of[row[0], np.argmax(row[5])], pytest.approx(max(row[5]), abs=1e-5)) for row in predictions
+    }
     assert all(row[3:] == best[row[:2]] for row in flags if row[2])
     assert np.mean([row[4] for row in flags if row[2]]) > np.mean([row[4] for row in flags if not row[2]])
 
 
-def test_the_binary_classifier_separates_the_largest_class(spark, data_dir, predictions, answer_of):
-    scored = rows(rankers.binary_classifier(spark, data_dir))
+def test_the_binary_classifier_separates_the_largest_class(on_sample, data_dir, predictions, answer_of):
+    scored = rows(on_sample(rankers.binary_classifier))
     assert [row[:5] for row in scored] == [(*row[:3], answer_of[row[0], 0], row[3] == 0) for row in predictions]
     np.testing.assert_allclose([row[5] for row in scored], [row[5][0] for row in predictions], atol=0.05)
     positives, negatives = (np.array([row[5] for row in scored if row[4] == side]) for side in (True, False))
     assert (positives[:, None] > negatives).mean() > 0.85
 
 
-def test_a_lone_class_is_certain(spark, awkward_dir):
-    assert set(rows(rankers.binary_classifier(spark, awkward_dir).where("tag = 'java'"), "is_positive", "probability")) == {(True, 1.0)}
+def test_a_lone_class_is_certain(on_awkward):
+    assert {row[4:] for row in rows(on_awkward(rankers.binary_classifier)) if row[0] == "java"} == {(True, 1.0)}
 
 
-def test_variants_share_their_rows_and_differ_in_rank(spark, data_dir, predictions):
-    variants = {name: figures for name, *figures in rows(rankers.compare_ranker_variants(spark, data_dir))}
+def test_variants_share_their_rows_and_differ_in_rank(on_sample, data_dir, predictions):
+    variants = {name: figures for name, *figures in rows(on_sample(rankers.compare_ranker_variants))}
     *counts, by_size = rows(run_sql(data_dir, TAG_COUNTS))[-1][1:]
-    assert {name: figures[0] for name, figures in variants.items()} == {"standard": 300, "unweighted": 300, "buckets_500": 500, "coded_text": 300}
+    assert {name: figures[0] for name, figures in variants.items()} == {
+        "standard": 300,
+        "unweighted": 300,
+        "buckets_500": 500,
+        "coded_text": 300,
+    }
     assert all(figures[1:4] == counts and figures[4] < by_size for figures in variants.values())
     assert variants["standard"][4] == pytest.approx(np.mean([row[6] for row in predictions if row[0] == "python"]))
     assert len({figures[4] for figures in variants.values()}) > 2
 
 
-def test_cross_validation_ranks_every_training_row_once_and_chooses_the_best(spark, data_dir):
-    results = rows(rankers.cross_validate_ranker(spark, data_dir))
+def test_cross_validation_ranks_every_training_row_once_and_chooses_the_best(on_sample, data_dir):
+    results = rows(on_sample(rankers.cross_validate_ranker))
     _, classes, train_rows, *_ = rows(run_sql(data_dir, TAG_COUNTS))[-1]
-    assert [row[:4] for row in results] == [(n + 1, penalty, classes, train_rows) for n, penalty in enumerate((0, 0.01, 0.1))]
+    assert [row[:4] for row in results] == [
+        (n + 1, penalty, classes, train_rows) for n, penalty in enumerate((0, 0.01, 0.1))
+    ]
     (chosen,) = [row for row in results if row[5]]
     assert chosen[4] == min(row[4] for row in results) < (classes + 1) / 2
 
 
-def test_full_training_stores_one_classifier_per_class(spark, data_dir):
+def test_full_training_stores_one_classifier_per_class(on_sample, data_dir):
     expected = f"""
     WITH {SETS}
-    SELECT tag, answer_id, row_number() OVER (PARTITION BY tag ORDER BY train_rows DESC, answer_id::VARCHAR) - 1 AS label, train_rows
+    SELECT tag, answer_id,
+           row_number() OVER (PARTITION BY tag ORDER BY train_rows DESC, answer_id::VARCHAR) - 1 AS label, train_rows
     FROM support WHERE train_rows > 12"""
-    stored = rows(rankers.resume_full_training(spark, data_dir))
+    stored = rows(on_sample(rankers.resume_full_training))
     assert [row[:4] for row in stored] == rows(run_sql(data_dir, expected))
     assert np.isfinite([[row[4], *row[5]] for row in stored]).sum() == 301 * len(stored)
 
 
-def test_routing_beats_naming_the_commonest_tag(spark, data_dir):
-    routes = rows(rankers.route_untagged_questions(spark, data_dir))
-    own = f"WITH {BASICS} SELECT id, CASE WHEN count(tag) = 1 THEN min(tag) END FROM arrivals LEFT JOIN routed USING (id) GROUP BY id"
+def test_routing_beats_naming_the_commonest_tag(on_sample, data_dir):
+    routes = rows(on_sample(rankers.route_untagged_questions))
+    own = f"""
+    WITH {BASICS}
+    SELECT id, CASE WHEN count(tag) = 1 THEN min(tag) END FROM arrivals LEFT JOIN routed USING (id) GROUP BY id"""
     assert [row[:2] for row in routes] == rows(run_sql(data_dir, own))
     assert all(1 / 3 <= row[3] <= 1 for row in routes)
     assert sum(row[1] == row[2] for row in routes) > max(Counter(row[1] for row in routes if row[1]).values())
 
 
-@pytest.mark.parametrize("query", [*PER_TAG, rankers.export_to_report, rankers.compare_ranker_variants], ids=by_name)
-def test_without_classes_summaries_have_zeros_and_no_rank(spark, empty_dir, query):
-    assert set(rows(query(spark, empty_dir), *COUNTS, "average_rank")) == {(0, 0, 0, None)}
+@pytest.mark.parametrize("query", SUMMARIES, ids=by_name)
+def test_without_classes_summaries_have_zeros_and_no_rank(on_empty, query):
+    assert set(rows(on_empty(query), *COUNTS, "average_rank")) == {(0, 0, 0, None)}
 
 
-@pytest.mark.parametrize("query", [
-    rankers.resume_full_training,
-    rankers.class_error_report,
-    rankers.match_questions,
-    rankers.flag_duplicates,
-    rankers.binary_classifier,
-    rankers.vocabulary_classifier,
-    rankers.cross_validate_ranker,
-    rankers.route_untagged_questions,
-    streams.stream_match_questions,
-    text.feature_vectors,
-], ids=by_name)
-def test_without_classes_other_results_are_empty(spark, empty_dir, query):
-    assert rows(query(spark, empty_dir)) == []
+@pytest.mark.parametrize("query", PER_ROW, ids=by_name)
+def test_without_classes_other_results_are_empty(on_empty, query):
+    assert rows(on_empty(query)) == []

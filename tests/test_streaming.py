@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from askedbefore.models.rankers import Rankers
 from askedbefore.queries import steps_sql, streams_sql
-from askedbefore.queries.rankers import saved_rankers
+from askedbefore.queries.inputs import saved_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table, table_path
 from askedbefore.sources.tables import Table
 from askedbefore.streaming import answers, feed, links, runtime
@@ -78,13 +78,20 @@ def test_class_growth(spark, awkward_dir, arrivals):
 
 
 def test_quick_duplicates(spark, awkward_dir, arrivals):
-    arrivals.run(lambda *streams: links.follow_quick_duplicates(*streams, arrivals.output), "questions", "post_links", crash=False)
+    arrivals.run(
+        lambda *streams: links.follow_quick_duplicates(*streams, arrivals.output),
+        "questions",
+        "post_links",
+        crash=False,
+    )
     assert_same(links.quick_duplicates(spark, arrivals.output), run_sql(awkward_dir, streams_sql.QUICK_DUPLICATES))
 
 
 def test_best_answers(spark, awkward_dir, arrivals):
     arrivals.run(lambda stream: answers.follow_best_answers(stream, arrivals.output), "answers")
-    assert_same(answers.best_answer_table(spark, arrivals.output).read(), run_sql(awkward_dir, streams_sql.CURRENT_BEST_ANSWERS))
+    assert_same(
+        answers.best_answer_table(spark, arrivals.output).read(), run_sql(awkward_dir, streams_sql.CURRENT_BEST_ANSWERS)
+    )
     assert "RocksDB" in Path(arrivals.output, "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(key, None) is None for key in runtime.STATE_SETTINGS)
 
@@ -96,8 +103,13 @@ def test_intake_hours(spark, awkward_dir, arrivals):
 
 def test_document_frequencies(spark, awkward_dir, arrivals):
     staged, stop_words = read_table(spark, awkward_dir, "questions"), read_stop_words(spark, awkward_dir)
-    arrivals.run(lambda stream: feed.follow_document_frequencies(stream, staged, stop_words, arrivals.output), "incoming_questions")
-    assert_same(feed.document_frequencies(spark, arrivals.output), run_sql(awkward_dir, streams_sql.DOCUMENT_FREQUENCIES))
+    arrivals.run(
+        lambda stream: feed.follow_document_frequencies(stream, staged, stop_words, arrivals.output),
+        "incoming_questions",
+    )
+    assert_same(
+        feed.document_frequencies(spark, arrivals.output), run_sql(awkward_dir, streams_sql.DOCUMENT_FREQUENCIES)
+    )
 
 
 def test_suggestions(spark, awkward_dir, arrivals):

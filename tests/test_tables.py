@@ -62,7 +62,9 @@ def test_many_appends_leave_few_parts(spark, tmp_path, tagged, monkeypatch):
 
 
 def test_tags_survive_as_folder_names(spark, tmp_path, tagged):
-    signs = tagged(*((tag, n) for n, tag in enumerate(["c#", "c++", "a/b", "007", "1e3", " java", "null", "50%", "a=b"])))
+    signs = tagged(
+        *((tag, n) for n, tag in enumerate(["c#", "c++", "a/b", "007", "1e3", " java", "null", "50%", "a=b"]))
+    )
     assert_same(Table(spark, str(tmp_path), partition_by=["tag"]).replace(signs).read(), signs)
 
 

@@ -16,13 +16,25 @@ def lines(spark, *texts):
 
 
 def test_attributes_are_decoded_once_and_otherwise_kept(spark):
-    parsed = xml_dumps.parse_documents(lines(spark, """\t<row a='&amp;lt;' A=" 007 " b="&#xA;&#128512;" c=""></row>""", "<row/>"))
+    parsed = xml_dumps.parse_documents(
+        lines(spark, """\t<row a='&amp;lt;' A=" 007 " b="&#xA;&#128512;" c=""></row>""", "<row/>")
+    )
     assert rows(accepted(parsed)) == [(0, [("a", "&lt;"), ("A", " 007 "), ("b", "\n😀"), ("c", "")]), (1, [])]
 
 
 def test_only_malformed_rows_are_rejected_and_other_lines_skipped(spark):
-    malformed = ['<row a="1', '<row a="&" />', '<row a="&nbsp;" />', '<row a="1" a="2" />', "<row/><row/>", "<row/> x", "<rows/>"]
-    parsed = xml_dumps.parse_documents(lines(spark, *malformed, '﻿<?xml version="1.0"?>', "<posts>", "", "<!-- <row/> -->"))
+    malformed = [
+        '<row a="1',
+        '<row a="&" />',
+        '<row a="&nbsp;" />',
+        '<row a="1" a="2" />',
+        "<row/><row/>",
+        "<row/> x",
+        "<rows/>",
+    ]
+    parsed = xml_dumps.parse_documents(
+        lines(spark, *malformed, '﻿<?xml version="1.0"?>', "<posts>", "", "<!-- <row/> -->")
+    )
     assert [record for _, record in rows(rejected(parsed), "position", "record")] == malformed
     assert accepted(parsed).isEmpty()
 
@@ -32,7 +44,9 @@ def test_lines_are_numbered_through_split_files_in_order(spark, tmp_path):
         (tmp_path / name).write_bytes("\r\n".join(samples.xml_row(Id=n, Title="é") for n in ids).encode("utf-8-sig"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         scanned = xml_dumps.xml_scan(spark, str(tmp_path))
-    assert rows(accepted(xml_dumps.parse_documents(scanned))) == [(n + 1, [("Id", str(n)), ("Title", "é")]) for n in range(400)]
+    assert rows(accepted(xml_dumps.parse_documents(scanned))) == [
+        (n + 1, [("Id", str(n)), ("Title", "é")]) for n in range(400)
+    ]
 
 
 def test_a_second_load_adds_to_the_collection_and_its_quarantine(spark, tmp_path):
@@ -50,7 +64,9 @@ def test_links_go_through_csv_files_unchanged(spark, tmp_path):
         samples.xml_row(Id=2, LinkTypeId=2**31),
     )
     ingest.convert_links(dump, warehouse)
-    assert rows(warehouse.table("post_links").read()) == [(2**40, datetime(2020, 3, 8, 2, 30, 0, 125_000), None, None, 3)]
+    assert rows(warehouse.table("post_links").read()) == [
+        (2**40, datetime(2020, 3, 8, 2, 30, 0, 125_000), None, None, 3)
+    ]
     assert rows(warehouse.quarantine("post_links").read(), "reason") == [("LinkTypeId is not a valid int",)]
     headers = {path.read_text().splitlines()[0] for path in tmp_path.rglob("part-*.csv")}
     assert headers == {"id,creation_date,post_id,related_post_id,link_type_id"}
