@@ -112,3 +112,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """:func:`concurrently` for a few different jobs."""
+    return concurrently(spark, lambda job: job(), jobs)

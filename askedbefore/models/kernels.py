@@ -13,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ROWS_PER_BATCH = 512
+ROWS_PER_BATCH = 1024
 # Beyond this margin the loss is linear or nil; clipping keeps exp() within the fast range of single precision.
 MAX_EXPONENT = 30
 
 # (number of rows, used columns, positions of the non-zero cells, their values)
 Batch = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# The classifiers to evaluate: (ascending labels, coefficients, weight of a negative row, weight of a positive row)
+Request = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def batches(tags: pa.Array, vectors: pa.StructArray) -> Iterator[tuple[str, np.ndarray, Batch]]:
@@ -44,31 +46,39 @@ def _margins(batch: Batch, coefficients: np.ndarray) -> tuple[np.ndarray, np.nda
     count, columns, cells, values = batch
     dense = np.zeros((count, len(columns)), coefficients.dtype)
     dense.reshape(-1)[cells] = values
-    return dense, dense @ coefficients[:, columns].T + coefficients[:, -1]
+    margins = dense @ coefficients[:, columns].T
+    margins += coefficients[:, -1]
+    return dense, margins
 
 
 def probabilities(batch: Batch, coefficients: np.ndarray) -> np.ndarray:
     """Every classifier's probability for every row."""
-    _, margins = _margins(batch, coefficients)
+    _, values = _margins(batch, -coefficients)
     with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margins))
+        np.exp(values, out=values)
+    values += 1
+    return np.reciprocal(values, out=values)
 
 
-def add_loss(
-    total: np.ndarray, batch: Batch, is_positive: np.ndarray, coefficients: np.ndarray, side_weights: np.ndarray
-) -> None:
+def add_loss(total: np.ndarray, batch: Batch, row_labels: np.ndarray, request: Request) -> None:
     """Add a batch's weighted log loss to ``total``, which holds each classifier's gradient and then its loss.
 
-    ``side_weights`` gives each classifier's weight for a negative and for a positive row.
+    Every cell is treated as a negative, in place, and the one positive cell of each row is then corrected.
     """
+    labels, coefficients, negative_weight, positive_weight = request
     dense, margins = _margins(batch, coefficients)
-    positives = np.nonzero(is_positive)
-    weights = np.tile(side_weights[:, 0].astype(margins.dtype), (len(margins), 1))
-    weights[positives] = side_weights[positives[1], 1]
-    margins[positives] *= -1
-    odds = np.exp(np.clip(margins, -MAX_EXPONENT, MAX_EXPONENT))
-    errors = weights * odds / (1 + odds)
-    errors[positives] *= -1
-    total[:, batch[1]] += errors.T @ dense
-    total[:, -2] += errors.sum(axis=0)
-    total[:, -1] += np.einsum("rk,rk->k", weights, np.maximum(np.log(1 + odds), margins))
+    rows = np.flatnonzero(np.isin(row_labels, labels))
+    owners = np.searchsorted(labels, row_labels[rows])
+    margins[rows, owners] *= -1
+
+    errors = np.clip(margins, -MAX_EXPONENT, MAX_EXPONENT)
+    losses = np.exp(errors, out=errors) + 1
+    errors /= losses
+    np.maximum(np.log(losses, out=losses), margins, out=losses)
+
+    relative_weight = (positive_weight / negative_weight)[owners]
+    losses[rows, owners] *= relative_weight
+    errors[rows, owners] *= -relative_weight
+    total[:, batch[1]] += negative_weight[:, None] * (errors.T @ dense)
+    total[:, -2] += negative_weight * errors.sum(axis=0)
+    total[:, -1] += negative_weight * losses.sum(axis=0)

@@ -12,6 +12,8 @@ from collections.abc import Callable
 import numpy as np
 
 HISTORY = 10
+# Nothing is known about the curvature before the first step, and overshooting costs more than caution.
+FIRST_STEP = 0.25
 SUFFICIENT_DECREASE = 1e-4
 TINY = 1e-30
 
@@ -38,7 +40,7 @@ class BatchedLbfgs:
         self._loss = np.full((len(start), 1), np.inf)
         self._gradient = np.zeros_like(start)
         self._step_size = np.ones((len(start), 1))
-        self._initial_scale = np.ones((len(start), 1))
+        self._initial_scale = np.full((len(start), 1), FIRST_STEP)
         self._history = deque(maxlen=HISTORY)
 
     def update(self, active_loss: np.ndarray, active_gradient: np.ndarray) -> None:

@@ -25,7 +25,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from askedbefore.execution import literal_rows, scratch_folder
+from askedbefore.execution import literal_rows, scratch_folder, together
 from askedbefore.models import kernels
 from askedbefore.models.features import FeatureSummary, Scaling, summarize_features
 from askedbefore.models.lbfgs import BatchedLbfgs
@@ -93,12 +93,11 @@ def one_vs_rest(
     the same vectors with the same settings.
     """
     spark = train.sparkSession
-    summaries = summarize_features(train)
+    summaries, num_classes = together(spark, lambda: summarize_features(train), lambda: classes_per_tag(classes))
     if not summaries:
         return OneVsRestModel(literal_rows(spark, [], CLASSIFIER_SCHEMA), {}, {})
     settings = {tag: training if isinstance(training, Training) else training[tag] for tag in summaries}
     scales = {tag: summary.scale(settings[tag].scaling) for tag, summary in summaries.items()}
-    num_classes = classes_per_tag(classes)
 
     progress = progress or Progress(scratch_folder(spark))
     stored = Table(spark, files.join(progress.folder, _fingerprint(summaries, settings)))
@@ -158,7 +157,7 @@ class _TagFit:
     def __init__(self, classes: list[Row], summary: FeatureSummary, training: Training):
         self.labels = np.array([row.label for row in classes])
         positives = np.array([row.train_rows for row in classes])
-        sides = np.column_stack([summary.rows - positives, positives])
+        sides = np.stack([summary.rows - positives, positives])
         balanced = training.weights == "balanced"
         self._side_weights = 0.5 / np.maximum(sides, 1) if balanced else np.full(sides.shape, 1 / summary.rows)
 
@@ -176,12 +175,12 @@ class _TagFit:
         weights = (gradient[:, :-1] - self._mean * gradient[:, -1:]) / self._curvature
         return np.column_stack([weights, gradient[:, -1] - weights @ self._mean])
 
-    def request(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def request(self) -> kernels.Request:
         """The labels, trial coefficients and row weights of the classifiers that are not finished yet."""
         active = self.optimizer.active
         # Single precision halves the time of a pass; the sums over batches stay in double precision.
         coefficients = (self.optimizer.trial[active] * self._scale).astype(np.float32)
-        return self.labels[active], coefficients, self._side_weights[active]
+        return self.labels[active], coefficients, *self._side_weights[:, active]
 
     def update(self, total: np.ndarray) -> None:
         """Add the penalty to the summed gradient and loss of the last request, and take a step."""
@@ -211,17 +210,16 @@ def _fit_block(
     return classifiers
 
 
-def _summed_losses(batches: RDD, requests: Mapping[str, tuple]) -> dict[str, np.ndarray]:
+def _summed_losses(batches: RDD, requests: Mapping[str, kernels.Request]) -> dict[str, np.ndarray]:
     """One pass over the training rows: per tag, each requested classifier's gradient and loss."""
     shared = batches.context.broadcast(requests)
 
     def sum_partition(items: Iterable[tuple]) -> Iterator[dict[str, np.ndarray]]:
         wanted = shared.value
-        totals = {tag: np.zeros((len(trial), trial.shape[1] + 1)) for tag, (_, trial, _) in wanted.items()}
+        totals = {tag: np.zeros((len(trial), trial.shape[1] + 1)) for tag, (_, trial, *_) in wanted.items()}
         for tag, row_labels, batch in items:
             if tag in wanted:
-                labels, trial, side_weights = wanted[tag]
-                kernels.add_loss(totals[tag], batch, row_labels[:, None] == labels, trial, side_weights)
+                kernels.add_loss(totals[tag], batch, row_labels, wanted[tag])
         yield totals
 
     def add(left: dict, right: dict) -> dict:

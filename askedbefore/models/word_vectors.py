@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, spread
+from askedbefore.functions.arrays import let
 from askedbefore.functions.text import inverse_document_frequency, terms
 from askedbefore.operators.skew import lookup_join
 from askedbefore.operators.vocabulary import with_terms
@@ -66,7 +67,7 @@ def learn_word_vectors(
     # A sum of df random signatures grows as the root of df. Undoing that leaves the IDF to set a word's pull.
     df = F.col("df")
     scale = inverse_document_frequency(F.lit(questions.count()), df) / F.sqrt(df)
-    vector = F.transform("ones", lambda count: ((2 * count - df) * scale).cast("float"))
+    vector = let(scale, lambda factor: F.transform("ones", lambda count: ((2 * count - df) * factor).cast("float")))
     vectors = sums.where(df >= MIN_QUESTIONS).select("term", vector.alias("vector"))
     table = Table(questions.sparkSession, folder).replace(vectors)
     return MeanWordVectors(folder, table.manifest().version, dimensions, stop_words)

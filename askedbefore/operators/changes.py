@@ -24,7 +24,7 @@ def merged_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("origin").isNotNull())
 
 
-def review_best_answers(best: DataFrame, answers: DataFrame) -> DataFrame:
+def compare_best_answers(best: DataFrame, answers: DataFrame) -> DataFrame:
     """The stored and the current best answer of every question that a merged answer could affect.
 
     Those are the questions that a merged answer now belongs to, and those whose stored best answer was merged.
@@ -40,12 +40,12 @@ def review_best_answers(best: DataFrame, answers: DataFrame) -> DataFrame:
     return old.join(affected, "question_id", "semi").join(new, "question_id", "full")
 
 
-def apply_review(best: DataFrame, review: DataFrame) -> DataFrame:
-    """The best answers after :func:`review_best_answers`; a question that lost its last answer drops out."""
-    reviewed = review.where(F.col("new_answer_id").isNotNull()).select(
+def apply_comparison(best: DataFrame, comparison: DataFrame) -> DataFrame:
+    """The best answers after :func:`compare_best_answers`; a question that lost its last answer drops out."""
+    current = comparison.where(F.col("new_answer_id").isNotNull()).select(
         "question_id", F.col("new_answer_id").alias("answer_id"), F.col("new_score").alias("score")
     )
-    return best.join(review.select("question_id"), "question_id", "anti").unionByName(reviewed)
+    return best.join(comparison.select("question_id"), "question_id", "anti").unionByName(current)
 
 
 def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataFrame:

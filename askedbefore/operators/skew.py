@@ -22,13 +22,14 @@ def lookup_join(
     *,
     spread_by: str | Sequence[str],
     keys_like: DataFrame | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` with hot keys; ``how`` is inner, left, semi or anti.
 
     If either side is small, Spark's own join is safe. Otherwise the keys of ``rows`` are counted, each hot
     key is cut into slices by a hash of the ``spread_by`` columns, and its ``lookup`` rows are copied to every
     slice. Other keys join as they are. ``keys_like`` is counted in place of ``rows`` if given: a cheaper
-    DataFrame with about the same keys.
+    DataFrame with about the same keys. Where a row finds some ``fan_out`` partners, slices are that much thinner.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}.")
@@ -37,17 +38,18 @@ def lookup_join(
     if is_small(lookup) or is_small(counted):
         return rows.join(lookup, keys, how)
 
+    slice_rows = max(1, ROWS_PER_SLICE // fan_out)
     # A struct compares nulls as equal, so a flood of null keys is sliced like any other hot key.
     key = F.struct(*keys)
     hot_keys = (
         counted.groupBy(*keys)
         .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
+        .where(F.col("count") > slice_rows)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(
             key.alias("_hot_key"),
-            F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES)).alias("_slices"),
+            F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).alias("_slices"),
         )
     )
     slices = F.coalesce("_slices", F.lit(1))

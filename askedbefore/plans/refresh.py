@@ -37,10 +37,10 @@ def update_best_answers(export: RawExport, warehouse: Warehouse) -> DataFrame:
     if not best.exists():
         best.replace(best_answer(warehouse.table("answers").read()))
     before = best.read()
-    review = materialize(changes.review_best_answers(before, merge_export(export, warehouse, "answers").read()))
+    comparison = materialize(changes.compare_best_answers(before, merge_export(export, warehouse, "answers").read()))
     report = warehouse.table("best_answer_changes")
-    report.replace(review.where(~F.col("old_answer_id").eqNullSafe(F.col("new_answer_id"))))
-    best.replace(changes.apply_review(before, review))
+    report.replace(comparison.where(~F.col("old_answer_id").eqNullSafe(F.col("new_answer_id"))))
+    best.replace(changes.apply_comparison(before, comparison))
     return report.read()
 
 

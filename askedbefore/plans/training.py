@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.execution import concurrently, materialize
+from askedbefore.execution import materialize, together
 from askedbefore.models.features import DEFAULT_NUM_FEATURES, Featurizer, HashedTerms, apply_scales, summarize_features
 from askedbefore.models.one_vs_rest import Progress, Training, one_vs_rest
 from askedbefore.models.rankers import Rankers
@@ -98,10 +98,11 @@ def evaluate_by_tag(sets: ModelSets, folder: str, recipe: Recipe = Recipe(), **p
     """
     spark = sets.rows.sparkSession
     trained = train_rankers(sets, recipe.features, recipe.training, Progress(files.join(folder, "progress")))
-    _, predictions = concurrently(spark, lambda write: write(), [
+    _, predictions = together(
+        spark,
         lambda: trained.rankers.save(files.join(folder, "rankers")),
         lambda: write_predictions(trained, files.join(folder, "predictions")),
-    ])
+    )
     summary = materialize(
         average_rank(predictions.read(), sets.classes, recipe.tags).select(
             "tag",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askedbefore.execution import scratch_folder
+from askedbefore.execution import scratch_folder, together
 from askedbefore.plans import refresh
 from askedbefore.plans.corpus import build_corpus
 from askedbefore.queries.inputs import new_warehouse
@@ -27,7 +27,6 @@ def best_answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the export inserts into, updates in and deletes from the written corpus."""
-    forum = Forum.read(spark, data_dir)
-    warehouse = new_warehouse(spark).seed(forum.tables())
-    corpus = build_corpus(forum, scratch_folder(spark))
-    return refresh.refresh_corpus(RawExport.from_tables(spark, data_dir), warehouse, corpus.folder)
+    forum, warehouse, corpus = Forum.read(spark, data_dir), new_warehouse(spark), scratch_folder(spark)
+    together(spark, lambda: warehouse.seed(forum.tables()), lambda: build_corpus(forum, corpus))
+    return refresh.refresh_corpus(RawExport.from_tables(spark, data_dir), warehouse, corpus)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.functions.ranking import tied_classes, top_label
+from askedbefore.functions.ranking import coarse, tied_classes, top_label
 from askedbefore.operators import ranking
 from askedbefore.operators.corpus import DEFAULT_TAGS, original_pairs
 from askedbefore.operators.neighbours import similar_originals
@@ -56,8 +56,10 @@ def baseline_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where closeness to each class's TF-IDF centroid ranks the right answer, and which answer comes first."""
     sets = term_sets(spark, data_dir).stored()
-    ranked = ranking.with_true_rank(Centroids.fit(sets).scores(sets.test)).select(
-        "tag", "id", "answer_id", _own_score(), "true_rank", top_label(F.col("scores")).alias("top_label")
+    cosines = Centroids.fit(sets).scores(sets.test)
+    scored = cosines.select(*ROW_KEY, _own_score(), coarse(F.col("scores")).alias("scores"))
+    ranked = ranking.with_true_rank(scored).select(
+        "tag", "id", "answer_id", "true_score", "true_rank", top_label(F.col("scores")).alias("top_label")
     )
     return ranking.with_answer_id(ranked, sets.classes, "top_label", "top_answer_id")
 

@@ -95,6 +95,17 @@ def test_blocks_and_a_deep_tree_of_tasks_give_the_same_classifiers(sets, model,
     np.testing.assert_allclose(coefficients(one_vs_rest(sets.train, sets.classes)), coefficients(model), atol=1e-4)
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, sets, model, monkeypatch):
+    summed_losses = trainer._summed_losses
+
+    def after_losing_every_block(batches, requests):
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(batches.id(), True)
+        return summed_losses(batches, requests)
+
+    monkeypatch.setattr(trainer, "_summed_losses", after_losing_every_block)
+    np.testing.assert_array_equal(coefficients(one_vs_rest(sets.train, sets.classes)), coefficients(model))
+
+
 def test_a_paused_run_fits_only_the_missing_classifiers(sets, model, tmp_path, monkeypatch):
     fitted, fit_block = [], trainer._fit_block
     monkeypatch.setattr(
