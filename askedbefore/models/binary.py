@@ -10,10 +10,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import concurrently, literal_rows, union_all
+from askedbefore.execution import concurrently, literal_rows, materialize, union_all
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.models.features import summarize_features
-from askedbefore.operators.splitting import ModelSets, binary_problem, classes_per_tag
+from askedbefore.operators.classes import classes_per_tag
+from askedbefore.operators.splitting import ModelSets, binary_problem
 from askedbefore.operators.vocabulary import top_vocabulary
 
 PREDICTION_SCHEMA = (
@@ -28,7 +29,9 @@ def _fit_and_score(rows: DataFrame, scale: Sequence[float], **solver) -> tuple[L
     regression = LogisticRegression(
         labelCol="binary_label", weightCol="weight", family="binomial", standardization=False, **solver
     )
-    model = regression.fit(scaled.where(F.col("split") == "train"))
+    train = scaled.where(F.col("split") == "train").select("id", "features", "binary_label", "weight")
+    # Every iteration is a job over all partitions, so they are sized to the data rather than to the cluster.
+    model = regression.fit(materialize(train.hint("rebalance", "id")))
     scored = model.transform(scaled.where(F.col("split") == "test"))
     return model, _predictions(scored.withColumn("probability", positive_probability(F.col("probability"))))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import concurrently, materialize, union_all
 from askedbefore.functions.ranking import positive_probability
+from askedbefore.operators.classes import classes_per_tag
 from askedbefore.operators.ranking import merge_class_scores
 from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
-from askedbefore.operators.splitting import ModelSets, classes_per_tag
+from askedbefore.operators.splitting import ModelSets
 
 FEATURES = ["cosine", "behind_best", "overlap", "popularity"]
 # Trees only ever compare a feature with a few thresholds, so similarities are kept to this many steps.

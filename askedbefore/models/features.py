@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import collect_at_most, literal_rows, materialize
 from askedbefore.functions.text import remove_stop_words, strip_markup, terms, tokenize
-from askedbefore.operators.splitting import MAX_TAGS
+from askedbefore.operators.classes import MAX_TAGS
 from askedbefore.operators.vocabulary import term_totals
 
 DEFAULT_NUM_FEATURES = 300

@@ -30,8 +30,8 @@ from askedbefore.models import kernels
 from askedbefore.models.features import FeatureSummary, Scaling, summarize_features
 from askedbefore.models.lbfgs import BatchedLbfgs
 from askedbefore.models.scoring import CLASSIFIER_SCHEMA, OneVsRestModel
+from askedbefore.operators.classes import classes_per_tag
 from askedbefore.operators.corpus import CLASS_KEY
-from askedbefore.operators.splitting import classes_per_tag
 from askedbefore.sources import files
 from askedbefore.sources.tables import Table
 
@@ -101,7 +101,7 @@ def one_vs_rest(
 
     progress = progress or Progress(scratch_folder(spark))
     stored = Table(spark, files.join(progress.folder, _fingerprint(summaries, settings)))
-    width = max((len(scale) + 1 for scale in scales.values()), default=1)
+    width = max(len(scale) + 1 for scale in scales.values())
     block_size = min(max(1, MAX_BLOCK_COEFFICIENTS // width), progress.block_size or math.inf)
     noted = {"scales": {tag: scale.tolist() for tag, scale in scales.items()}}
 
@@ -171,14 +171,14 @@ class _TagFit:
         self.optimizer = BatchedLbfgs(start, self._precondition, training.max_iterations, training.tolerance)
 
     def _precondition(self, gradient: np.ndarray) -> np.ndarray:
-        """Step as if the features were centred and of equal variance, which saves about a third of the passes."""
+        """Step as if the features were centred and of equal variance, so that their scales don't slow the search."""
         weights = (gradient[:, :-1] - self._mean * gradient[:, -1:]) / self._curvature
         return np.column_stack([weights, gradient[:, -1] - weights @ self._mean])
 
     def request(self) -> kernels.Request:
         """The labels, trial coefficients and row weights of the classifiers that are not finished yet."""
         active = self.optimizer.active
-        # Single precision halves the time of a pass; the sums over batches stay in double precision.
+        # Tasks multiply in single precision, which is faster; the sums over batches stay in double precision.
         coefficients = (self.optimizer.trial[active] * self._scale).astype(np.float32)
         return self.labels[active], coefficients, *self._side_weights[:, active]
 
@@ -188,6 +188,11 @@ class _TagFit:
         loss = total[:, -1] + (trial * trial) @ self._penalty / 2
         self.optimizer.update(loss, total[:, :-1] * self._scale + trial * self._penalty)
 
+    def solutions(self) -> dict[int, tuple[float, list[float]]]:
+        """The intercept and weights of each label."""
+        points = self.optimizer.point.tolist()
+        return {label: (point[-1], point[:-1]) for label, point in zip(self.labels.tolist(), points)}
+
 
 def _fit_block(
     batches: RDD,
@@ -196,18 +201,18 @@ def _fit_block(
     settings: Mapping[str, Training],
     num_classes: Mapping[str, int],
 ) -> list[tuple]:
+    """Fit a block of classes to the end, as rows of the classifier schema. A tag's only class needs no fit."""
     by_tag = {tag: [row for row in block if row.tag == tag] for tag in {row.tag for row in block}}
     fits = {tag: _TagFit(rows, summaries[tag], settings[tag]) for tag, rows in by_tag.items() if num_classes[tag] > 1}
     while requests := {tag: fit.request() for tag, fit in fits.items() if fit.optimizer.active.any()}:
         for tag, total in _summed_losses(batches, requests).items():
             fits[tag].update(total)
 
-    classifiers = []
-    for tag, rows in by_tag.items():
-        for n, row in enumerate(rows):
-            *weights, intercept = fits[tag].optimizer.point[n].tolist() if tag in fits else [None]
-            classifiers.append((tag, row.answer_id, row.label, row.train_rows, intercept, weights or None))
-    return classifiers
+    solutions = {(tag, label): each for tag, fit in fits.items() for label, each in fit.solutions().items()}
+    return [
+        (row.tag, row.answer_id, row.label, row.train_rows, *solutions.get((row.tag, row.label), (None, None)))
+        for row in block
+    ]
 
 
 def _summed_losses(batches: RDD, requests: Mapping[str, kernels.Request]) -> dict[str, np.ndarray]:

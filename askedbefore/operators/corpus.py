@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import is_small, materialize
-from askedbefore.operators.skew import first_per_group, lookup_join
+from askedbefore.operators.skew import first_per_group, has_hot_keys, lookup_join
 from askedbefore.sources.forum import Forum, with_parsed_date
 
 DEFAULT_TAGS = ("python", "java", "javascript")
@@ -138,8 +138,13 @@ def question_texts(questions: DataFrame) -> DataFrame:
 
 
 def attach_text(pairs: DataFrame, questions: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add each pair's own ``date`` and ``text``; pairs of unknown questions drop out."""
-    return lookup_join(pairs, question_texts(questions), "id", spread_by="answer_id", keys_like=keys_like)
+    """Add each pair's own ``date`` and ``text``; pairs of unknown questions drop out.
+
+    This is the one join that moves bodies. If ``questions`` is bucketed by id, they stay where they are.
+    """
+    if has_hot_keys(pairs if keys_like is None else keys_like, "id"):
+        return lookup_join(pairs, question_texts(questions), "id", spread_by="answer_id", keys_like=keys_like)
+    return pairs.join(question_texts(questions), "id")
 
 
 def project_pairs(pairs: DataFrame) -> DataFrame:

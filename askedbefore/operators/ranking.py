@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
 from askedbefore.functions.ranking import assemble_scores, ranked_classes, top_label, true_class_rank
+from askedbefore.operators.classes import class_count, with_tag_total
 from askedbefore.operators.corpus import CLASS_KEY
 from askedbefore.operators.skew import first_per_group, lookup_join
-from askedbefore.operators.splitting import class_count, with_tag_total
 
 
 def merge_class_scores(rows: DataFrame, scores: DataFrame, on: Sequence[str], classes: DataFrame) -> DataFrame:

@@ -38,24 +38,13 @@ def lookup_join(
     if is_small(lookup) or is_small(counted):
         return rows.join(lookup, keys, how)
 
-    slice_rows = max(1, ROWS_PER_SLICE // fan_out)
     # A struct compares nulls as equal, so a flood of null keys is sliced like any other hot key.
     key = F.struct(*keys)
-    hot_keys = (
-        counted.groupBy(*keys)
-        .count()
-        .where(F.col("count") > slice_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(
-            key.alias("_hot_key"),
-            F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES)).alias("_slices"),
-        )
-    )
+    hot = _hot_keys(counted, keys, max(1, ROWS_PER_SLICE // fan_out)).select(key.alias("_hot_key"), "_slices")
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
     salted = sliced(rows, F.pmod(F.xxhash64(*_names(spread_by)), slices))
@@ -63,6 +52,24 @@ def lookup_join(
     return salted.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def has_hot_keys(df: DataFrame, on: str | Sequence[str]) -> bool:
+    """Count now whether :func:`lookup_join` would slice any key. If not, a plain join keeps its sides' buckets."""
+    return not is_small(df) and not _hot_keys(df, _names(on), ROWS_PER_SLICE).isEmpty()
+
+
+def _hot_keys(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+    """The hottest keys, at most :data:`MAX_HOT_KEYS` so that they can be broadcast, with their ``_slices``."""
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES))
+    return (
+        df.groupBy(*keys)
+        .count()
+        .where(F.col("count") > slice_rows)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, slices.alias("_slices"))
+    )
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 

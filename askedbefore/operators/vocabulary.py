@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from askedbefore.execution import materialize, widen
 from askedbefore.functions.arrays import bag, neighbours
 from askedbefore.functions.text import inverse_document_frequency, terms
+from askedbefore.operators.classes import with_tag_total
 from askedbefore.operators.corpus import CLASS_KEY, DEFAULT_TAGS, filter_tags, kept_tags, tag_lists
 from askedbefore.operators.skew import lookup_join, top_per_group
-from askedbefore.operators.splitting import with_tag_total
 
 # 2**12 registers estimate a distinct count to about 1.6%.
 SKETCH_PRECISION = 12

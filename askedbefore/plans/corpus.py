@@ -25,6 +25,7 @@ from askedbefore.operators.corpus import (
     labelled_pairs,
     original_pairs,
 )
+from askedbefore.operators.skew import first_per_group
 from askedbefore.plans.ingest import stage_export
 from askedbefore.sources import jdbc
 from askedbefore.sources.export import RawExport
@@ -86,7 +87,12 @@ def read_pairs(spark: SparkSession, originals: str, duplicates: str, tags: Seque
         return pairs.where(F.col("kind") == kind).to(StructType.fromDDL(f"kind string, {PAIR_SCHEMA}"))
 
     pairs = read(originals, "original").unionByName(read(duplicates, "duplicate"))
-    return pairs if tags is None else pairs.where(F.col("tag").isin(list(tags)))
+    if tags is not None:
+        pairs = pairs.where(F.col("tag").isin(list(tags)))
+    if originals == duplicates:
+        return pairs
+    # Separately written datasets may repeat a pair, or list an original among its own duplicates.
+    return first_per_group(pairs, ["tag", "id", "answer_id"], [F.desc("kind")])
 
 
 def sql_views(spark: SparkSession, tables: Mapping[str, DataFrame], query: str, **parameters) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
-from askedbefore.operators import splitting
+from askedbefore.operators import classes, splitting
 from askedbefore.operators.corpus import class_sizes, pair_keys
 from askedbefore.queries.inputs import text_sets
 from askedbefore.sources.forum import Forum
@@ -46,7 +46,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept class's positives and negatives, and the weights that balance its classifier."""
-    return splitting.class_balance(splitting.forum_classes(Forum.read(spark, data_dir))).drop("label")
+    return classes.class_balance(splitting.forum_classes(Forum.read(spark, data_dir))).drop("label")
 
 
 def weighted_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:

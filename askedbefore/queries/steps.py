@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import widen
 from askedbefore.functions import parsing, text
-from askedbefore.operators import corpus, splitting
+from askedbefore.operators import classes, corpus, splitting
 from askedbefore.sources.forum import Forum, read_table
 
 
@@ -39,7 +39,7 @@ def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many classifiers each tag's ranker needs, and how many rows would train and test them."""
-    return splitting.class_count(splitting.forum_classes(Forum.read(spark, data_dir)), corpus.DEFAULT_TAGS)
+    return classes.class_count(splitting.forum_classes(Forum.read(spark, data_dir)), corpus.DEFAULT_TAGS)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,3 +104,11 @@ class Forum:
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name."""
         return {name: getattr(self, name) for name in FORUM_TABLES}
+
+    def with_bucketed_questions(self, table: str, buckets: int) -> Forum:
+        """Store the questions as a new catalog ``table``, bucketed and sorted by id, and use that from now on.
+
+        Bodies are most of a forum's bytes. This shuffles them once, in place of once in every job that joins them.
+        """
+        self.questions.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
+        return replace(self, questions=self.spark.table(table))

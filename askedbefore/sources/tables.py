@@ -136,12 +136,22 @@ class Table:
         piled up, the table is rewritten as one part.
         """
         current = self.manifest()
+        if len(current.parts) > 1 and list(current.key) != list(key):
+            raise ValueError(f"The parts of {self.folder} were not written by the key {list(key)}.")
         self._publish(df, replace(current, key=key), properties)
         return self.replace(self.read(), **properties) if len(current.parts) >= PARTS_PER_MERGE else self
 
-    def _publish(self, df: DataFrame, kept: Manifest, properties: dict) -> Table:
-        if kept.parts and self.partition_by:
+    def _check_addition(self, df: DataFrame, stored: StructType) -> None:
+        """New rows may bring new columns, which older rows read as null, but must keep the stored ones."""
+        if self.partition_by:
             raise ValueError("A partitioned table can only be replaced.")
+        changed = [column.name for column in stored if (column.name, column.dataType.simpleString()) not in df.dtypes]
+        if changed:
+            raise ValueError(f"The new rows lack or retype columns of {self.folder}: {', '.join(changed)}.")
+
+    def _publish(self, df: DataFrame, kept: Manifest, properties: dict) -> Table:
+        if kept.parts:
+            self._check_addition(df, StructType.fromJson(kept.schema))
         version = kept.version + 1
         part = f"part-{version:08d}-{uuid.uuid4().hex[:8]}"
         partitioned_sink(df, files.join(self.folder, part), self.partition_by, rows_per_file=self.rows_per_file)

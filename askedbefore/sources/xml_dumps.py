@@ -73,7 +73,9 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     Columns beyond the three of a line are carried along.
     """
     carried = [column for column in lines.columns if column not in ("line_id", "line_text")]
-    elements = lines.where(F.col("line_text").rlike(r"\A\s*<row")).withColumn("attributes", row_attributes("line_text"))
+    # Unless told otherwise, Spark would copy the parser into any later filter and run it twice.
+    attributes = row_attributes.asNondeterministic()("line_text")
+    elements = lines.where(F.col("line_text").rlike(r"\A\s*<row")).withColumn("attributes", attributes)
     return elements.select(
         *carried,
         F.col("line_id").alias("position"),

@@ -74,7 +74,7 @@ def test_a_corpus_has_a_folder_per_kind_and_tag_and_is_never_overwritten(forum,
 def test_pairs_are_read_alike_from_a_corpus_and_from_plain_parquet(spark, forum, tmp_path):
     folder = build_corpus(forum, str(tmp_path / "corpus")).folder
     foreign = corpus.original_pairs(forum).withColumn("answerId", F.col("answer_id").cast("int"))
-    partitioned_sink(foreign.drop("kind", "answer_id"), str(tmp_path / "originals"))
+    partitioned_sink(foreign.union(foreign).drop("kind", "answer_id"), str(tmp_path / "originals"))
     expected = corpus.labelled_pairs(forum, CorpusRules(["java"]))
     for originals in (folder, tmp_path / "originals", tmp_path / "originals/tag=java"):
         assert_same(read_pairs(spark, str(originals), folder, ["java"]), expected)
@@ -103,6 +103,23 @@ def test_filters_reach_the_scans_and_bodies_are_read_once(spark, data_dir):
     ]
 
 
+def test_bucketed_bodies_are_never_shuffled(spark, forum, as_if_large):
+    def shuffles_bodies(pairs):
+        return any("text#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", physical_plan(pairs)))
+
+    plain = corpus.labelled_pairs(forum)
+    bucketed = corpus.labelled_pairs(forum.with_bucketed_questions("bucketed_questions", 8))
+    assert shuffles_bodies(plain) and not shuffles_bodies(bucketed)
+    assert_same(bucketed, plain)
+
+
+def test_a_post_that_duplicates_very_many_originals_keeps_all_its_pairs(spark, as_if_large):
+    ids = range(1, 41)
+    questions, answers = [(n, f"body {n}") for n in (0, *ids)], [(100 + n, n, 0) for n in ids]
+    busy = samples.forum(spark, questions, answers, [(n, "java") for n in ids], [(0, n, 3) for n in ids])
+    assert rows(corpus.duplicate_pairs(busy), "answer_id", "text") == [(100 + n, "body 0") for n in ids]
+
+
 def classes_of(spark, sizes):
     members = [("python", 1000 * size + n, size) for size in sizes for n in range(size)]
     return literal_rows(spark, members, "tag string, id bigint, answer_id bigint")

@@ -53,6 +53,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_is_compacted(spark, tmp_pat
     assert (rows(table.read()), len(table.manifest().parts)) == (expected, 1)
 
 
+def test_added_rows_may_bring_columns_but_not_change_them(spark, tmp_path, tagged):
+    table = Table(spark, str(tmp_path)).replace(tagged(("a", 1)))
+    with pytest.raises(ValueError, match="retype.*: id"):
+        table.upsert(tagged(("b", 2)).selectExpr("tag", "string(id) AS id"), ["id"])
+    table.upsert(tagged(("b", 2)).selectExpr("*", "true AS new"), ["id"])
+    with pytest.raises(ValueError, match="key"):
+        table.upsert(table.read(), ["tag"])
+    assert rows(table.read()) == [("a", 1, None), ("b", 2, True)]
+
+
 def test_many_appends_leave_few_parts(spark, tmp_path, tagged, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
     table = Table(spark, str(tmp_path))
