@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,15 @@ from askedbefore.operators.splitting import SplitRules, model_sets
 from askedbefore.plans import audit, corpus, ingest, matching, refresh, training
 from askedbefore.sources import csv_files, files, xml_dumps
 from askedbefore.sources.export import EXPORT_TABLES, RawExport
-from askedbefore.sources.forum import FORUM_TABLES, Forum
+from askedbefore.sources.forum import FORUM_TABLES, Forum, read_stop_words, read_table
 from askedbefore.sources.tables import parquet_scan
 from askedbefore.sources.warehouse import DEFAULT_BATCH_SIZE, Warehouse
-from askedbefore.streaming import feed
+from askedbefore.streaming import answers, feed, links
 from askedbefore.streaming.runtime import table_stream
 
 Arguments = argparse.Namespace
 ROWS_SHOWN = 100
+STREAM_SUBJECTS = ("link-dump", "duplicates", "class-growth", "quick-duplicates", "best-answers", "intake", "terms")
 
 
 def _load_csv(spark: SparkSession, args: Arguments) -> None:
@@ -84,6 +86,28 @@ def _suggest(spark: SparkSession, args: Arguments) -> None:
     feed.suggest_answers(incoming, args.rankers, args.output, args.top, args.interval).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Follow input tables as streams, and keep one job's tables current in the output folder."""
+    table, stream = partial(read_table, spark, args.tables), partial(table_stream, spark, args.tables)
+    match args.subject:
+        case "link-dump":
+            job = partial(links.follow_link_dump, stream("xml_lines"), table("post_links"))
+        case "duplicates":
+            job = partial(links.grow_duplicates, stream("post_links"), Forum.read(spark, args.tables))
+        case "class-growth":
+            job = partial(links.follow_class_growth, stream("post_links"), Forum.read(spark, args.tables))
+        case "quick-duplicates":
+            job = partial(links.follow_quick_duplicates, stream("questions"), stream("post_links"))
+        case "best-answers":
+            job = partial(answers.follow_best_answers, stream("answers"))
+        case "intake":
+            job = partial(feed.monitor_intake, stream("incoming_questions"))
+        case _:
+            inputs = stream("incoming_questions"), table("questions"), read_stop_words(spark, args.tables)
+            job = partial(feed.follow_document_frequencies, *inputs)
+    job(folder=args.output, interval=args.interval).awaitTermination()
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from a raw export to rankers and reports, resuming where an earlier run stopped."""
     return training.export_to_report(spark, _export(spark, args), args.output, _recipe(spark, args))
@@ -178,7 +202,10 @@ def build_parser() -> argparse.ArgumentParser:
     match.add_argument("--top", type=int, help="keep only this many answers")
     suggest = command(_suggest, "rankers", "tables", "output")
     suggest.add_argument("--top", type=int, default=3)
-    suggest.add_argument("--interval", help="keep running, with a batch every interval such as '1 minute'")
+    follow = command(_follow, "tables", "output")
+    follow.add_argument("subject", choices=STREAM_SUBJECTS)
+    for streaming in (suggest, follow):
+        streaming.add_argument("--interval", help="keep running, with a batch every interval such as '1 minute'")
 
     run = command(_run, "output")
     _add_export_options(run)

@@ -147,6 +147,21 @@ def model_sets(pairs: DataFrame, rules: SplitRules = SplitRules()) -> ModelSets:
     return _split(classes, kept.where(is_original), kept.where(~is_original), rules, size_like=pairs)
 
 
+def sets_as_of(pairs: DataFrame, cutoff: Column, threshold: int = SplitRules.threshold) -> ModelSets:
+    """Split stored pairs by time: those asked before ``cutoff`` train, and later duplicates test.
+
+    Only classes that had passed the threshold by then are kept. Pairs without a date belong to neither side.
+    """
+    is_later = F.col("date") >= cutoff
+    side = F.when(~is_later, "train").when(is_later & (F.col("kind") == "duplicate"), "test")
+    dated = pairs.withColumn("split", side).dropna(subset="split")
+    support = dated.groupBy(*CLASS_KEY).agg(
+        F.count_if(~is_later).alias("train_rows"), F.count_if(is_later).alias("test_rows")
+    )
+    classes = materialize(index_labels(support.where(F.col("train_rows") > threshold), size_like=pairs))
+    return ModelSets(classes, keep_frequent_classes(dated, classes.select(*CLASS_KEY, "label")))
+
+
 def forum_classes(forum: Forum, tags: Sequence[str] = DEFAULT_TAGS, rules: SplitRules = SplitRules()) -> DataFrame:
     """:func:`kept_classes` straight from the forum."""
     edges = known_duplicate_edges(forum)

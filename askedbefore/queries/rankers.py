@@ -119,6 +119,12 @@ def cross_validate_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.cross_validate(sets, TAG, hashed_terms(spark, data_dir), scratch_folder(spark))
 
 
+def backtest_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rankers trained a year before the newest question would have served the duplicates of that year."""
+    pairs = build_corpus(Forum.read(spark, data_dir), scratch_folder(spark)).read()
+    return experiments.backtest(pairs, DEFAULT_TAGS, hashed_terms(spark, data_dir))
+
+
 def embedding_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's average rank when mean word vectors take the place of TF-IDF."""
     questions, stop_words = read_table(spark, data_dir, "questions"), read_stop_words(spark, data_dir)

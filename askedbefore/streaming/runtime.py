@@ -47,10 +47,14 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start ``writer`` from the checkpoint in ``folder``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext._jsc.isLocal():
+        # Each partition has a state store of its own, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             return writer.option("checkpointLocation", files.join(folder, "checkpoint")).trigger(**trigger).start()
         finally:

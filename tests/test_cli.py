@@ -5,7 +5,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from askedbefore.cli import main
+from askedbefore.cli import STREAM_SUBJECTS, main
 from askedbefore.queries import corpus_sql, ingest_sql
 from askedbefore.sources.documents import document_scan
 from askedbefore.sources.forum import table_path
@@ -67,3 +67,9 @@ def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
     matches = parquet_scan(spark, str(tmp_path / "matches"))
     assert set(rows(matches, "tag", "answer_rank")) == {("java", 1), ("java", 2)}
     assert_same(parquet_scan(spark, str(tmp_path / "feed/suggestions")).select(matches.columns), matches)
+
+
+@pytest.mark.parametrize("subject", STREAM_SUBJECTS)
+def test_every_stream_can_be_followed(spark, empty_dir, tmp_path, subject):
+    run("follow", empty_dir, tmp_path, subject)
+    assert (tmp_path / "checkpoint/commits/0").exists()

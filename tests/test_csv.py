@@ -3,9 +3,12 @@
 import csv
 import io
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from askedbefore.execution import literal_rows
 from askedbefore.plans.ingest import load_csv
@@ -50,6 +53,20 @@ def test_every_record_is_accepted_or_rejected_with_a_reason(spark):
     ]
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(*[st.text('",\n\r\\ é\x85\x00NA', max_size=6)] * 3), min_size=20, max_size=40))
+def test_whatever_pythons_writer_writes_is_read_back(spark, written):
+    def as_file(**dialect):
+        text = io.StringIO()
+        csv.writer(text, **dialect).writerows(["ABC", *written])
+        return text.getvalue().encode("latin-1")
+
+    files = records(spark, as_file(), as_file(quoting=csv.QUOTE_ALL, lineterminator="\n"))
+    parsed = csv_files.parse_records(files, dict.fromkeys("ABC", "string"))
+    expected = [tuple(None if field in ("", "NA") else field for field in record) for record in written]
+    assert Counter(rows(accepted(parsed))) == Counter(expected * 2)
+
+
 def test_a_field_of_megabytes_is_read_whole(spark):
     tag = '""a,\n' * 400_000
     parsed = csv_files.parse_records(records(spark, samples.csv_bytes("tags", [(1, tag)])), csv_files.LAYOUTS["tags"])

@@ -7,7 +7,7 @@ import pytest
 
 from askedbefore.queries import rankers, similarity_sql, streams, text, text_sql
 from askedbefore.queries.inputs_sql import BASICS, SETS
-from tests.helpers import plans_for_large_data, rows, run_queries, run_sql
+from tests.helpers import assert_same, plans_for_large_data, rows, run_queries, run_sql
 
 COUNTS = ("num_classes", "train_rows", "test_rows")
 TAG_COUNTS = f"""
@@ -23,7 +23,7 @@ PER_TAG = [
     rankers.boosted_answer_ranker,
     rankers.syntax_feature_ranker,
 ]
-SUMMARIES = [*PER_TAG, rankers.export_to_report, rankers.compare_ranker_variants]
+SUMMARIES = [*PER_TAG, rankers.export_to_report, rankers.compare_ranker_variants, rankers.backtest_by_time]
 PER_ROW = [
     rankers.one_vs_rest_predictions,
     rankers.ranker_hit_rates,
@@ -218,6 +218,22 @@ def test_cross_validation_ranks_every_training_row_once_and_chooses_the_best(on_
     assert chosen[4] == min(row[4] for row in results) < (classes + 1) / 2
 
 
+def test_the_backtest_knows_only_the_past(on_sample, data_dir):
+    expected = f"""
+    WITH {BASICS}, sizes AS (
+        SELECT tag, count(*) FILTER (date < cutoff) AS earlier,
+               count(*) FILTER (date >= cutoff AND kind = 'duplicate') AS later
+        FROM corpus, (SELECT max(date) - INTERVAL 365 DAY AS cutoff FROM corpus) GROUP BY tag, answer_id
+    )
+    SELECT tag, count(*) FILTER (earlier > 20) AS num_classes, sum(earlier) FILTER (earlier > 20)::BIGINT AS train_rows,
+           sum(later) FILTER (earlier > 20)::BIGINT AS test_rows, sum(later)::BIGINT AS later_duplicates,
+           test_rows / later_duplicates AS coverage
+    FROM sizes GROUP BY tag"""
+    result = on_sample(rankers.backtest_by_time)
+    assert_same(result.drop_columns("average_rank"), run_sql(data_dir, expected))
+    assert all(1 <= rank < (classes + 1) / 2 for classes, rank in rows(result, "num_classes", "average_rank"))
+
+
 def test_full_training_stores_one_classifier_per_class(on_sample, data_dir):
     expected = f"""
     WITH {SETS}
