@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askedbefore.functions.parsing import CSV_TIME, DATABASE_TIME, XML_TIME
 from askedbefore.models.features import DEFAULT_NUM_FEATURES, HashedTerms
 from askedbefore.models.one_vs_rest import Training
 from askedbefore.operators.corpus import DEFAULT_TAGS, CorpusRules
@@ -24,13 +25,15 @@ from askedbefore.streaming.runtime import table_stream
 
 Arguments = argparse.Namespace
 ROWS_SHOWN = 100
+TIME_FORMS = {"csv": CSV_TIME, "xml": XML_TIME, "database": DATABASE_TIME}
 STREAM_SUBJECTS = ("link-dump", "duplicates", "class-growth", "quick-duplicates", "best-answers", "intake", "terms")
 
 
 def _load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load multi-line Latin-1 CSV files into a table, replacing any earlier load."""
     records, warehouse = csv_files.records_of_files(spark, args.files), Warehouse(spark, args.warehouse)
-    ingest.load_csv(records, warehouse, args.table, args.date_column, args.batch_size, args.database)
+    time_form = TIME_FORMS[args.date_form]
+    ingest.load_csv(records, warehouse, args.table, args.date_column, args.batch_size, args.database, time_form)
 
 
 def _load_xml(spark: SparkSession, args: Arguments) -> None:
@@ -181,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load_csv = command(_load_csv, "warehouse", "table", "files")
     load_csv.add_argument("--date-column", help="the column to parse as a UTC time")
+    load_csv.add_argument("--date-form", choices=TIME_FORMS, default="csv", help="which source the times look like")
     load_csv.add_argument("--database", help="a JDBC URL to store the table in, instead of the warehouse")
     for loader in (load_csv, command(_load_xml, "warehouse", "collection", "files")):
         loader.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)

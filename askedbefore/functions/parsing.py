@@ -17,7 +17,7 @@ def parse_timestamp(text: Column, form: str = STAGED_TIME) -> Column:
 
     The session's time zone plays no part.
     """
-    in_utc = F.concat(F.rtrim(F.substring_index(text, "+", 1), F.lit("Z")), F.lit("Z"))
+    in_utc = F.concat(F.replace(F.substring_index(text, "+", 1), F.lit("Z")), F.lit("Z"))
     return F.when(text.rlike(rf"\A(?!0000){form}\z"), in_utc.try_cast("timestamp"))
 
 

@@ -42,7 +42,7 @@ def tokenize(text: Column, keep_empty: bool = False) -> Column:
     lowered = lower_case(F.coalesce(text, F.lit("")))
     if not keep_empty:
         return F.regexp_extract_all(lowered, F.lit(r"\S+"), 0)
-    trimmed = F.rtrim(lowered, F.lit(" \t\n\x0b\f\r"))
+    trimmed = F.regexp_replace(lowered, r"(?<!\s)\s++\z", "")
     return F.when(trimmed == "", F.array()).otherwise(F.split(trimmed, r"\s"))
 
 

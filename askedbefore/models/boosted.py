@@ -7,14 +7,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import concurrently, materialize, union_all
+from askedbefore.execution import concurrently, materialize, spread, union_all
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.operators.classes import classes_per_tag
 from askedbefore.operators.ranking import merge_class_scores
 from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
+from askedbefore.operators.skew import lookup_join
 from askedbefore.operators.splitting import ModelSets
 
 FEATURES = ["cosine", "behind_best", "overlap", "popularity"]
+CELL_KEY = ["tag", *FEATURES]
 # Trees only ever compare a feature with a few thresholds, so similarities are kept to this many steps.
 SIMILARITY_STEPS = 50
 
@@ -23,34 +25,39 @@ def boosted_scores(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int =
     """Fit each tag's scorer on the training rows of ``sets``, and give every test row its ``scores``.
 
     Every training row is a candidate for every class of its tag; none is sampled away. Candidates with equal
-    features are counted instead of repeated, so the trees are grown on a small table however large the data.
+    features form one *cell*, so the trees are grown on, and applied to, a table whose size the features bound.
     """
     keys = [*ROW_KEY, "split"]
     cosines = Centroids.fit(sets).leave_one_out_scores().withColumnRenamed("scores", "cosines")
     overlaps = overlap_scores(sets.rows.select(*keys, "terms"), sets).withColumnRenamed("scores", "overlaps")
-    candidates = _candidates(materialize(cosines.join(overlaps, keys)), keys)
-    is_relevant = (F.col("class_label") == F.col("label")).cast("double").alias("relevant")
-    cells = materialize(candidates.where(F.col("split") == "train").groupBy("tag", *FEATURES, is_relevant).count())
-    held_out = candidates.where(F.col("split") == "test")
+    similarities = materialize(cosines.join(overlaps, keys))
+    trains, is_own = F.col("split") == "train", F.col("class_label") == F.col("label")
+    counts = F.count_if(trains & is_own).alias("relevant"), F.count_if(trains & ~is_own).alias("irrelevant")
+    cells = materialize(_candidates(similarities, keys).groupBy(*CELL_KEY).agg(*counts))
+
     sizes = classes_per_tag(sets.classes)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    contested = [tag for tag, size in sizes.items() if size > 1]
 
     def score(tag: str) -> DataFrame:
-        # A row's own class weighs as much as all its other classes together.
-        weight = F.col("count") * F.when(F.col("relevant") == 1, sizes[tag] - 1).otherwise(1)
-        training = assembler.transform(cells.where(F.col("tag") == tag).withColumn("weight", weight))
-        booster = GBTClassifier(
-            labelCol="relevant", weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed
-        )
-        scored = booster.fit(training).transform(assembler.transform(held_out.where(F.col("tag") == tag)))
-        return scored.select(*ROW_KEY, "class_label", positive_probability(F.col("rawPrediction")).alias("score"))
+        booster = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
+        return _fit_and_score(booster, cells.where(F.col("tag") == tag), sizes[tag])
 
-    contested = [tag for tag, size in sizes.items() if size > 1]
-    certain = held_out.where(~F.col("tag").isin(contested)).select(*ROW_KEY, "class_label", F.lit(1.0).alias("score"))
-    scores = union_all([certain, *concurrently(sets.rows.sparkSession, score, contested)])
+    certain = cells.where(~F.col("tag").isin(contested)).select(*CELL_KEY, F.lit(1.0).alias("score"))
+    cell_scores = materialize(union_all([certain, *concurrently(cells.sparkSession, score, contested)]))
+    held_out = _candidates(spread(similarities.where(~trains), *ROW_KEY), keys)
+    scores = lookup_join(held_out, cell_scores, CELL_KEY, spread_by="id")
     return merge_class_scores(sets.test.select(ROW_KEY), scores, ROW_KEY, sets.classes)
 
 
+def _fit_and_score(booster: GBTClassifier, cells: DataFrame, num_classes: int) -> DataFrame:
+    """Score one tag's cells. In the fit, a row's own class weighs as much as all its other classes together."""
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)
+    sides = F.array("irrelevant", F.col("relevant") * (num_classes - 1))
+    examples = assembled.select("features", F.posexplode(sides).alias("label", "weight")).where(F.col("weight") > 0)
+    scored = booster.fit(examples).transform(assembled)
+    return scored.select(*CELL_KEY, positive_probability(F.col("probability")).alias("score"))
+
+
 def _candidates(similarities: DataFrame, keys: list[str]) -> DataFrame:
     """One row of :data:`FEATURES` for each entry of a row's lists of similarities."""
 

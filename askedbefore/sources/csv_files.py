@@ -158,7 +158,9 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", MISSING), field)
 
 
-def parse_records(records: DataFrame, layout: Layout, date_column: str | None = None) -> DataFrame:
+def parse_records(
+    records: DataFrame, layout: Layout, date_column: str | None = None, time_form: str = CSV_TIME
+) -> DataFrame:
     """Type and validate records; see :mod:`askedbefore.sources.records`. Fields are found by their header."""
     if date_column is not None:
         if date_column not in layout:
@@ -181,7 +183,7 @@ def parse_records(records: DataFrame, layout: Layout, date_column: str | None =
         "record",
         F.struct("file_id", "position").alias("sequence"),
         reason.alias("reason"),
-        typed_row(text_of, layout, CSV_TIME).alias("row"),
+        typed_row(text_of, layout, time_form).alias("row"),
     )
 
 

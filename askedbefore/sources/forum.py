@@ -65,7 +65,11 @@ def with_parsed_date(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forum:
-    """The four tables that describe a forum. Their ``creation_date`` may be a timestamp or staged text."""
+    """The four tables that describe a forum.
+
+    Questions and answers have unique ids; tags and links may repeat. ``creation_date`` may be a timestamp or
+    staged text.
+    """
 
     questions: DataFrame
     answers: DataFrame

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
 
+IDS_PER_BLOCK = 2**44
+
 
 def numbered_lines(
     spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8", min_file_bytes: int = 0
 ) -> DataFrame:
     """``(file_name, split, line_id, line_text)`` for every line; a carriage return stays part of its line.
 
-    ``line_id`` rises through each file and from file to file by name. ``split`` is the byte offset of the
-    piece of the file that one task read. Only one row per split is sorted; the lines themselves are not.
+    ``line_id`` rises through each file and from file to file by name, with gaps. ``split`` is the byte offset
+    of the piece of the file that one task read. Only one row per split is sorted; the lines themselves are not.
     """
     lines = materialize(
         spark.read.option("lineSep", "\n")
@@ -29,14 +31,25 @@ def numbered_lines(
             _decoded(F.col("value"), encoding).alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
-    last_line_id = F.sum("lines").over(Window.orderBy("file_name", "split"))
-    offsets = materialize(splits.select("file_name", "split", (last_line_id - F.col("last")).alias("offset")))
+    offsets = materialize(_offsets(lines))
     return lines.join(offsets, ["file_name", "split"]).select(
         "file_name", "split", (F.col("read_order") + F.col("offset")).alias("line_id"), "line_text"
     )
 
 
+def _offsets(lines: DataFrame) -> DataFrame:
+    """What to add to each split's ``read_order``. Every range of sorted splits numbers its own block of ids."""
+    splits = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
+        .repartitionByRange("file_name", "split")
+        .withColumn("block", F.spark_partition_id().cast("bigint"))
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("block").orderBy("file_name", "split"))
+    last_line_id = F.col("block") * IDS_PER_BLOCK + lines_so_far
+    return splits.select("file_name", "split", (last_line_id - F.col("last")).alias("offset"))
+
+
 def _decoded(raw: Column, encoding: str) -> Column:
     """Spark's text source hands over the file's bytes unchecked, whatever their encoding."""
     return F.make_valid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)

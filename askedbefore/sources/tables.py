@@ -45,7 +45,7 @@ def parquet_scan(spark: SparkSession, path: str, tag: str | None = None, schema:
     A table knows its schema. For plain Parquet, ``schema`` spares Spark the job that would infer it.
     """
     table = Table(spark, path)
-    if table.exists():
+    if table.was_started():
         df = table.read()
     else:
         df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
@@ -82,6 +82,10 @@ class Table:
         """Whether any write has finished."""
         return self.manifest().version > 0
 
+    def was_started(self) -> bool:
+        """Whether any write has begun, finished or not."""
+        return files.last_match(self.spark, files.join(self.folder, "part-????????-????????")) is not None
+
     def properties(self) -> dict:
         """What the last writer noted about the table, such as the inputs it was built from."""
         return self.manifest().properties
@@ -103,8 +107,8 @@ class Table:
         return scan(base, *updates).select(schema.names)
 
     def create(self, df: DataFrame, **properties) -> Table:
-        """Write a new table, refusing a folder that already holds anything."""
-        if files.is_occupied(self.spark, self.folder):
+        """Write a new table, refusing a folder that holds anything but an unfinished attempt."""
+        if self.exists() or (files.is_occupied(self.spark, self.folder) and not self.was_started()):
             raise FileExistsError(f"{self.folder} already holds output.")
         return self.replace(df, **properties)
 

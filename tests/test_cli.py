@@ -1,6 +1,7 @@
 """The command line, from raw files on disk to matches."""
 
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,9 @@ from askedbefore.cli import STREAM_SUBJECTS, main
 from askedbefore.queries import corpus_sql, ingest_sql
 from askedbefore.sources.documents import document_scan
 from askedbefore.sources.forum import table_path
+from askedbefore.sources.jdbc import embedded_database
 from askedbefore.sources.tables import parquet_scan
+from tests import samples
 from tests.helpers import assert_same, rows, run_sql
 
 
@@ -44,6 +47,29 @@ def test_loaders(spark, data_dir, raw, tmp_path):
     ).count() > 0
 
 
+def test_from_csv_files_through_a_database_to_the_corpus(spark, tmp_path):
+    contents = {
+        "questions": samples.csv_bytes(
+            "questions", [(n, 7, "2020-01-02T03:04:05Z", None, 0, "t", "é") for n in (1, 2)]
+        ),
+        "answers": samples.csv_bytes("answers", [(11, 7, "2020-01-02T03:04:05Z", 1, 5, "a")]),
+        "tags": samples.csv_bytes("tags", [(1, "java")]),
+        "postlinks": b"Id,CreationDate,PostId,RelatedPostId,LinkTypeId\n1,2020-01-02T03:04:05.000,2,1,3",
+    }
+    dates = {"tags": [], "postlinks": ["--date-column=CreationDate", "--date-form=xml"]}
+    with embedded_database(spark) as url:
+        for table, content in contents.items():
+            (tmp_path / f"{table}.csv").write_bytes(content)
+            options = dates.get(table, ["--date-column=CreationDate"])
+            run("load-csv", tmp_path, table, tmp_path / f"{table}.csv", "--database", url, *options)
+        run("build-corpus", url, tmp_path / "corpus", "--database-tables", *contents)
+    asked = datetime(2020, 1, 2, 3, 4, 5)
+    assert rows(parquet_scan(spark, str(tmp_path / "corpus"))) == [
+        ("duplicate", "java", 2, 11, asked, "é"),
+        ("original", "java", 1, 11, asked, "é"),
+    ]
+
+
 def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
     staged, corpus, model = tmp_path / "staged", tmp_path / "corpus", tmp_path / "model"
     export = [f"--{name}-files={raw / name}" for name in ("questions", "answers", "tags", "postlinks")]

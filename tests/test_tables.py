@@ -29,8 +29,8 @@ def test_a_stopped_write_is_invisible(spark, tmp_path, tagged):
     with stopping_before_publishing("posts"), pytest.raises(Stopped):
         table.replace(tagged(("half", 0)))
     with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(tagged(("a", 1)), source="first")
+        parquet_scan(spark, table.folder, schema="tag string, id bigint")
+    table.create(tagged(("a", 1)), source="first")
     with stopping_before_publishing("posts"), pytest.raises(Stopped):
         table.upsert(tagged(("half", 1)), ["id"], source="second")
     assert rows(table.read()) == [("a", 1)]
