@@ -20,7 +20,7 @@ from askedbefore.sources.export import EXPORT_TABLES, RawExport
 from askedbefore.sources.forum import FORUM_TABLES, Forum, read_stop_words, read_table
 from askedbefore.sources.tables import parquet_scan
 from askedbefore.sources.warehouse import DEFAULT_BATCH_SIZE, Warehouse
-from askedbefore.streaming import answers, feed, links
+from askedbefore.streaming import answers, duplicates, feed, links
 from askedbefore.streaming.runtime import table_stream
 
 Arguments = argparse.Namespace
@@ -96,9 +96,9 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
         case "link-dump":
             job = partial(links.follow_link_dump, stream("xml_lines"), table("post_links"))
         case "duplicates":
-            job = partial(links.grow_duplicates, stream("post_links"), Forum.read(spark, args.tables))
+            job = partial(duplicates.grow_duplicates, stream("post_links"), Forum.read(spark, args.tables))
         case "class-growth":
-            job = partial(links.follow_class_growth, stream("post_links"), Forum.read(spark, args.tables))
+            job = partial(duplicates.follow_class_growth, stream("post_links"), Forum.read(spark, args.tables))
         case "quick-duplicates":
             job = partial(links.follow_quick_duplicates, stream("questions"), stream("post_links"))
         case "best-answers":

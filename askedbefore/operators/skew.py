@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askedbefore.execution import is_small, materialize
@@ -103,7 +103,7 @@ def running_total(
     return rows.join(offsets, sections).select(*df.columns, (F.col(name) + within_section).alias(name))
 
 
-def _up_to_row(groups: Sequence[str], order: Sequence[Column | str]):
+def _up_to_row(groups: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

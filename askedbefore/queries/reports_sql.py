@@ -32,7 +32,7 @@ INTEGRITY_COUNTS = f"WITH {BASICS} " + " UNION ALL ".join(
 )
 
 LINK_FUNNEL = f"""
-WITH {BASICS}, judged AS (
+WITH {BASICS}, classified AS (
     SELECT post_id, related_post_id, count(*) AS copies, CASE
         WHEN link_type_id IS DISTINCT FROM 3 THEN 'other_type'
         WHEN post_id IS NULL OR related_post_id IS NULL THEN 'null_end'
@@ -48,7 +48,7 @@ WITH {BASICS}, judged AS (
                    'original_unanswered', 'other_tags', 'usable']) AS outcome
 )
 SELECT outcome, coalesce(sum(copies), 0)::BIGINT AS link_rows, count(copies) AS distinct_links
-FROM outcomes LEFT JOIN judged USING (outcome) GROUP BY outcome
+FROM outcomes LEFT JOIN classified USING (outcome) GROUP BY outcome
 """
 
 DUPLICATE_HISTOGRAM = f"""
@@ -98,7 +98,7 @@ WHERE edges.id IN (SELECT id FROM questions) AND NOT EXISTS (SELECT 1 FROM answe
 GROUP BY ALL
 """
 
-# Every delay of each tag in ascending order, against which the estimated percentiles are judged.
+# Every delay of each tag in ascending order, against which the estimated percentiles are checked.
 EXACT_LINK_DELAYS = f"""
 WITH {BASICS}, delays AS (
     SELECT dated.id, date_diff('second', dated.date, min(marks.date)) AS delay

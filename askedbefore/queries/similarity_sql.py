@@ -72,7 +72,7 @@ FROM scored WINDOW best_first AS (PARTITION BY tag, id, answer_id ORDER BY round
 QUALIFY class_id = answer_id
 """
 
-# Every original within a cosine of 0.3 of an incoming question, against which the pruned search is judged.
+# Every original within a cosine of 0.3 of an incoming question, against which the pruned search is checked.
 EXACT_CLOSE_ORIGINALS = f"""
 WITH {BASICS}, candidates AS (
     SELECT tag, id, answer_id, terms, count(*) OVER (PARTITION BY tag) AS total

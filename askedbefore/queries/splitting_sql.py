@@ -30,7 +30,7 @@ FROM model_rows JOIN classes target USING (tag) WHERE target.label = 0 AND split
 """
 
 THRESHOLD_SWEEP = f"""
-WITH {SETS}, judged AS (
+WITH {SETS}, swept AS (
     SELECT *, train_rows > threshold AS kept, train_rows + test_rows - 1 AS size
     FROM (SELECT tag, unnest([12, 13, 20, 30, 50]) AS threshold FROM languages) LEFT JOIN support USING (tag)
 )
@@ -38,7 +38,7 @@ SELECT tag, threshold, count(*) FILTER (kept) AS num_classes,
        coalesce(sum(train_rows) FILTER (kept), 0)::BIGINT AS train_rows,
        coalesce(sum(test_rows) FILTER (kept), 0)::BIGINT AS test_rows,
        coalesce(sum(size) FILTER (kept), 0) / nullif(sum(size), 0) AS duplicate_share
-FROM judged GROUP BY tag, threshold
+FROM swept GROUP BY tag, threshold
 """
 
 AMBIGUOUS_DUPLICATES = f"""

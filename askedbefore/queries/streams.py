@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askedbefore.execution import scratch_folder
 from askedbefore.queries.inputs import saved_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
-from askedbefore.streaming import answers, feed, links
+from askedbefore.streaming import answers, duplicates, feed, links
 from askedbefore.streaming.runtime import table_stream
 
 
@@ -21,15 +21,15 @@ def stream_xml_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled duplicates, grown from the stream of links."""
     folder, forum = scratch_folder(spark), Forum.read(spark, data_dir)
-    links.grow_duplicates(table_stream(spark, data_dir, "post_links"), forum, folder).awaitTermination()
-    return links.grown_duplicates(spark, folder)
+    duplicates.grow_duplicates(table_stream(spark, data_dir, "post_links"), forum, folder).awaitTermination()
+    return duplicates.grown_duplicates(spark, folder)
 
 
 def stream_class_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's duplicates, counted from the stream of links, and when it became large enough to train."""
     folder, forum = scratch_folder(spark), Forum.read(spark, data_dir)
-    links.follow_class_growth(table_stream(spark, data_dir, "post_links"), forum, folder).awaitTermination()
-    return links.class_growth_table(spark, folder).read()
+    duplicates.follow_class_growth(table_stream(spark, data_dir, "post_links"), forum, folder).awaitTermination()
+    return duplicates.class_growth(spark, folder)
 
 
 def stream_quick_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ FROM phrases QUALIFY occurrences >= 3
 # The rows and terms from which the tests work out features and models by brute force.
 MODEL_ROW_TERMS = f"WITH {SETS} SELECT tag, id, answer_id, label, split, terms FROM model_rows"
 
-# The true counts against which the sketches are judged.
+# The true counts against which the sketches are checked.
 EXACT_VOCABULARY_SIZES = f"""
 WITH {BASICS}
 SELECT tag, count(*) AS question_count, sum(len(terms))::BIGINT AS term_count,

@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askedbefore.execution import cached, materialize
-from askedbefore.operators.corpus import (
-    CLASS_KEY,
-    DEFAULT_TAGS,
-    PAIR_COLUMNS,
-    PAIR_SCHEMA,
-    CorpusRules,
-    answer_classes,
-    attach_text,
-    class_members,
-    duplicate_edges,
-    filter_duplicate_links,
-)
-from askedbefore.operators.skew import lookup_join, top_per_group
-from askedbefore.operators.splitting import SplitRules
+from askedbefore.execution import cached
+from askedbefore.operators.corpus import filter_duplicate_links
 from askedbefore.sources import files, xml_dumps
 from askedbefore.sources.export import LINK_DUMP, dump_lines, last_per_id
-from askedbefore.sources.forum import Forum, with_parsed_date
+from askedbefore.sources.forum import with_parsed_date
 from askedbefore.sources.records import rejected
-from askedbefore.sources.tables import Table, partitioned_sink
-from askedbefore.streaming.runtime import append_once, for_each_batch, start, whole_batch
+from askedbefore.sources.tables import Table
+from askedbefore.streaming.runtime import append_once, for_each_batch, start
 
 DAY_SECONDS = 86_400
 QUICK_DUPLICATE_SCHEMA = (
@@ -67,83 +52,6 @@ def _newer_records(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return records.where(F.col("applied").isNull() | (F.col("line_id") > F.col("applied"))).drop("applied")
 
 
-def grown_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset that :func:`grow_duplicates` writes, plain Parquet with one folder per tag."""
-    return spark.read.schema(PAIR_SCHEMA).parquet(files.join(folder, "duplicates")).select(*PAIR_COLUMNS)
-
-
-def grow_duplicates(
-    links: DataFrame, forum: Forum, folder: str, tags: Sequence[str] = DEFAULT_TAGS, interval: str | None = None
-) -> StreamingQuery:
-    """Label each arriving duplicate link against the standing ``forum``, and add the pairs that are new.
-
-    The dataset itself remembers which pairs it has. That covers repeated links, replayed batches and a batch
-    that stopped halfway through its files, all without streaming state.
-    """
-    classes = materialize(answer_classes(forum, CorpusRules(tags)))
-    dataset = files.join(folder, "duplicates")
-    files.make_folder(forum.spark, dataset)
-
-    def add(batch: DataFrame, _: int) -> None:
-        edges = duplicate_edges(batch)
-        stored = grown_duplicates(forum.spark, folder)
-        new = class_members(edges, classes).join(stored, ["tag", "id", "answer_id"], "anti")
-        pairs = attach_text(new, forum.questions, keys_like=edges).select(*PAIR_COLUMNS)
-        partitioned_sink(pairs, dataset, mode="append")
-
-    return for_each_batch(links, add, folder, interval)
-
-
-def class_growth_table(spark: SparkSession, folder: str) -> Table:
-    """The table that :func:`follow_class_growth` keeps."""
-    return Table(spark, files.join(folder, "classes"))
-
-
-def follow_class_growth(
-    links: DataFrame,
-    forum: Forum,
-    folder: str,
-    tags: Sequence[str] = DEFAULT_TAGS,
-    rules: SplitRules = SplitRules(),
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep each class's number of ``duplicates``, whether that makes it ``trainable``, and since when.
-
-    A late link can move a duplicate's time earlier, so the times are stored and a batch recounts the classes
-    that it touches.
-    """
-    classes = materialize(answer_classes(forum, CorpusRules(tags)))
-    members = Table(forum.spark, files.join(folder, "members"))
-    needed = rules.duplicates_needed()
-
-    def recount(changed: DataFrame, _: int) -> None:
-        with whole_batch(changed):
-            known = lookup_join(changed, forum.questions.select("id"), "id", "semi", spread_by="original_id")
-            stored = members.upsert(known, ["id", "original_id"]).read()
-            originals = changed.select("original_id").distinct()
-            touched = lookup_join(stored, originals, "original_id", "semi", spread_by="id")
-            class_growth_table(forum.spark, folder).upsert(_class_growth(touched, classes, needed), CLASS_KEY)
-
-    first_links = (
-        with_parsed_date(filter_duplicate_links(links))
-        .groupBy(F.col("post_id").alias("id"), F.col("related_post_id").alias("original_id"))
-        .agg(F.min("creation_date").alias("linked_at"))
-    )
-    return for_each_batch(first_links, recount, folder, interval)
-
-
-def _class_growth(members: DataFrame, classes: DataFrame, needed: int) -> DataFrame:
-    earliest = top_per_group(members.dropna(), ["original_id"], ["linked_at"], needed)
-    reached = earliest.where(F.col("place") == needed).select("original_id", F.col("linked_at").alias("trainable_at"))
-    return (
-        members.groupBy("original_id")
-        .agg(F.count("*").alias("duplicates"))
-        .join(reached, "original_id", "left")
-        .join(classes, "original_id")
-        .select(*CLASS_KEY, "duplicates", (F.col("duplicates") >= needed).alias("trainable"), "trainable_at")
-    )
-
-
 def quick_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The matches that :func:`follow_quick_duplicates` has committed."""
     return spark.read.schema(QUICK_DUPLICATE_SCHEMA).parquet(files.join(folder, "matches"))

@@ -84,9 +84,14 @@ def upsert_into(
     return for_each_batch(totals, lambda changed, _: table.upsert(changed, key), folder, interval)
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the last write to ``table`` was this batch's, which is then a replay."""
+    return table.properties().get("batch_id") == batch_id
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless the table already has them."""
-    if table.properties().get("batch_id") != batch_id:
+    if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
     else:
         # A replayed batch must still run, or its stateful operators would not commit.

@@ -12,8 +12,8 @@ from askedbefore.queries import steps_sql, streams_sql
 from askedbefore.queries.inputs import saved_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table, table_path
 from askedbefore.sources.tables import Table
-from askedbefore.streaming import answers, feed, links, runtime
-from tests.helpers import Stopped, assert_same, rows, run_sql
+from askedbefore.streaming import answers, duplicates, feed, links, runtime
+from tests.helpers import Stopped, assert_same, rows, run_sql, stopping_before_publishing
 
 
 class Arrivals:
@@ -37,7 +37,7 @@ class Arrivals:
             streams = [self.deliver(name, part) for name in names]
             if part == 1 and crash:
                 with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-                    for module in (runtime, links, feed):
+                    for module in (runtime, duplicates, links, feed):
                         patch.setattr(module, "for_each_batch", stop_after_a_batch)
                     start(*streams).awaitTermination()
             else:
@@ -67,14 +67,26 @@ def test_link_dump(spark, awkward_dir, arrivals):
 
 def test_duplicate_pairs(spark, awkward_dir, arrivals):
     forum = Forum.read(spark, awkward_dir)
-    arrivals.run(lambda stream: links.grow_duplicates(stream, forum, arrivals.output), "post_links")
-    assert_same(links.grown_duplicates(spark, arrivals.output), run_sql(awkward_dir, steps_sql.DUPLICATE_PAIRS))
+    arrivals.run(lambda stream: duplicates.grow_duplicates(stream, forum, arrivals.output), "post_links")
+    assert_same(duplicates.grown_duplicates(spark, arrivals.output), run_sql(awkward_dir, steps_sql.DUPLICATE_PAIRS))
 
 
 def test_class_growth(spark, awkward_dir, arrivals):
     forum = Forum.read(spark, awkward_dir)
-    arrivals.run(lambda stream: links.follow_class_growth(stream, forum, arrivals.output), "post_links")
-    assert_same(links.class_growth_table(spark, arrivals.output).read(), run_sql(awkward_dir, streams_sql.CLASS_GROWTH))
+    arrivals.run(lambda stream: duplicates.follow_class_growth(stream, forum, arrivals.output), "post_links")
+    assert_same(duplicates.class_growth(spark, arrivals.output), run_sql(awkward_dir, streams_sql.CLASS_GROWTH))
+
+
+def test_class_growth_counts_once_when_stopped_between_its_two_tables(spark, awkward_dir, arrivals):
+    def run(part):
+        stream = arrivals.deliver("post_links", part)
+        duplicates.follow_class_growth(stream, Forum.read(spark, awkward_dir), arrivals.output).awaitTermination()
+
+    run(0)
+    with stopping_before_publishing("counted_links"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(1)
+    run(2)
+    assert_same(duplicates.class_growth(spark, arrivals.output), run_sql(awkward_dir, streams_sql.CLASS_GROWTH))
 
 
 def test_quick_duplicates(spark, awkward_dir, arrivals):
