@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,6 +14,7 @@ from askedbefore.models.one_vs_rest import Training
 from askedbefore.operators.corpus import DEFAULT_TAGS, CorpusRules
 from askedbefore.operators.splitting import SplitRules, model_sets
 from askedbefore.plans import audit, corpus, ingest, matching, refresh, training
+from askedbefore.queries.catalog import all_queries
 from askedbefore.sources import csv_files, files, xml_dumps
 from askedbefore.sources.export import EXPORT_TABLES, RawExport
 from askedbefore.sources.forum import FORUM_TABLES, Forum, read_stop_words, read_table
@@ -24,6 +24,8 @@ from askedbefore.streaming import answers, duplicates, feed, links
 from askedbefore.streaming.runtime import table_stream
 
 Arguments = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
+
 ROWS_SHOWN = 100
 TIME_FORMS = {"csv": CSV_TIME, "xml": XML_TIME, "database": DATABASE_TIME}
 STREAM_SUBJECTS = ("link-dump", "duplicates", "class-growth", "quick-duplicates", "best-answers", "intake", "terms")
@@ -128,9 +130,8 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Run a function of askedbefore.queries, such as reports.tag_overview, and show or write its result."""
-    module, _, name = args.name.rpartition(".")
-    result = getattr(importlib.import_module(f"askedbefore.queries.{module}"), name)(spark, args.tables)
+    """Run a ready-made job, report or experiment, and show or write its result."""
+    result = all_queries()[args.name](spark, args.tables)
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -169,19 +170,7 @@ def _add_recipe_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-iterations", type=int, default=Training.max_iterations)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands; each sets ``job`` to the function that runs it."""
-    parser = argparse.ArgumentParser(prog="askedbefore", description="Match new forum questions to existing answers.")
-    subcommands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(job: Callable, *positionals: str) -> argparse.ArgumentParser:
-        name = job.__name__.strip("_").replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subcommand.set_defaults(job=job)
-        for positional in positionals:
-            subcommand.add_argument(positional, nargs="+" if positional == "files" else None)
-        return subcommand
-
+def _add_loading_commands(command: AddCommand) -> None:
     load_csv = command(_load_csv, "warehouse", "table", "files")
     load_csv.add_argument("--date-column", help="the column to parse as a UTC time")
     load_csv.add_argument("--date-form", choices=TIME_FORMS, default="csv", help="which source the times look like")
@@ -193,17 +182,27 @@ def build_parser() -> argparse.ArgumentParser:
     _add_export_options(command(_stage, "warehouse"))
     command(_check, "tables", "output")
 
+
+def _add_corpus_commands(command: AddCommand) -> None:
     build = command(_build_corpus, "source", "output")
     build.add_argument("--tags", nargs="+", default=DEFAULT_TAGS)
     build.add_argument("--answers", choices=["best", "all"], default=CorpusRules.which)
     build.add_argument("--text-from", choices=["duplicate", "original"], default=CorpusRules.text_from)
-    build.add_argument(
-        "--database-tables", nargs=4, default=FORUM_TABLES, metavar=("QUESTIONS", "ANSWERS", "TAGS", "LINKS")
-    )
+    build.add_argument("--database-tables", nargs=4, default=FORUM_TABLES, metavar=tuple(map(str.upper, FORUM_TABLES)))
+    _add_export_options(command(_refresh, "warehouse", "corpus"))
+    command(_sql, "tables", "query")
 
+
+def _add_ranker_commands(command: AddCommand) -> None:
     _add_recipe_options(command(_train, "originals", "duplicates", "output"))
     match = command(_match, "rankers", "questions", "output")
     match.add_argument("--top", type=int, help="keep only this many answers")
+    run = command(_run, "output")
+    _add_export_options(run)
+    _add_recipe_options(run)
+
+
+def _add_streaming_commands(command: AddCommand) -> None:
     suggest = command(_suggest, "rankers", "tables", "output")
     suggest.add_argument("--top", type=int, default=3)
     follow = command(_follow, "tables", "output")
@@ -211,12 +210,34 @@ def build_parser() -> argparse.ArgumentParser:
     for streaming in (suggest, follow):
         streaming.add_argument("--interval", help="keep running, with a batch every interval such as '1 minute'")
 
-    run = command(_run, "output")
-    _add_export_options(run)
-    _add_recipe_options(run)
-    _add_export_options(command(_refresh, "warehouse", "corpus"))
-    command(_sql, "tables", "query")
-    command(_query, "name", "tables").add_argument("--output", help="a new folder for the result, as Parquet")
+
+def _add_query_command(command: AddCommand) -> None:
+    query, queries = command(_query), all_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("tables")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {each.__doc__}" for name, each in queries.items())
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; each sets ``job`` to the function that runs it."""
+    parser = argparse.ArgumentParser(prog="askedbefore", description="Match new forum questions to existing answers.")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(job: Callable, *positionals: str) -> argparse.ArgumentParser:
+        name = job.__name__.strip("_").replace("_", "-")
+        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subcommand.set_defaults(job=job)
+        for positional in positionals:
+            subcommand.add_argument(positional, nargs="+" if positional == "files" else None)
+        return subcommand
+
+    _add_loading_commands(command)
+    _add_corpus_commands(command)
+    _add_ranker_commands(command)
+    _add_streaming_commands(command)
+    _add_query_command(command)
     return parser
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askedbefore.execution import union_all
 from askedbefore.sources import files
 
 PARTS_PER_MERGE = 16
@@ -103,7 +102,7 @@ class Table:
 
         base, *updates = manifest.parts
         if manifest.key and updates:
-            return _overlay(scan(base), [scan(part) for part in updates], list(manifest.key)).select(schema.names)
+            return _overlay(scan(base), scan(*updates), list(manifest.key), len(updates) == 1).select(schema.names)
         return scan(base, *updates).select(schema.names)
 
     def create(self, df: DataFrame, **properties) -> Table:
@@ -169,12 +168,12 @@ class Table:
         return self
 
 
-def _overlay(base: DataFrame, updates: Sequence[DataFrame], key: list[str]) -> DataFrame:
-    """Each key's rows from the last of ``base`` and ``updates`` that has any."""
-    newest = updates[0]
-    if len(updates) > 1:
-        stacked = union_all(update.withColumn("_update", F.lit(n)) for n, update in enumerate(updates))
-        last = stacked.groupBy(*key).agg(F.max("_update").alias("_update"))
-        newest = stacked.join(last, [*key, "_update"], "semi").drop("_update")
-    changed = union_all(update.select(key) for update in updates).distinct()
-    return base.join(changed, key, "anti").unionByName(newest)
+def _overlay(base: DataFrame, updates: DataFrame, key: list[str], is_single_update: bool) -> DataFrame:
+    """Each key's rows from the newest part that has any."""
+    untouched = base.join(updates.select(key).distinct(), key, "anti")
+    if is_single_update:
+        return untouched.unionByName(updates)
+    part_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    versioned = updates.withColumn("_version", F.split_part(part_and_file, F.lit("-"), F.lit(2)).cast("int"))
+    newest = versioned.groupBy(*key).agg(F.max("_version").alias("_version"))
+    return untouched.unionByName(versioned.join(newest, [*key, "_version"], "semi").drop("_version"))

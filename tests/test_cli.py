@@ -1,5 +1,6 @@
 """The command line, from raw files on disk to matches."""
 
+import inspect
 from collections import defaultdict
 from datetime import datetime
 
@@ -8,6 +9,7 @@ import pytest
 
 from askedbefore.cli import STREAM_SUBJECTS, main
 from askedbefore.queries import corpus_sql, ingest_sql
+from askedbefore.queries.catalog import all_queries
 from askedbefore.sources.documents import document_scan
 from askedbefore.sources.forum import table_path
 from askedbefore.sources.jdbc import embedded_database
@@ -79,7 +81,7 @@ def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
     run("refresh", staged, corpus, *export)
     assert_same(parquet_scan(spark, str(corpus)), run_sql(data_dir, corpus_sql.EXPORT_CORPUS))
 
-    run("query", "steps.duplicate_pairs", staged, "--output", tmp_path / "duplicates")
+    run("query", "duplicate_pairs", staged, "--output", tmp_path / "duplicates")
     written = parquet_scan(spark, str(corpus)).where("kind = 'duplicate'").drop("kind")
     assert_same(parquet_scan(spark, str(tmp_path / "duplicates")), written)
 
@@ -99,3 +101,11 @@ def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
 def test_every_stream_can_be_followed(spark, empty_dir, tmp_path, subject):
     run("follow", empty_dir, tmp_path, subject)
     assert (tmp_path / "checkpoint/commits/0").exists()
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n      {query.__doc__.strip()}" in shown for name, query in all_queries().items())
+    assert all(list(inspect.signature(query).parameters) == ["spark", "data_dir"] for query in all_queries().values())
