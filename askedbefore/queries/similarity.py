@@ -64,6 +64,13 @@ def centroid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.with_answer_id(ranked, sets.classes, "top_label", "top_answer_id")
 
 
+def suspect_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicates that read much more like another class than their own, and so may be wrongly linked."""
+    sets = term_sets(spark, data_dir).stored()
+    cosines = Centroids.fit(sets).leave_one_out_scores()
+    return ranking.misfits(cosines.where(F.col("kind") == "duplicate"), sets.classes)
+
+
 def approx_similar_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest answered questions for each new one, which reaches answers too rare to have a classifier."""
     originals = original_pairs(Forum.read(spark, data_dir)).select("id", "tag", "answer_id", "text")

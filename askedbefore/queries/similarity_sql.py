@@ -49,12 +49,16 @@ SELECT tag, baseline, num_classes, count(place) AS test_rows, avg(place) AS aver
 FROM sizes LEFT JOIN ranks USING (tag, baseline) GROUP BY tag, baseline, num_classes
 """
 
-CENTROID_RANKS = f"""
-WITH {SETS}, units AS (
+_UNIT_VECTORS = f"""
+{SETS}, units AS (
     SELECT tag, id, answer_id, label, split, term,
            tf * idf / nullif(sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY tag, id, answer_id)), 0) AS weight
     FROM row_terms JOIN training_terms USING (tag, term)
-), centroids AS (
+)
+"""
+
+CENTROID_RANKS = f"""
+WITH {_UNIT_VECTORS}, centroids AS (
     SELECT tag, label AS class_label, term,
            sum(weight) / nullif(sqrt(sum(sum(weight) ** 2) OVER (PARTITION BY tag, label)), 0) AS direction
     FROM units WHERE split = 'train' GROUP BY tag, label, term
@@ -72,6 +76,27 @@ FROM scored WINDOW best_first AS (PARTITION BY tag, id, answer_id ORDER BY round
 QUALIFY class_id = answer_id
 """
 
+SUSPECT_DUPLICATES = f"""
+WITH {_UNIT_VECTORS}, sums AS (
+    SELECT tag, answer_id AS class_id, label AS class_label, term, sum(weight) AS total,
+           sum(sum(weight) ** 2) OVER (PARTITION BY tag, label) AS squared
+    FROM units WHERE split = 'train' GROUP BY tag, answer_id, label, term
+), others AS (
+    SELECT *, total - CASE WHEN split = 'train' AND class_id = answer_id THEN weight ELSE 0 END AS rest
+    FROM units JOIN sums USING (tag, term)
+), cosines AS (
+    SELECT tag, id, answer_id, class_id, class_label,
+           sum(weight * rest) / sqrt(greatest(any_value(squared) + sum(rest ** 2 - total ** 2), 1e-6)) AS cosine
+    FROM others GROUP BY ALL
+)
+SELECT tag, id, answer_id,
+       coalesce(max(cosine) FILTER (class_id = answer_id) OVER (PARTITION BY tag, id, answer_id), 0) AS own_score,
+       class_id AS closer_answer_id, cosine AS closer_score
+FROM cosines SEMI JOIN duplicate_rows USING (tag, id, answer_id)
+QUALIFY row_number() OVER (PARTITION BY tag, id, answer_id ORDER BY cosine DESC, class_label) = 1
+    AND closer_score - own_score >= 0.1
+"""
+
 # Every original within a cosine of 0.3 of an incoming question, against which the pruned search is checked.
 EXACT_CLOSE_ORIGINALS = f"""
 WITH {BASICS}, candidates AS (
