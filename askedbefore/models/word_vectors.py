@@ -47,13 +47,14 @@ class MeanWordVectors:
         documents = spread(materialize(with_terms(rows, self.stop_words)), "id")
         used = documents.select(*keys, F.explode_outer("terms").alias("term"))
         # Plain sums stay in Spark's generated hash aggregation, which a vector-valued aggregate would leave.
-        known = F.greatest(F.count("vector"), F.lit(1))
-        means = [F.sum(F.coalesce(F.col("vector")[n], F.lit(0.0))) / known for n in range(self.dimensions)]
-        return (
+        sums = [F.sum(F.coalesce(F.get("vector", n), F.lit(0.0))) for n in range(self.dimensions)]
+        totals = (
             lookup_join(used, table.read(table.manifest(self.version)), "term", "left", spread_by="id")
             .groupBy(*keys)
-            .agg(array_to_vector(F.array(*means)).alias("vector"))
+            .agg(F.array(*sums).alias("sums"), F.greatest(F.count("vector"), F.lit(1)).alias("known"))
         )
+        means = F.zip_with("sums", F.array_repeat("known", self.dimensions), lambda total, known: total / known)
+        return totals.select(*keys, array_to_vector(means).alias("vector"))
 
 
 def learn_word_vectors(

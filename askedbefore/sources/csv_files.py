@@ -18,7 +18,7 @@ from askedbefore.functions.parsing import CSV_TIME, parse_integer, parse_timesta
 from askedbefore.operators.skew import lookup_join, running_total
 from askedbefore.sources import files
 from askedbefore.sources.lines import numbered_lines
-from askedbefore.sources.records import Layout, field_problem, typed_row
+from askedbefore.sources.records import Layout, field_problem, with_typed_row
 
 ENCODING = "ISO-8859-1"
 MISSING = "NA"
@@ -167,23 +167,27 @@ def parse_records(
             raise ValueError(f"The files have no column {date_column!r}.")
         layout = {**layout, date_column: "timestamp"}
 
-    def text_of(name: str) -> Column:
+    def text_of(name: Column) -> Column:
         return _value(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
-    lacking = F.array_except(F.lit(list(layout)), "header")
-    reason = (
+    names = F.lit(list(layout))
+    lacking = F.array_except(names, "header")
+    shape_problem = (
         F.when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", ")))
         .when(F.size("fields") != F.size("header"), "wrong number of fields")
-        .otherwise(field_problem(text_of, layout))
     )
-    split = records.where(F.col("position") > 0).withColumn("fields", _fields(F.col("record")))
-    return split.select(
+    aligned = (
+        records.where(F.col("position") > 0)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumns({"texts": F.transform(names, text_of), "reason": shape_problem})
+    )
+    return with_typed_row(aligned, layout, time_form).select(
         "file_name",
         "position",
         "record",
         F.struct("file_id", "position").alias("sequence"),
-        reason.alias("reason"),
-        typed_row(text_of, layout, time_form).alias("row"),
+        F.coalesce("reason", field_problem(layout)).alias("reason"),
+        "row",
     )
 
 

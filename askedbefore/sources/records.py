@@ -11,7 +11,7 @@ A reader returns *parsed records*, one row for every record it saw:
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from askedbefore.functions.parsing import parse_integer, parse_timestamp
 
 # A layout maps each field, spelled as in the file, to bigint, int, timestamp or string.
 Layout = Mapping[str, str]
-FieldText = Callable[[str], Column]
 
 ID_FIELD = "Id"
 INTEGER_TYPES = ("bigint", "int")
@@ -31,25 +30,33 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", name).lower()
 
 
-def typed_row(text_of: FieldText, layout: Layout, time_form: str) -> Column:
-    """A struct of the layout's fields; a value that doesn't fit its type is null."""
-
-    def typed(name: str, data_type: str) -> Column:
-        if data_type in INTEGER_TYPES:
-            return parse_integer(text_of(name), data_type)
-        return parse_timestamp(text_of(name), time_form) if data_type == "timestamp" else text_of(name)
-
-    return F.struct(*(typed(name, data_type).alias(snake_case(name)) for name, data_type in layout.items()))
+def with_typed_row(records: DataFrame, layout: Layout, time_form: str) -> DataFrame:
+    """Set ``row`` from the array ``texts``, which follows the layout; a value that doesn't fit its type is null.
 
+    Typing and :func:`field_problem` share that array and this struct. Finding and parsing each field anew would
+    generate a method too long for the JVM to compile, and make a load several times slower.
+    """
 
-def field_problem(text_of: FieldText, layout: Layout) -> Column:
-    """Why a record's fields are unacceptable: its id is missing or an integer is spoiled. Else null."""
-    problems = [F.when(text_of(ID_FIELD).isNull(), f"no {ID_FIELD}")] if ID_FIELD in layout else []
-    for name, data_type in layout.items():
+    def typed(text: Column, data_type: str) -> Column:
         if data_type in INTEGER_TYPES:
-            spoiled = text_of(name).isNotNull() & parse_integer(text_of(name), data_type).isNull()
-            problems.append(F.when(spoiled, f"{name} is not a valid {data_type}"))
-    return F.coalesce(*problems, F.lit(None).cast("string"))
+            return parse_integer(text, data_type)
+        return parse_timestamp(text, time_form) if data_type == "timestamp" else text
+
+    values = [typed(F.get("texts", n), layout[name]).alias(snake_case(name)) for n, name in enumerate(layout)]
+    return records.withColumn("row", F.struct(*values))
+
+
+def field_problem(layout: Layout, checked: Collection[str] | None = None) -> Column:
+    """Why a record is unacceptable: its id is missing, or an integer among the ``checked`` fields is spoiled."""
+    problem = F.when(F.lit(False), "")
+    for n, (name, data_type) in enumerate(layout.items()):
+        is_missing = F.get("texts", n).isNull()
+        if name == ID_FIELD:
+            problem = problem.when(is_missing, f"no {name}")
+        if data_type in INTEGER_TYPES and name in (checked or layout):
+            is_spoiled = ~is_missing & F.col("row")[snake_case(name)].isNull()
+            problem = problem.when(is_spoiled, f"{name} is not a valid {data_type}")
+    return problem
 
 
 def accepted(parsed: DataFrame, *extra: Column | str) -> DataFrame:

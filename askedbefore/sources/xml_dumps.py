@@ -16,7 +16,7 @@ from pyspark.sql.types import MapType, StringType
 
 from askedbefore.functions.parsing import XML_TIME
 from askedbefore.sources.lines import numbered_lines
-from askedbefore.sources.records import ID_FIELD, Layout, field_problem, typed_row
+from askedbefore.sources.records import ID_FIELD, Layout, field_problem, with_typed_row
 
 # The attributes that are read from each dump, with their types.
 LINK_LAYOUT: Layout = {
@@ -88,24 +88,19 @@ def parse_documents(lines: DataFrame) -> DataFrame:
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """Parsed records of a dump of post links. Empty attributes count as missing."""
-
-    def text_of(name: str) -> Column:
-        return F.nullif(_attribute(name), F.lit(""))
-
-    return parse_documents(lines).withColumns({
-        "reason": F.coalesce("reason", field_problem(text_of, LINK_LAYOUT)),
-        "row": typed_row(text_of, LINK_LAYOUT, XML_TIME),
-    })
+    texts = F.transform(_attribute_texts(LINK_LAYOUT), lambda text: F.when(text != "", text))
+    typed = with_typed_row(parse_documents(lines).withColumn("texts", texts), LINK_LAYOUT, XML_TIME)
+    return typed.withColumn("reason", F.coalesce("reason", field_problem(LINK_LAYOUT))).drop("texts")
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
     """Parsed records of a dump of posts. Only a question or an answer can be rejected for its id."""
-    is_wanted = _attribute("PostTypeId").isin(QUESTION_POST, ANSWER_POST)
-    return parse_documents(lines).withColumns({
-        "reason": F.coalesce("reason", F.when(is_wanted, field_problem(_attribute, {ID_FIELD: "bigint"}))),
-        "row": typed_row(_attribute, POST_LAYOUT, XML_TIME),
-    })
+    texts = _attribute_texts(POST_LAYOUT)
+    typed = with_typed_row(parse_documents(lines).withColumn("texts", texts), POST_LAYOUT, XML_TIME)
+    is_wanted = F.col("row.post_type_id").isin(QUESTION_POST, ANSWER_POST)
+    id_problem = F.when(is_wanted, field_problem(POST_LAYOUT, checked=[ID_FIELD]))
+    return typed.withColumn("reason", F.coalesce("reason", id_problem)).drop("texts")
 
 
-def _attribute(name: str) -> Column:
-    return F.try_element_at("row.attributes", F.lit(name))
+def _attribute_texts(layout: Layout) -> Column:
+    return F.transform(F.lit(list(layout)), lambda name: F.try_element_at("row.attributes", name))
