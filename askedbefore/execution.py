@@ -65,10 +65,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of the size of ``df``."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the planner's size estimate for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return limit >= 0 and estimated_bytes(df) <= limit
 
 
 def widen(df: DataFrame, size_like: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ def lookup_join(
     *,
     spread_by: str | Sequence[str],
     keys_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     fan_out: int = 1,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` with hot keys; ``how`` is inner, left, semi or anti.
@@ -29,7 +30,8 @@ def lookup_join(
     If either side is small, Spark's own join is safe. Otherwise the keys of ``rows`` are counted, each hot
     key is cut into slices by a hash of the ``spread_by`` columns, and its ``lookup`` rows are copied to every
     slice. Other keys join as they are. ``keys_like`` is counted in place of ``rows`` if given: a cheaper
-    DataFrame with about the same keys. Where a row finds some ``fan_out`` partners, slices are that much thinner.
+    DataFrame with about the same keys. A caller that has each key's ``count`` at hand passes ``key_counts``.
+    Where a row finds some ``fan_out`` partners, slices are that much thinner.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be {how!r}.")
@@ -40,7 +42,8 @@ def lookup_join(
 
     # A struct compares nulls as equal, so a flood of null keys is sliced like any other hot key.
     key = F.struct(*keys)
-    hot = _hot_keys(counted, keys, max(1, ROWS_PER_SLICE // fan_out)).select(key.alias("_hot_key"), "_slices")
+    counts = counted.groupBy(*keys).count() if key_counts is None else key_counts
+    hot = _hot_keys(counts, keys, max(1, ROWS_PER_SLICE // fan_out)).select(key.alias("_hot_key"), "_slices")
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
@@ -54,16 +57,14 @@ def lookup_join(
 
 def has_hot_keys(df: DataFrame, on: str | Sequence[str]) -> bool:
     """Count now whether :func:`lookup_join` would slice any key. If not, a plain join keeps its sides' buckets."""
-    return not is_small(df) and not _hot_keys(df, _names(on), ROWS_PER_SLICE).isEmpty()
+    return not is_small(df) and not _hot_keys(df.groupBy(on).count(), _names(on), ROWS_PER_SLICE).isEmpty()
 
 
-def _hot_keys(df: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     """The hottest keys, at most :data:`MAX_HOT_KEYS` so that they can be broadcast, with their ``_slices``."""
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES))
     return (
-        df.groupBy(*keys)
-        .count()
-        .where(F.col("count") > slice_rows)
+        counts.where(F.col("count") > slice_rows)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, slices.alias("_slices"))
