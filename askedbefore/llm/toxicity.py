@@ -2,8 +2,8 @@
 
 This is the model of Joulin et al. (2017) with the character n-grams of Bojanowski et al. (2017), so a misspelling
 that was never seen shares most of its vectors with the word it stands for. A few toxic words would drown in the
-average of a long text, so the bag holds only the subwords that are significantly more common in toxic texts, and one
-entry that every text has.
+average of a long text, so only subwords that are significantly more common in toxic texts have a vector of their own.
+All the others share one, at a low weight.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ MAX_SAMPLE_ROWS = 20_000
 MAX_SUBWORDS = 4096
 SUBWORD_BYTES = (3, 4, 5, 6)
 BUCKET_BITS = 22
+# The shared vector enters a bag once, and once more for so many bytes of text.
+BYTES_PER_SHARED_ENTRY = 100
 DIMENSIONS = 16
 BATCH_ROWS = 256
-STEPS = 1500
+STEPS = 1000
 # The likelihood-ratio statistic that one unrelated subword in about a million exceeds by chance.
 MIN_EVIDENCE = 22.0
 
@@ -37,7 +39,7 @@ WORD_BREAKS = WHITESPACE + b".,;:?\"()[]{}<>/|"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row 0 of ``embeddings`` is in every bag; the further rows belong to the hash ``buckets``."""
+    """Row 0 of ``embeddings`` is the shared vector; the further rows belong to the hash ``buckets``."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -105,8 +107,10 @@ def bags(texts: Sequence[bytes], buckets: np.ndarray) -> tuple[np.ndarray, np.nd
     for owners, hashed in subwords(texts):
         rows = row_of[hashed]
         entries.append(owners[rows > 0] << 32 | rows[rows > 0])
-    owners, rows = np.divmod(distinct(np.concatenate(entries)), 1 << 32)
-    return owners, rows, 1 / np.bincount(owners)[owners]
+    entries, counts = np.unique(np.concatenate(entries), return_counts=True)
+    (owners, rows), weights = np.divmod(entries, 1 << 32), counts.astype(float)
+    weights[rows == 0] += [len(text) / BYTES_PER_SHARED_ENTRY for text in texts]
+    return owners, rows, weights / np.bincount(owners, weights)[owners]
 
 
 def _telling_buckets(sample: DataFrame, limit: int) -> np.ndarray:
