@@ -1,11 +1,12 @@
 """Parquet folders that are bucketed and sorted by a key, so that joins on it leave their rows in place.
 
 Spark keeps a table's buckets in its catalog. These functions enter the folder there only for a moment, as an external
-table, so a later job needs nothing but the path and the number of buckets.
+table, so a later job needs nothing but the folder. To any other reader it is plain Parquet.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askedbefore.sources import files
 
+LAYOUT_FILE = "_buckets.json"
+
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write a new folder with one sorted file per bucket."""
@@ -23,10 +26,19 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     with _catalog_entry(spark) as name:
         writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
         writer.option("path", files.qualified(spark, path)).saveAsTable(name)
+    layout = json.dumps({"schema": df.schema.toNullable().toDDL(), "key": key, "buckets": buckets})
+    files.publish_text(spark, files.join(path, "_buckets.draft"), files.join(path, LAYOUT_FILE), layout)
+
+
+def is_bucketed(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_bucketed` has finished this folder."""
+    return files.exists(spark, files.join(path, LAYOUT_FILE))
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """Read what :func:`write_bucketed` wrote with the same ``key`` and ``buckets``."""
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote, in this job or an earlier one."""
+    layout = json.loads(files.read_text(spark, files.join(path, LAYOUT_FILE)))
+    schema, key, buckets = layout["schema"], layout["key"], layout["buckets"]
     location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(

@@ -4,6 +4,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -11,7 +12,6 @@ import duckdb
 from askedbefore.execution import literal_rows
 from askedbefore.operators import skew
 from askedbefore.sources import files
-from askedbefore.sources.forum import SCHEMAS, table_path
 
 
 @contextmanager
@@ -48,8 +48,8 @@ def run_queries(spark, data_dir, queries):
 def run_sql(data_dir, sql):
     """The Arrow table that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
