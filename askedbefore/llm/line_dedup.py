@@ -20,8 +20,6 @@ MIN_KEY_CHARS = 10
 BATCHES = 3
 RUNS_PER_LEVEL = 2
 
-RUN = "line_hash binary, owner bigint"
-
 
 @dataclass(frozen=True)
 class LineRuns:
@@ -46,8 +44,7 @@ class LineRuns:
 
     def runs(self) -> list[DataFrame]:
         """The current runs, each with ``line_hash`` and ``owner``."""
-        state = self._state()
-        return [self._read(run, state) for run in state["runs"]]
+        return [self._read(run) for run in self._state()["runs"]]
 
     def add(self, lines: DataFrame) -> None:
         """Record a batch of :func:`keyed_lines`; the smallest ``doc_id`` owns a new line. A replay adds nothing."""
@@ -55,7 +52,7 @@ class LineRuns:
         state = self._state()
         new = lines.groupBy("line_hash").agg(F.min("doc_id").alias("owner"))
         for run in state["runs"]:
-            new = new.join(self._read(run, state).hint("merge"), "line_hash", "anti")
+            new = new.join(self._read(run).hint("merge"), "line_hash", "anti")
         self._publish(state, state["runs"], new, level=0)
 
     def compact(self) -> None:
@@ -66,7 +63,7 @@ class LineRuns:
             full = [run for run in state["runs"] if run["level"] == level]
             if len(full) >= max(2, self.runs_per_level):
                 others = [run for run in state["runs"] if run not in full]
-                self._publish(state, others, union_all(self._read(run, state) for run in full), level + 1)
+                self._publish(state, others, union_all(self._read(run) for run in full), level + 1)
             level += 1
 
     def _state(self) -> dict:
@@ -75,8 +72,8 @@ class LineRuns:
             return {"version": 0, "buckets": self.buckets, "runs": []}
         return json.loads(files.read_text(self.spark, path))
 
-    def _read(self, run: dict, state: dict) -> DataFrame:
-        return read_bucketed(self.spark, files.join(self.folder, run["name"]), RUN, "line_hash", state["buckets"])
+    def _read(self, run: dict) -> DataFrame:
+        return read_bucketed(self.spark, files.join(self.folder, run["name"]))
 
     def _publish(self, state: dict, kept: Sequence[dict], rows: DataFrame, level: int) -> None:
         name, version = f"level-{level}-{uuid.uuid4().hex[:12]}", state["version"] + 1
