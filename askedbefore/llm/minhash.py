@@ -98,11 +98,12 @@ class MinHash:
                 for part, rights in text_slices(right[rows]):
                     texts = list({*lefts[part], *rights})
                     sets = dict(zip(texts, self.shingle_sets(texts)))
-                    verdicts += [self._overlap_suffices(sets[a], sets[b]) for a, b in zip(lefts[part], rights)]
+                    verdicts += [self.overlap_suffices(sets[a], sets[b]) for a, b in zip(lefts[part], rights)]
             return pa.array(verdicts, pa.bool_())
 
         return F.arrow_udf(compare, "boolean").asNondeterministic()(utf8(text), utf8(other))
 
-    def _overlap_suffices(self, left: np.ndarray, right: np.ndarray) -> bool:
+    def overlap_suffices(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two shingle sets reach the threshold."""
         shared = len(np.intersect1d(left, right, assume_unique=True))
         return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)

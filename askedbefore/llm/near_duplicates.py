@@ -4,12 +4,16 @@
 2. Each document is tried against one leader of its buckets. That settles groups of any size in linear time.
 3. Where a bucket still holds several groups, their members' signatures are compared in tiles of bounded size. Only
    pairs from different groups are looked at, so no link is lost and none is found that is already implied.
+4. Members that resemble another group have their texts sent to the tile, which returns one link per merger.
 
 Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,12 +23,14 @@ from askedbefore.execution import materialize
 from askedbefore.llm.arrays import expand
 from askedbefore.llm.components import connected_components
 from askedbefore.llm.minhash import MinHash
-from askedbefore.llm.tasks import filter_by_ids, map_groups, matrix_of, on_all_cores
+from askedbefore.llm.tasks import filter_by_ids, map_groups, matrix_of, on_all_cores, utf8
 from askedbefore.operators.skew import lookup_join
 
 TILE_SIDE = 512
 PAIRS_PER_STEP = 16_384
 
+TILE = ["bucket", "row", "column"]
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = TILE_SIDE) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the smallest id linked to it as ``component_id``, and ``kept``.
@@ -45,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_si
     members = _members_of_shared_buckets(signatures, minhash)
     texts = materialize(filter_by_ids(docs.select("doc_id", "text"), members, "semi"))
     groups = connected_components(_confirmed(_likeliest_leaders(members, signatures, minhash), texts, minhash))
-    bridges = _confirmed(_pairs_across_groups(members, groups, signatures, minhash, tile_side), texts, minhash)
+    bridges = _bridges(_near_other_groups(members, groups, signatures, minhash, tile_side), texts, minhash)
     roots = connected_components(groups.union(bridges).union(copies)).withColumnRenamed("node", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles")
@@ -94,37 +100,61 @@ def _likeliest_leaders(members: DataFrame, signatures: DataFrame, minhash: MinHa
     )
 
 
-def _pairs_across_groups(
+def _near_other_groups(
     members: DataFrame, groups: DataFrame, signatures: DataFrame, minhash: MinHash, tile_side: int
 ) -> DataFrame:
-    """The pairs that share a bucket but no group and pass the signature check, each from its first shared band."""
-
-    def compare(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
-        ids, group, band, block, row, column = (
-            rows[name].to_numpy() for name in ("doc_id", "group", "band", "block", "row", "column")
-        )
-        matrix = matrix_of(rows["signature"], np.uint16)
-        tile, _ = expand(np.diff(bounds))
-        # Rows are sorted by block. On the diagonal a member meets those after it, elsewhere the whole second block.
-        second_block = bounds[:-1] + np.bincount(tile[block == row], minlength=len(bounds) - 1)
-        first_partner = np.where(row == column, np.arange(len(rows)) + 1, second_block[tile])
-        partners = np.where(block == row, bounds[tile + 1] - first_partner, 0)
-        found = []
-        steps = np.flatnonzero(np.diff(np.cumsum(partners) // PAIRS_PER_STEP)) + 1
-        for some in np.split(np.arange(len(rows)), steps):
-            which, nth = expand(partners[some])
-            pairs = np.stack([some[which], first_partner[some[which]] + nth])
-            pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
-            agrees = matrix[pairs[0]] == matrix[pairs[1]]
-            near = agrees.sum(axis=1, dtype=np.uint16) >= minhash.least_agreement
-            first_band = agrees[near].reshape(-1, minhash.bands, minhash.rows).all(axis=2).argmax(axis=1)
-            found.append(pairs[:, near][:, first_band == band[pairs[0, near]]])
-        return pa.table(list(ids[np.hstack(found)]), ["doc_id", "other_id"])
+    """The rows of :func:`_tiled`, with their ``signature``, that are in one of their tile's :func:`_candidates`."""
+
+    def select(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+        is_near = np.zeros(len(rows), bool)
+        for pairs in _candidates(rows, bounds, minhash):
+            is_near[pairs] = True
+        return rows.filter(is_near)
 
     grouped = members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     tiled = _tiled(materialize(grouped.withColumn("group", F.coalesce("root", "doc_id"))), tile_side)
     signed = tiled.join(signatures, "doc_id")
-    return map_groups(signed, ["bucket", "row", "column"], ["block"], compare, "doc_id long, other_id long")
+    return map_groups(signed, TILE, ["block"], select, signed.schema.simpleString())
+
+
+def _bridges(near: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between groups, confirmed within each tile. A pair whose groups have already merged there is skipped."""
+
+    def links_of(tile: pa.Table) -> Iterator[tuple[int, int]]:
+        group = tile["group"].to_numpy().copy()
+        sets = [minhash.shingle_sets([text.as_py()])[0] for text in tile["text"]]
+        for pairs in _candidates(tile, np.array([0, len(tile)]), minhash):
+            for one, other in pairs.T.tolist():
+                if group[one] != group[other] and minhash.overlap_suffices(sets[one], sets[other]):
+                    yield group[one], group[other]
+                    group[group == group[other]] = group[one]
+
+    def confirm(rows: pa.Table, bounds: np.ndarray) -> pa.Table:
+        links = [link for start, end in pairwise(bounds) for link in links_of(rows[start:end])]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
+
+    with_texts = near.join(texts.withColumn("text", utf8()), "doc_id")
+    return map_groups(with_texts, TILE, ["block"], confirm, "doc_id long, other_id long").distinct()
+
+
+def _candidates(rows: pa.Table, bounds: np.ndarray, minhash: MinHash) -> Iterator[np.ndarray]:
+    """Pairs of rows of one tile and different groups that pass the signature check and share no earlier band."""
+    group, band, block, row, column = (rows[name].to_numpy() for name in ("group", "band", "block", "row", "column"))
+    matrix = matrix_of(rows["signature"], np.uint16)
+    tile, _ = expand(np.diff(bounds))
+    # Rows are sorted by block. On the diagonal a member meets those after it, elsewhere the whole second block.
+    second_block = bounds[:-1] + np.bincount(tile[block == row], minlength=len(bounds) - 1)
+    first_partner = np.where(row == column, np.arange(len(rows)) + 1, second_block[tile])
+    partners = np.where(block == row, bounds[tile + 1] - first_partner, 0)
+    steps = np.flatnonzero(np.diff(np.cumsum(partners) // PAIRS_PER_STEP)) + 1
+    for some in np.split(np.arange(len(rows)), steps):
+        which, nth = expand(partners[some])
+        pairs = np.stack([some[which], first_partner[some[which]] + nth])
+        pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
+        agrees = matrix[pairs[0]] == matrix[pairs[1]]
+        near = agrees.sum(axis=1, dtype=np.uint16) >= minhash.least_agreement
+        first_band = agrees[near].reshape(-1, minhash.bands, minhash.rows).all(axis=2).argmax(axis=1)
+        yield pairs[:, near][:, first_band == band[pairs[0, near]]]
 
 
 def _tiled(members: DataFrame, side: int) -> DataFrame:
