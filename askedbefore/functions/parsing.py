@@ -1,7 +1,9 @@
-"""Strict parsing of text into timestamps and integers. Anything else becomes null; nothing raises."""
+"""Strict parsing of text into timestamps and numbers. Anything else becomes null; nothing raises."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +13,46 @@ CSV_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
 XML_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
 DATABASE_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,9})?(?:\+00(?::00)?)?"
 
+# Stands for all the ordinary forms below at once.
+ANY_TIME = "any"
+ISO_DAY = r"\d{4}-\d\d-\d\d"
+ISO_TIME = rf"{ISO_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+# The other ordinary forms, each with the pattern that reads it. The month comes before the day.
+ORDINARY_PATTERNS = {
+    ISO_DAY: "yyyy-MM-dd",
+    r"\d{8}": "yyyyMMdd",
+    r"\d\d/\d\d/\d{4} \d\d:\d\d": "MM/dd/yyyy HH:mm",
+    r"\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d:\d\d": "d MMM yyyy HH:mm:ss",
+}
+
 
-def parse_timestamp(text: Column, form: str = STAGED_TIME) -> Column:
-    """The UTC time that ``text`` names if it is a real time written exactly in ``form``.
+def parse_timestamp(text: Column, form: str = STAGED_TIME, pattern: str | None = None) -> Column:
+    """The time that ``text`` names if it is real and written exactly in ``form``, or else in ``pattern``.
 
-    The session's time zone plays no part.
+    ``pattern`` is one of Spark's, such as ``dd/MM/yyyy HH:mm``. A time without an offset is UTC; the session's time
+    zone plays no part.
     """
-    in_utc = F.concat(F.replace(F.substring_index(text, "+", 1), F.lit("Z")), F.lit("Z"))
-    return F.when(text.rlike(rf"\A(?!0000){form}\z"), in_utc.try_cast("timestamp"))
+
+    def is_written(shape: str) -> Column:
+        return text.rlike(rf"\A(?!0000){shape}\z")
+
+    if form == ANY_TIME:
+        readings = [
+            parse_timestamp(text, ISO_TIME),
+            F.when(is_written(ISO_TIME + ISO_OFFSET), text.try_cast("timestamp")),
+            *(F.when(is_written(shape), _by_pattern(text, each)) for shape, each in ORDINARY_PATTERNS.items()),
+        ]
+    else:
+        in_utc = F.concat(F.replace(F.substring_index(text, "+", 1), F.lit("Z")), F.lit("Z"))
+        readings = [F.when(is_written(form), in_utc.try_cast("timestamp"))]
+    return F.coalesce(*readings, *([_by_pattern(text, pattern)] if pattern else []))
+
+
+def _by_pattern(text: Column, pattern: str) -> Column:
+    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
 
 
 def utc_wall_clock(time: Column) -> Column:
@@ -34,3 +68,8 @@ def is_integer(text: Column) -> Column:
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """The integer that ``text`` names if it is written plainly and fits ``data_type``."""
     return F.when(is_integer(text), text.try_cast(data_type))
+
+
+def parse_decimal(text: Column) -> Column:
+    """The double that ``text`` names if it is a plain decimal number, such as 7, -1.5 or 2e3."""
+    return F.when(text.rlike(r"\A-?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"), text.try_cast("double"))

@@ -1,9 +1,12 @@
 """Headed CSV files whose quoted fields hold commas, doubled quotes and line breaks.
 
-Spark's CSV reader (:func:`csv_scan`) suits files that are known to be clean. Exports need more: a reason for
-every rejected record, each record's place in its file, and more than one task for a very large file. For that,
-files are first cut into *records*: ``file_id, file_name, position, header, record``. The header line is
-the record at position 0.
+Spark's own reader cannot split such a file, alters line ends within fields, and gives neither a record's place nor a
+reason for rejecting it. So files are first cut into *records*: ``file_id, file_name, position, header, record``. The
+header line is the record at position 0.
+
+There is one dialect, whatever a file's size. Records end in LF or CRLF, and blank lines are skipped. A quote opens a
+quoted stretch only at the start of a field, and only if another quote follows in the file; any other is ordinary. A
+field that is empty or ``NA``, quoted or not, is null.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askedbefore.execution import collect_at_most, materialize
-from askedbefore.functions.parsing import CSV_TIME, parse_integer, parse_timestamp
+from askedbefore.functions.parsing import ANY_TIME, CSV_TIME
 from askedbefore.operators.skew import lookup_join, running_total
 from askedbefore.sources import files
-from askedbefore.sources.lines import numbered_lines
-from askedbefore.sources.records import Layout, field_problem, with_typed_row
+from askedbefore.sources.lines import decoded, numbered_lines, with_inside
+from askedbefore.sources.records import Layout, field_problem, snake_case, typed_value, with_typed_row
 
 ENCODING = "ISO-8859-1"
 MISSING = "NA"
@@ -47,45 +51,61 @@ LAYOUTS: dict[str, Layout] = {
 
 # Larger files are read in splits instead of whole.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+MAX_RECORD_BYTES = 256 * 2**20
 MAX_COLUMNS = 10_000
+RECORDS_PER_WRITTEN_FILE = 250_000
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# What inference calls its count of the values that fit each type, from the narrowest type on.
+TYPE_COUNTS = {"bigint": "integers", "double": "decimals", "timestamp": "timestamps"}
 
 # Possessive quantifiers never backtrack, which keeps time linear and the stack flat on any field length.
 _QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"'
+
+
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None, encoding: str = ENCODING) -> DataFrame:
+    """Read clean CSV files, inferring types if there is no ``schema``. A malformed record fails the job."""
+    return _scan(records_of_files(spark, path, encoding), schema)
 
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: str | None = None, encoding: str = ENCODING, multi_line: bool = True
+def csv_scan_dates(
+    spark: SparkSession,
+    path: str,
+    date_column: str,
+    form: str = CSV_TIME,
+    pattern: str | None = None,
+    schema: str | None = None,
+    encoding: str = ENCODING,
 ) -> DataFrame:
-    """Read clean CSV files with Spark's reader, inferring types if there is no ``schema``.
+    """:func:`csv_scan` with ``date_column`` as a timestamp, null where it fits neither ``form`` nor ``pattern``."""
+    df = _scan(records_of_files(spark, path, encoding), schema, text_column=date_column)
+    return df.withColumn(date_column, typed_value(df[f"`{date_column}`"], "timestamp", form, pattern))
 
-    A malformed record fails the job. A multi-line file is read by one task; other files are split.
-    """
-    return spark.read.option("timeZone", "UTC").csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        header=True,
-        multiLine=multi_line,
-        escape='"',
-        nullValue=MISSING,
-        encoding=encoding,
-        mode="FAILFAST",
-    )
 
+def _scan(records: DataFrame, schema: str | None, text_column: str | None = None) -> DataFrame:
+    """A ``schema`` names the fields by their place; without one, they are found by their header."""
+    if schema is None:
+        layout = infer_layout(records)
+        texts, width = F.transform(F.lit(list(layout)), _text_of), F.size("header")
+    else:
+        layout = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        texts, width = F.transform("fields", _value), F.lit(len(layout))
+    failure = F.raise_error(F.format_string("Record %d of %s is malformed.", "position", "file_name"))
+
+    def checked(number: int, data_type: str) -> Column:
+        text = F.get("texts", number)
+        return F.when(text.isNotNull(), F.coalesce(typed_value(text, data_type, ANY_TIME), failure))
 
-def csv_scan_dates(spark: SparkSession, path: str, date_column: str, form: str = CSV_TIME, **options) -> DataFrame:
-    """:func:`csv_scan` with ``date_column`` as a UTC timestamp, null where it is not written in ``form``."""
-    df = csv_scan(spark, path, **options)
-    if dict(df.dtypes)[date_column] != "string":
-        return df
-    return df.withColumn(date_column, parse_timestamp(F.col(date_column), form))
+    aligned = _with_fields(records).withColumn("texts", F.when(F.size("fields") == width, texts).otherwise(failure))
+    types = {name: "string" if name == text_column else data_type for name, data_type in layout.items()}
+    return aligned.select(*(checked(number, types[name]).alias(name) for number, name in enumerate(types)))
 
 
 def csv_sink(df: DataFrame, path: str, encoding: str = ENCODING) -> None:
     """Write headed CSV files that :func:`csv_scan` reads back; times are UTC, to the millisecond."""
-    df.write.option("timeZone", "UTC").csv(
+    df.write.options(timeZone="UTC", maxRecordsPerFile=RECORDS_PER_WRITTEN_FILE).csv(
         path,
         header=True,
         escape='"',
@@ -97,10 +117,11 @@ def csv_sink(df: DataFrame, path: str, encoding: str = ENCODING) -> None:
     )
 
 
-def records_of_bytes(csv_files: DataFrame) -> DataFrame:
+def records_of_bytes(csv_files: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Cut each row's ``file_bytes`` into records, without a shuffle. Other columns are carried along."""
     carried = [column for column in csv_files.columns if column != "file_bytes"]
-    text = F.decode("file_bytes", ENCODING)
+    skipped = F.when(F.substring("file_bytes", 1, 3) == F.lit(BYTE_ORDER_MARK), 3).otherwise(0)
+    text = decoded(F.substr("file_bytes", skipped + 1), encoding)
     cut = csv_files.select(*carried, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     headed = cut.withColumn("header", _fields(F.get("records", 0)))
     # The outer form stops Spark from adding a filter for empty files, which would cut each file twice more.
@@ -108,38 +129,42 @@ def records_of_bytes(csv_files: DataFrame) -> DataFrame:
     return records.withColumn("position", F.col("position").cast("bigint"))
 
 
-def records_of_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def records_of_files(spark: SparkSession, paths: str | Sequence[str], encoding: str = ENCODING) -> DataFrame:
     """Cut CSV files of any size into records. A file whose path sorts later counts as a later file."""
     listed = files.listing(spark, paths)
     is_large = F.col("length") > MAX_WHOLE_FILE_BYTES
     whole = listed.where(~is_large).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("content").alias("file_bytes")
     )
-    records = records_of_bytes(whole)
+    records = records_of_bytes(whole, encoding)
     if not listed.where(is_large).isEmpty():
-        lines = numbered_lines(spark, paths, ENCODING, min_file_bytes=MAX_WHOLE_FILE_BYTES + 1)
+        lines = numbered_lines(spark, paths, encoding, min_file_bytes=MAX_WHOLE_FILE_BYTES + 1)
         records = records.unionByName(_records_of_lines(lines))
     return records.withColumn("file_id", F.col("file_name"))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of split files together into records.
-
-    In a well-quoted file, a line starts a record exactly if an even number of quotes comes before it. Two
-    running totals therefore number the records, and no task has to see more than one split.
-    """
+    """Put the lines of split files together into the records that :func:`records_of_bytes` would find."""
     text = F.col("line_text")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    counted = running_total(lines, "quotes", quotes, ["file_name"], F.col("split"), ["line_id"])
-    starts = (F.col("quotes") - quotes) % 2 == 0
-    filled = counted.where(~(starts & text.isin("", "\r")))
+    has_quote = text.contains('"')
+    # A stretch that is still open after a file's last quote was never one.
+    last_quoted = lines.groupBy("file_name").agg(F.max(F.when(has_quote, F.col("line_id"))).alias("last_quoted"))
+    per_split = materialize(lines.select("file_name", "split").distinct().join(last_quoted, "file_name"))
+    can_close = F.coalesce(F.col("line_id") < F.col("last_quoted"), F.lit(False))
+    placed = with_inside(
+        lines.join(per_split, ["file_name", "split"]),
+        from_outside=has_quote & can_close & text.rlike(_ENDS_IN_QUOTES),
+        from_inside=~has_quote | (can_close & F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)),
+    )
+    starts = ~F.col("inside")
+    filled = placed.where(~(starts & text.isin("", "\r")))
     numbered = running_total(filled, "number", starts.cast("int"), ["file_name"], F.col("split"), ["line_id"])
+    by_record = numbered.groupBy("file_name", (F.col("number") - 1).alias("position"))
+    sizes = by_record.agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    for runaway in sizes.where(F.col("size") > MAX_RECORD_BYTES).take(1):
+        raise ValueError(f"Record {runaway.position} of {runaway.file_name} runs on for {runaway.size:,} bytes.")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
-    records = materialize(
-        numbered.groupBy("file_name", (F.col("number") - 1).alias("position")).agg(
-            F.regexp_replace(joined, r"\r\z", "").alias("record")
-        )
-    )
+    records = materialize(by_record.agg(F.regexp_replace(joined, r"\r\z", "").alias("record")))
     headers = records.where(F.col("position") == 0).select("file_name", _fields(F.col("record")).alias("header"))
     return lookup_join(records, materialize(headers), "file_name", spread_by="position")
 
@@ -158,41 +183,57 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", MISSING), field)
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.where(F.col("position") > 0).withColumn("fields", _fields(F.col("record")))
+
+
+def _text_of(name: Column) -> Column:
+    return _value(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+
+
 def parse_records(
-    records: DataFrame, layout: Layout, date_column: str | None = None, time_form: str = CSV_TIME
+    records: DataFrame,
+    layout: Layout,
+    date_column: str | None = None,
+    time_form: str = CSV_TIME,
+    time_pattern: str | None = None,
+    optional: Layout | None = None,
 ) -> DataFrame:
-    """Type and validate records; see :mod:`askedbefore.sources.records`. Fields are found by their header."""
+    """Type and validate records; see :mod:`askedbefore.sources.records`. Fields are found by their header.
+
+    No record is rejected for an ``optional`` field. ``lost_date`` marks a filled date that could not be read, and
+    ``unread`` names the fields of the header that neither layout has.
+    """
+    columns = {**layout, **(optional or {})}
+    lost_date = F.lit(False)
     if date_column is not None:
-        if date_column not in layout:
+        if date_column not in columns:
             raise ValueError(f"The files have no column {date_column!r}.")
-        layout = {**layout, date_column: "timestamp"}
+        columns[date_column] = "timestamp"
+        is_filled = F.get("texts", list(columns).index(date_column)).isNotNull()
+        lost_date = is_filled & F.col("row")[snake_case(date_column)].isNull()
 
-    def text_of(name: Column) -> Column:
-        return _value(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
-
-    names = F.lit(list(layout))
-    lacking = F.array_except(names, "header")
+    names = F.lit(list(columns))
+    lacking = F.array_except(F.slice(names, 1, len(layout)), "header")
     shape_problem = (
         F.when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", ")))
         .when(F.size("fields") != F.size("header"), "wrong number of fields")
     )
-    aligned = (
-        records.where(F.col("position") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumns({"texts": F.transform(names, text_of), "reason": shape_problem})
-    )
-    return with_typed_row(aligned, layout, time_form).select(
+    aligned = _with_fields(records).withColumns({"texts": F.transform(names, _text_of), "reason": shape_problem})
+    return with_typed_row(aligned, columns, time_form, time_pattern).select(
         "file_name",
         "position",
         "record",
         F.struct("file_id", "position").alias("sequence"),
-        F.coalesce("reason", field_problem(layout)).alias("reason"),
+        F.coalesce("reason", field_problem({name: columns[name] for name in layout})).alias("reason"),
         "row",
+        lost_date.alias("lost_date"),
+        F.array_except("header", names).alias("unread"),
     )
 
 
-def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per column, how many values are ``filled``, ``integers`` and ``timestamps``, and the type that all fit."""
+def infer_types(records: DataFrame, by: Sequence[str] = (), types: Sequence[str] = tuple(TYPE_COUNTS)) -> DataFrame:
+    """Per column, how many values are ``filled``, how many fit each of ``types``, and the first that all fit."""
     is_complete = (F.col("position") > 0) & (F.size("fields") == F.size("header"))
     # Header lines and incomplete records give null values, so a column without any value is still listed.
     pairs = F.zip_with(
@@ -209,21 +250,15 @@ def infer_types(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = cells.groupBy(*by, "column_name").agg(
         F.min("ordinal").alias("ordinal"),
         F.count(value).alias("filled"),
-        F.count(parse_integer(value)).alias("integers"),
-        F.count(parse_timestamp(value, CSV_TIME)).alias("timestamps"),
-    )
-    inferred = (
-        F.when(filled == 0, "string")
-        .when(F.col("integers") == filled, "bigint")
-        .when(F.col("timestamps") == filled, "timestamp")
-        .otherwise("string")
+        *(F.count(typed_value(value, each, CSV_TIME)).alias(TYPE_COUNTS[each]) for each in types),
     )
-    return counts.withColumn("inferred_type", inferred)
+    fitting = [F.when((filled > 0) & (F.col(TYPE_COUNTS[each]) == filled), each) for each in types]
+    return counts.withColumn("inferred_type", F.coalesce(*fitting, F.lit("string")))
 
 
-def infer_layout(records: DataFrame) -> Layout:
-    """The layout that fits every complete record of files with no known schema."""
-    columns = collect_at_most(infer_types(records), MAX_COLUMNS, "CSV columns")
+def infer_layout(records: DataFrame, types: Sequence[str] = tuple(TYPE_COUNTS)) -> Layout:
+    """The layout, of ``types`` and text, that fits every complete record of files with no known schema."""
+    columns = collect_at_most(infer_types(records, types=types), MAX_COLUMNS, "CSV columns")
     if not columns:
         raise ValueError("The files have no header.")
     return {row.column_name: row.inferred_type for row in sorted(columns, key=lambda row: row.ordinal)}

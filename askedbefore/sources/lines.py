@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
+from askedbefore.operators.skew import first_per_group
 
 IDS_PER_BLOCK = 2**44
 
 
 def numbered_lines(
-    spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8", min_file_bytes: int = 0
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    encoding: str = "UTF-8",
+    min_file_bytes: int = 0,
+    separator: str = "\n",
 ) -> DataFrame:
     """``(file_name, split, line_id, line_text)`` for every line; a carriage return stays part of its line.
 
@@ -21,14 +26,14 @@ def numbered_lines(
     of the piece of the file that one task read. Only one row per split is sorted; the lines themselves are not.
     """
     lines = materialize(
-        spark.read.option("lineSep", "\n")
+        spark.read.option("lineSep", separator)
         .text(paths if isinstance(paths, str) else list(paths))
         .where(F.col("_metadata.file_size") >= min_file_bytes)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
-            _decoded(F.col("value"), encoding).alias("line_text"),
+            decoded(F.col("value"), encoding).alias("line_text"),
         )
     )
     offsets = materialize(_offsets(lines))
@@ -37,6 +42,42 @@ def numbered_lines(
     )
 
 
+def with_inside(lines: DataFrame, from_outside: Column, from_inside: Column) -> DataFrame:
+    """Add ``inside``: whether a line starts within a stretch, such as a quoted field, that earlier lines opened.
+
+    The two arguments tell whether a line ends inside if it starts outside, and if it starts inside. So a line sets
+    the state, flips it or leaves it, and so does any run of lines. These effects are chained within each split, and
+    then from split to split, so no task sees more than one split.
+    """
+    split = ["file_name", "split"]
+    effects = lines.withColumns({"ends_inside": from_outside.cast("int"), "stays_inside": from_inside.cast("int")})
+    sets = F.col("ends_inside") == F.col("stays_inside")
+    effects = effects.withColumns({"reset": F.when(sets, 0), "flips": F.col("ends_inside")})
+
+    # A split's effect is that of its few lines that have any; every split must still get a row.
+    active = effects.where((F.col("ends_inside") == 1) | (F.col("stays_inside") == 0))
+    ends = _chained(active.select(*split, "line_id", "reset", "flips"), split, "line_id", Window.currentRow)
+    per_split = lines.select(*split).distinct().join(first_per_group(ends, split, [F.desc("line_id")]), split, "left")
+    entries = _chained(per_split.fillna(0, "flips"), ["file_name"], "split", -1).select(*split, _state(F.lit(0)))
+    before = _chained(effects, split, "line_id", -1).join(entries.toDF(*split, "entry"), split)
+    return before.select(*lines.columns, (_state(F.col("entry")) == 1).alias("inside"))
+
+
+def _chained(effects: DataFrame, groups: Sequence[str], order: str, last_row: int) -> DataFrame:
+    """Replace each row's ``reset`` and ``flips`` by the joint effect of its group's rows up to ``last_row``."""
+    ordered = Window.partitionBy(*groups).orderBy(order)
+    earlier_flips = F.sum("flips").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("flips")
+    up_to = ordered.rowsBetween(Window.unboundedPreceding, last_row)
+    return effects.withColumn("reset", F.col("reset") - earlier_flips).withColumns({
+        "reset": F.last("reset", ignorenulls=True).over(up_to),
+        "flips": F.coalesce(F.sum("flips").over(up_to), F.lit(0)),
+    })
+
+
+def _state(entry: Column) -> Column:
+    return F.pmod(F.coalesce("reset", entry) + F.col("flips"), 2)
+
+
 def _offsets(lines: DataFrame) -> DataFrame:
     """What to add to each split's ``read_order``. Every range of sorted splits numbers its own block of ids."""
     splits = (
@@ -50,6 +91,6 @@ def _offsets(lines: DataFrame) -> DataFrame:
     return splits.select("file_name", "split", (last_line_id - F.col("last")).alias("offset"))
 
 
-def _decoded(raw: Column, encoding: str) -> Column:
-    """Spark's text source hands over the file's bytes unchecked, whatever their encoding."""
-    return F.make_valid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
+def decoded(raw: Column, encoding: str) -> Column:
+    """A file's raw bytes as text. In UTF-8, what is invalid becomes the replacement character."""
+    return F.make_valid_utf8(raw.cast("string")) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)

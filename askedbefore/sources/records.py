@@ -16,9 +16,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.functions.parsing import parse_integer, parse_timestamp
+from askedbefore.functions.parsing import parse_decimal, parse_integer, parse_timestamp
 
-# A layout maps each field, spelled as in the file, to bigint, int, timestamp or string.
+# A layout maps each field, spelled as in the file, to bigint, int, double, timestamp or string.
 Layout = Mapping[str, str]
 
 ID_FIELD = "Id"
@@ -30,19 +30,25 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", name).lower()
 
 
-def with_typed_row(records: DataFrame, layout: Layout, time_form: str) -> DataFrame:
+def typed_value(text: Column, data_type: str, time_form: str, time_pattern: str | None = None) -> Column:
+    """``text`` as a value of ``data_type``, or null if it is none."""
+    if data_type in INTEGER_TYPES:
+        return parse_integer(text, data_type)
+    if data_type == "timestamp":
+        return parse_timestamp(text, time_form, time_pattern)
+    return parse_decimal(text) if data_type == "double" else text.try_cast(data_type)
+
+
+def with_typed_row(records: DataFrame, layout: Layout, time_form: str, time_pattern: str | None = None) -> DataFrame:
     """Set ``row`` from the array ``texts``, which follows the layout; a value that doesn't fit its type is null.
 
     Typing and :func:`field_problem` share that array and this struct. Finding and parsing each field anew would
     generate a method too long for the JVM to compile, and make a load several times slower.
     """
-
-    def typed(text: Column, data_type: str) -> Column:
-        if data_type in INTEGER_TYPES:
-            return parse_integer(text, data_type)
-        return parse_timestamp(text, time_form) if data_type == "timestamp" else text
-
-    values = [typed(F.get("texts", n), layout[name]).alias(snake_case(name)) for n, name in enumerate(layout)]
+    values = [
+        typed_value(F.get("texts", n), data_type, time_form, time_pattern).alias(snake_case(name))
+        for n, (name, data_type) in enumerate(layout.items())
+    ]
     return records.withColumn("row", F.struct(*values))
 
 

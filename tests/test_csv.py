@@ -5,12 +5,14 @@ import io
 import random
 from collections import Counter
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from askedbefore.execution import literal_rows
+from askedbefore.functions.parsing import ANY_TIME
 from askedbefore.plans.ingest import load_csv
 from askedbefore.sources import csv_files
 from askedbefore.sources.records import accepted, rejected, snake_case
@@ -89,6 +91,70 @@ def test_a_large_file_is_split_and_gives_the_same_records(spark, tmp_path, monke
     assert rows(accepted(csv_files.parse_records(split, csv_files.LAYOUTS["tags"]))) == [*written, (120, "small")]
 
 
+FRAGMENTS = ['"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "\r", "é", '5"disk', "ï»¿"]
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.randoms(use_true_random=True))
+def test_any_bytes_give_the_same_records_whole_and_split(spark, tmp_path_factory, generator):
+    folder = tmp_path_factory.mktemp("dialect")
+    for number in range(25):
+        content = "".join(generator.choices(FRAGMENTS, k=generator.choice([3, 20, 200])))
+        (folder / f"{number}.csv").write_bytes(f"{generator.choice(FRAGMENTS)}A,B\n{content}".encode("latin-1"))
+    whole = csv_files.records_of_files(spark, str(folder))
+    small_splits = {"spark.sql.files.maxPartitionBytes": "70", "spark.sql.files.maxPartitionNum": "8"}
+    with mock.patch.object(csv_files, "MAX_WHOLE_FILE_BYTES", 0), session_settings(spark, small_splits):
+        assert_same(csv_files.records_of_files(spark, str(folder)), whole)
+
+
+def test_a_stray_quote_loses_no_record_of_a_large_file_and_a_runaway_record_is_refused(spark, tmp_path, monkeypatch):
+    tags = {n: "tag" for n in range(1000)} | {10: '3.5"disk', 20: '"never closed'}
+    (tmp_path / "a.csv").write_text("Id,Tag\n" + "".join(f"{n},{tag}\n" for n, tag in tags.items()))
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    parsed = csv_files.parse_records(csv_files.records_of_files(spark, str(tmp_path)), csv_files.LAYOUTS["tags"])
+    assert dict(rows(accepted(parsed))) == tags
+
+    (tmp_path / "b.csv").write_text('Id,Tag\n1,"' + "\n" * 200 + '"')
+    with pytest.raises(ValueError, match="Record 1 of .*b.csv runs on"):
+        csv_files.records_of_files(spark, str(tmp_path))
+
+
+def test_a_known_table_keeps_further_columns_and_reports_lost_dates(spark, tmp_path):
+    warehouse, header = Warehouse(spark, str(tmp_path)), ",".join(csv_files.LAYOUTS["answers"])
+    contents = [f"{header},Extra\n1,,20200102,,,,007\n2,,oops,,,,\nx,,oops,,,,", f"{header}\n3,,2.1.2020,,,\n4,,,,,"]
+    files = records(spark, *map(str.encode, contents))
+    report = load_csv(files, warehouse, "answers", "CreationDate", time_form=ANY_TIME, time_pattern="d.M.yyyy")
+    assert (report.records, report.rejected, report.lost_dates) == (5, 1, 1)
+    assert rows(warehouse.table("answers").read(), "id", "creation_date", "extra") == [
+        (1, datetime(2020, 1, 2), "007"),
+        (2, None, None),
+        (3, datetime(2020, 1, 2), None),
+        (4, None, None),
+    ]
+
+
+def test_without_a_schema_decimals_are_numbers_and_only_ragged_records_are_rejected(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    files = records(spark, b'Id,Tag,Big,Size\nNA,-1.5,9223372036854775808,5"\n2,2e3,1,1\nshort\n')
+    report = load_csv(files, warehouse, "tags", without_schema=True)
+    assert (report.layout, report.rejected) == ({"Id": "bigint", "Tag": "double", "Big": "double", "Size": "string"}, 1)
+    assert rows(warehouse.table("tags").read()) == [(2, 2000.0, 1.0, "1"), (None, -1.5, 2.0**63, '5"')]
+
+
+@pytest.mark.parametrize("written, neighbour", [("20200102", "20200102"), ("2020-01-02 00:00:00", "oops")])
+def test_a_date_is_a_timestamp_whatever_the_other_rows_hold(spark, tmp_path, written, neighbour):
+    (tmp_path / "a.csv").write_text(f"Id,Day\n1,{written}\n2,{neighbour}\n")
+    assert rows(csv_files.csv_scan_dates(spark, str(tmp_path), "Day", ANY_TIME))[0] == (1, datetime(2020, 1, 2))
+
+
+@pytest.mark.parametrize("record", ["2", "2x,b"])
+def test_a_scan_fails_on_a_malformed_record(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"Id,Tag\n1,a\n{record}\n")
+    with pytest.raises(Exception, match="Record 2 of .*a.csv is malformed"):
+        csv_files.csv_scan(spark, str(tmp_path), "id bigint, tag string").collect()
+
+
 def test_an_unknown_table_gets_inferred_types(spark, tmp_path):
     header = b"Id,UserId,Seen,Note,Unused\n"
     files = records(spark, header + b"1,5,2020-01-02T03:04:05Z,7,\n", header + b"2,NA,,x,NA\n3,short\n")
@@ -111,13 +177,13 @@ def test_an_unknown_date_column_is_refused(spark):
         csv_files.parse_records(records(spark), csv_files.LAYOUTS["tags"], "Asked")
 
 
-def test_sparks_reader_takes_the_same_dialect(spark, tmp_path):
-    body = 'café, "quoted"\nline \\'
-    (tmp_path / "a.csv").write_bytes(
-        samples.csv_bytes("answers", [(1, None, "2020-01-02T03:04:05Z", 2, 3, body), (4, 5, "never", 6, 7, "")])
-    )
-    scanned = csv_files.csv_scan_dates(spark, str(tmp_path), "CreationDate")
-    assert rows(scanned) == [(1, None, datetime(2020, 1, 2, 3, 4, 5), 2, 3, body), (4, 5, None, 6, 7, None)]
+def test_scans_and_loads_take_the_same_dialect(spark, tmp_path):
+    content = samples.csv_bytes("answers", [(1, None, "2020-01-02T03:04:05Z", 2, 3, HARD_FIELD)], "\r\n")
+    (tmp_path / "a.csv").write_bytes(content + b'4,5,never,6,7,""\r\n')
+    expected = [(1, None, datetime(2020, 1, 2, 3, 4, 5), 2, 3, HARD_FIELD), (4, 5, None, 6, 7, None)]
+    assert rows(csv_files.csv_scan_dates(spark, str(tmp_path), "CreationDate")) == expected
+    on_disk = csv_files.records_of_files(spark, str(tmp_path))
+    assert rows(accepted(csv_files.parse_records(on_disk, csv_files.LAYOUTS["answers"], "CreationDate"))) == expected
 
 
 def test_written_files_have_a_header_and_standard_quoting(spark, tmp_path):
