@@ -1,23 +1,27 @@
-"""XML dumps with one ``<row ... />`` element per line and all data in its attributes.
+"""XML dumps whose elements hold all their data in attributes.
 
-Each line is parsed on its own. That lets Spark split a dump of any size, and one broken line spoils nothing
-but itself. Lines come as ``line_id, file_name, line_text``.
+Each element is parsed on its own, in the JVM. That lets Spark split a dump of any size, and one broken element spoils
+nothing but itself. Elements come as *lines* of ``line_id, file_name, line_text``, one ``<row ... />`` each.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
+from askedbefore.execution import materialize
 from askedbefore.functions.parsing import XML_TIME
-from askedbefore.sources.lines import numbered_lines
+from askedbefore.functions.xml import ATTRIBUTES, NAME, SPACE, element_attributes
+from askedbefore.sources.lines import numbered_lines, with_inside
 from askedbefore.sources.records import ID_FIELD, Layout, field_problem, with_typed_row
 
+ROW_TAG = "row"
+# How comments, character data and processing instructions go on after their ``<``, and how they end.
+SECTIONS = {"!--": "-->", "![CDATA[": "]]>", "?": "?>"}
+
 # The attributes that are read from each dump, with their types.
 LINK_LAYOUT: Layout = {
     "Id": "bigint",
@@ -42,46 +46,71 @@ QUESTION_POST = "1"
 ANSWER_POST = "2"
 
 
-def _attributes_of(line: str) -> dict[str, str] | None:
-    """The attributes of a line that is one well-formed element named ``row``; else ``None``."""
-    elements = []
-    parser = expat.ParserCreate()
-    parser.StartElementHandler = lambda name, attributes: elements.append((name, attributes))
-    try:
-        parser.Parse(line.lstrip(), True)
-    except expat.ExpatError:
-        return None
-    name, attributes = elements[0]
-    return attributes if name == "row" else None
-
+def xml_scan(spark: SparkSession, paths: str | Sequence[str], row_tag: str = ROW_TAG) -> DataFrame:
+    """One line for every element called ``row_tag`` in UTF-8 files, at any depth and in any layout.
 
-@F.arrow_udf(MapType(StringType(), StringType()))
-def row_attributes(lines: pa.Array) -> pa.Array:
-    """Each line's attributes. ``from_xml`` would need their names in advance, and overlooks trailing junk."""
-    return pa.array(map(_attributes_of, lines.to_pylist()), pa.map_(pa.string(), pa.string()), size=len(lines))
+    No value can hold a ``<``, so files are cut there, and even a document of one line is split. A line with a
+    ``flaw`` stands for a malformed tag, or for elements that a file does not close as often as it opens them.
+    """
+    if not re.fullmatch(r"[\w:.-]+", row_tag):
+        raise ValueError(f"{row_tag!r} cannot be the name of an element.")
+    piece = F.col("line_text")
+    tags = _tags(numbered_lines(spark, paths, separator="<"))
+    name, start_tag = F.regexp_extract(piece, rf"\A/?({NAME})", 1), rf"\A{NAME}({ATTRIBUTES})/?>"
+    kind = (
+        F.when(piece.rlike(rf"\A{NAME}{ATTRIBUTES}/>"), 0)
+        .when(piece.rlike(start_tag), 1)
+        .when(piece.rlike(rf"\A/{NAME}{SPACE}*+>"), -1)
+    )
+    classified = tags.withColumns({"name": name, "opened": kind})
+    is_flawed = F.col("opened").isNull()
+    as_row = F.concat(F.lit(f"<{ROW_TAG}"), F.regexp_extract(piece, start_tag, 1), F.lit("/>"))
+    elements = classified.where(((F.col("name") == row_tag) & (F.col("opened") >= 0)) | is_flawed).select(
+        "file_name",
+        "line_id",
+        F.when(is_flawed, F.concat(F.lit("<"), piece)).otherwise(as_row).alias("line_text"),
+        F.when(is_flawed, "not a well-formed tag").alias("flaw"),
+    )
+    balances = classified.groupBy("file_name", "name").agg(F.max("line_id"), F.sum("opened").alias("open"))
+    unbalanced = balances.where(F.col("open") != 0).select(
+        "file_name", "max(line_id)", F.format_string("<%s>", "name"), F.lit("start and end tags do not pair up")
+    )
+    return elements.union(unbalanced)
 
 
-def xml_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of UTF-8 dump files."""
-    return numbered_lines(spark, paths).drop("split")
+def _tags(pieces: DataFrame) -> DataFrame:
+    """The pieces that should be tags: no declaration, comment or the like, and nothing within one."""
+    piece = F.col("line_text")
+    opens, ends = F.lit(False), F.lit(False)
+    for opener, closer in SECTIONS.items():
+        opens, ends = opens | (piece.startswith(opener) & ~piece.contains(closer)), ends | piece.contains(closer)
+    is_tag = ~piece.rlike(r"\A(?:[!?]|\s*+\z)")
+    if pieces.where(opens).isEmpty():
+        return pieces.where(is_tag)
+    placed = materialize(with_inside(pieces, from_outside=opens, from_inside=~ends))
+    # A section that no later piece ends has swallowed the rest of its file; its opener is passed on as a bad tag.
+    marks = placed.where(F.when(F.col("inside"), ends).otherwise(opens))
+    unended = marks.groupBy("file_name").agg(F.max_by(F.struct(*placed.columns), "line_id").alias("last"))
+    return placed.where(is_tag).union(unended.select("last.*")).where(~F.col("inside"))
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
     """Parsed records whose ``row`` is the ``line_id`` and a map of whatever ``attributes`` the line has.
 
     Lines that don't start a row element, such as the declaration, the root and comments, are no records.
-    Columns beyond the three of a line are carried along.
+    Columns beyond those of a line are carried along.
     """
-    carried = [column for column in lines.columns if column not in ("line_id", "line_text")]
-    # Unless told otherwise, Spark would copy the parser into any later filter and run it twice.
-    attributes = row_attributes.asNondeterministic()("line_text")
-    elements = lines.where(F.col("line_text").rlike(r"\A\s*<row")).withColumn("attributes", attributes)
-    return elements.select(
+    carried = [column for column in lines.columns if column not in ("line_id", "line_text", "flaw")]
+    flaw = F.col("flaw") if "flaw" in lines.columns else F.lit(None).cast("string")
+    attributes = F.when(flaw.isNull(), element_attributes(F.col("line_text"), ROW_TAG))
+    elements = lines.where(flaw.isNotNull() | F.col("line_text").rlike(rf"\A\s*<{ROW_TAG}"))
+    # Behind a generator, the parser is not copied into later filters and run again there.
+    return elements.withColumn("attributes", F.explode(F.array(attributes))).select(
         *carried,
         F.col("line_id").alias("position"),
         F.col("line_text").alias("record"),
         F.col("line_id").alias("sequence"),
-        F.when(F.col("attributes").isNull(), "not one well-formed row element").alias("reason"),
+        F.coalesce(flaw, F.when(F.col("attributes").isNull(), "not one well-formed row element")).alias("reason"),
         F.struct("line_id", "attributes").alias("row"),
     )
 

@@ -1,16 +1,19 @@
-"""Reading XML dumps line by line. The broken lines here are made up for the tests."""
+"""Reading XML dumps element by element. The broken elements here are made up for the tests."""
 
+import random
 from datetime import datetime
+from xml.etree import ElementTree
 
 import pytest
 
+from askedbefore.functions.xml import element_attributes
 from askedbefore.plans import ingest
 from askedbefore.sources import xml_dumps
 from askedbefore.sources.documents import document_scan
 from askedbefore.sources.records import accepted, rejected
 from askedbefore.sources.warehouse import Warehouse
 from tests import samples
-from tests.helpers import rows, session_settings
+from tests.helpers import evaluate, physical_plan, rows, session_settings
 
 
 def lines(spark, *texts):
@@ -52,6 +55,55 @@ def test_lines_are_numbered_through_split_files_in_order(spark, tmp_path, one_bl
     assert list(by_line_id.values()) == [[("Id", str(n)), ("Title", "é")] for n in range(400)]
 
 
+def test_elements_are_read_as_pythons_parser_reads_them(spark):
+    values = ["x", "é😀", " ", "\t", "\r\n", ">", "'", " b='2'", "/>", "&amp;", "lt;", "&quot;", "&#38;", "&#x0000A;"]
+    values += ["&#xFEFF;", "&#x1F600;"] * 2 + ["<", "&", "&#0;", "&#xD800;", "&#99999999999;", "\x01"]
+    endings = ["/>", " />", "></row >", "/><!-- a='1' -->", ">a &amp; <b c='1'/></row>"] * 2
+    endings += [">", "><b></row>", ">&</row>", "></row><row></row>", "/>x", "c='1'/>"]
+    generator = random.Random(0)
+
+    def element():
+        names = generator.choices(["a", "A", "é", "b.c-d", "Id", "_x"] * 3 + ["1"], k=generator.randrange(3))
+        pairs = (f' {name} = "{"".join(generator.choices(values, k=generator.randrange(4)))}"' for name in names)
+        return f"<row{''.join(pairs)}{generator.choice(endings)}"
+
+    def parsed(text):
+        try:
+            return list(ElementTree.fromstring(text).attrib.items())
+        except ElementTree.ParseError:
+            return None
+
+    texts = [element() for _ in range(1500)]
+    found = evaluate(spark, lambda text: element_attributes(text, "row"), texts)
+    assert [text for text, attributes in zip(texts, found) if attributes != parsed(text)] == []
+
+
+def test_parsing_stays_in_the_jvm_and_runs_once(spark):
+    dump = spark.range(3).selectExpr("id AS line_id", "'a.xml' AS file_name", "string(id) AS line_text")
+    plan = physical_plan(accepted(xml_dumps.parse_links(dump)))
+    assert "Python" not in plan and plan.count("map_from_arrays") == 1
+
+
+def test_elements_are_found_in_any_layout_and_flaws_are_reported(spark, tmp_path):
+    documents = {
+        "a.xml": '<?xml version="1.0"?><r><item n="1"/><w><item n="2>"><item n="3"/></item></w><items n="0"/></r>',
+        "b.xml": '<r>\n<!-- <item n="0"/> <x> -->\n<item\r\n  n="4\n"\n/>text<![CDATA[<item n="0"/>]]><item/></r>',
+        "c.xml": '<r><item n="5"/><item n="&"/><item n="6',
+        "d.xml": '<item n="7"/><!-- <item n="0"/>',
+    }
+    for name, content in documents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "25"}):
+        parsed = xml_dumps.parse_documents(xml_dumps.xml_scan(spark, str(tmp_path), "item"))
+    assert [dict(found).get("n") for _, found in rows(accepted(parsed))] == ["1", "2>", "3", "4 ", None, "5", "7"]
+    assert sorted((name[-5:], record) for name, record in rows(rejected(parsed), "file_name", "record")) == [
+        ("c.xml", '<item n="&"/>'),
+        ("c.xml", '<item n="6'),
+        ("c.xml", "<r>"),
+        ("d.xml", "<!-- "),
+    ]
+
+
 def test_a_second_load_adds_to_the_collection_and_its_quarantine(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for _ in range(2):
