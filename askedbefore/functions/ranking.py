@@ -45,11 +45,6 @@ def true_class_rank(scores: Column, label: Column) -> Column:
     return first_place_of_own_score + _occurrences(F.slice(scores, 1, label), own)
 
 
-def tied_classes(scores: Column, label: Column) -> Column:
-    """How many other classes score exactly what class ``label`` scores."""
-    return _occurrences(scores, scores[label]) - 1
-
-
 def _occurrences(scores: Column, score: Column) -> Column:
     return F.size(scores) - F.size(F.array_remove(scores, score))
 
@@ -57,11 +52,3 @@ def _occurrences(scores: Column, score: Column) -> Column:
 def top_label(scores: Column) -> Column:
     """The label in first place."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-
-
-def ranked_classes(scores: Column, k: int | None = None) -> Column:
-    """Structs with each class's ``label`` and ``score``, from first place to last, or to place ``k``."""
-    ordered = F.sort_array(F.transform(
-        scores, lambda score, label: F.struct((-score).alias("order"), label.alias("label"), score.alias("score"))
-    ))
-    return ordered if k is None else F.slice(ordered, 1, k)

@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 TAGS_PATTERN = r"<pre><code>.*?</code></pre>|<[^>]+>"
 # All code blocks, links with their text, tags, and bare URLs.
 NON_PROSE_PATTERN = r"(?is:<pre(?!\w)[^>]*+>.*?</pre>|<a(?!\w)[^>]*+>.*?</a>|<[^>]++>|https?://[^\s<]+)"
+URL_PATTERN = r"(?i:https?://[^\s<]+)"
+
+# These patterns search on to the end for every opener that is never closed. In a body of up to so many bytes that
+# cannot take long, and is cheaper than guarding against it. The result is the same either way.
+MAX_UNGUARDED_BYTES = 1024
 
 
 def strip_markup(body: Column) -> Column:
     """Light cleaning: delete one-line code blocks and all tags, leaving nothing in their place."""
-    return F.regexp_replace(body, TAGS_PATTERN, "")
+    tagged, rest = _cut_after_last_tag(body)
+    guarded = _as_plain_tags(tagged, "(?m)", "<pre(?=><code>)", "</code></pre>")
+    return F.when(
+        F.octet_length(body) > MAX_UNGUARDED_BYTES, F.concat(F.regexp_replace(guarded, TAGS_PATTERN, ""), rest)
+    ).otherwise(F.regexp_replace(body, TAGS_PATTERN, ""))
 
 
 def clean_text(body: Column) -> Column:
@@ -26,7 +35,23 @@ def clean_text(body: Column) -> Column:
 
 def _prose(body: Column) -> Column:
     """Turn what is not prose, and all white space, into spaces. The lookahead skips most characters at once."""
-    return F.regexp_replace(body, rf"(?=[<hH\t-\r])(?:{NON_PROSE_PATTERN}|\s+)", " ")
+    pattern = rf"(?=[<hH\t-\r])(?:{NON_PROSE_PATTERN}|\s+)"
+    tagged, rest = _cut_after_last_tag(body)
+    for name in ("pre", "a"):
+        tagged = _as_plain_tags(tagged, "(?is)", rf"<{name}(?!\w)", f"</{name}>")
+    guarded = F.concat(F.regexp_replace(tagged, pattern, " "), F.regexp_replace(rest, rf"{URL_PATTERN}|\s+", " "))
+    return F.when(F.octet_length(body) > MAX_UNGUARDED_BYTES, guarded).otherwise(F.regexp_replace(body, pattern, " "))
+
+
+def _cut_after_last_tag(body: Column) -> tuple[Column, Column]:
+    """Cut a body at the first ``<`` that no ``>`` follows. No match spans that cut, and no tag lies behind it."""
+    parts = r"(?s)\A((?:.*>)?+[^<]*+)(.*+)"
+    return F.regexp_extract(body, parts, 1), F.regexp_extract(body, parts, 2)
+
+
+def _as_plain_tags(text: Column, flags: str, opener: str, closer: str) -> Column:
+    """Rename the openers after the last closer; they can only ever match as plain tags."""
+    return F.regexp_replace(text, rf"{flags}((?>^(?:.*{closer})?|\G).*?){opener}", "$1<b")
 
 
 def lower_case(text: Column) -> Column:

@@ -23,12 +23,14 @@ Batch = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 Request = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def batches(tags: pa.Array, vectors: pa.StructArray) -> Iterator[tuple[str, np.ndarray, Batch]]:
+def batches(
+    tags: pa.Array, vectors: pa.StructArray, size: int = ROWS_PER_BATCH
+) -> Iterator[tuple[str, np.ndarray, Batch]]:
     """Cut unwrapped MLlib vectors into batches of one tag: ``(tag, positions of the rows, batch)``."""
     for tag in tags.unique().to_pylist():
         of_tag = np.flatnonzero(pc.equal(tags, tag).to_numpy(zero_copy_only=False))
-        for start in range(0, len(of_tag), ROWS_PER_BATCH):
-            rows = of_tag[start : start + ROWS_PER_BATCH]
+        for start in range(0, len(of_tag), size):
+            rows = of_tag[start : start + size]
             yield tag, rows, _batch(vectors.take(rows))
 
 
@@ -60,6 +62,17 @@ def probabilities(batch: Batch, coefficients: np.ndarray) -> np.ndarray:
     return np.reciprocal(values, out=values)
 
 
+def best_columns(scores: np.ndarray, k: int | None) -> np.ndarray:
+    """Each row's columns by falling score, ties to the lower column; with ``k``, only so many are sorted."""
+    if k is None or k >= scores.shape[1]:
+        return np.argsort(-scores, axis=1, kind="stable")
+    bar = np.partition(scores, -k, axis=1)[:, [-k]]
+    above, tied = scores > bar, scores == bar
+    chosen = above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    columns = np.nonzero(chosen)[1].reshape(len(scores), k)
+    return np.take_along_axis(columns, best_columns(np.take_along_axis(scores, columns, axis=1), None), axis=1)
+
+
 def add_loss(total: np.ndarray, batch: Batch, row_labels: np.ndarray, request: Request) -> None:
     """Add a batch's weighted log loss to ``total``, which holds each classifier's gradient and then its loss.
 

@@ -8,14 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from askedbefore.models.features import Featurizer, HashedTerms
+from askedbefore.models.phrases import PhraseFeatures
 from askedbefore.models.scoring import OneVsRestModel
 from askedbefore.models.syntax import SyntaxFeatures
 from askedbefore.models.word_vectors import MeanWordVectors
-from askedbefore.operators.ranking import rank_answers
+from askedbefore.operators.ranking import with_answer_id
 from askedbefore.operators.vocabulary import questions_to_match
 from askedbefore.sources.tables import Table
 
-FEATURIZERS = {kind.__name__: kind for kind in (HashedTerms, MeanWordVectors, SyntaxFeatures)}
+FEATURIZERS = {kind.__name__: kind for kind in (HashedTerms, MeanWordVectors, PhraseFeatures, SyntaxFeatures)}
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,15 @@ class Rankers:
         """Replace ``text`` by ``scores``: the probability of every class of the row's ``tag``, in label order."""
         return self.model.transform(self.features.transform(questions))
 
+    def best_answers(self, questions: DataFrame, k: int | None = None) -> DataFrame:
+        """Replace ``text`` by rows of ``probability, answer_rank, answer_id`` for the best ``k`` classes, or all."""
+        best = self.model.best(self.features.transform(questions), k).withColumnRenamed("place", "answer_rank")
+        return with_answer_id(best, self.model.classifiers, "label", "answer_id")
+
     def match(self, incoming: DataFrame, k: int | None = None) -> DataFrame:
         """Rank all classes, or the best ``k``, for each distinct question and each ranked tag in its ``tag_list``."""
-        scored = self.score(questions_to_match(incoming, self.tags))
-        return rank_answers(scored, self.model.classifiers, k).withColumnRenamed("score", "probability")
+        best = self.best_answers(questions_to_match(incoming, self.tags), k)
+        return best.select("id", "tag", "answer_id", "probability", "answer_rank")
 
     def save(self, folder: str) -> None:
         """Publish the rankers in one step; whoever loads them meanwhile gets the previous ones."""

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askedbefore.execution import materialize, union_all
 from askedbefore.models import kernels
+from askedbefore.operators.skew import top_per_group
 
 CLASSIFIER_SCHEMA = (
     "tag string, answer_id bigint, label int, positives bigint, intercept double, weights array<double>"
@@ -21,10 +23,15 @@ CLASSIFIER_SCHEMA = (
 
 # At most this many coefficients, 64 MB, are broadcast at a time.
 MAX_BROADCAST_COEFFICIENTS = 8_000_000
+# A task scores at most this many pairs of row and class at a time, 16 MB, however many classes there are.
+MAX_BATCH_SCORES = 2_000_000
 # Whole counts times multiples of this add up without rounding. A body's scores then cannot depend on the order
 # in which a matrix product happens to sum them, and so not on the rows around it.
 COEFFICIENT_GRID = 2.0**-36
 
+# Turns a batch's other columns, its matrix of probabilities and the label of the first column into result rows.
+Report = Callable[[pa.RecordBatch, np.ndarray, int], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class OneVsRestModel:
@@ -44,22 +51,55 @@ class OneVsRestModel:
         A model within the broadcast limit scores every row where it lies. A larger one is applied in blocks
         of labels, and the columns other than ``vector`` must then identify a row.
         """
+
+        def as_lists(keys: pa.RecordBatch, scores: np.ndarray, first_label: int) -> pa.RecordBatch:
+            offsets = np.arange(len(keys) + 1, dtype=np.int32) * scores.shape[1]
+            numbered = keys.append_column("first_label", np.full(len(keys), first_label, np.int32))
+            return numbered.append_column("scores", pa.ListArray.from_arrays(offsets, scores.ravel()))
+
+        blocks = self._by_block(rows, as_lists, "first_label int, scores array<double>")
+        if len(blocks) == 1:
+            return blocks[0].drop("first_label")
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("first_label", "scores")))["scores"])
+        return union_all(blocks).groupBy(*rows.drop("vector").columns).agg(in_order.alias("scores"))
+
+    def best(self, rows: DataFrame, k: int | None = None) -> DataFrame:
+        """Replace ``vector`` by a row for each of the ``k`` likeliest classes, or all: ``label, probability, place``.
+
+        Ties go to the lower label. The choice is made where the scores are computed, so no more than ``k`` of them
+        per row and block ever leave a task.
+        """
+        if k is not None and k < 1:
+            raise ValueError("k must be at least 1.")
+
+        def as_places(keys: pa.RecordBatch, scores: np.ndarray, first_label: int) -> pa.RecordBatch:
+            columns = kernels.best_columns(scores, k)
+            owners, places = np.indices(columns.shape, np.int32).reshape(2, -1)
+            found = keys.take(owners).append_column("label", (columns.ravel() + first_label).astype(np.int32))
+            found = found.append_column("probability", scores[owners, columns.ravel()])
+            return found.append_column("place", places + 1)
+
+        blocks = self._by_block(rows, as_places, "label int, probability double, place int")
+        if len(blocks) == 1:
+            return blocks[0]
+        order, keys = [F.desc("probability"), "label"], rows.drop("vector").columns
+        return top_per_group(union_all(blocks), keys, order, k or max(self.num_classes.values()))
+
+    def _by_block(self, rows: DataFrame, report: Report, added: str) -> list[DataFrame]:
+        """What ``report`` makes of the scores of each block of labels that can be broadcast."""
         rows = rows.where(F.col("tag").isin(list(self.num_classes)))
-        keys = [column for column in rows.columns if column != "vector"]
         width = sum(len(scale) + 1 for scale in self.scales.values())
         block_size = max(1, MAX_BROADCAST_COEFFICIENTS // max(width, 1))
         starts = range(0, max(self.num_classes.values(), default=0), block_size)
         if len(starts) <= 1:
-            return rows.select(*keys, _scores(self._whole_model).alias("scores"))
+            return [_scored(rows, self._whole_model, 0, report, added)]
 
         rows, blocks = materialize(rows), []
         for start in starts:
             block = self._broadcast(self.classifiers.where(F.col("label").between(start, start + block_size - 1)))
-            numbered = F.struct(F.lit(start).alias("start"), _scores(block).alias("scores"))
-            blocks.append(materialize(rows.select(*keys, numbered.alias("block"))))
+            blocks.append(materialize(_scored(rows, block, start, report, added)))
             block.destroy()
-        in_order = F.flatten(F.sort_array(F.collect_list("block"))["scores"])
-        return union_all(blocks).groupBy(*keys).agg(in_order.alias("scores"))
+        return blocks
 
     @cached_property
     def _whole_model(self) -> Broadcast:
@@ -78,15 +118,14 @@ class OneVsRestModel:
         return classifiers.sparkSession.sparkContext.broadcast(matrices)
 
 
-def _scores(matrices: Broadcast) -> Column:
-    @F.arrow_udf("array<double>")
-    def score(tags: pa.Array, vectors: pa.Array) -> pa.Array:
-        positions, lists = [np.zeros(0, dtype=int)], [pa.array([], pa.list_(pa.float64()))]
-        for tag, rows, batch in kernels.batches(tags, vectors):
-            scores = kernels.probabilities(batch, matrices.value[tag])
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * scores.shape[1]
-            positions.append(rows)
-            lists.append(pa.ListArray.from_arrays(offsets, scores.ravel()))
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
+def _scored(rows: DataFrame, matrices: Broadcast, first_label: int, report: Report, added: str) -> DataFrame:
+    def score(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        widest = max([1, *map(len, matrices.value.values())])
+        size = min(kernels.ROWS_PER_BATCH, max(1, MAX_BATCH_SCORES // widest))
+        for chunk in chunks:
+            for tag, positions, batch in kernels.batches(chunk["tag"], chunk["vector"], size):
+                keys = chunk.drop_columns("vector").take(positions)
+                yield report(keys, kernels.probabilities(batch, matrices.value[tag]), first_label)
 
-    return score("tag", F.unwrap_udt("vector"))
+    schema = StructType([*rows.drop("vector").schema, *StructType.fromDDL(added)]).toNullable()
+    return rows.withColumn("vector", F.unwrap_udt("vector")).mapInArrow(score, schema)

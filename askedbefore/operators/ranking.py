@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
-from askedbefore.functions.ranking import assemble_scores, ranked_classes, top_label, true_class_rank
+from askedbefore.functions.ranking import assemble_scores, top_label, true_class_rank
 from askedbefore.operators.classes import class_count, with_tag_total
 from askedbefore.operators.corpus import CLASS_KEY
-from askedbefore.operators.skew import first_per_group, lookup_join
+from askedbefore.operators.skew import first_per_group, lookup_join, top_per_group
 
 
 def merge_class_scores(rows: DataFrame, scores: DataFrame, on: Sequence[str], classes: DataFrame) -> DataFrame:
@@ -32,14 +32,52 @@ def with_answer_id(rows: DataFrame, classes: DataFrame, label: str, name: str, s
     return lookup_join(rows, names, ["tag", label], "left", spread_by=spread_by).drop(label)
 
 
-def rank_answers(scored: DataFrame, classes: DataFrame, k: int | None = None) -> DataFrame:
-    """``(id, tag, answer_id, score, answer_rank)`` for all of each row's ``scores``, or the best ``k``."""
-    places = scored.select("id", "tag", F.posexplode(ranked_classes(F.col("scores"), k)).alias("position", "entry"))
-    ranked = places.select("id", "tag", "entry.label", "entry.score", (F.col("position") + 1).alias("answer_rank"))
-    named = with_answer_id(ranked, classes, "label", "answer_id")
+def rank_answers(rows: DataFrame, scores: DataFrame, on: Sequence[str], classes: DataFrame, k: int) -> DataFrame:
+    """``(id, tag, answer_id, score, answer_rank)`` for the best ``k`` classes of each of ``rows``.
+
+    ``scores`` has ``on, class_label, score`` for the classes that score above 0. Ties go to the lower label, so of
+    all the others only labels below ``k`` can win a place, and no row is ever padded to its tag's classes.
+    """
+    lowest_labels = F.explode(F.sequence(F.lit(0), F.least(F.lit(k), F.col("num_classes").cast("int")) - 1))
+    fillers = with_tag_total(rows, classes, "num_classes").select(*on, lowest_labels.alias("class_label"))
+    order = [F.desc("score"), "class_label"]
+    scored = top_per_group(scores, on, order, k).select(*on, "class_label", "score")
+    candidates = scored.unionByName(fillers.withColumn("score", F.lit(0.0))).groupBy(*on, "class_label")
+    best = top_per_group(candidates.agg(F.max("score").alias("score")), on, order, k, "answer_rank")
+    named = with_answer_id(best.join(rows, list(on)), classes, "class_label", "answer_id")
     return named.select("id", "tag", "answer_id", "score", "answer_rank")
 
 
+def sparse_true_ranks(rows: DataFrame, scores: DataFrame, on: Sequence[str], classes: DataFrame) -> DataFrame:
+    """Add ``true_score``, ``true_rank`` and ``tied_classes`` of each row's ``label``, by counting.
+
+    ``scores`` is as for :func:`rank_answers`. The classes that it leaves out score 0, and matter only if the row's
+    own class does too.
+    """
+    score, own = F.col("score"), F.col("true_score")
+    own_score = F.max(F.when(F.col("class_label") == F.col("label"), score)).over(Window.partitionBy(*on))
+    joined = rows.join(scores.select(*on, "class_label", "score"), list(on), "left")
+    is_lower = F.col("class_label") < F.col("label")
+    counts = (
+        joined.withColumn("true_score", F.coalesce(own_score, F.lit(0.0)))
+        .groupBy(*rows.columns, "true_score")
+        .agg(
+            F.count_if((score > own) | ((score == own) & is_lower)).alias("ahead"),
+            F.count_if(score == own).alias("level"),
+            F.count_if(is_lower).alias("scored_lower"),
+            F.count("score").alias("scored"),
+        )
+    )
+    zeros_ahead = F.when(own == 0, F.col("label") - F.col("scored_lower")).otherwise(0)
+    zeros_level = F.when(own == 0, F.col("num_classes") - F.col("scored")).otherwise(0)
+    return with_tag_total(counts, classes, "num_classes").select(
+        *rows.columns,
+        "true_score",
+        (F.col("ahead") + zeros_ahead + 1).cast("int").alias("true_rank"),
+        (F.col("level") + zeros_level - 1).cast("int").alias("tied_classes"),
+    )
+
+
 def with_true_rank(scored: DataFrame) -> DataFrame:
     """Add ``true_rank``: the place of the row's own ``label`` among its ``scores``."""
     return scored.withColumn("true_rank", true_class_rank(F.col("scores"), F.col("label")))

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.functions.ranking import top_label
 from askedbefore.models.rankers import Rankers
 from askedbefore.operators.corpus import filter_tags
-from askedbefore.operators.ranking import with_answer_id
 from askedbefore.operators.splitting import ModelSets
 from askedbefore.sources.forum import Forum
 from askedbefore.sources.tables import Table
@@ -36,9 +34,8 @@ def flag_duplicates(rankers: Rankers, sets: ModelSets, forum: Forum, folder: str
         .where(~F.col("seen"))
         .drop("seen")
     )
-    scored = rankers.score(unseen.join(forum.questions.select("id", F.col("body").alias("text")), "id"))
-    best = scored.withColumns({"label": top_label(F.col("scores")), "probability": F.array_max("scores")})
-    flags = with_answer_id(best.drop("scores"), rankers.model.classifiers, "label", "suggested_answer_id").select(
-        "tag", "id", "known_duplicate", "suggested_answer_id", "probability"
+    texts = unseen.join(forum.questions.select("id", F.col("body").alias("text")), "id")
+    flags = rankers.best_answers(texts, k=1).select(
+        "tag", "id", "known_duplicate", F.col("answer_id").alias("suggested_answer_id"), "probability"
     )
     return Table(forum.spark, folder, partition_by=("tag",)).replace(flags)

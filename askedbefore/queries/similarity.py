@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.functions.ranking import coarse, tied_classes, top_label
+from askedbefore.functions.ranking import coarse, top_label
 from askedbefore.operators import ranking
 from askedbefore.operators.corpus import DEFAULT_TAGS, original_pairs
 from askedbefore.operators.neighbours import similar_originals
-from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
+from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_answers, overlap_ranks, overlap_scores
 from askedbefore.operators.splitting import ModelSets
 from askedbefore.operators.vocabulary import questions_to_match, with_terms
 from askedbefore.queries.inputs import term_sets
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
 
 
-def _test_overlaps(sets: ModelSets) -> DataFrame:
-    return overlap_scores(sets.test.select(*ROW_KEY, "terms"), sets)
+def _test_terms(sets: ModelSets) -> DataFrame:
+    return sets.test.select(*ROW_KEY, "terms")
 
 
 def _incoming_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,26 +31,27 @@ def _own_score() -> Column:
 
 def merge_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out duplicate's word overlap with every class of its tag, as one list in label order."""
-    return _test_overlaps(term_sets(spark, data_dir)).select("tag", "id", "answer_id", "label", "scores")
+    sets = term_sets(spark, data_dir)
+    return overlap_scores(_test_terms(sets), sets).select("tag", "id", "answer_id", "label", "scores")
 
 
 def rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five answers whose originals overlap most with each new question."""
     sets = term_sets(spark, data_dir)
-    return ranking.rank_answers(overlap_scores(_incoming_terms(spark, data_dir), sets), sets.classes, k=5)
+    return overlap_answers(_incoming_terms(spark, data_dir), sets, k=5)
 
 
 def true_class_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where word overlap ranks the right answer of each held-out duplicate, and how many classes tie with it."""
-    ties = tied_classes(F.col("scores"), F.col("label")).alias("tied_classes")
-    ranked = ranking.with_true_rank(_test_overlaps(term_sets(spark, data_dir)))
-    return ranked.select("tag", "id", "answer_id", _own_score(), "true_rank", ties)
+    sets = term_sets(spark, data_dir)
+    ranked = overlap_ranks(_test_terms(sets), sets)
+    return ranked.select("tag", "id", "answer_id", "true_score", "true_rank", "tied_classes")
 
 
 def baseline_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average rank that class size and word overlap reach: the yardstick for trained rankers."""
     sets = term_sets(spark, data_dir)
-    return ranking.baseline_ranks(ranking.with_true_rank(_test_overlaps(sets)), sets.classes, DEFAULT_TAGS)
+    return ranking.baseline_ranks(overlap_ranks(_test_terms(sets), sets), sets.classes, DEFAULT_TAGS)
 
 
 def centroid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

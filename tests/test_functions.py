@@ -2,9 +2,12 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 from datetime import datetime
+from unittest import mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import literal_rows
 from askedbefore.functions import arrays, labels, parsing, ranking, syntax, text
+from askedbefore.models.kernels import best_columns
+from askedbefore.operators.ranking import rank_answers, sparse_true_ranks
 from tests.helpers import evaluate, rows
 
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
@@ -63,6 +68,25 @@ def test_every_source_writes_utc(spark, form, written, microsecond):
     assert parsed == [datetime(2020, 3, 8, 2, 30, 0, microsecond)]
 
 
+def test_ordinary_forms_come_before_the_callers_pattern(spark):
+    readings = {
+        "2019-03-07 08:05:00": datetime(2019, 3, 7, 8, 5),
+        "2019-03-07T08:05:00+05:30": datetime(2019, 3, 7, 2, 35),
+        "2019-03-07T23:05:00.25-02:00": datetime(2019, 3, 8, 1, 5, 0, 250_000),
+        "2019-03-07T08:05:00.250Z": datetime(2019, 3, 7, 8, 5, 0, 250_000),
+        "2019-03-07": datetime(2019, 3, 7),
+        "20190307": datetime(2019, 3, 7),
+        "03/04/2019 08:05": datetime(2019, 3, 4, 8, 5),
+        "17/03/2019 08:05": datetime(2019, 3, 17, 8, 5),
+        "7 Mar 2019 08:05:00": datetime(2019, 3, 7, 8, 5),
+        **dict.fromkeys([None, "", "oops", " 20190307", "20190230", "2019", "30/02/2019 08:05", "0000-00-00 00:00:00"]),
+    }
+    parsed = evaluate(spark, lambda value: parsing.parse_timestamp(value, "any", "dd/MM/yyyy HH:mm"), readings)
+    assert parsed == list(readings.values())
+    zoned = evaluate(spark, lambda value: parsing.parse_timestamp(value, pattern="d.M.y H'h'X"), ["7.3.2019 8h+02"])
+    assert zoned == [datetime(2019, 3, 7, 6)]
+
+
 def test_integers_must_be_plain_and_fit(spark):
     values = ["007", "-2147483648", "2147483648", "+1", " 1", "1\n", "1.0", "12x", "-", "٣", None]
     assert evaluate(spark, lambda value: parsing.parse_integer(value, "int"), values) == [7, -(2**31)] + [None] * 9
@@ -94,6 +118,29 @@ def test_cleaning_and_tokens_match_the_plain_pattern(spark, examples):
     assert evaluate(spark, text.prose_tokens, examples) == [[word.lower() for word in each] for each in words]
 
 
+@few_examples
+@given(st.lists(st.lists(st.sampled_from(MARKUP_PIECES + ["<pre><code>", "</code></pre>"] * 2)), min_size=40))
+def test_guarding_against_unclosed_tags_changes_no_result(spark, examples):
+    def cleaned():
+        both = evaluate(spark, lambda body: F.array(text.clean_text(body), text.strip_markup(body)), joined)
+        return list(zip(joined, both))
+
+    joined = list(map("".join, examples))
+    with mock.patch.object(text, "MAX_UNGUARDED_BYTES", -1):
+        guarded = cleaned()
+    assert guarded == cleaned()
+
+
+@pytest.mark.parametrize("clean", [text.clean_text, text.strip_markup])
+def test_unclosed_tags_take_linear_time(spark, clean):
+    openers = ["<a>", "<a ", "<pre>", "<", "<pre><code>", "<a></pre>"]
+    hostile = [f"<a>x</a></code></pre>{opener * (120_000 // len(opener))}" for opener in openers]
+    evaluate(spark, clean, ["warm up"])
+    started = time.perf_counter()
+    assert len(evaluate(spark, clean, hostile)[3]) >= 120_000
+    assert time.perf_counter() - started < len(hostile)
+
+
 def test_a_very_long_body_is_read_to_its_end(spark):
     body = "<p>word</p> " * 50_000 + "<pre>" + "code\n" * 50_000 + "</pre> last"
     counted = evaluate(spark, lambda value: arrays.bag(text.terms(value, [])).cast("string"), [body])
@@ -169,17 +216,37 @@ def test_rankings_agree_with_a_stable_sort(spark, examples):
         "n",
         "label",
         ranking.true_class_rank(scores, label).alias("rank"),
-        ranking.tied_classes(scores, label).alias("ties"),
         ranking.top_label(scores).alias("top"),
-        ranking.ranked_classes(scores, 3)["label"].alias("podium"),
     )
     expected = []
     for n, values, own in cases:
         order = sorted(range(len(values)), key=lambda each: -values[each])
-        expected.append((n, own, order.index(own) + 1, values.count(values[own]) - 1, order[0], order[:3]))
+        expected.append((n, own, order.index(own) + 1, order[0]))
+        assert best_columns(np.array([values]), 3).tolist() == [order[:3]]
     assert rows(result) == expected
 
 
+def test_rankings_of_sparse_scores_agree_with_a_stable_sort(spark):
+    generator = np.random.default_rng(0)
+    lists = [generator.choice([0.0, 0.0, 0.2, 1.0], 1 + n % 8).tolist() for n in range(80)]
+    cases = [(str(n), own, values) for n, values in enumerate(lists) for own in range(len(values))]
+    classes = [(tag, 100 + own, own, 0, 0) for tag, own, _ in cases]
+    scores = [(id_, *entry) for id_, (*_, values) in enumerate(cases) for entry in enumerate(values) if entry[1]]
+    inputs = (
+        literal_rows(spark, [(id_, *case[:2]) for id_, case in enumerate(cases)], "id int, tag string, label int"),
+        literal_rows(spark, scores, "id int, class_label int, score double"),
+        ["id"],
+        literal_rows(spark, classes, "tag string, answer_id int, label int, train_rows int, test_rows int"),
+    )
+    ranks, podiums = [], []
+    for id_, (_, own, values) in enumerate(cases):
+        order = sorted(range(len(values)), key=lambda each: -values[each])
+        ranks.append((id_, values[own], order.index(own) + 1, values.count(values[own]) - 1))
+        podiums += [(id_, place, 100 + label, values[label]) for place, label in enumerate(order[:3], 1)]
+    assert rows(sparse_true_ranks(*inputs), "id", "true_score", "true_rank", "tied_classes") == ranks
+    assert rows(rank_answers(*inputs, k=3), "id", "answer_rank", "answer_id", "score") == podiums
+
+
 def test_absent_classes_score_zero(spark):
     entries = [
         [{"label": 3, "score": 0.3}, {"label": 1, "score": 0.1}],

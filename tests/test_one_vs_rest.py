@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
+from askedbefore.execution import literal_rows
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.models import one_vs_rest as trainer
 from askedbefore.models import scoring
@@ -132,6 +133,27 @@ def test_scoring_needs_no_shuffle_and_a_model_too_large_to_broadcast_scores_the_
     assert rows(model.transform(sets.test)) == rows(whole)
 
 
+@pytest.mark.parametrize("coefficient_limit", [10**6, 41 * 1700])
+def test_the_best_of_thousands_of_classes_come_from_bounded_batches(spark, monkeypatch, coefficient_limit):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_COEFFICIENTS", coefficient_limit)
+    monkeypatch.setattr(scoring, "MAX_BATCH_SCORES", 20_000)
+    weights = np.random.default_rng(0).normal(size=(1000, 40)).tolist()
+    classifiers = [("python", label, label, 1, 0.0, weights[label % 1000]) for label in range(4000)]
+    classifiers = literal_rows(spark, classifiers, scoring.CLASSIFIER_SCHEMA)
+    wide = scoring.OneVsRestModel(classifiers, {"python": np.ones(40)}, {"python": 4000})
+    asked = FEATURES.transform(spark.range(0, 60, 1, 1).selectExpr("id", "'python' AS tag", "string(id) AS text"))
+
+    best = wide.best(asked, 6)
+    assert "array<double>" not in best.schema.simpleString()
+    assert rows(best, "id", "place", "label", "probability") == [
+        (id_, place, label, scores[label])
+        for id_, scores in rows(wide.transform(asked), "id", "scores")
+        for place, label in enumerate(np.argsort(-np.array(scores), kind="stable")[:6], 1)
+    ]
+    sizes = wide._by_block(asked, lambda keys, scores, _: keys[:1].append_column("size", [scores.size]), "size long")
+    assert max(rows(sizes[0], "size")) <= (20_000,)
+
+
 def test_scores_are_identical_whatever_the_neighbouring_rows(spark, model):
     bodies = [
         "topic1word1 common3 topic0word2 topic1word1",
