@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, union_all
-from askedbefore.operators.skew import lookup_join
+from askedbefore.operators.skew import grid_join, lookup_join
 
 WALK_STEPS_PER_WRITE = 4
+# Strides are doubled only while that takes no more than so many rows per edge.
+MAX_STRIDE_GROWTH = 8
 
 
 def chain_roots(edges: DataFrame) -> DataFrame:
@@ -105,32 +107,46 @@ def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """``(id, original_id, hops)`` for every two different posts that a directed path leads between.
+def shortest_paths(edges: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """``(id, original_id, hops)`` for every directed path into another post that is an ``original_id`` of ``ends``.
 
-    Once all shortest paths of up to n hops are known, any one of up to 2n hops starts with one of exactly n.
-    Only those are extended, which avoids finding a long path once for every post along it.
+    The search runs backwards from the ends, by default all posts, so it never lists a path that is not asked for. It
+    moves in strides: the pairs of posts that a walk of a fixed length joins. That length doubles from pass to pass
+    for as long as the pairs stay few, as they do along chains and cycles.
     """
-    found = [materialize(edges.withColumn("hops", F.lit(1)))]
-    span = 1
-    while True:
-        longest = found[-1].where(F.col("hops") == span).select("id", F.col("original_id").alias("via"))
+    strides = materialize(edges.select("id", F.col("original_id").alias("via")))
+    allowance = MAX_STRIDE_GROWTH * strides.count()
+    direct = strides.select("id", F.col("via").alias("original_id"), F.lit(1).alias("hops"))
+    if ends is not None:
+        direct = lookup_join(direct, ends.select("original_id").distinct(), "original_id", "semi", spread_by="id")
+    found, reach, stride = [materialize(direct.select("id", "original_id", "hops"))], 1, 1
+    while not found[-1].where(F.col("hops") == reach).isEmpty():
+        if 2 * stride == reach and _joined_rows(strides) <= allowance:
+            doubled = grid_join(strides, strides.toDF("via", "onward"), "via", "id", "onward")
+            strides, stride = materialize(doubled.select("id", F.col("onward").alias("via")).distinct()), 2 * stride
         known = union_all(found)
-        if longest.isEmpty():
-            return known
+        outermost = known.where(F.col("hops") > reach - stride).withColumnRenamed("id", "via")
         extended = (
-            lookup_join(longest, known.withColumnRenamed("id", "via"), "via", spread_by="id")
+            grid_join(outermost, strides, "via", "original_id", "id")
             .where(F.col("id") != F.col("original_id"))
             .groupBy("id", "original_id")
-            .agg((F.min("hops") + span).alias("hops"))
+            .agg((F.min("hops") + stride).alias("hops"))
         )
         found.append(materialize(extended.join(known, ["id", "original_id"], "anti")))
-        span *= 2
+        reach += stride
+    return union_all(found)
+
+
+def _joined_rows(strides: DataFrame) -> float:
+    """How many ways there are to take two strides in a row."""
+    degrees = _degrees(strides.toDF("id", "original_id"))
+    return degrees.agg(F.sum(F.col("in_links").cast("double") * F.col("out_links"))).first()[0] or 0
 
 
 def transitive_pairs(edges: DataFrame, classes: DataFrame, questions: DataFrame) -> DataFrame:
     """Put each known question into the classes of every original that it reaches, over any number of hops."""
-    paths = shortest_paths(edges)
+    classes = materialize(classes)
+    paths = shortest_paths(edges, classes)
     labelled = lookup_join(paths, classes, "original_id", spread_by="id")
     known = lookup_join(labelled, questions.select("id"), "id", "semi", spread_by="original_id", keys_like=paths)
     return known.select("tag", "id", "answer_id", "original_id", "hops")

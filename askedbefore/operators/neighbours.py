@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, spread
 from askedbefore.functions.text import inverse_document_frequency
-from askedbefore.operators.skew import lookup_join, top_per_group
+from askedbefore.operators.skew import grid_join, lookup_join, top_per_group
 from askedbefore.operators.vocabulary import term_counts, term_totals
 
 FIRST_PASS_POSTINGS = 8
@@ -85,7 +85,11 @@ def _vectors(documents: DataFrame) -> DataFrame:
 
 
 def _candidates(asked: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:
-    """The distinct pairs that share a term at which their cosine could reach the question's ``bar``."""
+    """The distinct pairs whose cosine could reach the question's ``bar``.
+
+    Reach only falls from term to term, so a pair meets in all its shared terms up to some last one. Their products
+    are summed, and what follows the last is bounded, before any vector is fetched.
+    """
     bar, weight, reach = F.col("bar") - ROUNDING_SLACK, F.col("weight"), F.col("reach")
     known_weight, known_reach = F.col("known_weight"), F.col("known_reach")
     reaching = postings.where(known_reach >= min_cosine - ROUNDING_SLACK)
@@ -95,9 +99,10 @@ def _candidates(asked: DataFrame, postings: DataFrame, min_cosine: float) -> Dat
         .where(reach >= bar)
         .withColumn("band", F.explode(F.sequence(_band(bar / reach), F.lit(REACH_BANDS - 1))))
     )
-    at_most = weight * known_weight + _after(weight, reach) * _after(known_weight, known_reach)
-    matched = lookup_join(probes, banded, ["term", "tag", "band"], spread_by="id")
-    return matched.where(at_most >= bar).select(*QUESTION_KEY, "original_id").distinct()
+    at_most = F.sum(weight * known_weight) + F.min(_after(weight, reach) * _after(known_weight, known_reach))
+    matched = grid_join(probes, banded, ["term", "tag", "band"], "id", "original_id")
+    bounded = matched.groupBy(*QUESTION_KEY, "original_id", "bar").agg(at_most.alias("at_most"))
+    return bounded.where(F.col("at_most") >= bar).select(*QUESTION_KEY, "original_id")
 
 
 def _band(reach: Column) -> Column:

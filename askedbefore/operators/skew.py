@@ -55,6 +55,34 @@ def lookup_join(
     return salted.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], left_by: str, right_by: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's work is the product of its two counts. Where that is large, each side is cut into slices by a hash of
+    its ``by`` column, in proportion to its count, and each pair of slices is joined by a task of its own.
+    """
+    keys = _names(on)
+    if is_small(right):
+        return left.join(right, keys)
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    counts = counted(left, "_lefts").join(counted(right, "_rights"), keys)
+    tasks = F.least(F.ceil(F.col("_lefts") * F.col("_rights") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    rows = F.least(F.ceil(F.sqrt(tasks * F.col("_lefts") / F.col("_rights"))), tasks)
+    grid = F.array(rows, F.ceil(tasks / rows)).alias("_grid")
+    hot = materialize(counts.where(tasks > 1).orderBy(tasks.desc(), *keys).limit(MAX_HOT_KEYS).select(*keys, grid))
+
+    def placed(side: DataFrame, by: str, own: int) -> DataFrame:
+        slices, copies = (F.coalesce(F.get("_grid", axis), F.lit(1)) for axis in (own, 1 - own))
+        marked = side.join(F.broadcast(hot), keys, "left").withColumn(f"_axis{own}", F.pmod(F.xxhash64(by), slices))
+        return marked.withColumn(f"_axis{1 - own}", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_grid")
+
+    axes = ["_axis0", "_axis1"]
+    return placed(left, left_by, 0).join(placed(right, right_by, 1), [*keys, *axes]).drop(*axes)
+
+
 def has_hot_keys(df: DataFrame, on: str | Sequence[str]) -> bool:
     """Count now whether :func:`lookup_join` would slice any key. If not, a plain join keeps its sides' buckets."""
     return not is_small(df) and not _hot_keys(df.groupBy(on).count(), _names(on), ROWS_PER_SLICE).isEmpty()

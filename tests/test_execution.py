@@ -68,6 +68,18 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, lopsided, as_if_large):
         assert largest_share(skew.lookup_join(lopsided, lookup, "key", "left", spread_by="id")) < 0.2
 
 
+@pytest.mark.parametrize("lefts, rights", [(1, 2000), (2000, 1), (60, 60)])
+def test_a_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, as_if_large, lefts, rights):
+    def side(count, name):
+        return spark.range(-50, count).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(name))
+
+    left, right = side(lefts, "left"), side(rights, "right")
+    with session_settings(spark, UNCOALESCED):
+        joined = skew.grid_join(left, right, "key", "left", "right")
+        assert largest_share(joined) < 0.25
+    assert_same(joined, left.join(right, "key"))
+
+
 def test_running_totals_equal_one_window_without_its_single_task(spark, lopsided, as_if_large):
     keyed = lopsided.dropna()
     totals = skew.running_total(keyed, "total", F.col("id") % 7, ["key"], F.floor(F.col("id") / 20), ["id"])

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,17 @@ def test_shortest_paths(edges, pairs):
     assert rows(graph.shortest_paths(edges)) == sorted(expected)
 
 
+@pytest.mark.parametrize("out_links", [1, 10])
+def test_paths_are_listed_only_into_the_wanted_ends(spark, out_links):
+    wanted = [(n + 1, n) for n in range(6)] + [(100 + n, 3) for n in range(200)] + [(0, 2)]
+    cycle = [(1000 + n, 1000 + (n + 2**step) % 1500) for n in range(1500) for step in range(out_links)]
+    edges = literal_rows(spark, wanted + cycle, "id bigint, original_id bigint")
+    with mock.patch.object(graph, "materialize", wraps=graph.materialize) as written:
+        paths = graph.shortest_paths(edges, literal_rows(spark, [(0,)], "original_id bigint"))
+    assert rows(paths) == sorted((post, 0, distances(wanted, post)[0]) for post, _ in wanted if post)
+    assert max(call.args[0].count() for call in written.call_args_list) < 2 * edges.count()
+
+
 @pytest.mark.parametrize("iterations", [0, 7])
 def test_page_rank(edges, pairs, iterations):
     posts = sorted({post for pair in pairs for post in pair})
