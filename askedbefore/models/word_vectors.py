@@ -23,8 +23,6 @@ from askedbefore.operators.skew import lookup_join
 from askedbefore.operators.vocabulary import with_terms
 from askedbefore.sources.tables import Table
 
-# A word of fewer questions than this would only echo their signatures.
-MIN_QUESTIONS = 3
 HASH_BITS = 64
 
 
@@ -58,9 +56,17 @@ class MeanWordVectors:
 
 
 def learn_word_vectors(
-    questions: DataFrame, folder: str, stop_words: Sequence[str] | None = None, dimensions: int = 64, seed: int = 42
+    questions: DataFrame,
+    folder: str,
+    stop_words: Sequence[str] | None = None,
+    dimensions: int = 64,
+    seed: int = 42,
+    min_questions: int = 1,
 ) -> MeanWordVectors:
-    """Learn vectors from the ``id`` and ``text`` of ``questions``, and store them as a table of ``term, vector``."""
+    """Learn vectors from the ``id`` and ``text`` of ``questions``, and store them as a table of ``term, vector``.
+
+    Every word gets one, unless ``min_questions`` is raised to leave out words that only echo a signature or two.
+    """
     hashes = [F.xxhash64(F.lit(seed + n), "id").alias(f"bits_{n}") for n in range(math.ceil(dimensions / HASH_BITS))]
     uses = questions.select(*hashes, F.explode(F.array_distinct(terms(F.col("text"), stop_words))).alias("term"))
     ones = [F.sum(F.getbit(f"bits_{n // HASH_BITS}", F.lit(n % HASH_BITS))) for n in range(dimensions)]
@@ -69,6 +75,6 @@ def learn_word_vectors(
     df = F.col("df")
     scale = inverse_document_frequency(F.lit(questions.count()), df) / F.sqrt(df)
     vector = let(scale, lambda factor: F.transform("ones", lambda count: ((2 * count - df) * factor).cast("float")))
-    vectors = sums.where(df >= MIN_QUESTIONS).select("term", vector.alias("vector"))
+    vectors = sums.where(df >= min_questions).select("term", vector.alias("vector"))
     table = Table(questions.sparkSession, folder).replace(vectors)
     return MeanWordVectors(folder, table.manifest().version, dimensions, stop_words)

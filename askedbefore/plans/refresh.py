@@ -7,6 +7,8 @@ from the export, so any of them can be stopped and run again.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from askedbefore.operators import changes
 from askedbefore.operators.corpus import CorpusRules, best_answer
 from askedbefore.plans.corpus import corpus_table
 from askedbefore.sources.export import EXPORT_TABLES, RawExport, current_rows
+from askedbefore.sources.published import PublishedCorpus
 from askedbefore.sources.records import rejected
 from askedbefore.sources.tables import Table
 from askedbefore.sources.warehouse import Warehouse
@@ -27,8 +30,11 @@ def merge_export(export: RawExport, warehouse: Warehouse, name: str) -> Table:
         return table
     with cached(export.parse(name)) as parsed:
         warehouse.quarantine(EXPORT_TABLES[name]).replace(rejected(parsed))
-        rows = changes.with_origin(current_rows(parsed, name), table.read())
-        return table.upsert(rows, ["id"], merged=export.export_id)
+        stored = table.read()
+        rows = changes.with_origin(current_rows(parsed, name), stored)
+        # A table that was loaded from CSV may have wider integers and more columns than an export.
+        widened = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        return table.upsert(widened, ["id"], merged=export.export_id)
 
 
 def update_best_answers(export: RawExport, warehouse: Warehouse) -> DataFrame:
@@ -45,12 +51,20 @@ def update_best_answers(export: RawExport, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_corpus(export: RawExport, warehouse: Warehouse, folder: str) -> DataFrame:
-    """Merge ``export`` into the four stored tables, update the corpus in ``folder``, and list what changed."""
-    corpus = corpus_table(warehouse.spark, folder)
-    stored, rules = corpus.read(), corpus.properties()["rules"]
+    """Merge ``export`` into the four stored tables, update the corpus in ``folder``, and list what changed.
+
+    Of a published corpus, only the touched files are rewritten. A corpus table gets a whole new version at once.
+    """
+    published, table = PublishedCorpus(warehouse.spark, folder), corpus_table(warehouse.spark, folder)
+    if published.exists():
+        stored, rules = published.read(), published.rules()
+    else:
+        stored, rules = table.read(), CorpusRules(**table.properties()["rules"])
     concurrently(warehouse.spark, lambda name: merge_export(export, warehouse, name), EXPORT_TABLES)
     report = warehouse.table("corpus_changes")
-    differences = report.replace(changes.corpus_changes(stored, warehouse.forum(), CorpusRules(**rules))).read()
-    if not differences.isEmpty():
-        corpus.replace(changes.apply_corpus_changes(stored, differences), rules=rules)
+    differences = report.replace(changes.corpus_changes(stored, warehouse.forum(), rules)).read()
+    if published.exists():
+        published.apply(differences)
+    elif not differences.isEmpty():
+        table.replace(changes.apply_corpus_changes(stored, differences), rules=asdict(rules))
     return differences

@@ -9,8 +9,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,13 @@ from askedbefore.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Recipe:
-    """All the settings between a corpus and its rankers."""
+    """All the settings between a corpus and its rankers. Classifiers are stored ``block_size`` at a time."""
 
     tags: Sequence[str] = DEFAULT_TAGS
     split: SplitRules = SplitRules()
     features: HashedTerms = HashedTerms()
     training: Training = Training()
+    block_size: int = field(default=128, repr=False)
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,16 @@ def feature_pipeline(sets: ModelSets, features: HashedTerms, folder: str) -> Dat
     return apply_scales(sets.rows, scales)
 
 
+def stored_features(questions: DataFrame, folder: str) -> DataFrame:
+    """Replace ``text`` by ``features`` as :func:`feature_pipeline` stored them; rows of other tags drop out."""
+    table = Table(questions.sparkSession, folder)
+    if not table.exists():
+        raise FileNotFoundError(f"{folder} holds no fitted features.")
+    saved = table.properties()
+    scales = {tag: np.array(scale) for tag, scale in saved["scales"].items()}
+    return apply_scales(HashedTerms(**saved["features"]).transform(questions), scales).drop("vector")
+
+
 def train_rankers(
     sets: ModelSets, features: Featurizer, training: Training = Training(), progress: Progress | None = None
 ) -> Trained:
@@ -97,7 +109,8 @@ def evaluate_by_tag(sets: ModelSets, folder: str, recipe: Recipe = Recipe(), **p
     finished. A run that stops earlier leaves its finished classifiers for the next one.
     """
     spark = sets.rows.sparkSession
-    trained = train_rankers(sets, recipe.features, recipe.training, Progress(files.join(folder, "progress")))
+    progress = Progress(files.join(folder, "progress"), recipe.block_size)
+    trained = train_rankers(sets, recipe.features, recipe.training, progress)
     _, predictions = together(
         spark,
         lambda: trained.rankers.save(files.join(folder, "rankers")),

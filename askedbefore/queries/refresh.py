@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from askedbefore.execution import scratch_folder, together
+from askedbefore.execution import materialize, scratch_folder, together, union_all
+from askedbefore.operators.corpus import PAIR_COLUMNS
 from askedbefore.plans import refresh
 from askedbefore.plans.corpus import build_corpus
 from askedbefore.queries.inputs import new_warehouse
 from askedbefore.sources.export import RawExport
-from askedbefore.sources.forum import Forum, read_table
+from askedbefore.sources.forum import OTHER_NAMES, Forum, read_table
+from askedbefore.sources.published import DATASETS, PublishedCorpus
 
 
 def upsert_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,18 @@ def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     forum, warehouse, corpus = Forum.read(spark, data_dir), new_warehouse(spark), scratch_folder(spark)
     together(spark, lambda: warehouse.seed(forum.tables()), lambda: build_corpus(forum, corpus))
     return refresh.refresh_corpus(RawExport.from_tables(spark, data_dir), warehouse, corpus)
+
+
+def publish_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a stock Parquet reader gets from the published pairs: edition 1, and edition 2 after the export."""
+    tables = {OTHER_NAMES.get(name, name): table for name, table in Forum.read(spark, data_dir).tables().items()}
+    warehouse = new_warehouse(spark).seed(tables)
+    published = PublishedCorpus(spark, scratch_folder(spark)).publish(Forum.read_checked(spark, warehouse.folder))
+
+    def edition(number: int) -> DataFrame:
+        datasets = (spark.read.parquet(published.path(kind)).withColumn("kind", F.lit(kind)) for kind in DATASETS)
+        return union_all(datasets).select(F.lit(number).alias("edition"), "kind", *PAIR_COLUMNS)
+
+    first = materialize(edition(1))
+    refresh.refresh_corpus(RawExport.from_tables(spark, data_dir), warehouse, published.folder)
+    return first.unionByName(edition(2))

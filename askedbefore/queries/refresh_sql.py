@@ -44,3 +44,10 @@ FROM corpus FULL JOIN refreshed USING (kind, tag, id, answer_id)
 WHERE change_type <> 'updated'
    OR corpus.date IS DISTINCT FROM refreshed.date OR corpus.text IS DISTINCT FROM refreshed.text
 """
+
+CORPUS_EDITIONS = f"""
+WITH {BASICS}, {CSV_RECORDS}, {XML_RECORDS}
+SELECT 1 AS edition, * EXCLUDE (original_id) FROM corpus
+UNION ALL
+SELECT 2, * EXCLUDE (original_id) FROM ({_MERGED_PAIRS})
+"""

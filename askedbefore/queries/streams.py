@@ -44,21 +44,21 @@ def stream_best_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's best answer, kept current from the stream of answers."""
     folder = scratch_folder(spark)
     answers.follow_best_answers(table_stream(spark, data_dir, "answers"), folder).awaitTermination()
-    return answers.best_answer_table(spark, folder).read()
+    return answers.best_answers(spark, folder)
 
 
 def stream_match_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest answers for each question of the feed, from saved rankers."""
     folder, rankers = scratch_folder(spark), saved_rankers(spark, data_dir)
     feed.suggest_answers(table_stream(spark, data_dir, "incoming_questions"), rankers, folder).awaitTermination()
-    return feed.suggestion_table(spark, folder).read()
+    return feed.suggestions(spark, folder)
 
 
 def stream_intake_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's hourly load on each ranker, and how many of its questions came late."""
     folder = scratch_folder(spark)
     feed.monitor_intake(table_stream(spark, data_dir, "incoming_questions"), folder).awaitTermination()
-    return feed.intake_table(spark, folder).read()
+    return feed.intake_hours(spark, folder)
 
 
 def stream_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob, if any does."""
     file_system, hadoop_path = resolve(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[-1].getPath().toString() if matches else None
+    found = file_system.globStatus(hadoop_path)
+    return found[-1].getPath().toString() if found else None
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, creating the target's folder. An existing target is never overwritten."""
+    file_system, target_path = resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(resolve(spark, source)[1], target_path):
+        raise OSError(f"{source} could not be moved to {target}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -11,6 +11,7 @@ from askedbefore.execution import collect_at_most, concurrently
 from askedbefore.functions.parsing import parse_timestamp
 from askedbefore.functions.text import english_stop_words
 from askedbefore.sources import files
+from askedbefore.sources.buckets import write_bucketed
 from askedbefore.sources.tables import parquet_scan
 
 SCHEMAS = {
@@ -24,6 +25,8 @@ SCHEMAS = {
     "csv_files": "file_id bigint, table_name string, file_name string, file_bytes binary",
     "xml_lines": "line_id bigint, dump_name string, file_name string, line_text string",
     "stop_words": "word string",
+    "prose_bodies": "id bigint, body string",
+    "annotated_sentences": "sentence_id bigint, tokens array<struct<word:string,pos:string>>",
 }
 
 # The four forum tables, each with the columns without which no corpus can be built.
@@ -34,6 +37,8 @@ REQUIRED_COLUMNS = {
     "post_links": ("post_id", "related_post_id", "link_type_id"),
 }
 FORUM_TABLES = tuple(REQUIRED_COLUMNS)
+# The names that two of them have in an export, and may keep in a folder of tables.
+OTHER_NAMES = {"question_tags": "tags", "post_links": "postlinks"}
 
 MAX_STOP_WORDS = 10_000
 
@@ -43,9 +48,15 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """:func:`table_path`, or the path under the table's other name if only that exists."""
+    path, other = table_path(data_dir, name), table_path(data_dir, OTHER_NAMES.get(name, name))
+    return other if other != path and not files.exists(spark, path) and files.exists(spark, other) else path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table: a stored table of a warehouse, or plain Parquet with the declared schema."""
-    return parquet_scan(spark, table_path(data_dir, name), schema=SCHEMAS[name])
+    return parquet_scan(spark, find_table(spark, data_dir, name), schema=SCHEMAS[name])
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
@@ -94,7 +105,7 @@ class Forum:
     @classmethod
     def read_checked(cls, spark: SparkSession, data_dir: str) -> Forum:
         """Read the four tables as they are stored, failing early if a table or a column is missing."""
-        paths = [table_path(data_dir, name) for name in FORUM_TABLES]
+        paths = [find_table(spark, data_dir, name) for name in FORUM_TABLES]
         missing = [path for path in paths if not files.exists(spark, path)]
         if missing:
             raise FileNotFoundError(f"Missing tables: {', '.join(missing)}.")
@@ -109,10 +120,11 @@ class Forum:
         """The four tables by name."""
         return {name: getattr(self, name) for name in FORUM_TABLES}
 
-    def with_bucketed_questions(self, table: str, buckets: int) -> Forum:
-        """Store the questions as a new catalog ``table``, bucketed and sorted by id, and use that from now on.
+    def with_bucketed_questions(self, data_dir: str, buckets: int) -> Forum:
+        """Store the questions as a new table of ``data_dir``, bucketed and sorted by id, and use that from now on.
 
         Bodies are most of a forum's bytes. This shuffles them once, in place of once in every job that joins them.
+        Any later job that reads the folder finds the buckets by itself.
         """
-        self.questions.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").saveAsTable(table)
-        return replace(self, questions=self.spark.table(table))
+        write_bucketed(self.questions, table_path(data_dir, "questions"), "id", buckets)
+        return replace(self, questions=read_table(self.spark, data_dir, "questions"))

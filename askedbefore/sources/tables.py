@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askedbefore.execution import literal_rows
 from askedbefore.sources import files
+from askedbefore.sources.buckets import is_bucketed, read_bucketed
 
 PARTS_PER_MERGE = 16
 
@@ -46,6 +48,8 @@ def parquet_scan(spark: SparkSession, path: str, tag: str | None = None, schema:
     table = Table(spark, path)
     if table.was_started():
         df = table.read()
+    elif is_bucketed(spark, path):
+        df = read_bucketed(spark, path)
     else:
         df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df if tag is None else df.where(F.col("tag") == tag)
@@ -105,6 +109,10 @@ class Table:
             return _overlay(scan(base), scan(*updates), list(manifest.key), len(updates) == 1).select(schema.names)
         return scan(base, *updates).select(schema.names)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The table's current rows, or no rows of ``schema`` if nothing has been written yet."""
+        return self.read() if self.exists() else literal_rows(self.spark, [], schema)
+
     def create(self, df: DataFrame, **properties) -> Table:
         """Write a new table, refusing a folder that holds anything but an unfinished attempt."""
         if self.exists() or (files.is_occupied(self.spark, self.folder) and not self.was_started()):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askedbefore.execution import concurrently
 from askedbefore.sources import files
-from askedbefore.sources.forum import FORUM_TABLES, Forum, table_path, with_parsed_date
+from askedbefore.sources.forum import FORUM_TABLES, Forum, find_table, with_parsed_date
 from askedbefore.sources.jdbc import jdbc_sink
 from askedbefore.sources.tables import Table
 
@@ -25,7 +25,8 @@ class Warehouse:
 
     def table(self, name: str, rows_per_file: int = 0) -> Table:
         """The table called ``name``, whether or not it has been written."""
-        return Table(self.spark, table_path(self.folder, files.plain_name(name)), rows_per_file=rows_per_file)
+        folder = find_table(self.spark, self.folder, files.plain_name(name))
+        return Table(self.spark, folder, rows_per_file=rows_per_file)
 
     def quarantine(self, name: str) -> Table:
         """The rejected records of table ``name``: ``file_name, position, record, reason``."""

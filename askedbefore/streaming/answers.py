@@ -17,6 +17,12 @@ def best_answer_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, files.join(folder, "best_answers"))
 
 
+def best_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of that table; none before the first answer."""
+    schema = "question_id bigint, answer_id bigint, score int, answer_count bigint"
+    return best_answer_table(spark, folder).read_or_empty(schema)
+
+
 def follow_best_answers(answers: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``(question_id, answer_id, score, answer_count)``; the state is one such row per question."""
     # Null scores sort lowest, and inverting the bits of an id makes the lowest id the greatest.

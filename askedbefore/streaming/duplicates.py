@@ -97,7 +97,9 @@ def follow_class_growth(
 
 def class_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The current figures of :func:`follow_class_growth`."""
-    return _growth_table(spark, folder).read().select(*CLASS_KEY, "duplicates", "trainable", "trainable_at")
+    schema = "tag string, answer_id bigint, duplicates bigint, trainable boolean, trainable_at timestamp"
+    figures = _growth_table(spark, folder).read_or_empty(schema)
+    return figures.select(*CLASS_KEY, "duplicates", "trainable", "trainable_at")
 
 
 def _growth_table(spark: SparkSession, folder: str) -> Table:

@@ -27,6 +27,12 @@ def suggestion_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, files.join(folder, "suggestions"))
 
 
+def suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of that table; none before the first question."""
+    schema = "id bigint, tag string, answer_rank int, answer_id bigint, probability double"
+    return suggestion_table(spark, folder).read_or_empty(schema)
+
+
 def suggest_answers(
     incoming: DataFrame, rankers_folder: str, folder: str, k: int = 3, interval: str | None = None
 ) -> StreamingQuery:
@@ -47,6 +53,12 @@ def intake_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, files.join(folder, "hours"))
 
 
+def intake_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of that table; none before the first question."""
+    schema = "tag string, hour_start timestamp, question_count bigint, late_count bigint"
+    return intake_table(spark, folder).read_or_empty(schema)
+
+
 def monitor_intake(
     incoming: DataFrame, folder: str, tags: Sequence[str] = DEFAULT_TAGS, interval: str | None = None
 ) -> StreamingQuery:
@@ -85,7 +97,7 @@ def follow_document_frequencies(
 
 def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, staged_df, incoming_df, idf)`` as of now. Every arrival moves every IDF, so it is not stored."""
-    staged, incoming = (table.read() for table in _frequency_tables(spark, folder))
+    staged, incoming = (table.read_or_empty("term string, count bigint") for table in _frequency_tables(spark, folder))
     documents = staged.unionByName(incoming).where(F.col("term") == EVERY_DOCUMENT).agg(F.sum("count")).first()[0]
     return (
         staged.withColumnRenamed("count", "staged_df")

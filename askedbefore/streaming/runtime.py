@@ -9,17 +9,20 @@ RocksDB, so it is bounded by the executors' disks rather than their memory.
 
 from __future__ import annotations
 
+import json
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from askedbefore.execution import cached
 from askedbefore.sources import files
-from askedbefore.sources.forum import SCHEMAS, table_path
-from askedbefore.sources.tables import Table
+from askedbefore.sources.forum import SCHEMAS, find_table
+from askedbefore.sources.tables import Manifest, Table
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -34,14 +37,46 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, in batches of bounded size."""
-    path = table_path(data_dir, name)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = table_path(data_dir, f"{{{name}}}")
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, job_folder: str | None = None
+) -> DataFrame:
+    """Read an input table as a stream of its files, oldest first, in batches of bounded size.
+
+    Of a stored table, only the parts that are published now are read; a job picks up later appends when it is next
+    started. A table whose rows were updated is refused, and so is one that was rewritten since the job in
+    ``job_folder`` last read it, because a stream cannot take rows back.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
+    reader, table = spark.readStream.options(**limit), Table(spark, find_table(spark, data_dir, name))
+    if table.was_started():
+        manifest = table.manifest()
+        _check_only_appended(table, manifest, job_folder and files.join(job_folder, "inputs", name))
+        return reader.schema(StructType.fromJson(manifest.schema)).parquet(_one_of(table.folder, manifest.parts))
+    folder, _, entry = table.folder.rpartition("/")
+    # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+    path = _one_of(folder, [entry]) if files.is_file(spark, table.folder) else table.folder
+    return reader.schema(SCHEMAS[name]).parquet(path)
+
+
+def _one_of(folder: str, names: Sequence[str]) -> str:
+    return files.join(folder, "{" + ",".join(names) + "}")
+
+
+def _check_only_appended(table: Table, manifest: Manifest, notes: str | None) -> None:
+    """Refuse what cannot be streamed, and note in ``notes`` which parts are about to be read."""
+    if not manifest.parts:
+        raise FileNotFoundError(f"{table.folder} holds no finished table.")
+    if manifest.key and len(manifest.parts) > 1:
+        raise ValueError(f"{table.folder} has updated rows, which a stream cannot follow; export it first.")
+    if notes is None:
+        return
+    noted = files.last_match(table.spark, files.join(notes, "parts-*.json"))
+    earlier = json.loads(files.read_text(table.spark, noted)) if noted else []
+    if not set(earlier) <= set(manifest.parts):
+        raise ValueError(f"{table.folder} was rewritten since this job read it; start the job in a new folder.")
+    if earlier != list(manifest.parts):
+        path = files.join(notes, f"parts-{manifest.version:08d}.json")
+        files.publish_text(table.spark, files.join(notes, uuid.uuid4().hex), path, json.dumps(manifest.parts))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

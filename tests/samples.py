@@ -21,6 +21,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<word:string,pos:string>>": pa.list_(pa.struct({"word": pa.string(), "pos": pa.string()})),
 }
 FIRST_ID = 5_000_000_000
 BAD_DATES = [None, "", "2019-02-30 10:15:00", "2020-06-11 25:07:00", "2020-6-1 1:02:03", "2020-06-11 10:00:00 "]
@@ -201,4 +202,11 @@ def awkward_tables():
     """Rows for every input table, the same in every run."""
     make = _Generator()
     stop_words = [("The",), ("the",), ("common0",)]
-    return {**_staged_tables(make), **_export_tables(make), "incoming_questions": _feed(make), "stop_words": stop_words}
+    prose = [*ODD_BODIES, "<p>It fails... Why 3.7?</p>", "Don't! e\u0301_1 ٣ 😀?No. . ? &amp;\xa0X"]
+    return {
+        **_staged_tables(make),
+        **_export_tables(make),
+        "incoming_questions": _feed(make),
+        "stop_words": stop_words,
+        "prose_bodies": list(enumerate(prose)),
+    }

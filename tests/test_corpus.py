@@ -13,7 +13,7 @@ from askedbefore.operators import corpus, splitting
 from askedbefore.operators.corpus import CorpusRules
 from askedbefore.operators.splitting import SplitRules
 from askedbefore.plans.corpus import build_corpus, read_pairs, run_sql
-from askedbefore.sources.forum import Forum
+from askedbefore.sources.forum import Forum, read_table
 from askedbefore.sources.tables import partitioned_sink
 from tests import samples
 from tests.helpers import assert_same, physical_plan, rows
@@ -103,13 +103,15 @@ def test_filters_reach_the_scans_and_bodies_are_read_once(spark, data_dir):
     ]
 
 
-def test_bucketed_bodies_are_never_shuffled(spark, forum, as_if_large):
+def test_bucketed_bodies_are_never_shuffled(spark, forum, tmp_path, as_if_large):
     def shuffles_bodies(pairs):
         return any("text#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", physical_plan(pairs)))
 
     plain = corpus.labelled_pairs(forum)
-    bucketed = corpus.labelled_pairs(forum.with_bucketed_questions("bucketed_questions", 8))
-    assert shuffles_bodies(plain) and not shuffles_bodies(bucketed)
+    bucketed = corpus.labelled_pairs(forum.with_bucketed_questions(str(tmp_path), 8))
+    reopened = corpus.labelled_pairs(replace(forum, questions=read_table(spark, str(tmp_path), "questions")))
+    assert shuffles_bodies(plain) and not shuffles_bodies(bucketed) and not shuffles_bodies(reopened)
+    assert spark.read.parquet(str(tmp_path / "questions.parquet")).count() == forum.questions.count()
     assert_same(bucketed, plain)
 
 

@@ -9,7 +9,9 @@ from pyspark.ml.functions import vector_to_array
 
 from askedbefore.execution import literal_rows
 from askedbefore.models.word_vectors import learn_word_vectors
+from askedbefore.plans.training import feature_pipeline, stored_features
 from askedbefore.queries import rankers, text, text_sql
+from askedbefore.queries.inputs import hashed_terms, text_sets
 from askedbefore.sources.tables import Table
 from tests.helpers import rows, run_sql
 
@@ -93,9 +95,11 @@ def test_word_vectors_bring_words_of_one_topic_together(spark, tmp_path):
         literal_rows(spark, bodies, "id bigint, text string"), str(tmp_path), [], dimensions=70
     )
     vectors = {term: np.array(vector) for term, vector in rows(Table(spark, str(tmp_path)).read())}
-    assert set(vectors) == {"sort", "list", "open", "file"}
+    assert set(vectors) == {"sort", "list", "open", "file", *(f"rare{n}" for n in range(200))}
     assert vectors["sort"] @ vectors["list"] > 2 * abs(vectors["sort"] @ vectors["file"])
 
+    learn_word_vectors(literal_rows(spark, bodies, "id bigint, text string"), str(tmp_path), [], min_questions=3)
+    assert {term for term, _ in rows(Table(spark, str(tmp_path)).read())} == {"sort", "list", "open", "file"}
     learn_word_vectors(literal_rows(spark, [], "id bigint, text string"), str(tmp_path))
     asked = literal_rows(spark, [(1, "sort sort unknown file"), (2, "unknown"), (3, None)], "id bigint, text string")
     means = features.transform(asked)
@@ -103,3 +107,10 @@ def test_word_vectors_bring_words_of_one_topic_together(spark, tmp_path):
     np.testing.assert_allclose(
         [row[1] for row in rows(means.select("id", vector_to_array(means["vector"])))], expected, atol=1e-9
     )
+
+
+def test_stored_features_apply_to_new_questions_as_they_did_in_the_fit(spark, awkward_dir, tmp_path):
+    sets, columns = text_sets(spark, awkward_dir).stored(), ("tag", "id", "answer_id", "features")
+    fitted = feature_pipeline(sets, hashed_terms(spark, awkward_dir), str(tmp_path))
+    asked_anew = sets.test.select("tag", "id", "answer_id", "text")
+    assert rows(stored_features(asked_anew, str(tmp_path)), *columns) == rows(fitted.where("split = 'test'"), *columns)

@@ -1,24 +1,33 @@
 """Batch jobs that are stopped, or simply run again, end with the same results."""
 
 from dataclasses import replace
+from itertools import count
+from unittest import mock
 
 import pytest
 
+from askedbefore.execution import materialize
+from askedbefore.models import one_vs_rest
 from askedbefore.operators.corpus import CorpusRules, best_answer, labelled_pairs
 from askedbefore.operators.splitting import SplitRules
 from askedbefore.plans import refresh
 from askedbefore.plans.audit import check_integrity
 from askedbefore.plans.corpus import build_corpus
 from askedbefore.plans.ingest import stage_export
-from askedbefore.plans.training import Recipe, export_to_report
+from askedbefore.plans.training import Recipe, evaluate_by_tag, export_to_report
 from askedbefore.queries import ingest_sql, refresh_sql
+from askedbefore.queries.inputs import text_sets
+from askedbefore.sources import files
 from askedbefore.sources.export import RawExport
 from askedbefore.sources.forum import FORUM_TABLES, Forum, read_table
+from askedbefore.sources.published import PublishedCorpus
 from askedbefore.sources.reports import report_scan
 from askedbefore.sources.tables import Table
 from askedbefore.sources.warehouse import Warehouse
+from askedbefore.streaming import answers
+from askedbefore.streaming.runtime import table_stream
 from tests import samples
-from tests.helpers import Stopped, assert_same, rows, run_sql, stopping_before_publishing
+from tests.helpers import Stopped, assert_same, failing_on, rows, run_sql, stopping_before_publishing
 
 
 @pytest.fixture
@@ -76,6 +85,61 @@ def test_a_refreshed_corpus_equals_a_rebuilt_one(spark, export, warehouse, awkwa
     assert refresh.refresh_corpus(export, warehouse, corpus.folder).isEmpty()
 
 
+def test_a_published_corpus_is_refreshed_in_part_and_survives_a_stop(spark, export, warehouse, awkward_dir, tmp_path):
+    def published_files():
+        return set(tmp_path.glob("corpus/[od]*/*/*.parquet"))
+
+    rules = CorpusRules(["java", "c#", "a/b"])
+    warehouse.seed(Forum.read(spark, awkward_dir).tables())
+    published = PublishedCorpus(spark, str(tmp_path / "corpus")).publish(warehouse.forum(), rules)
+    before, size = published_files(), published.read().count()
+    published.apply(materialize(published.read().limit(1).selectExpr("*", "'deleted' AS change_type")))
+    assert len(before - published_files()) == 1 < len(before) and published.read().count() == size - 1
+
+    moves = count()
+    with failing_on(files, "move", lambda *_: next(moves) == 3), pytest.raises(Stopped):
+        refresh.refresh_corpus(export, warehouse, published.folder)
+    refresh.refresh_corpus(export, warehouse, published.folder)
+    assert_same(published.read(), labelled_pairs(warehouse.forum(), rules))
+    before = published_files()
+    assert refresh.refresh_corpus(export, warehouse, published.folder).isEmpty() and published_files() == before
+
+
+def test_a_stream_reads_only_published_parts_and_refuses_changed_rows(spark, warehouse, tmp_path):
+    def answer(id_):
+        return samples.frame(spark, "answers", [(id_, None, None, 1, id_, None)])
+
+    def follow(folder=str(tmp_path / "job")):
+        stream = table_stream(spark, warehouse.folder, "answers", job_folder=folder)
+        answers.follow_best_answers(stream, folder).awaitTermination()
+        return rows(answers.best_answers(spark, folder), "answer_id", "answer_count")
+
+    table = warehouse.table("answers")
+    files.make_folder(spark, table.folder)
+    assert follow(str(tmp_path / "early")) == []
+    table.replace(answer(90)).replace(answer(1))
+    with stopping_before_publishing("answers.parquet"), pytest.raises(Stopped):
+        table.append(answer(91))
+    assert follow() == [(1, 1)]
+    table.append(answer(2))
+    assert follow() == [(2, 2)]
+    table.replace(answer(3))
+    with pytest.raises(ValueError, match="rewritten"):
+        follow()
+    table.upsert(answer(3), ["id"])
+    with pytest.raises(ValueError, match="updated rows"):
+        follow(str(tmp_path / "new"))
+
+
+def test_stopped_training_keeps_its_finished_classifiers(spark, awkward_dir, tmp_path):
+    sets, recipe = text_sets(spark, awkward_dir).stored(), Recipe(block_size=3)
+    with failing_on(one_vs_rest, "_fit_block", lambda _, block, *rest: len(block) < 3), pytest.raises(Stopped):
+        evaluate_by_tag(sets, str(tmp_path), recipe)
+    with mock.patch.object(one_vs_rest, "_fit_block", wraps=one_vs_rest._fit_block) as fit:
+        evaluate_by_tag(sets, str(tmp_path), recipe)
+    assert [len(call.args[1]) for call in fit.call_args_list] == [2]
+
+
 def test_the_whole_chain_reuses_finished_stages(spark, data_dir, tmp_path):
     export, folder = RawExport.from_tables(spark, data_dir), str(tmp_path)
     summary_table = Table(spark, f"{folder}/evaluation/summary")
