@@ -8,17 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askedbefore.functions.parsing import CSV_TIME, DATABASE_TIME, XML_TIME
+from askedbefore.functions.parsing import ANY_TIME, CSV_TIME, DATABASE_TIME, XML_TIME
 from askedbefore.models.features import DEFAULT_NUM_FEATURES, HashedTerms
 from askedbefore.models.one_vs_rest import Training
 from askedbefore.operators.corpus import DEFAULT_TAGS, CorpusRules
 from askedbefore.operators.splitting import SplitRules, model_sets
-from askedbefore.plans import audit, corpus, ingest, matching, refresh, training
+from askedbefore.plans import audit, corpus, ingest, matching, refresh, retraining, training
 from askedbefore.queries.catalog import all_queries
 from askedbefore.sources import csv_files, files, xml_dumps
+from askedbefore.sources.buckets import write_bucketed
 from askedbefore.sources.export import EXPORT_TABLES, RawExport
-from askedbefore.sources.forum import FORUM_TABLES, Forum, read_stop_words, read_table
-from askedbefore.sources.tables import parquet_scan
+from askedbefore.sources.forum import FORUM_TABLES, Forum, find_table, read_stop_words, read_table
+from askedbefore.sources.published import PublishedCorpus
+from askedbefore.sources.tables import Table, parquet_scan, partitioned_sink
 from askedbefore.sources.warehouse import DEFAULT_BATCH_SIZE, Warehouse
 from askedbefore.streaming import answers, duplicates, feed, links
 from askedbefore.streaming.runtime import table_stream
@@ -27,20 +29,30 @@ Arguments = argparse.Namespace
 AddCommand = Callable[..., argparse.ArgumentParser]
 
 ROWS_SHOWN = 100
-TIME_FORMS = {"csv": CSV_TIME, "xml": XML_TIME, "database": DATABASE_TIME}
+TIME_FORMS = {"csv": CSV_TIME, "xml": XML_TIME, "database": DATABASE_TIME, "any": ANY_TIME}
 STREAM_SUBJECTS = ("link-dump", "duplicates", "class-growth", "quick-duplicates", "best-answers", "intake", "terms")
 
 
 def _load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load multi-line Latin-1 CSV files into a table, replacing any earlier load."""
     records, warehouse = csv_files.records_of_files(spark, args.files), Warehouse(spark, args.warehouse)
-    time_form = TIME_FORMS[args.date_form]
-    ingest.load_csv(records, warehouse, args.table, args.date_column, args.batch_size, args.database, time_form)
+    report = ingest.load_csv(
+        records,
+        warehouse,
+        args.table,
+        args.date_column,
+        args.batch_size,
+        args.database,
+        TIME_FORMS[args.date_form],
+        args.date_pattern,
+        args.no_schema,
+    )
+    print(f"{report.records} records read, {report.rejected} rejected, {report.lost_dates} dates unreadable.")
 
 
 def _load_xml(spark: SparkSession, args: Arguments) -> None:
-    """Append the row elements of XML dumps to a document collection."""
-    lines = xml_dumps.xml_scan(spark, args.files)
+    """Append the row elements of XML files, in any layout, to a document collection."""
+    lines = xml_dumps.xml_scan(spark, args.files, args.row_tag)
     ingest.load_xml(lines, Warehouse(spark, args.warehouse), args.collection, args.batch_size)
 
 
@@ -73,6 +85,27 @@ def _build_corpus(spark: SparkSession, args: Arguments) -> None:
         corpus.build_corpus(Forum.read_checked(spark, args.source), args.output, rules)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Write the originals and duplicates as two plain Parquet datasets, which refresh keeps at the same paths."""
+    rules = CorpusRules(args.tags, args.answers, args.text_from)
+    PublishedCorpus(spark, args.output).publish(Forum.read_checked(spark, args.tables), rules)
+
+
+def _export_table(spark: SparkSession, args: Arguments) -> None:
+    """Copy a stored table's current rows into a new folder of plain Parquet."""
+    rows = parquet_scan(spark, args.table)
+    if args.buckets:
+        write_bucketed(rows, args.output, "id", args.buckets)
+    else:
+        partitioned_sink(rows, args.output, args.by)
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh the corpus from a later export, train new rankers, and compare them with the old ones."""
+    export, warehouse, recipe = _export(spark, args), Warehouse(spark, args.warehouse), _recipe(spark, args)
+    return retraining.retrain_on_export(export, warehouse, args.corpus, args.rankers, args.output, recipe)
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train, save and evaluate a ranker per tag. A corpus folder serves as both originals and duplicates."""
     recipe = _recipe(spark, args)
@@ -87,13 +120,13 @@ def _match(spark: SparkSession, args: Arguments) -> None:
 
 def _suggest(spark: SparkSession, args: Arguments) -> None:
     """Follow the table incoming_questions as a stream, and append the likeliest answers for each question."""
-    incoming = table_stream(spark, args.tables, "incoming_questions")
+    incoming = _stream(spark, args, "incoming_questions")
     feed.suggest_answers(incoming, args.rankers, args.output, args.top, args.interval).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Follow input tables as streams, and keep one job's tables current in the output folder."""
-    table, stream = partial(read_table, spark, args.tables), partial(table_stream, spark, args.tables)
+    table, stream = partial(read_table, spark, args.tables), partial(_stream, spark, args)
     match args.subject:
         case "link-dump":
             job = partial(links.follow_link_dump, stream("xml_lines"), table("post_links"))
@@ -138,6 +171,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return None
 
 
+def _stream(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
+    if args.interval and Table(spark, find_table(spark, args.tables, name)).was_started():
+        raise ValueError(f"A running stream would miss later writes to the stored table {name}; leave out --interval.")
+    return table_stream(spark, args.tables, name, job_folder=args.output)
+
+
 def _export(spark: SparkSession, args: Arguments) -> RawExport:
     return RawExport.from_files(spark, **{name: getattr(args, f"{name}_files") for name in EXPORT_TABLES})
 
@@ -149,6 +188,7 @@ def _recipe(spark: SparkSession, args: Arguments) -> training.Recipe:
         SplitRules(args.threshold, args.train_fraction, args.seed),
         HashedTerms(stop_words, args.num_features, args.cleaning),
         Training(penalty=args.penalty, weights=args.weights, max_iterations=args.max_iterations),
+        args.block_size,
     )
 
 
@@ -168,26 +208,35 @@ def _add_recipe_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--penalty", type=float, default=Training.penalty)
     parser.add_argument("--weights", choices=["balanced", "none"], default=Training.weights)
     parser.add_argument("--max-iterations", type=int, default=Training.max_iterations)
+    parser.add_argument("--block-size", type=int, default=training.Recipe.block_size, help="classifiers between saves")
 
 
 def _add_loading_commands(command: AddCommand) -> None:
     load_csv = command(_load_csv, "warehouse", "table", "files")
     load_csv.add_argument("--date-column", help="the column to parse as a UTC time")
-    load_csv.add_argument("--date-form", choices=TIME_FORMS, default="csv", help="which source the times look like")
+    load_csv.add_argument("--date-form", choices=TIME_FORMS, default="csv", help="a source's form, or any ordinary one")
+    load_csv.add_argument("--date-pattern", help="a further form, such as 'dd/MM/yyyy HH:mm'")
+    load_csv.add_argument("--no-schema", action="store_true", help="infer numbers from the files, whatever the table")
     load_csv.add_argument("--database", help="a JDBC URL to store the table in, instead of the warehouse")
-    for loader in (load_csv, command(_load_xml, "warehouse", "collection", "files")):
+    load_xml = command(_load_xml, "warehouse", "collection", "files")
+    load_xml.add_argument("--row-tag", default=xml_dumps.ROW_TAG, help="the name of the elements to load")
+    for loader in (load_csv, load_xml):
         loader.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     command(_convert_links, "warehouse", "files")
     command(_split_posts, "warehouse", "files")
     _add_export_options(command(_stage, "warehouse"))
     command(_check, "tables", "output")
+    layout = command(_export_table, "table", "output").add_mutually_exclusive_group()
+    layout.add_argument("--by", nargs="+", default=[], help="columns to make folders of")
+    layout.add_argument("--buckets", type=int, help="bucket by id, so that later joins on it shuffle none of the rows")
 
 
 def _add_corpus_commands(command: AddCommand) -> None:
     build = command(_build_corpus, "source", "output")
-    build.add_argument("--tags", nargs="+", default=DEFAULT_TAGS)
-    build.add_argument("--answers", choices=["best", "all"], default=CorpusRules.which)
-    build.add_argument("--text-from", choices=["duplicate", "original"], default=CorpusRules.text_from)
+    for builder in (build, command(_publish, "tables", "output")):
+        builder.add_argument("--tags", nargs="+", default=DEFAULT_TAGS)
+        builder.add_argument("--answers", choices=["best", "all"], default=CorpusRules.which)
+        builder.add_argument("--text-from", choices=["duplicate", "original"], default=CorpusRules.text_from)
     build.add_argument("--database-tables", nargs=4, default=FORUM_TABLES, metavar=tuple(map(str.upper, FORUM_TABLES)))
     _add_export_options(command(_refresh, "warehouse", "corpus"))
     command(_sql, "tables", "query")

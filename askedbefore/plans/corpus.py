@@ -2,7 +2,8 @@
 
 A corpus is one :class:`~askedbefore.sources.tables.Table` that holds two Parquet datasets,
 ``kind=original`` and ``kind=duplicate``, each with one folder per tag. They are published together, so a
-reader never pairs new originals with old duplicates.
+reader never pairs new originals with old duplicates. For readers outside this library, there is the
+:class:`~askedbefore.sources.published.PublishedCorpus`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askedbefore.execution import concurrently, materialize
-from askedbefore.operators import demand
+from askedbefore.operators import demand, threads
 from askedbefore.operators.corpus import (
     DEFAULT_TAGS,
     PAIR_COLUMNS,
@@ -27,7 +28,7 @@ from askedbefore.operators.corpus import (
 )
 from askedbefore.operators.skew import first_per_group
 from askedbefore.plans.ingest import stage_export
-from askedbefore.sources import jdbc
+from askedbefore.sources import files, jdbc
 from askedbefore.sources.export import RawExport
 from askedbefore.sources.forum import FORUM_TABLES, REQUIRED_COLUMNS, Forum
 from askedbefore.sources.records import snake_case
@@ -112,3 +113,9 @@ def run_sql(forum: Forum, query: str, rules: CorpusRules = CorpusRules(), **para
 def publish_catalog(forum: Forum, folder: str, tags: Sequence[str] = DEFAULT_TAGS) -> Table:
     """Write, by tag, the catalog that turns a predicted answer id into something a person can read."""
     return Table(forum.spark, folder, partition_by=("tag",)).replace(demand.answer_catalog(forum, tags))
+
+
+def merge_threads(forum: Forum, folder: str) -> Table:
+    """Fold every duplicate into its final original; writes the ``redirects`` and returns the written ``threads``."""
+    moved = Table(forum.spark, files.join(folder, "redirects")).replace(threads.redirects(forum))
+    return Table(forum.spark, files.join(folder, "threads")).replace(threads.threads(forum, moved.read()))

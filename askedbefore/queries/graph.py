@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askedbefore.execution import scratch_folder
 from askedbefore.operators import graph
 from askedbefore.operators.corpus import DUPLICATE_LINK, RELATED_LINK, answer_classes, duplicate_edges
+from askedbefore.plans.corpus import merge_threads
 from askedbefore.sources.forum import Forum, read_table
 
 
@@ -25,6 +27,11 @@ def transitive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.transitive_pairs(duplicate_edges(forum.post_links), answer_classes(forum), forum.questions)
 
 
+def merge_duplicate_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forum with every duplicate folded into its final original, and their tags and answers pooled."""
+    return merge_threads(Forum.read(spark, data_dir), scratch_folder(spark)).read()
+
+
 def link_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's PageRank over duplicate and related links, which brings out the canonical questions."""
     return graph.page_rank(duplicate_edges(read_table(spark, data_dir, "post_links"), (RELATED_LINK, DUPLICATE_LINK)))

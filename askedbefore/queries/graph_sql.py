@@ -12,6 +12,23 @@ rooted (id, root_id, hops) AS (
 SELECT id, original_id, root_id, hops, root_id IS NULL AS endless FROM pointers LEFT JOIN rooted USING (id)
 """
 
+MERGED_THREADS = f"""
+WITH homes AS (
+    SELECT id AS member, CASE WHEN root_id IN (SELECT id FROM questions) THEN root_id ELSE id END AS id
+    FROM questions LEFT JOIN ({CHAIN_ROOTS}) USING (id)
+), sizes AS (SELECT id, count(*) - 1 AS folded_questions FROM homes GROUP BY id),
+tags AS (
+    SELECT homes.id, list(DISTINCT tag ORDER BY tag) AS tag_list
+    FROM homes JOIN question_tags ON question_tags.id = member WHERE tag <> '' GROUP BY ALL
+), pooled AS (
+    SELECT homes.id, count(*) AS answer_count, first(answers.id ORDER BY score DESC NULLS LAST, answers.id) AS best
+    FROM homes JOIN answers ON parent_id = member GROUP BY ALL
+)
+SELECT id, title, folded_questions, coalesce(tag_list, []) AS tag_list, coalesce(answer_count, 0) AS answer_count,
+       best AS best_answer_id
+FROM questions JOIN sizes USING (id) LEFT JOIN tags USING (id) LEFT JOIN pooled USING (id)
+"""
+
 CONNECTED_GROUPS = f"""
 WITH RECURSIVE {BASICS},
 both_ways AS (SELECT id AS a, original_id AS b FROM edges UNION SELECT original_id, id FROM edges),

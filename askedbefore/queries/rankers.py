@@ -7,10 +7,11 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from askedbefore.execution import scratch_folder
+from askedbefore.execution import scratch_folder, together
 from askedbefore.models import binary
 from askedbefore.models.boosted import boosted_scores
 from askedbefore.models.features import HashedTerms
+from askedbefore.models.neural import neural_scores
 from askedbefore.models.one_vs_rest import Progress, TrainingPaused, one_vs_rest
 from askedbefore.models.rankers import Rankers
 from askedbefore.models.router import TagRouter
@@ -19,15 +20,24 @@ from askedbefore.operators import ranking
 from askedbefore.operators.corpus import DEFAULT_TAGS
 from askedbefore.operators.splitting import SplitRules
 from askedbefore.operators.vocabulary import tagged_questions
-from askedbefore.plans import experiments, matching, training
+from askedbefore.plans import experiments, matching, retraining, training
 from askedbefore.plans.corpus import build_corpus
-from askedbefore.queries.inputs import hashed_terms, saved_rankers, tables, term_sets, text_sets, trained_rankers
+from askedbefore.queries.inputs import (
+    hashed_terms,
+    new_warehouse,
+    saved_rankers,
+    tables,
+    term_sets,
+    text_sets,
+    trained_rankers,
+)
 from askedbefore.sources.export import RawExport
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
 
 # The tag of the queries that study one tag.
 TAG = "python"
 FULL_TRAINING_THRESHOLD = 12
+NEURAL_FEATURES = 1024
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +70,19 @@ def resume_full_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return Rankers.load(spark, folder).model.classifiers
 
 
+def retrain_on_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rankers before and after the later export, compared class by class on duplicates that neither has seen."""
+    forum, warehouse, corpus = Forum.read(spark, data_dir), new_warehouse(spark), scratch_folder(spark)
+    old_rankers, *_ = together(
+        spark,
+        lambda: saved_rankers(spark, data_dir),
+        lambda: warehouse.seed(forum.tables()),
+        lambda: build_corpus(forum, corpus),
+    )
+    export, recipe = RawExport.from_tables(spark, data_dir), training.Recipe(features=hashed_terms(spark, data_dir))
+    return retraining.retrain_on_export(export, warehouse, corpus, old_rankers, scratch_folder(spark), recipe)
+
+
 def one_vs_rest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All class probabilities, and the right answer's rank, for every held-out duplicate."""
     return training.write_predictions(trained_rankers(spark, data_dir), scratch_folder(spark)).read()
@@ -138,6 +161,18 @@ def boosted_answer_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.average_rank(ranking.with_true_rank(boosted_scores(sets)), sets.classes, DEFAULT_TAGS)
 
 
+def phrase_feature_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's average rank without and with the phrases that its training rows teach."""
+    sets, features = text_sets(spark, data_dir), hashed_terms(spark, data_dir)
+    return experiments.evaluate_phrases(sets, DEFAULT_TAGS, features, scratch_folder(spark))
+
+
+def neural_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out duplicate's class probabilities and true rank under one neural network per tag."""
+    sets, features = text_sets(spark, data_dir), HashedTerms(read_stop_words(spark, data_dir), NEURAL_FEATURES)
+    return experiments.evaluate_scores(neural_scores(sets, features), sets, DEFAULT_TAGS, scratch_folder(spark))
+
+
 def ensemble_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's average rank by its classifiers, by its centroids, and by a blend of the two."""
     return experiments.evaluate_ensemble(text_sets(spark, data_dir), DEFAULT_TAGS, hashed_terms(spark, data_dir))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askedbefore.execution import scratch_folder, widen
-from askedbefore.functions import text
+from askedbefore.functions import sentences, text
+from askedbefore.functions.labels import shuffle_key
 from askedbefore.models import features
+from askedbefore.models.tagger import Tagger
 from askedbefore.operators import vocabulary
 from askedbefore.plans.training import feature_pipeline
 from askedbefore.queries.inputs import hashed_terms, tables, term_sets, text_sets
@@ -27,6 +29,11 @@ def _tagged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.with_terms(tagged, read_stop_words(spark, data_dir))
 
 
+def _prose(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = text.clean_text(F.coalesce("body", F.lit("")))
+    return widen(read_table(spark, data_dir, "prose_bodies")).select("id", cleaned.alias("prose"))
+
+
 def _bucket_counts() -> Column:
     return F.unwrap_udt("vector")["values"].cast("array<int>")
 
@@ -101,3 +108,18 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language tag's most frequent terms, as candidates for stop words of its own."""
     return vocabulary.approx_frequent_terms(_tagged_documents(spark, data_dir))
+
+
+def sentence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sentences, questions and words of each kind every prose body has, and how long they are."""
+    return _prose(spark, data_dir).withColumns(sentences.sentence_features(F.col("prose"))).drop("prose")
+
+
+def learn_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's part of speech in every prose body, and in the quarter of annotated sentences not learned from."""
+    tokens = F.filter("tokens", lambda token: token["word"].isNotNull())
+    annotated = read_table(spark, data_dir, "annotated_sentences").withColumn("tokens", tokens)
+    is_held_out = shuffle_key(F.col("sentence_id")) >= "c"
+    held_out = annotated.where(is_held_out).select(F.lit("sentence"), "sentence_id", "tokens.word")
+    bodies = _prose(spark, data_dir).select(F.lit("body"), "id", sentences.words_and_marks(F.col("prose")))
+    return Tagger.fit(annotated.where(~is_held_out)).tag(held_out.union(bodies).toDF("source", "id", "words"))

@@ -68,3 +68,20 @@ SELECT tag, term, count(*) AS occurrences, (sum(count(*)) OVER (PARTITION BY tag
 FROM (SELECT tag, unnest(terms) AS term FROM tagged JOIN bags USING (id) WHERE tag IN {LANGUAGES})
 GROUP BY tag, term
 """
+
+_WORD = r"[\p{L}\p{M}\p{Nd}_'']+"
+
+SENTENCE_FEATURES = rf"""
+WITH cut AS (
+    SELECT id, {cleaned("coalesce(body, '')")} AS prose, regexp_extract_all(prose, '{_WORD}') AS words,
+           [s FOR s IN string_split(regexp_replace(prose, '([.?!]) ', '\1' || chr(10), 'g'), chr(10)) IF s <> ''] AS all
+    FROM prose_bodies
+)
+SELECT id, len(regexp_extract_all(prose, '{_WORD}|[^ ]'))::INT AS token_count, len(cut.all)::INT AS sentence_count,
+       len([s FOR s IN cut.all IF s LIKE '%?'])::INT AS asking_sentences,
+       coalesce(list_max([len(regexp_extract_all(s, '{_WORD}')) FOR s IN cut.all]), 0)::INT AS longest_sentence,
+       len(words)::INT AS word_count, len([w FOR w IN words IF regexp_matches(w, '^[A-Z]')])::INT AS capital_words,
+       len([w FOR w IN words IF regexp_full_match(w, '[0-9]+')])::INT AS number_words,
+       list_avg([length(w) FOR w IN words]) AS mean_word_length
+FROM cut
+"""

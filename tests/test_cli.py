@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from askedbefore.cli import STREAM_SUBJECTS, main
-from askedbefore.queries import corpus_sql, ingest_sql
+from askedbefore.queries import corpus, corpus_sql, ingest_sql, steps, streams
 from askedbefore.queries.catalog import all_queries
 from askedbefore.sources.documents import document_scan
 from askedbefore.sources.forum import table_path
 from askedbefore.sources.jdbc import embedded_database
 from askedbefore.sources.tables import parquet_scan
+from askedbefore.streaming import answers, duplicates
 from tests import samples
 from tests.helpers import assert_same, rows, run_sql
 
@@ -73,20 +74,20 @@ def test_from_csv_files_through_a_database_to_the_corpus(spark, tmp_path):
 
 
 def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
-    staged, corpus, model = tmp_path / "staged", tmp_path / "corpus", tmp_path / "model"
+    staged, pairs, model = tmp_path / "staged", tmp_path / "corpus", tmp_path / "model"
     export = [f"--{name}-files={raw / name}" for name in ("questions", "answers", "tags", "postlinks")]
     run("stage", staged, *export)
     run("check", staged, tmp_path / "failures")
-    run("build-corpus", staged, corpus)
-    run("refresh", staged, corpus, *export)
-    assert_same(parquet_scan(spark, str(corpus)), run_sql(data_dir, corpus_sql.EXPORT_CORPUS))
+    run("build-corpus", staged, pairs)
+    run("refresh", staged, pairs, *export)
+    assert_same(parquet_scan(spark, str(pairs)), run_sql(data_dir, corpus_sql.EXPORT_CORPUS))
 
     run("query", "duplicate_pairs", staged, "--output", tmp_path / "duplicates")
-    written = parquet_scan(spark, str(corpus)).where("kind = 'duplicate'").drop("kind")
+    written = parquet_scan(spark, str(pairs)).where("kind = 'duplicate'").drop("kind")
     assert_same(parquet_scan(spark, str(tmp_path / "duplicates")), written)
 
     run("sql", staged, "SELECT count(*) AS labelled_duplicates FROM duplicates")
-    run("train", corpus, corpus, model, "--tags", "java", "--threshold", 5)
+    run("train", pairs, pairs, model, "--tags", "java", "--threshold", 5)
     shown = capsys.readouterr().out
     assert all(column in shown for column in ("superseded", "failing_rows", "labelled_duplicates", "average_rank"))
 
@@ -97,6 +98,37 @@ def test_from_raw_files_to_matches(spark, data_dir, raw, tmp_path, capsys):
     assert_same(parquet_scan(spark, str(tmp_path / "feed/suggestions")).select(matches.columns), matches)
 
 
+def test_streams_over_staged_tables_give_the_batch_rows(spark, raw, tmp_path):
+    staged = str(tmp_path / "staged")
+    run("stage", staged, *(f"--{name}-files={raw / name}" for name in ("questions", "answers", "tags", "postlinks")))
+    for subject in ("duplicates", "best-answers"):
+        run("follow", staged, tmp_path / subject, subject)
+    pairs = steps.duplicate_pairs(spark, staged)
+    assert pairs.count() > 0
+    assert_same(duplicates.grown_duplicates(spark, str(tmp_path / "duplicates")), pairs)
+    best = corpus.best_answer(spark, staged).drop("tied_answers")
+    assert_same(answers.best_answers(spark, str(tmp_path / "best-answers")), best)
+    sizes = rows(streams.stream_class_growth(spark, staged), "tag", "answer_id", "duplicates")
+    assert sizes == rows(pairs.groupBy("tag", "answer_id").count())
+
+
+def test_tables_under_their_export_names_give_datasets_that_stock_spark_reads(spark, tmp_path):
+    contents = {
+        "questions": samples.csv_bytes("questions", [(n, 7, None, None, 0, "t", "é") for n in (1, 2)]),
+        "answers": samples.csv_bytes("answers", [(11, 7, None, 1, 5, "a")]),
+        "tags": samples.csv_bytes("tags", [(1, "java")]),
+        "postlinks": b"Id,PostId,RelatedPostId,LinkTypeId\n1,2,1,3",
+    }
+    for table, content in contents.items():
+        (tmp_path / f"{table}.csv").write_bytes(content)
+        run("load-csv", tmp_path, table, tmp_path / f"{table}.csv")
+    run("build-corpus", tmp_path, tmp_path / "corpus")
+    run("export-table", tmp_path / "corpus", tmp_path / "plain")
+    run("publish", tmp_path, tmp_path / "published")
+    assert rows(spark.read.parquet(str(tmp_path / "plain")), "kind", "id") == [("duplicate", 2), ("original", 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "published/duplicates"))) == [(2, 11, None, "é", "java")]
+
+
 @pytest.mark.parametrize("subject", STREAM_SUBJECTS)
 def test_every_stream_can_be_followed(spark, empty_dir, tmp_path, subject):
     run("follow", empty_dir, tmp_path, subject)
