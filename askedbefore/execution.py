@@ -7,8 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +25,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# The scratch folder behind each result of ``materialize``, and the results made within the current ``settled``.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_INTERMEDIATE: ContextVar[list[DataFrame]] = ContextVar("intermediate")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
@@ -52,7 +58,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    _INTERMEDIATE.get([]).append(stored)
+    return stored
+
+
+def release(df: DataFrame) -> None:
+    """Free the scratch space of a result of :func:`materialize` that nothing will read again; else do nothing."""
+    if folder := _FOLDERS.pop(df, None):
+        file_system, path = files.resolve(df.sparkSession, folder)
+        file_system.delete(path, True)
+
+
+def settled(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free all that it materialized on the way there."""
+    intermediate: list[DataFrame] = []
+    token = _INTERMEDIATE.set(intermediate)
+    try:
+        df = build()
+    finally:
+        _INTERMEDIATE.reset(token)
+    stored = materialize(df)
+    for each in intermediate:
+        release(each)
+    return stored
 
 
 @contextmanager

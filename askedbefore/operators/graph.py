@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize, union_all
+from askedbefore.execution import materialize, release, union_all
 from askedbefore.operators.skew import grid_join, lookup_join
 
 WALK_STEPS_PER_WRITE = 4
@@ -67,7 +67,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     renamings = []
     while not renamings or not remaining.isEmpty():
         renamings.append(materialize(_shared_names(remaining, seed=len(renamings))))
-        remaining = materialize(_contract(remaining, renamings[-1]))
+        before, remaining = remaining, materialize(_contract(remaining, renamings[-1]))
+        release(before)
 
     names = renamings.pop()
     for earlier in reversed(renamings):

@@ -1,6 +1,8 @@
 """Scratch space, size checks and the operators that spread hot keys."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -31,6 +33,22 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_own_intermediate_tables_are_freed(spark, tmp_path):
+    def file_of(df):
+        return Path(urlparse(df.inputFiles()[0]).path)
+
+    def build():
+        step = execution.materialize(given.union(earlier))
+        steps.append(file_of(step))
+        return step.distinct()
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, earlier, steps = spark.read.parquet(str(tmp_path / "given")), execution.materialize(spark.range(5)), []
+    assert execution.settled(build).count() == 5
+    execution.release(given)
+    assert [path.exists() for path in (*steps, file_of(given), file_of(earlier))] == [False, True, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
