@@ -7,11 +7,12 @@ All but the last return the columns that they were given, whatever those are cal
 from __future__ import annotations
 
 import string
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize
+from askedbefore.execution import release, settled
 from askedbefore.llm.decontamination import find_contamination
 from askedbefore.llm.inputs import is_held_out, read_table, tokenizer_path, training_labels
 from askedbefore.llm.line_dedup import dedup_lines
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, settled(partial(stage, spark, docs, sf_dir))
+        release(given)
     return docs
 
 
