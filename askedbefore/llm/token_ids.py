@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import filterfalse
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from askedbefore.llm.arrays import bounds_of, expand
 from askedbefore.llm.tasks import on_all_cores, over_texts, per_worker
+from askedbefore.llm.words import split_words
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 1_500_000
+SLICE_BYTES = 2 << 20
 
 PROBE = "It's  A probe,\twith\r\n12 kinds\x0bof (white)\x0cspace; Ünïcode too. "
 # Put between words that are encoded in one call, to tell their ids apart.
 DIVIDER = "`"
+WORDS_PER_CALL = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -38,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity:
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    encoded = on_all_cores(docs).select("doc_id", over_texts(cut, "array<binary>", "text").alias("pieces"))
+    encoded = on_all_cores(docs).select("doc_id", over_texts(cut, "array<binary>", "text", SLICE_BYTES).alias("pieces"))
     return encoded.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -51,15 +55,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity:
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
-    A tokenizer that drops whitespace gives a word the same ids everywhere, so its words are cached. Any other
-    tokenizer gets whole texts.
+    A tokenizer that drops whitespace gives a word the same ids everywhere, so those are cached by the word's
+    64-bit hash. Common words are met early, so a full cache simply takes no more. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, max_cached_words: int = MAX_CACHED_WORDS):
         self.tokenizer, self.max_cached_words = Tokenizer.from_str(definition), max_cached_words
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes, bytes] = {}
+        # Sorted hashes, ending in one that no word has; for each, where its ids start in ``ids`` and their number.
+        self.hashes, self.runs = np.array([2**64 - 1], np.uint64), np.zeros((2, 1), np.int32)
+        self.ids = np.empty(0, np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
         self.divider = self._ids(DIVIDER)
         by_word = np.concatenate([self._ids(word) for word in PROBE.split()])
         self.drops_whitespace = len(self.divider) == 1 and np.array_equal(by_word, self._ids(PROBE))
@@ -68,23 +74,39 @@ class Encoder:
         """The packed ids of each UTF-8 text."""
         if not self.drops_whitespace:
             return [self._ids(text.decode(errors="replace")).tobytes() for text in texts]
-        documents = [text.split() for text in texts]
-        self._learn(list({word for words in documents for word in filterfalse(self.cache.__contains__, words)}))
-        encoded = [b"".join(map(self.cache.__getitem__, words)) for words in documents]
-        # Common words are met early, so it is the newest ones that make room.
-        while len(self.cache) > self.max_cached_words:
-            self.cache.popitem()
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        ids = self._ids("".join(f"{text} {DIVIDER} " for text in texts))
-        ends = (np.flatnonzero(ids == self.divider[0]) * ID_TYPE.itemsize).tolist()
-        if len(ends) == len(words):
-            packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-            self.cache.update((word, packed[start:end]) for word, start, end in zip(words, starts, ends))
-        else:
-            self.cache.update((word, self._ids(text).tobytes()) for word, text in zip(words, texts))
+        words = split_words(texts, keep_case=True)
+        hashes, uses = np.unique(words.hashes, return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[uses] = np.arange(len(uses))
+        places = np.searchsorted(self.hashes, hashes)
+        is_new, runs = self.hashes[places] != hashes, self.runs[:, places]
+        spans = (column[examples[is_new]].tolist() for column in (words.text, words.start_byte, words.end_byte))
+        new_ids, new_sizes = self._ids_by_word([texts[text][start:end] for text, start, end in zip(*spans)])
+        runs[:, is_new] = len(self.ids) + bounds_of(new_sizes)[:-1], new_sizes
+        ids = np.concatenate([self.ids, new_ids.astype(self.ids.dtype)])
+        if len(self.hashes) <= self.max_cached_words:
+            self.hashes = np.insert(self.hashes, places[is_new], hashes[is_new])
+            self.runs, self.ids = np.insert(self.runs, places[is_new], runs[:, is_new], axis=1), ids
+
+        starts, sizes = runs[:, uses]
+        word, nth = expand(sizes)
+        in_order = ids[starts[word] + nth].astype(ID_TYPE)
+        return [in_order[start:end].tobytes() for start, end in pairwise(bounds_of(sizes)[words.bounds])]
+
+    def _ids_by_word(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        ids, sizes = [np.empty(0, ID_TYPE)], []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            some = [word.decode(errors="replace") for word in words[at : at + WORDS_PER_CALL]]
+            divided = self._ids("".join(f"{word} {DIVIDER} " for word in some))
+            ends = np.flatnonzero(divided == self.divider[0])
+            if len(ends) == len(some):
+                ids.append(np.delete(divided, ends))
+                sizes += (np.diff(ends, prepend=-1) - 1).tolist()
+            else:
+                ids += map(self._ids, some)
+                sizes += map(len, ids[-len(some) :])
+        return np.concatenate(ids), np.array(sizes, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

@@ -46,9 +46,10 @@ class Words:
         return last_words, grams[last_words]
 
 
-def split_words(texts: Sequence[bytes], separators: bytes = WHITESPACE) -> Words:
-    """Lower-case A to Z and cut UTF-8 texts at ``separators``, which must include the space."""
-    data = b" ".join([b"", *texts, b" " * 8]).lower()
+def split_words(texts: Sequence[bytes], separators: bytes = WHITESPACE, keep_case: bool = False) -> Words:
+    """Cut UTF-8 texts at ``separators``, which include the space. A to Z are lower-cased unless ``keep_case``."""
+    data = b" ".join([b"", *texts, b" " * 8])
+    data = data if keep_case else data.lower()
     in_word = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]

@@ -49,7 +49,7 @@ def count_sequences(packed, capacity):
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text() | st.text(" \n\x0b\x1c\x85`'sΣé1<|>"), max_size=4))
 def test_cached_words_give_the_ids_of_the_whole_text(texts):
-    assert ENCODER.drops_whitespace
+    assert ENCODER.drops_whitespace and len(ENCODER.hashes) < 500
     assert ENCODER.encode([content.encode() for content in texts]) == list(map(packed_ids, texts))
 
 
