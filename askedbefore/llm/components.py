@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize
+from askedbefore.execution import materialize, release
 from askedbefore.operators.skew import lookup_join
 
 
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = materialize(ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), keys_like=edges))
+        before, edges = edges, materialize(_small_star(_large_star(edges), keys_like=edges))
+        release(before)
     return edges
 
 

@@ -55,6 +55,11 @@ class LineRuns:
             new = new.join(self._read(run).hint("merge"), "line_hash", "anti")
         self._publish(state, state["runs"], new, level=0)
 
+    def owners(self, lines: DataFrame) -> DataFrame:
+        """``line_hash`` and ``owner`` of these lines, found by merge joins that leave the runs in place."""
+        wanted = lines.select("line_hash").distinct()
+        return union_all(run.hint("merge").join(wanted, "line_hash", "semi") for run in self.runs())
+
     def compact(self) -> None:
         """Merge every full level into one run of the next."""
         level = 0
@@ -106,14 +111,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, batches: int =
         store.add(rest.where(F.col("doc_id") < cut))
         rest = lines.where(F.col("doc_id") >= cut)
     store.add(rest)
-    return _without_foreign_lines(docs, lines, store)
+    return _without_foreign_lines(docs, lines, union_all(store.runs()))
 
 
 def dedup_batch(docs: DataFrame, store: LineRuns, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """:func:`dedup_lines` for a new batch: lines of earlier batches go as well, and its own join the ``store``."""
     lines = materialize(keyed_lines(docs, min_chars))
     store.add(lines)
-    return _without_foreign_lines(docs, lines, store)
+    return _without_foreign_lines(docs, lines, store.owners(lines))
 
 
 def keyed_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
@@ -134,9 +139,9 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _without_foreign_lines(docs: DataFrame, lines: DataFrame, store: LineRuns) -> DataFrame:
+def _without_foreign_lines(docs: DataFrame, lines: DataFrame, owners: DataFrame) -> DataFrame:
     # With the owner in the join key, the many copies of one line are spread over all partitions.
-    owned = union_all(store.runs()).withColumnRenamed("owner", "doc_id")
+    owned = owners.withColumnRenamed("owner", "doc_id")
     doc_id, text_hash, dropped, split = (unused_name() for _ in range(4))
     drops = (
         lines.join(owned, ["line_hash", "doc_id"], "anti")

@@ -22,7 +22,7 @@ from askedbefore.llm.tasks import binary_rows, matrix_of, on_all_cores, over_tex
 from askedbefore.llm.words import split_words
 
 MAX_SAMPLE_ROWS = 20_000
-PENALTY = 1e-4
+PENALTY = 1e-3
 
 BYTE_CLASSES = (
     string.ascii_uppercase,

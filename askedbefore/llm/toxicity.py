@@ -20,12 +20,13 @@ from askedbefore.execution import materialize
 from askedbefore.llm.arrays import distinct, expand, run_heads
 from askedbefore.llm.descent import minimise
 from askedbefore.llm.tasks import lists_of, over_texts, sample_texts, struct_of, text_slices, utf8
-from askedbefore.llm.words import WHITESPACE
+from askedbefore.llm.words import WHITESPACE, split_words
 
 MAX_SAMPLE_ROWS = 20_000
 MAX_SUBWORDS = 4096
 SUBWORD_BYTES = (3, 4, 5, 6)
 BUCKET_BITS = 22
+COPY_SHINGLE_WORDS = 5
 # The shared vector enters a bag once, and once more for so many bytes of text.
 BYTES_PER_SHARED_ENTRY = 100
 DIMENSIONS = 16
@@ -69,7 +70,7 @@ def train_toxicity_model(
     labelled text every score is 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    sample = materialize(sample_texts(docs, known, max_rows, seed))
+    sample = _without_copies(sample_texts(docs, known, max_rows, seed))
     buckets = _telling_buckets(sample, max_subwords)
 
     def bag_lists(texts: list[bytes]) -> pa.Array:
@@ -113,6 +114,20 @@ def bags(texts: Sequence[bytes], buckets: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners, rows, weights / np.bincount(owners, weights)[owners]
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text for each label and smallest shingle, or every word of a much-copied text would seem telling."""
+
+    def smallest_shingles(texts: list[bytes]) -> pa.Array:
+        words, smallest = split_words(texts), np.full(len(texts), np.iinfo(np.int64).max)
+        last_words, hashes = words.windows(COPY_SHINGLE_WORDS)
+        np.minimum.at(smallest, words.text[last_words], hashes.view(np.int64))
+        return pa.array(smallest)
+
+    marked = materialize(sample.withColumn("shingle", over_texts(smallest_shingles, "long", "text")))
+    firsts = materialize(marked.groupBy("toxic", "shingle").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return marked.join(F.broadcast(firsts), "doc_id", "semi")
+
+
 def _telling_buckets(sample: DataFrame, limit: int) -> np.ndarray:
     """The buckets whose presence in a text speaks most clearly for its being toxic."""
 

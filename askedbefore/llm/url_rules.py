@@ -1,4 +1,4 @@
-"""Filtering URLs by explicit site rules and by association rules mined from labelled URLs. All of it runs in the JVM."""
+"""Filtering URLs by site rules and by association rules mined from labelled URLs. All of it runs in the JVM."""
 
 from __future__ import annotations
 
