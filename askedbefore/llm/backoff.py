@@ -2,9 +2,7 @@
 
     documents ──by slab──► exploded n-grams ──by hash partition──► joined to the count table ──by slab──► sums
 
-A slab is a few megabytes of documents. It sends each of its n-grams once, with its count, so the commonest n-gram
-weighs no more on a partition than the rarest. The n-grams that one slab has in one partition travel as one
-compressed row, about 4 bytes each where a row of their own would take 20, and only their counts travel back.
+A slab is a few megabytes of documents. :mod:`askedbefore.llm.ngram_exchange` tells how their n-grams travel.
 """
 
 from __future__ import annotations
@@ -17,61 +15,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from askedbefore.llm import ngram_exchange as exchange
 from askedbefore.llm.arrays import run_heads
+from askedbefore.llm.ngram_exchange import MAX_FAN_OUT, Routes, by_node
 from askedbefore.llm.tasks import utf8
 from askedbefore.llm.words import Words, split_words
 
-ORDER = 3
 BACKOFF_FACTOR = 0.4
-SLAB_BYTES = 4 << 20
 
-# An n-gram is known by its partition and so many more bits of its hash. Partitions hold about a million n-grams at
-# any size of corpus, so about one lookup in a million meets another n-gram's count.
-FINGERPRINT_BITS = 40
-MAX_PARTITIONS = 1 << 23
-
-EXPLODED = "partition long, slab long, size long, grams binary, counts binary"
-COUNT_TABLE = "partition long, size long, grams binary, counts binary"
-JOINED = "slab long, partition long, size long, counts binary"
 SCORES = "doc_id long, n_words long, log10_score double, n_backed_off long, n_unknown long"
 
 
+@dataclass(frozen=True)
+class Counting:
+    """N-grams of up to ``order`` words are counted. The other two settings size tasks and rows."""
+
+    order: int = 3
+    slab_bytes: int = 4 << 20
+    max_fan_out: int = MAX_FAN_OUT
+
+
 @dataclass(frozen=True)
 class NgramCounts:
-    """The counts of all n-grams up to ``order``: one row of ``table`` for each of the hash ``partitions`` in use."""
+    """The counts of all n-grams of a corpus: one row of ``table`` for each hash partition in use."""
 
     table: DataFrame
-    order: int
-    partitions: int
+    counting: Counting
+    routes: Routes
 
 
-def count_ngrams(docs: DataFrame, order: int = ORDER, slab_bytes: int = SLAB_BYTES) -> NgramCounts:
+def count_ngrams(docs: DataFrame, counting: Counting = Counting()) -> NgramCounts:
     """Count every n-gram of a corpus, such as a trusted one, to score other documents against it."""
+    slabs = _slab_count(docs, counting)
+    routes = Routes.for_slabs(slabs, counting.max_fan_out)
+    arrived = routes.forward(_exploded(_by_slab(docs, slabs), counting.order, routes))[-1]
+    return NgramCounts(routes.summed(arrived, routes.hops), counting, routes)
 
-    def summed(key: tuple[pa.Scalar], exploded: pa.Table) -> pa.Table:
-        grams, counts = _count_table(exploded)
-        row = {"size": len(grams), "grams": _pack(np.diff(grams, prepend=0)), "counts": _pack(counts)}
-        return pa.Table.from_pylist([{"partition": key[0].as_py(), **row}])
 
-    slabs = _slab_count(docs, slab_bytes)
-    partitions = min(slabs, MAX_PARTITIONS)
-    exploded = _exploded(_by_slab(docs, slabs), order, partitions)
-    return NgramCounts(_grouped(exploded, "partition").applyInArrow(summed, COUNT_TABLE), order, partitions)
-
-
-def score_with_counts(
-    docs: DataFrame, counts: NgramCounts, factor: float = BACKOFF_FACTOR, slab_bytes: int = SLAB_BYTES
-) -> DataFrame:
+def score_with_counts(docs: DataFrame, counts: NgramCounts, factor: float = BACKOFF_FACTOR) -> DataFrame:
     """Score documents against the counts of another corpus. The result is that of :func:`score_against_rest`."""
-    slabs = _slab_count(docs, slab_bytes)
-    exploded = _exploded(_by_slab(docs, slabs), counts.order, counts.partitions)
-    joined = _grouped(exploded, "partition").cogroup(_grouped(counts.table, "partition")).applyInArrow(_join, JOINED)
-    return _summed(_by_slab(docs, slabs), joined, counts.order, counts.partitions, factor, leave_out=False)
+    slabs, order, routes = _slab_count(docs, counts.counting), counts.counting.order, counts.routes
+    *earlier, arrived = routes.forward(_exploded(_by_slab(docs, slabs), order, routes))
+    # If there are more slabs than partitions, the table is copied so that no task gets more to look up.
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(slabs - 1), F.lit(routes.partitions)))
+    table = counts.table.withColumn("offset", offsets).withColumn("node", F.col("node") + F.col("offset"))
+    joined = by_node(arrived).cogroup(by_node(table)).applyInArrow(_join, exchange.ANSWERED)
+    return _summed(_by_slab(docs, slabs), exchange.backward(earlier, joined), order, routes, factor, leave_out=False)
 
 
-def score_against_rest(
-    docs: DataFrame, order: int = ORDER, factor: float = BACKOFF_FACTOR, slab_bytes: int = SLAB_BYTES
-) -> DataFrame:
+def score_against_rest(docs: DataFrame, counting: Counting = Counting(), factor: float = BACKOFF_FACTOR) -> DataFrame:
     """Score each document against the counts of all the others, so that none can vouch for itself.
 
     Words are split at whitespace, with A to Z lower-cased. A word scores the relative frequency of the longest
@@ -82,79 +74,46 @@ def score_against_rest(
     ``perplexity`` per word. Every row, also one with a null or repeated id, is a document of its own. A null or
     blank text has no words, scores 0 and has a null perplexity.
     """
-    slabs = _slab_count(docs, slab_bytes)
-    partitions = min(slabs, MAX_PARTITIONS)
-    exploded = _exploded(_by_slab(docs, slabs), order, partitions)
+    slabs, order = _slab_count(docs, counting), counting.order
+    routes = Routes.for_slabs(slabs, counting.max_fan_out)
+    *earlier, arrived = routes.forward(_exploded(_by_slab(docs, slabs), order, routes))
     # Each partition of the count table is summed from the very rows that it is then joined to.
-    joined = _grouped(exploded, "partition").applyInArrow(lambda rows: _join(rows, rows), JOINED)
-    return _summed(_by_slab(docs, slabs), joined, order, partitions, factor, leave_out=True)
+    joined = by_node(arrived).applyInArrow(lambda rows: _join(rows, rows), exchange.ANSWERED)
+    return _summed(_by_slab(docs, slabs), exchange.backward(earlier, joined), order, routes, factor, leave_out=True)
 
 
-def _slab_count(docs: DataFrame, slab_bytes: int) -> int:
-    return (docs.agg(F.sum(F.length(utf8()) + 16)).first()[0] or 0) // slab_bytes + 1
+def _slab_count(docs: DataFrame, counting: Counting) -> int:
+    return (docs.agg(F.sum(F.length(utf8()) + 16)).first()[0] or 0) // counting.slab_bytes + 1
 
 
 def _by_slab(docs: DataFrame, slabs: int) -> GroupedData:
-    slab = F.pmod(F.xxhash64("doc_id", "text"), F.lit(slabs))
-    return _grouped(docs.select(slab.alias("slab"), F.col("doc_id").cast("long"), utf8().alias("text")), "slab")
-
+    slab = F.pmod(F.xxhash64("doc_id", "text"), F.lit(slabs)).cast("int")
+    return by_node(docs.select(slab.alias("node"), F.col("doc_id").cast("long"), utf8().alias("text")))
 
-def _grouped(df: DataFrame, key: str) -> GroupedData:
-    """Group without letting Spark merge partitions, whose compressed size says little about their work."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).groupBy(key)
 
-
-def _keys(words: Words, order: int, partitions: int) -> np.ndarray:
+def _keys(words: Words, order: int, routes: Routes) -> np.ndarray:
     """Row n has the key of the n-gram that ends at each word. Row 0, the empty n-gram, counts all words."""
-    hashes = np.stack([np.zeros_like(words.hashes), *words.ngrams(order)])
-    hashes %= partitions << FINGERPRINT_BITS
-    return hashes.view(np.int64)
+    return routes.keys(np.stack([np.zeros_like(words.hashes), *words.ngrams(order)]))
 
 
-def _exploded(slabs: GroupedData, order: int, partitions: int) -> DataFrame:
+def _exploded(slabs: GroupedData, order: int, routes: Routes) -> DataFrame:
     def explode(key: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_keys(split_words(docs["text"].to_pylist()), order, partitions), return_counts=True)
-        used, firsts, sizes = np.unique(keys >> FINGERPRINT_BITS, return_index=True, return_counts=True)
-        runs = [slice(first, first + size) for first, size in zip(firsts, sizes)]
-        return pa.table({
-            "partition": used,
-            "slab": pa.repeat(key[0], len(used)),
-            "size": sizes,
-            "grams": pa.array([_pack(np.diff(keys[run], prepend=0)) for run in runs], pa.binary()),
-            "counts": pa.array([_pack(counts[run]) for run in runs], pa.binary()),
-        })
-
-    return slabs.applyInArrow(explode, EXPLODED)
-
+        keys = _keys(split_words(docs["text"].to_pylist()), order, routes)
+        return routes.send(key[0].as_py(), *np.unique(keys, return_counts=True), hop=1)
 
-def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One partition's distinct n-grams in ascending order, and their summed counts."""
-    nothing = np.empty(0, np.int64)
-    grams = np.concatenate([nothing, *map(np.cumsum, _unpack(rows, "grams"))])
-    counts = np.concatenate([nothing, *_unpack(rows, "counts")])
-    order = np.argsort(grams)
-    firsts = np.flatnonzero(run_heads(grams[order]))
-    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return slabs.applyInArrow(explode, exchange.SENT)
 
 
 def _join(exploded: pa.Table, counted: pa.Table) -> pa.Table:
-    """Left join one partition's exploded n-grams to its count table; a missing n-gram counts 0."""
-    grams, counts = _count_table(counted)
-    grams, counts = np.append(grams, np.iinfo(np.int64).max), np.append(counts, 0)
-    found = []
-    for wanted in map(np.cumsum, _unpack(exploded, "grams")):
-        at = np.searchsorted(grams, wanted)
-        found.append(_pack(np.where(grams[at] == wanted, counts[at], 0)))
-    return exploded.select(["slab", "partition", "size"]).append_column("counts", pa.array(found, pa.binary()))
+    return exchange.join(exploded, *exchange.count_table(counted))
 
 
 def _summed(
-    slabs: GroupedData, joined: DataFrame, order: int, partitions: int, factor: float, leave_out: bool
+    slabs: GroupedData, joined: DataFrame, order: int, routes: Routes, factor: float, leave_out: bool
 ) -> DataFrame:
     def score(docs: pa.Table, found: pa.Table) -> pa.Table:
         words = split_words(docs["text"].to_pylist())
-        totals = np.concatenate([np.empty(0, np.int64), *_unpack(found.sort_by("partition"), "counts")])
-        counts = _counts_by_word(words, _keys(words, order, partitions), totals, leave_out)
+        counts = _counts_by_word(words, _keys(words, order, routes), exchange.answered_counts(found), leave_out)
         longest = np.minimum(words.place + 1, order)
         matched, frequency = np.zeros(len(longest), np.int64), 1 / (counts[0] + 1)
         for n in range(1, order + 1):
@@ -170,7 +129,7 @@ def _summed(
             "n_unknown": np.bincount(words.text[matched == 0], minlength=len(docs)),
         })
 
-    scores = slabs.cogroup(_grouped(joined, "slab")).applyInArrow(score, SCORES)
+    scores = slabs.cogroup(by_node(joined)).applyInArrow(score, SCORES)
     return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
@@ -187,15 +146,3 @@ def _counts_by_word(words: Words, keys: np.ndarray, totals: np.ndarray, leave_ou
             counts -= np.repeat(own, own)
         row[order] = counts
     return keys
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, which costs nothing for their leading zeros."""
-    return pa.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(rows: pa.Table, column: str) -> list[np.ndarray]:
-    return [
-        np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-        for packed, size in zip(rows[column].to_pylist(), rows["size"].to_pylist())
-    ]

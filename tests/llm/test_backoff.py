@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from askedbefore.llm import queries
-from askedbefore.llm.backoff import count_ngrams, score_against_rest, score_with_counts
-from tests.helpers import rows
+from askedbefore.llm.backoff import Counting, count_ngrams, score_against_rest, score_with_counts
+from tests.helpers import physical_plan, rows
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows, text, words_of
 
 COLUMNS = ("doc_id", "n_words", "n_backed_off", "n_unknown", "log10_score")
@@ -43,17 +43,17 @@ def plain_scores_against_rest(corpus, order=3):
         yield plain_score(doc_id, content, lambda gram: everything[gram] - own[gram], order)
 
 
-@pytest.mark.parametrize("order, slab_bytes", [(1, 10**6), (3, 2000), (5, 20_000)])
-def test_each_document_against_all_others(spark, order, slab_bytes):
+@pytest.mark.parametrize("counting", [Counting(1), Counting(3, 2000), Counting(5, 2000, max_fan_out=4)])
+def test_each_document_against_all_others(spark, counting):
     corpus = [*CORPUS, (99, "ka lo"), (99, "ka lo"), (None, "KA lo mi")]
-    scores = score_against_rest(documents(spark, corpus, ["slab", "counts"]), order, slab_bytes=slab_bytes)
-    assert rows(scores, *COLUMNS) == list(plain_scores_against_rest(corpus, order))
+    scores = score_against_rest(documents(spark, corpus, ["node", "counts"]), counting)
+    assert rows(scores, *COLUMNS) == list(plain_scores_against_rest(corpus, counting.order))
 
 
 @pytest.mark.parametrize("trusted", [CORPUS[:25], []])
 def test_against_another_corpus(spark, trusted):
-    counts, plain = count_ngrams(documents(spark, trusted), slab_bytes=3000), ngrams(dict(trusted).values(), 3)
-    scores = score_with_counts(documents(spark, CORPUS), counts, slab_bytes=9000)
+    counts = count_ngrams(documents(spark, trusted), Counting(slab_bytes=2000, max_fan_out=3))
+    scores, plain = score_with_counts(documents(spark, CORPUS), counts), ngrams(dict(trusted).values(), 3)
     assert rows(scores, *COLUMNS) == [plain_score(*row, plain.__getitem__, 3) for row in CORPUS]
 
 
@@ -64,4 +64,7 @@ def test_no_words_and_no_documents(spark):
 
 def test_the_sample_corpus(spark, data_dir):
     corpus = sorted(sample_rows(data_dir))
-    assert rows(queries.backoff_scores(spark, data_dir), *COLUMNS) == list(plain_scores_against_rest(corpus))
+    scores = queries.backoff_scores(spark, data_dir)
+    assert rows(scores, *COLUMNS) == list(plain_scores_against_rest(corpus))
+    executed = physical_plan(scores).split("== Initial Plan ==")[0]
+    assert (executed.count("- Exchange"), executed.count("ReusedExchange")) == (3, 1)
