@@ -18,6 +18,7 @@ from askedbefore.llm.token_counts import count_tokens
 from askedbefore.llm.token_ids import cut_pieces
 from askedbefore.llm.toxicity import train_toxicity_model
 from askedbefore.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, url_path
+from askedbefore.operators.skew import lookup_join
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -101,9 +102,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     doc_id = F.regexp_extract(url_path("url"), r"/(\d+)", 1).try_cast("long")
-    published = pages.select("url", doc_id.alias("doc_id")).distinct()
-    blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    mined = mine_rules(published.join(training_labels(spark, data_dir), "doc_id").withColumn("blocked", blocked))
+    published = pages.withColumn("doc_id", doc_id)
+    labelled = lookup_join(published, training_labels(spark, data_dir), "doc_id", spread_by="page_id")
+    mined = mine_rules(labelled.withColumn("blocked", (F.col("toxic") == 1) | (F.col("quality") == 0)))
     return judge_urls(pages, mined, SITE_RULES).drop("url")
 
 

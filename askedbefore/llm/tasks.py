@@ -136,8 +136,12 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int, seed: in
     rows is drawn once, with the greatest value of each column.
     """
     present = candidates.join(docs.select("doc_id"), "doc_id", "semi")
-    merged = present.groupBy("doc_id").agg(F.max(F.struct(*candidates.columns)).alias("row")).select("row.*")
-    drawn = merged.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
+    # A cut on the hash first leaves about twice the rows wanted, so that few meet in the task that picks them.
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    share = (2 * max_rows + 1000) / max(present.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    likely = present.where(draw / 2.0**64 + 0.5 <= share).groupBy("doc_id")
+    merged = likely.agg(F.max(F.struct(*candidates.columns)).alias("row")).select("row.*")
+    drawn = merged.orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return texts.repartition(cores, "doc_id").groupBy(*candidates.columns).agg(F.max("text").alias("text"))

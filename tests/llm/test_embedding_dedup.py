@@ -76,7 +76,8 @@ def test_links_across_cells_and_odd_rows(spark, monkeypatch):
     spoiled = [None, [], [0.0] * 8, *([value] + [1.0] * 7 for value in (None, np.nan, np.inf)), [1.0] * 7]
     lonely = [(10_000 + n, vector, 0) for n, vector in enumerate(spoiled)] + [(20_000, [1.0] * 8, None)]
     extreme = [(30_000, [1e300, 1e300], 0), (30_001, [1e-300, 1e-300], 0)]
-    groups = embedding_groups(embeddings(spark, [*usable, usable[0], *lonely, *extreme, (None, [1.0] * 8, 0)]), 0.93, 60)
+    given = embeddings(spark, [*usable, usable[0], *lonely, *extreme, (None, [1.0] * 8, 0)])
+    groups = embedding_groups(given, cell_size=60)
     expected = plain_groups(usable)
     assert Counter(rows(groups)) == Counter([
         *expected,

@@ -40,7 +40,7 @@ def test_no_documents(spark):
 
 def test_a_store_remembers_across_batches_compactions_and_stops(spark, tmp_path):
     def batch(number):
-        return documents(spark, [(100 - number, f"line of batch {number}\nline of batch {number - 1}\nline of batch 0")])
+        return documents(spark, [(100 - number, "\n".join(f"line of batch {n}" for n in (number, number - 1, 0)))])
 
     store, levels = LineRuns(spark, str(tmp_path), buckets=2), []
     for number in range(4):
