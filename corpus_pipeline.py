@@ -31,14 +31,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that an earlier document has, and drop a document that this leaves blank."""
-    shortened = dedup_lines(_boxed(docs))
+    given = _with_neutral_names(docs)
     is_changed = F.col("n_dropped") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    kept = dedup_lines(given).where(~is_changed | (F.btrim("text", F.lit(string.whitespace)) != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(is_changed, length).otherwise(F.col("row.n_chars")))
-    is_emptied = is_changed & (F.btrim("text", F.lit(string.whitespace)) == "")
-    return shortened.where(~is_emptied).select(row.alias("row")).select("row.*")
+        kept = kept.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
+    return kept.select(given.columns).toDF(*docs.columns)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +47,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that repeats a benchmark passage, as what surrounds it may give the answer away."""
-    found = find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.col("n_hit") == 0).select("row.*")
+    given = _with_neutral_names(docs)
+    found = find_contamination(given, read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.col("n_hit") == 0).select(given.columns).toDF(*docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _boxed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole ``row``, which no column that an operator adds can replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _with_neutral_names(docs: DataFrame) -> DataFrame:
+    """Name the columns that no stage reads by their place, so that none that an operator adds can replace them."""
+    read = ("doc_id", "text", "n_chars")
+    return docs.toDF(*(name if name in read else f"_{n}" for n, name in enumerate(docs.columns)))
