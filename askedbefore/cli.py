@@ -246,9 +246,9 @@ def _add_ranker_commands(command: AddCommand) -> None:
     _add_recipe_options(command(_train, "originals", "duplicates", "output"))
     match = command(_match, "rankers", "questions", "output")
     match.add_argument("--top", type=int, help="keep only this many answers")
-    run = command(_run, "output")
-    _add_export_options(run)
-    _add_recipe_options(run)
+    for chain in (command(_run, "output"), command(_retrain, "warehouse", "corpus", "rankers", "output")):
+        _add_export_options(chain)
+        _add_recipe_options(chain)
 
 
 def _add_streaming_commands(command: AddCommand) -> None:

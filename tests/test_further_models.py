@@ -91,7 +91,8 @@ def test_the_tagger_beats_each_words_commonest_part(on_sample, data_dir):
         id_: [word for word, _ in tokens] for id_, tokens in held_out.items()
     }
     pairs = [(*token, guess) for id_, tokens in held_out.items() for token, guess in zip(tokens, sentences[id_][1])]
-    by_word = sum(part == max(seen[word.lower()], key=seen[word.lower()].get, default="NOUN") for word, part, _ in pairs)
+    commonest = {word: max(parts, key=parts.get) for word, parts in seen.items()}
+    by_word = sum(part == commonest.get(word.lower(), "NOUN") for word, part, _ in pairs)
     assert sum(part == guess for _, part, guess in pairs) > max(by_word, 0.93 * len(pairs))
     sizes = [(id_, len(parts)) for source, id_, _, parts in tagged if source == "body"]
     assert sizes == rows(run_sql(data_dir, text_sql.SENTENCE_FEATURES), "id", "token_count")
