@@ -3,16 +3,41 @@
 from __future__ import annotations
 
 import heapq
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 Bin = list[int]
 
+MAX_RESTARTS = 8
+MIN_REOPENED_BINS = 50
 
-def pack_sizes(sizes: Iterable[int], capacity: int) -> list[Bin]:
-    """Bins of at most ``capacity`` that hold all of the positive ``sizes``."""
-    bins = best_fit(sizes, capacity)
+
+def pack_sizes(sizes: Sequence[int], capacity: int, seed: int = 42) -> list[Bin]:
+    """Bins of at most ``capacity`` that hold all of the positive ``sizes``.
+
+    Where the swaps get stuck above the lower bound, some full bins are taken apart, which gives the underfull ones
+    new sizes to trade with. That is repeated for as long as it saves bins.
+    """
+    bins, generator = _swapped(best_fit(sizes, capacity), capacity), random.Random(seed)
+    for _ in range(MAX_RESTARTS):
+        if (len(bins) - 1) * capacity < sum(sizes):
+            break
+        underfull = [list(items) for items in bins if sum(items) < capacity]
+        full = [items for items in bins if sum(items) == capacity]
+        generator.shuffle(full)
+        # A bin of a single item has nothing to trade, so those come last.
+        full.sort(key=lambda items: len(items) == 1)
+        reopened = max(len(underfull), MIN_REOPENED_BINS)
+        retried = full[reopened:] + _swapped(underfull + [[size] for size in chain(*full[:reopened])], capacity)
+        if len(retried) >= len(bins):
+            break
+        bins = retried
+    return bins
+
+
+def _swapped(bins: list[Bin], capacity: int) -> list[Bin]:
     while swap_sweep(bins, capacity):
         bins = [items for items in bins if items]
     return bins

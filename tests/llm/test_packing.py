@@ -76,6 +76,14 @@ def test_swaps_empty_bins_that_best_fit_needs():
     assert (len(best_fit(sizes, 10)), len(pack_sizes(sizes, 10))) == (70, 60)
 
 
+def test_restarts_get_further_than_swaps_alone():
+    sizes = np.random.default_rng(0).normal(330, 40, 6000).astype(int).tolist()
+    stuck = best_fit(sizes, 2048)
+    while swap_sweep(stuck, 2048):
+        stuck = [items for items in stuck if items]
+    assert len(pack_sizes(sizes, 2048)) <= sum(sizes) / 2048 + 2 < len(stuck)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     corpus = [*enumerate([*ODD_TEXTS, "a " * 63, "a " * 64, *(text(n, n) for n in range(90))]), (4, "a"), (None, "b")]
     pieces = cut_pieces(documents(spark, corpus, ["ids", "piece"]), WORD_MODEL, capacity=64)
