@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from askedbefore.llm.tasks import on_all_cores, over_texts, per_worker, utf8
-from askedbefore.llm.transducer import CHUNK_SYMBOLS, CountingTransducer
+from askedbefore.llm.transducer import CHUNK_SYMBOLS, MAX_PIECE_LETTERS, CountingTransducer
 
 SPACE_MARK = "▁"
 
@@ -48,6 +48,7 @@ def merge_scores(model_path: str) -> dict[str, float]:
     scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
     is_supported = (
         any(map(model.is_byte, ids))
+        and max(map(len, scores)) <= MAX_PIECE_LETTERS
         and set("".join(scores)) <= scores.keys()
         and model.normalize(PROBE) == marked(PROBE)
         and CountingTransducer(scores, max_states=1000).count([marked(PROBE)])[0] == len(model.encode(PROBE))

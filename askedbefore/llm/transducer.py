@@ -23,6 +23,7 @@ MAX_STATES = 300_000
 PADDING, FIRST_LETTER = 0, 5
 # A table entry is the next state, shifted by these bits, plus the number of tokens that the transition emits.
 COUNT_BITS = 6
+MAX_PIECE_LETTERS = 2**COUNT_BITS - FIRST_LETTER
 START = 1
 
 # A guess at the last token: the token before it, its letters so far, and the finished tokens not yet emitted.
