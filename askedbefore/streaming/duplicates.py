@@ -2,12 +2,14 @@
 
 The rest of the forum stands still. These jobs keep no streaming state: their own tables remember which
 duplicates they have seen, so a link may come again however much later. Links are mostly made soon after their
-question is asked, so a batch's duplicates lie in a narrow range of ids, and only that range is looked up.
+question is asked, so a batch's duplicates lie in a few narrow ranges of ids, and only those are looked up.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +36,19 @@ from askedbefore.sources.tables import Table, partitioned_sink
 from askedbefore.streaming.runtime import append_once, for_each_batch, has_batch
 
 EDGE_KEY = ["id", "original_id"]
+RANGES_PER_BATCH = 32
 
 
-def _id_range(links: DataFrame) -> Column:
-    """A filter for the span of a batch's duplicates, with which Parquet's statistics skip the rest of a table."""
-    lowest, highest = filter_duplicate_links(links).agg(F.min("post_id"), F.max("post_id")).first()
-    return F.col("id").between(F.lit(lowest), F.lit(highest))
+def id_ranges(links: DataFrame) -> Column:
+    """A filter for where a batch's duplicates lie, with which Parquet's statistics skip the rest of a table.
+
+    Their whole span is cut into parts, and each part is narrowed to the ids in it, so a late link adds one id.
+    """
+    ids = filter_duplicate_links(links).select("post_id")
+    ends = F.min("post_id").alias("lowest"), F.max("post_id").alias("highest")
+    lowest, highest = ids.agg(*ends).first()
+    parts = ids.groupBy(F.width_bucket("post_id", F.lit(lowest), F.lit(highest), RANGES_PER_BATCH)).agg(*ends).collect()
+    return reduce(operator.or_, (F.col("id").between(part.lowest, part.highest) for part in parts), F.lit(False))
 
 
 def grow_duplicates(
@@ -54,7 +63,7 @@ def grow_duplicates(
     files.make_folder(forum.spark, dataset)
 
     def add(batch: DataFrame, _: int) -> None:
-        edges, in_range = duplicate_edges(batch), _id_range(batch)
+        edges, in_range = duplicate_edges(batch), id_ranges(batch)
         stored = grown_duplicates(forum.spark, folder).where(in_range)
         new = class_members(edges, classes).join(stored, ["tag", "id", "answer_id"], "anti")
         pairs = attach_text(new, forum.questions.where(in_range), keys_like=edges).select(*PAIR_COLUMNS)
@@ -108,7 +117,7 @@ def _growth_table(spark: SparkSession, folder: str) -> Table:
 
 def _first_links(batch: DataFrame, questions: DataFrame, counted: Table) -> DataFrame:
     """A batch's edges from known questions, each with its earliest ``linked_at`` and whether it ``is_new``."""
-    in_range = _id_range(batch)
+    in_range = id_ranges(batch)
     edges = (
         with_parsed_date(filter_duplicate_links(batch))
         .groupBy(F.col("post_id").alias("id"), F.col("related_post_id").alias("original_id"))

@@ -13,6 +13,7 @@ from askedbefore.queries.inputs import saved_rankers
 from askedbefore.sources.forum import Forum, read_stop_words, read_table, table_path
 from askedbefore.sources.tables import Table
 from askedbefore.streaming import answers, duplicates, feed, links, runtime
+from tests import samples
 from tests.helpers import Stopped, assert_same, rows, run_sql, stopping_before_publishing
 
 
@@ -130,3 +131,8 @@ def test_suggestions(spark, awkward_dir, arrivals):
     suggested = feed.suggestion_table(spark, arrivals.output).read()
     matched = Rankers.load(spark, rankers).match(read_table(spark, awkward_dir, "incoming_questions"), k=3)
     assert_same(suggested, matched.select(suggested.columns))
+
+
+def test_a_late_link_does_not_widen_what_a_batch_looks_up(spark):
+    batch = samples.frame(spark, "post_links", [(n, None, n, 0, 3) for n in (7, *range(9_000, 9_010))])
+    assert spark.range(10_000).where(duplicates.id_ranges(batch)).count() == 11
