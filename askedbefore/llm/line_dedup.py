@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, scratch_folder, union_all
+from askedbefore.functions.arrays import let
 from askedbefore.llm.tasks import on_all_cores, unused_name
 from askedbefore.sources import files
 from askedbefore.sources.buckets import read_bucketed, write_bucketed
@@ -142,21 +143,20 @@ def _lines() -> Column:
 def _without_foreign_lines(docs: DataFrame, lines: DataFrame, owners: DataFrame) -> DataFrame:
     # With the owner in the join key, the many copies of one line are spread over all partitions.
     owned = owners.withColumnRenamed("owner", "doc_id")
-    doc_id, text_hash, dropped, split = (unused_name() for _ in range(4))
+    doc_id, text_hash, dropped = (unused_name() for _ in range(3))
     drops = (
         lines.join(owned, ["line_hash", "doc_id"], "anti")
         .groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
         .agg(F.collect_set("line").alias(dropped))
     )
     marked = docs.join(drops, (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
-    shortened = F.array_join(F.transform(kept, lambda line: F.col(split)[line]), "\n")
-    return (
-        marked.withColumn(split, _lines())
-        .withColumns({
-            "text": F.when(F.isnull(dropped), F.col("text")).otherwise(shortened),
-            "n_lines": F.size(split).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
-        })
-        .drop(doc_id, text_hash, dropped, split)
-    )
+
+    def shortened(split: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda line: split[line]), "\n")
+
+    return marked.withColumns({
+        "text": F.when(F.isnull(dropped), F.col("text")).otherwise(let(_lines(), shortened)),
+        "n_lines": F.size(_lines()).cast("long"),
+        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+    }).drop(doc_id, text_hash, dropped)

@@ -1,5 +1,6 @@
 """Dropping repeated lines, in one go and batch by batch."""
 
+import time
 from unittest import mock
 
 import pytest
@@ -34,6 +35,14 @@ def test_odd_rows(spark, batches):
     assert kept.columns == [*docs.columns, "n_dropped"]
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    many = "\n".join(f"line number {n}" for n in range(100_000))
+    kept = dedup_lines(documents(spark, [(1, "line number 0"), (2, many)]), batches=1)
+    started = time.perf_counter()
+    assert kept.where("length(text) > 0").count() == 2
+    assert time.perf_counter() - started < 60
+
+
 def test_no_documents(spark):
     assert rows(dedup_lines(documents(spark, []))) == []
 
