@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from askedbefore.functions.arrays import let
 
-# XML's predefined entities; the ampersand comes last, so that nothing is decoded twice.
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+# Line ends as dumps write them, and XML's predefined entities. The ampersand comes last, so none is decoded twice.
+ENTITIES = {"&#xA;": "\n", "&#xD;": "\r", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
 SPACE = r"[ \t\r\n]"
 NAME = r"[A-Za-z_:\p{L}][\w:.\-\p{L}\p{M}\p{Nd}\xB7]*+"
@@ -22,24 +22,51 @@ _VALUE = rf"""(?:"(?:[^"{_ILLEGAL}]++|{_REFERENCE})*+"|'(?:[^'{_ILLEGAL}]++|{_RE
 ATTRIBUTES = rf"(?:{SPACE}++{NAME}{SPACE}*+={SPACE}*+{_VALUE})*+{SPACE}*+"
 _COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
 _NEXT_ATTRIBUTE = r"""(?:\A\s*+<[^\s/>]++|\G)\s++([^\s=/>]++)\s*+=\s*+("[^"]*+"|'[^']*+')"""
+_USUAL_VALUE = rf'"[^"<&\x00-\x1F]*+(?:(?:{"|".join(ENTITIES)})[^"<&\x00-\x1F]*+)*+(?<!=)"'
 
 
 def element_attributes(text: Column, name: str) -> Column:
-    """The map of attributes if ``text`` is one well-formed element called ``name``, and otherwise null."""
+    """The map of attributes if ``text`` is one well-formed element called ``name``, and otherwise null.
+
+    An element written the usual way, with double quotes, single spaces and common references, takes a short cut.
+    """
+    is_usual = text.rlike(rf"\A *+<\Q{name}\E(?: [A-Za-z]\w*+={_USUAL_VALUE})++ ?/>\z")
+    is_legal = ~text.contains("\ufffe") & ~text.contains("\uffff")
+    found = F.when(is_usual & is_legal, _usual_attributes(text, name)).otherwise(_any_attributes(text, name))
+
+    def checked_map(names_and_values: Column) -> Column:
+        names, values = names_and_values[0], names_and_values[1]
+        is_sound = (F.size(F.array_distinct(names)) == F.size(names)) & (F.size(values) == F.size(names))
+        return F.when(is_sound, F.map_from_arrays(names, values))
+
+    return let(found, checked_map)
+
+
+def _usual_attributes(text: Column, name: str) -> Column:
+    """The lists of names and values, by replacing and splitting alone. No value can hold the control character."""
+    inner = F.replace(F.ltrim(text), F.lit(f"<{name} "))
+    marked = F.replace(F.replace(inner, F.lit('="'), F.lit("\x01")), F.lit('" '), F.lit('"'))
+    marked = F.replace(marked, F.lit('"'), F.lit("\x01"))
+    pieces = F.split(F.when(text.contains("&"), _without_entities(marked)).otherwise(marked), "\x01")
+
+    def alternate(items: Column) -> Column:
+        pairs = F.slice(items, 1, F.size(items) - 1)
+        return F.array(F.filter(pairs, lambda _, n: n % 2 == 0), F.filter(pairs, lambda _, n: n % 2 == 1))
+
+    return let(pieces, alternate)
+
+
+def _any_attributes(text: Column, name: str) -> Column:
+    """The lists of names and of their valid values, or null if the element is malformed."""
     start, end = rf"\A\s*+<\Q{name}\E{ATTRIBUTES}", rf"(?:{SPACE}++|{_COMMENT})*+\z"
     closer = rf"</\Q{name}\E{SPACE}*+>"
     content = F.regexp_extract(text, rf"(?s){start}>(.+){closer}{end}", 1)
     is_element = F.when(text.rlike(rf"{start}(?:/>|>{closer}){end}"), True).when(content != "", _is_content(content))
-
-    def checked_map(names: Column, values: Column) -> Column:
-        is_sound = (F.size(F.array_distinct(names)) == F.size(names)) & ~F.exists(values, lambda value: value.isNull())
-        return F.when(is_sound, F.map_from_arrays(names, values))
-
     # Within a value, XML reads every tab and line end as a space.
     spaced = F.regexp_replace(text, r"\r\n?|[\t\n]", " ")
     names = F.regexp_extract_all(text, F.lit(_NEXT_ATTRIBUTE), 1)
     values = F.transform(F.regexp_extract_all(spaced, F.lit(_NEXT_ATTRIBUTE), 2), _value)
-    return F.when(is_element, let(F.array(names, values), lambda both: checked_map(both[0], both[1])))
+    return F.when(is_element, F.array(names, F.array_compact(values)))
 
 
 def _is_content(content: Column) -> Column:
@@ -52,7 +79,7 @@ def _value(quoted: Column) -> Column:
     """A quoted value with its references decoded; null if one names a character that XML forbids."""
     raw = quoted.substr(F.lit(2), F.length(quoted) - 2)
     piece_by_piece = F.transform(
-        F.regexp_extract_all(raw, F.lit(r"&#\w++;|(?:[^&]++|&(?!#))++"), 0),
+        F.regexp_extract_all(raw, F.lit(r"(?:[^&]++|&(?!#)|(?<!\G)&#x[AD];)++|&#\w++;"), 0),
         lambda piece: F.when(piece.startswith("&#"), _character(piece)).otherwise(_without_entities(piece)),
     )
     joined = let(piece_by_piece, lambda all_: F.when(~F.exists(all_, F.isnull), F.array_join(all_, "")))

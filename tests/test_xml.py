@@ -57,6 +57,7 @@ def test_lines_are_numbered_through_split_files_in_order(spark, tmp_path, one_bl
 
 def test_elements_are_read_as_pythons_parser_reads_them(spark):
     values = ["x", "é😀", " ", "\t", "\r\n", ">", "'", " b='2'", "/>", "&amp;", "lt;", "&quot;", "&#38;", "&#x0000A;"]
+    values += ["=", "&#xA;", "#xA;", "&lt;", "\uffff"]
     values += ["&#xFEFF;", "&#x1F600;"] * 2 + ["<", "&", "&#0;", "&#xD800;", "&#99999999999;", "\x01"]
     endings = ["/>", " />", "></row >", "/><!-- a='1' -->", ">a &amp; <b c='1'/></row>"] * 2
     endings += [">", "><b></row>", ">&</row>", "></row><row></row>", "/>x", "c='1'/>"]
@@ -64,7 +65,8 @@ def test_elements_are_read_as_pythons_parser_reads_them(spark):
 
     def element():
         names = generator.choices(["a", "A", "é", "b.c-d", "Id", "_x"] * 3 + ["1"], k=generator.randrange(3))
-        pairs = (f' {name} = "{"".join(generator.choices(values, k=generator.randrange(4)))}"' for name in names)
+        equals = generator.choice(["=", "=", " = "])
+        pairs = (f' {name}{equals}"{"".join(generator.sample(values, generator.randrange(4)))}"' for name in names)
         return f"<row{''.join(pairs)}{generator.choice(endings)}"
 
     def parsed(text):
@@ -73,7 +75,7 @@ def test_elements_are_read_as_pythons_parser_reads_them(spark):
         except ElementTree.ParseError:
             return None
 
-    texts = [element() for _ in range(1500)]
+    texts = [element() for _ in range(5000)]
     found = evaluate(spark, lambda text: element_attributes(text, "row"), texts)
     assert [text for text, attributes in zip(texts, found) if attributes != parsed(text)] == []
 
