@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
 from askedbefore.llm.tasks import unused_name
-from askedbefore.operators.skew import lookup_join, top_per_group
+from askedbefore.operators.skew import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
+ITEMS_PER_PART = 3
 
 
 @dataclass(frozen=True)
@@ -64,60 +65,104 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    basket_size: int = 8,
+    max_tokens: int = 3,
 ) -> DataFrame:
-    """Mine rules "these ``tokens`` imply this ``verdict``" by FP-growth from rows of ``url`` and ``blocked``.
+    """Mine all rules "these ``tokens`` imply this ``verdict``" by FP-growth from rows of ``url`` and ``blocked``.
 
-    A rule must be right for ``min_support`` of the distinct labelled URLs, for ``min_count`` of them, and for
-    ``min_confidence`` of those it fits. It is pruned if it does as well with a token less. FP-growth lists every
-    subset of a frequent basket, so a URL enters with the ``basket_size`` frequent tokens that tell most about the
-    label; matching uses all tokens. Rows with a null URL or label are ignored, and repeated rows count once.
+    A rule combines up to ``max_tokens`` tokens from anywhere in a URL. It must be right for ``min_support`` of the
+    distinct labelled URLs, for ``min_count`` of them, and for ``min_confidence`` of those it fits. It is pruned if it
+    does as well with a token less. Rows with a null URL or label are ignored, and repeated rows count once.
 
     Returns the rules with ``confidence``, ``support``, and the rarest of their tokens as ``index_token``.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens("url")))
-    total, blocked_share = examples.agg(F.count("*"), F.avg(F.col("blocked").cast("int"))).first()
+    total = examples.count()
     least = max(min_count, min_support * total)
 
     occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    surprise = F.abs(F.count_if("blocked") - F.count("*") * F.lit(blocked_share)) / F.sqrt(F.count("*"))
-    counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
-    frequent = materialize(counted.where(F.col("urls") >= least))
-    weighed = lookup_join(occurrences, frequent, "token", spread_by="url")
-    chosen = top_per_group(weighed, ["url", "blocked"], [F.desc("surprise"), "token"], basket_size)
-    label = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    baskets = chosen.groupBy("url", "blocked").agg(F.array_append(F.collect_list("token"), label).alias("items"))
-
-    # Half a row less guards against rounding; there may be fewer baskets than URLs, so counts are checked below.
-    growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(materialize(baskets.select("items")))
-    itemsets = growth.freqItemsets.where(F.col("freq") >= least).withColumn("items", F.array_sort("items"))
-    rules = _pruned(_class_rules(materialize(itemsets), total).where(F.col("confidence") >= min_confidence))
-    by_token = lookup_join(rules.withColumn("token", F.explode("tokens")), frequent, "token", spread_by="tokens")
-    rarest = F.min(F.struct("urls", "token"))["token"]
-    return materialize(by_token.groupBy(*rules.columns).agg(rarest.alias("index_token")))
-
-
-def _class_rules(itemsets: DataFrame, total: int) -> DataFrame:
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    with_verdict = itemsets.where(F.arrays_overlap("items", verdicts)).select(
-        F.array_except("items", verdicts).alias("tokens"),
-        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        F.col("freq").alias("right"),
-    )
-    return with_verdict.join(itemsets.withColumnRenamed("items", "tokens"), "tokens").select(
-        "tokens",
+    frequent = materialize(_frequent_items(occurrences, least))
+    by_url = lookup_join(occurrences, frequent, "token", spread_by="url").groupBy("url", "blocked")
+    urls = materialize(by_url.agg(F.array_sort(F.collect_set("item")).alias("held")).drop("url"))
+    counted = _counted(_frequent_combinations(urls, least, max_tokens), urls).where(F.col("right") >= least)
+    rules = counted.select(
+        "items",
         "verdict",
-        (F.col("right") / F.col("freq")).alias("confidence"),
+        (F.col("right") / F.col("fitting")).alias("confidence"),
         (F.col("right") / max(total, 1)).alias("support"),
     )
+    confident = materialize(rules.where(F.col("confidence") >= min_confidence))
+    return materialize(_spelled_out(_pruned(confident), frequent, max_tokens))
+
+
+def _frequent_items(occurrences: DataFrame, least: float) -> DataFrame:
+    """Each frequent ``token`` with its ``item``. Items sort from the rarest to the commonest.
+
+    Tokens that occur in exactly the same URLs, like the words of a long fixed path, are one item. Any of them makes
+    the same rules, and no rule gains by a second one.
+    """
+    counted = occurrences.groupBy("token").agg(
+        F.count("*").alias("urls"), F.bit_xor(F.xxhash64("url", "blocked")).alias("fingerprint")
+    )
+    item = F.format_string("%015d:%x", "urls", "fingerprint")
+    return counted.where(F.col("urls") >= least).select("token", item.alias("item"))
+
+
+def _baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
+    """Baskets of a URL's items and its verdict, such that any ``max_tokens`` of its items share one.
+
+    FP-growth lists every subset of a frequent basket, so baskets must be short. The items are cut into parts, and
+    each choice of ``max_tokens`` parts is a basket. An ordinary URL has no more parts than that, and is one basket.
+    """
+    parts = F.greatest(F.ceil(F.size("held") / ITEMS_PER_PART).cast("int"), F.lit(max_tokens))
+    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
+    baskets = urls.select("held", F.lit(-1).alias("part"), F.array(verdict).alias("items"))
+    for still_wanted in range(max_tokens, 0, -1):
+        baskets = baskets.withColumn("part", F.explode(F.sequence(F.col("part") + 1, parts - still_wanted)))
+        chosen = F.slice("held", F.col("part") * ITEMS_PER_PART + 1, ITEMS_PER_PART)
+        baskets = baskets.withColumn("items", F.concat("items", chosen))
+    return baskets.select("items")
+
+
+def _frequent_combinations(urls: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """Sorted ``items`` that go with one verdict in ``least`` baskets, which includes all that do in so many URLs."""
+    baskets = materialize(_baskets(urls, max_tokens))
+    # Half a row less guards against rounding.
+    growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1))).fit(baskets)
+    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
+    found = growth.freqItemsets.where(F.arrays_overlap("items", verdicts) & F.size("items").between(2, max_tokens + 1))
+    return materialize(found.select(F.array_sort(F.array_except("items", verdicts)).alias("items")).distinct())
+
+
+def _counted(combinations: DataFrame, urls: DataFrame) -> DataFrame:
+    """For each combination and ``verdict``, the exact number of ``fitting`` URLs and of those it is ``right`` for."""
+    alike = urls.groupBy("held").agg(F.count_if(~F.col("blocked")).alias(ALLOW), F.count_if("blocked").alias(BLOCK))
+    index = combinations.withColumn("item", F.get("items", 0))
+    return (
+        lookup_join(alike.withColumn("item", F.explode("held")), index, "item", spread_by="held")
+        .where(F.size(F.array_except("items", "held")) == 0)
+        .groupBy("items")
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+        .withColumn("fitting", F.col(ALLOW) + F.col(BLOCK))
+        .unpivot(["items", "fitting"], [ALLOW, BLOCK], "verdict", "right")
+    )
 
 
 def _pruned(rules: DataFrame) -> DataFrame:
-    shortened = rules.withColumn("fewer", F.explode(F.transform("tokens", lambda each: F.array_remove("tokens", each))))
-    general = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("general"))
+    shortened = rules.withColumn("fewer", F.explode(F.transform("items", lambda each: F.array_remove("items", each))))
+    general = rules.select(F.col("items").alias("fewer"), "verdict", F.col("confidence").alias("general"))
     redundant = shortened.join(general, ["fewer", "verdict"]).where(F.col("general") >= F.col("confidence"))
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "anti")
+    return rules.join(redundant.select("items", "verdict"), ["items", "verdict"], "anti")
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """One rule for every way to put tokens in the place of a rule's ``items``."""
+    places = [f"token_{place}" for place in range(max_tokens)]
+    for place, name in enumerate(places):
+        tokens = frequent.withColumnRenamed("token", name)
+        rules = lookup_join(rules.withColumn("item", F.get("items", place)), tokens, "item", "left", spread_by="items")
+    tokens = F.array_sort(F.array_compact(F.array(*places))).alias("tokens")
+    return rules.select(tokens, "verdict", "confidence", "support", F.col(places[0]).alias("index_token"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Site rules, and rules mined from labelled URLs. All URLs are made up for the tests."""
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -36,20 +37,36 @@ def mined(spark):
     return mine_rules(labelled(spark, [*given, *given[:50], (None, True), ("http://unlabelled.test", None)]))
 
 
-def test_the_rules_are_those_that_counting_all_combinations_gives(mined):
+def plain_rules(given):
     fitting, right = Counter(), Counter()
-    for _, blocked, tokens in examples():
+    for _, blocked, tokens in given:
         for some in (some for size in (1, 2, 3) for some in combinations(tokens, size)):
             fitting[some] += 1
             right[some, "block" if blocked else "allow"] += 1
     sure = {rule: n / fitting[rule[0]] for rule, n in right.items() if n >= 5 and n / fitting[rule[0]] >= 0.8}
-    assert rows(mined, "tokens", "verdict", "confidence") == sorted(
+    return sorted(
         (list(tokens), verdict, confidence)
         for (tokens, verdict), confidence in sure.items()
         if all(sure.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
     )
 
 
+def test_the_rules_are_those_that_counting_all_combinations_gives(mined):
+    assert rows(mined, "tokens", "verdict", "confidence") == plain_rules(examples())
+
+
+def test_long_urls_lose_no_rule_and_are_counted_once(spark):
+    generator, given = random.Random(1), []
+    for n in range(80):
+        words = generator.sample(string.ascii_lowercase[:18], generator.randint(0, 16))
+        words += ["twin"] * ("a" in words)
+        blocked = {"a", "i", "r"} <= set(words) or generator.random() < 0.1
+        given.append((f"http://{n}/{'/'.join(words)}", blocked, sorted(f"path:{word}" for word in words)))
+    found = rows(mine_rules(labelled(spark, [example[:2] for example in given])), "tokens", "verdict", "confidence")
+    assert found == plain_rules(given)
+    assert (["path:i", "path:r", "path:twin"], "block", 1.0) in found
+
+
 def test_unseen_urls_are_judged_by_combinations(spark, mined, as_if_large):
     verdicts = {
         "https://my-CASINO.org/new": "block",
@@ -88,7 +105,8 @@ def test_hosts_paths_and_the_longest_site_rule(spark):
 def test_a_frequent_url_of_many_words_is_mined_in_bounded_time(spark):
     path = "/".join(chr(0x4E00 + n) for n in range(200))
     rules = mine_rules(labelled(spark, [(f"http://a.test/{path}/{n}", True) for n in range(20)]))
-    assert rows(rules, "verdict") == [("block",)] * 8
+    tokens = ["host:a", "host:test", *(f"path:{word}" for word in path.split("/"))]
+    assert rows(rules, "tokens", "verdict", "index_token") == [([token], "block", token) for token in tokens]
 
 
 def test_the_sample_pages(spark, data_dir):
