@@ -3,24 +3,28 @@
 A label's vectors are split around pivots, level by level, into cells that fit a task. Pairs of cells descend with
 them and are settled by their covering radii as early as possible: too far apart for any link, or so close that all
 their vectors are linked, which takes care of huge groups of copies by counting alone. Each remaining pair of cells is
-one dual cover-tree traversal, which reports link counts and a spanning forest, never the pairs.
+one dual cover-tree traversal, which reports link counts and a spanning forest, never the pairs. Neighbouring cells
+travel in blocks, so a cell is shuffled and its tree is built once per block that it meets, not once per cell.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize, spread, union_all
-from askedbefore.llm.arrays import mix
+from askedbefore.llm.arrays import mix, run_heads
 from askedbefore.llm.components import connected_components, spanning_links
 from askedbefore.llm.cover_tree import SLACK, CoverTree, chord, depth_for, similar_pairs
-from askedbefore.operators.skew import lookup_join, top_per_group
+from askedbefore.operators.skew import lookup_join, running_total, top_per_group
 
 THRESHOLD = 0.93
 CELL_VECTORS = 1536
+FULL_CELLS_PER_BLOCK = 4
 MAX_PIVOTS = 64
 
 POINTS = "cell long, vec_id long, vector array<double>"
@@ -36,7 +40,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, cell_s
     vectors under one id pool their links.
 
     Time follows the pairs of cells that cannot be settled, so it is quadratic in a label whose vectors are spread
-    evenly over many dimensions, as for any exact method. No task holds more than twice ``cell_size`` vectors.
+    evenly over many dimensions, as for any exact method. No task holds more than ten times ``cell_size`` vectors.
     """
     points = materialize(_unit_vectors(embeddings))
     cells = materialize(points.groupBy("cell").agg(F.count("*").alias("size")))
@@ -49,7 +53,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = THRESHOLD, cell_s
         pairs = descended.where(~F.col("all_linked")).select("one.cell", "other.cell").toDF("one", "other")
         unsettled = pairs.select(F.explode(F.array("one", "other")).alias("cell")).distinct()
         cells = materialize(cells.select("cell", "size").join(unsettled, "cell", "semi"))
-    found = materialize(union_all([*findings, _traversed(points, pairs, threshold)]))
+    tiled = materialize(_tiled(pairs, cells, FULL_CELLS_PER_BLOCK * cell_size))
+    found = materialize(union_all([*findings, _traversed(points, tiled, threshold)]))
 
     roots = connected_components(found.select("vec_id", "partner").distinct()).withColumnRenamed("node", "vec_id")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
@@ -160,26 +165,41 @@ def _counted(points: DataFrame, linked: DataFrame) -> DataFrame:
     return members.select("vec_id", "n_links", "partner").union(bridges)
 
 
+def _tiled(pairs: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:
+    """Add to pairs of cells their tile: the ``low`` and the ``high`` one of their two blocks.
+
+    Cells that have the same smallest partner lie close together, and fill blocks of about ``block_size`` vectors.
+    """
+    partners = _both_ways(pairs, F.col("one") == F.col("other")).groupBy(F.col("one").alias("cell"))
+    anchored = cells.join(partners.agg(F.min("other").alias("anchor")), "cell")
+    filled = running_total(anchored, "filled", F.col("size"), ["anchor"], F.shiftright("cell", 56), ["cell"], cells)
+    block = F.xxhash64("anchor", F.floor((F.col("filled") - F.col("size")) / block_size))
+    for side in ("one", "other"):
+        pairs = pairs.join(filled.select(F.col("cell").alias(side), block.alias(f"{side}_block")), side)
+    blocks = ("one_block", "other_block")
+    return pairs.select("one", "other", F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
+
+
 def _traversed(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The findings for pairs of small cells, from a cover tree over each."""
+    """The findings for the :func:`_tiled` pairs of small cells, from a cover tree over each cell."""
     depth = depth_for(threshold)
 
-    def traverse(tile: pa.Table) -> pa.Table:
+    def traverse(tile: pa.Table, cell_pairs: pa.Table) -> pa.Table:
         tile = tile.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
         ids, cell, vectors = tile["vec_id"].to_numpy(), tile["cell"].to_numpy(), _matrix(tile)
-        second = int(np.argmax(cell == cell[-1]))
-        other = CoverTree(vectors[second:], depth)
-        left, right = similar_pairs(CoverTree(vectors[:second], depth) if second else other, other, threshold)
-        right += second
-        is_link = (left < right) & (ids[left] != ids[right])
-        left, right = left[is_link], right[is_link]
-        n_links, partners = np.bincount(np.concatenate([left, right]), minlength=len(ids)), ids.copy()
-        nodes, roots = spanning_links(left, right, len(ids))
-        partners[nodes] = ids[roots]
+        bounds = [*np.flatnonzero(run_heads(cell)), len(ids)]
+        trees = {cell[start]: (start, CoverTree(vectors[start:end], depth)) for start, end in pairwise(bounds)}
+        n_links, forest = np.zeros(len(ids), np.int64), np.empty((2, 0), np.int64)
+        for pair in cell_pairs.select(["one", "other"]).to_pylist():
+            (start, tree), (other_start, other_tree) = (trees[each] for each in sorted(pair.values()))
+            links = np.stack(similar_pairs(tree, other_tree, threshold)) + [[start], [other_start]]
+            links = links[:, (links[0] < links[1]) & (ids[links[0]] != ids[links[1]])]
+            n_links += np.bincount(links.ravel(), minlength=len(ids))
+            forest = np.stack(spanning_links(*np.hstack([forest, links]), len(ids)))
+        partners = ids.copy()
+        partners[forest[0]] = ids[forest[1]]
         return pa.table({"vec_id": ids, "n_links": n_links, "partner": partners}).filter(n_links > 0)
 
-    visits = _both_ways(pairs, F.col("one") == F.col("other")).select(
-        F.col("one").alias("cell"), F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
-    )
-    tiles = points.select("cell", "vec_id", "vector").join(visits, "cell")
-    return spread(tiles, "low", "high").groupBy("low", "high").applyInArrow(traverse, FINDINGS)
+    visits = pairs.select("low", "high", F.explode(F.array("one", "other"))).distinct().toDF("row", "column", "cell")
+    tiles = spread(points.select("cell", "vec_id", "vector").join(visits, "cell"), "row", "column")
+    return tiles.groupBy("row", "column").cogroup(pairs.groupBy("low", "high")).applyInArrow(traverse, FINDINGS)

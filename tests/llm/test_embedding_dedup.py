@@ -1,6 +1,6 @@
 """Cover trees and the groups that they find, against the full matrix of cosines."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from unittest import mock
 
@@ -96,6 +96,19 @@ def test_a_large_group_of_copies_is_counted_without_comparing_vectors(spark):
     assert traverse.call_args.args[1].count() == 0
 
 
+def test_cells_that_cannot_be_pruned_share_tiles_of_bounded_size(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 64))
+    given = [(n, vector.tolist(), 0) for n, vector in enumerate([*vectors, *(vectors[:200] + 0.3 * vectors[200:400])])]
+    with mock.patch.object(embedding_dedup, "_traversed", wraps=embedding_dedup._traversed) as traverse:
+        assert rows(embedding_groups(embeddings(spark, given), cell_size=80)) == plain_groups(given)
+    points, pairs, _ = traverse.call_args.args
+    sizes, tiles = Counter(cell for cell, in rows(points, "cell")), defaultdict(set)
+    for one, other, *tile in rows(pairs):
+        tiles[tuple(tile)] |= {one, other}
+    loads = [sum(sizes[cell] for cell in cells) for cells in tiles.values()]
+    assert len(sizes) >= 20 and sum(loads) == 3 * len(given) and max(loads) < len(given)
+
+
 def test_no_vectors(spark):
     assert rows(embedding_groups(embeddings(spark, []))) == []
 
