@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize
+from askedbefore.execution import materialize, release
+from askedbefore.functions.arrays import let
 from askedbefore.llm.arrays import distinct, expand, run_heads
 from askedbefore.llm.fm_index import FMIndex
 from askedbefore.llm.tasks import lists_of, on_all_cores, over_texts, per_worker, struct_of, unused_name, utf8
@@ -45,9 +46,11 @@ def find_contamination(
     """
     spark, found, newly_found = docs.sparkSession, unused_name(), unused_name()
     blocks = _benchmark_blocks(benchmark, block_bytes)
-    searched = on_all_cores(docs).withColumn(found, _search(spark, next(blocks), window))
+    stored = searched = on_all_cores(docs).withColumn(found, _search(spark, next(blocks), window))
     for block in blocks:
-        searched = materialize(searched).withColumn(newly_found, _search(spark, block, window))
+        earlier, stored = stored, materialize(searched)
+        release(earlier)
+        searched = stored.withColumn(newly_found, _search(spark, block, window))
         searched = searched.withColumn(found, _combined(F.col(found), F.col(newly_found))).drop(newly_found)
     columns = {name: F.col(found)[name] for name in ("n_words", "spans", "item_ids")}
     n_hit = F.aggregate(columns["spans"], F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word)
@@ -59,8 +62,11 @@ def without_spans(text: Column | str = "text", spans: Column | str = "spans") ->
     data = utf8(text)
     starts = F.array_prepend(F.transform(spans, lambda span: span.end_byte), F.lit(0).cast("long"))
     ends = F.array_append(F.transform(spans, lambda span: span.start_byte), F.length(data).cast("long"))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.when(F.isnotnull(text), F.array_join(kept, ""))
+
+    def kept(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return F.when(F.isnotnull(text), F.array_join(let(data, kept), ""))
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -78,18 +84,26 @@ def _search(spark: SparkSession, items: Sequence[tuple[str | None, bytes]], wind
 
 
 def _combined(earlier: Column, later: Column) -> Column:
-    """The findings of two blocks of the benchmark as one."""
-
-    def absorb(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = span.withField("first_word", last.first_word).withField("start_byte", last.start_byte)
-        return (
-            F.when(span.end_word <= last.end_word, merged)
-            .when(span.first_word <= last.end_word, F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer))
-            .otherwise(F.array_append(merged, span))
+    """The findings of two blocks of the benchmark as one.
+
+    With starts and ends each in ascending order, a gap lies wherever an end comes before the next start.
+    """
+
+    def merged(orders: Column) -> Column:
+        by_start, by_end = orders[0], orders[1]
+
+        def follows_gap(n: Column) -> Column:
+            return F.coalesce(F.get(by_end, n - 1).end_word < F.get(by_start, n).first_word, F.lit(True))
+
+        return F.zip_with(
+            F.filter(by_start, lambda _, n: follows_gap(n)),
+            F.filter(by_end, lambda _, n: follows_gap(n + 1)),
+            lambda first, last: first.withField("end_word", last.end_word).withField("end_byte", last.end_byte),
         )
 
-    spans = F.aggregate(F.array_sort(F.concat(earlier.spans, later.spans)), F.array().cast(SPANS), absorb)
+    both = F.concat(earlier.spans, later.spans)
+    ordered_by_end = F.array_sort(both, lambda one, other: F.signum(one.end_word - other.end_word).cast("int"))
+    spans = let(F.array(F.array_sort(both), ordered_by_end), merged)
     item_ids = F.array_sort(F.array_union(earlier.item_ids, later.item_ids))
     return earlier.withField("spans", spans).withField("item_ids", item_ids)
 

@@ -78,6 +78,13 @@ def test_spans_are_cut_out_and_the_rest_stays(spark):
     assert rows(cleaned) == [(0, ": ça va, ! Ünd "), (1, "clean é"), (2, None)]
 
 
+def test_a_long_text_with_very_many_spans_from_several_blocks(spark):
+    docs = documents(spark, [(1, "one two three, stays " * 50_000)])
+    items = benchmark(spark, enumerate(["one two", "two", "three", "two three"]))
+    found = find_contamination(docs, items, block_bytes=10).select("n_hit", without_spans(), "item_ids")
+    assert rows(found) == [(150_000, ", stays " * 50_000, ["0", "1", "2", "3"])]
+
+
 def test_empty_tables(spark):
     assert rows(find_contamination(documents(spark, []), benchmark(spark, ITEMS))) == []
     found = find_contamination(documents(spark, [(1, "two words")]), benchmark(spark, []))
