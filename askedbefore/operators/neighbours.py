@@ -1,30 +1,41 @@
 """Searching all originals for the ones closest to each new question, by TF-IDF cosine.
 
-Comparing every question with every original that shares a word would be quadratic, because common words are
-shared by almost all. The search prunes with a bound instead. Order each vector's terms from rare to common,
-and call the length of what remains from a term on that term's *reach*. At the rarest term that two unit vectors
-share, their cosine is at most the product of their reaches. A pair therefore has to be looked at only through
-terms where that product clears the bar, and common terms rarely do. This is the L2 prefix bound of Anastasiu
-and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds", ICDE 2014.
-
-A first, cheap pass over the strongest originals of each term raises every question's bar to what it has
-already found. The second pass finds all that can beat the bar, so no original is ruled out by a count.
+Common words are shared by almost all texts, so the search prunes with a bound. Order each vector's terms from rare
+to common, and call the length of what remains from a term on that term's *reach*. What two unit vectors gain from
+a shared term and all commoner ones is at most the product of their reaches there. A pair therefore has to be looked
+at only through terms where that product is large, and common terms rarely are. This is the L2 prefix bound of
+Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search with Prefix L-2 Norm Bounds", ICDE 2014.
+
+Questions and originals meet in tiles, and only each question's best few leave a tile. There, a first, cheap pass
+over the strongest originals of each term raises every question's bar to what it has already found. The second
+pass finds all that can beat the bar, so no original is ruled out by a count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import materialize, spread
+from askedbefore.execution import materialize
+from askedbefore.functions.batches import cuts, find, flat_entries, ranges
 from askedbefore.functions.text import inverse_document_frequency
-from askedbefore.operators.skew import grid_join, lookup_join, top_per_group
-from askedbefore.operators.vocabulary import term_counts, term_totals
+from askedbefore.operators.skew import lookup_join, top_per_group
+from askedbefore.operators.tiles import map_tiles
+from askedbefore.operators.vocabulary import term_totals, unit_vectors
 
 FIRST_PASS_POSTINGS = 8
-# Postings are joined by band of reach, so a question meets only those that could clear its bar.
-REACH_BANDS = 10
-ROUNDING_SLACK = 1e-9
+# A term's postings are ordered by band of reach, so a question meets only those that matter for its bar.
+REACH_BANDS = 256
+# Terms that together add less than this share of the bar are left out until a pair is compared in full.
+SKIPPED_SHARE = 0.4
+ROUNDING_SLACK = 1e-6
+QUESTIONS_PER_BATCH = 4096
+POSTINGS_PER_BATCH = 100_000
+PRODUCT_BITS = 20
 
 QUESTION_KEY = ["id", "tag"]
 
@@ -42,76 +53,139 @@ def similar_originals(
     vectors = _vectors(materialize(originals.unionByName(questions, allowMissingColumns=True)))
     asked = vectors.where(F.col("answer_id").isNull()).drop("answer_id")
     known = vectors.where(F.col("answer_id").isNotNull()).withColumnRenamed("id", "original_id")
-    postings = known.select("tag", "original_id", F.inline("entries").alias("term", "known_weight", "known_reach"))
+
+    def search(rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = range(0, len(rows), QUESTIONS_PER_BATCH)
+        searches = [_Search(rows.slice(at, QUESTIONS_PER_BATCH), max(k, 1), min_cosine, accuracy) for at in starts]
+        for postings in map(_Postings, blocks):
+            for each in searches:
+                each.visit(postings, first_pass_postings)
+        return (each.matches() for each in searches)
 
     def best(pairs: DataFrame) -> DataFrame:
-        close = _with_cosine(materialize(pairs), asked, known, min_cosine)
-        return top_per_group(close, QUESTION_KEY, [F.desc("cosine"), "original_id"], k)
+        return top_per_group(pairs, QUESTION_KEY, [F.desc("cosine"), "original_id"], k).drop("place")
 
-    strongest = top_per_group(postings, ["term", "tag"], [F.desc("known_weight"), "original_id"], FIRST_PASS_POSTINGS)
-    found = materialize(best(_candidates(asked.withColumn("bar", F.lit(min_cosine)), strongest, min_cosine)))
-    bars = found.where(F.col("place") == k).select(*QUESTION_KEY, (F.col("cosine") / accuracy).alias("bar"))
-    raised = asked.join(bars, QUESTION_KEY, "left").fillna(min_cosine, "bar")
-    pairs = _candidates(raised, postings, min_cosine).unionByName(found.select(*QUESTION_KEY, "original_id"))
-    return best(pairs.distinct()).drop("place")
+    first_pass_postings, schema = FIRST_PASS_POSTINGS, "id bigint, tag string, original_id bigint, cosine double"
+    found = best(map_tiles(asked, known.drop("answer_id"), "original_id", search, schema))
+    return best(_with_cosine(materialize(found.drop("cosine").distinct()), asked, known, min_cosine))
 
 
 def _vectors(documents: DataFrame) -> DataFrame:
-    """Each non-zero unit vector as ``entries`` of hashed ``term``, ``weight`` and ``reach``.
-
-    Originals are the documents with an ``answer_id``; they alone decide the IDF.
-    """
+    """Each non-zero unit vector. Originals are the documents with an ``answer_id``; they alone decide the IDF."""
     originals = documents.where(F.col("answer_id").isNotNull())
     per_tag = originals.groupBy("tag").agg(F.count("*").alias("originals"))
-    idf = materialize(
+    idf = (
         term_totals(originals, "tag")
         .join(F.broadcast(per_tag), "tag")
-        .select("tag", "term", inverse_document_frequency(F.col("originals"), F.col("df")).alias("idf"))
-        .where(F.col("idf") > 0)
-    )
-    key = [*QUESTION_KEY, "answer_id"]
-    raw = F.col("tf") * F.col("idf")
-    common_first = Window.partitionBy(*key).orderBy("idf", "term")
-    whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    length = F.sqrt(F.sum(raw * raw).over(whole))
-    entry = F.struct(
-        F.xxhash64("term").alias("term"),
-        (raw / length).alias("weight"),
-        (F.sqrt(F.sum(raw * raw).over(common_first)) / length).alias("reach"),
-    )
-    weighted = lookup_join(term_counts(spread(documents, "id"), *key), idf, ["tag", "term"], spread_by="id")
-    entries = weighted.select(*key, entry.alias("entry"))
-    return materialize(entries.groupBy(*key).agg(F.collect_list("entry").alias("entries")))
-
-
-def _candidates(asked: DataFrame, postings: DataFrame, min_cosine: float) -> DataFrame:
-    """The distinct pairs whose cosine could reach the question's ``bar``.
-
-    Reach only falls from term to term, so a pair meets in all its shared terms up to some last one. Their products
-    are summed, and what follows the last is bounded, before any vector is fetched.
-    """
-    bar, weight, reach = F.col("bar") - ROUNDING_SLACK, F.col("weight"), F.col("reach")
-    known_weight, known_reach = F.col("known_weight"), F.col("known_reach")
-    reaching = postings.where(known_reach >= min_cosine - ROUNDING_SLACK)
-    banded = materialize(reaching.withColumn("band", _band(known_reach)))
-    probes = (
-        asked.select(*QUESTION_KEY, "bar", F.inline("entries"))
-        .where(reach >= bar)
-        .withColumn("band", F.explode(F.sequence(_band(bar / reach), F.lit(REACH_BANDS - 1))))
+        .select("tag", "term", inverse_document_frequency(F.col("originals"), F.col("df")).alias("idf"), "df")
     )
-    at_most = F.sum(weight * known_weight) + F.min(_after(weight, reach) * _after(known_weight, known_reach))
-    matched = grid_join(probes, banded, ["term", "tag", "band"], "id", "original_id")
-    bounded = matched.groupBy(*QUESTION_KEY, "original_id", "bar").agg(at_most.alias("at_most"))
-    return bounded.where(F.col("at_most") >= bar).select(*QUESTION_KEY, "original_id")
-
-
-def _band(reach: Column) -> Column:
-    return F.least(F.floor(reach * REACH_BANDS).cast("int"), F.lit(REACH_BANDS - 1))
-
-
-def _after(weight: Column, reach: Column) -> Column:
-    """The length of the part of a vector that is more common than this term."""
-    return F.sqrt(F.greatest(reach * reach - weight * weight, F.lit(0.0)))
+    return materialize(unit_vectors(documents, [*QUESTION_KEY, "answer_id"], idf))
+
+
+def _reaches(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Every entry's reach, rounded up. Each earlier unit vector adds 1 to the running sum of squares."""
+    squares = weights * weights
+    squares[np.flatnonzero(np.diff(rows)) + 1] -= 1
+    return np.sqrt(np.cumsum(squares) + ROUNDING_SLACK)
+
+
+class _Postings:
+    """A block of originals, with its entries both by original and by term and falling reach."""
+
+    def __init__(self, originals: pa.RecordBatch):
+        rows, terms, self.weights = flat_entries(originals["entries"])
+        self.ids, self.sizes = originals["original_id"].to_numpy(), np.bincount(rows)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.vocabulary, self.terms = np.unique(terms, return_inverse=True)
+        keys = self._key(self.terms, _reaches(rows, self.weights))
+        order = np.argsort(keys, kind="stable")
+        self._keys, self.holders, self.held_weights = keys[order], rows[order], self.weights[order]
+        self._firsts = np.searchsorted(self._keys, np.arange(len(self.vocabulary)) * REACH_BANDS)
+
+    @staticmethod
+    def _key(terms: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        return (terms + 1) * REACH_BANDS - 1 - np.clip(reaches * REACH_BANDS, 0, REACH_BANDS - 1).astype(np.int64)
+
+    def reaching(self, terms: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the number of each term's postings that may have the given reach or more."""
+        starts, ends = self._firsts[terms], np.searchsorted(self._keys, self._key(terms, reaches), "right")
+        return starts, np.where(reaches <= 1, ends - starts, 0)
+
+
+class _Search:
+    """The best ``k`` originals that a batch of questions has met so far; a free place has cosine 0."""
+
+    def __init__(self, questions: pa.RecordBatch, k: int, min_cosine: float, accuracy: float):
+        self._questions, self._min_cosine, self._accuracy = questions, min_cosine * (1 - ROUNDING_SLACK), accuracy
+        self._ids, self._cosines = np.zeros((len(questions), k), np.int64), np.zeros((len(questions), k))
+
+    def visit(self, postings: _Postings, first_pass_postings: int) -> None:
+        """Take in every original of a block that could beat a question's bar."""
+        rows, terms, weights = flat_entries(self._questions["entries"])
+        shared, terms = find(postings.vocabulary, terms)
+        rows, weights, reaches = rows[shared], weights[shared], _reaches(rows, weights)[shared]
+        for most in (first_pass_postings, len(postings.ids)):
+            bars = np.maximum(self._cosines[:, -1] / self._accuracy, self._min_cosine)
+            starts, counts = postings.reaching(terms, SKIPPED_SHARE * bars[rows] / reaches)
+            counts = np.where(bars[rows] <= 1, np.minimum(counts, most), 0)
+            for batch in cuts(np.bincount(rows, counts), POSTINGS_PER_BATCH):
+                part = slice(*np.searchsorted(rows, [batch.start, batch.stop]))
+                asking, held, sums = _partial_cosines(rows[part], weights[part], starts[part], counts[part], postings)
+                hopeful = sums >= (1 - SKIPPED_SHARE) * bars[asking]
+                asking, held = asking[hopeful], held[hopeful]
+                cosines = _cosines(rows[part], terms[part], weights[part], asking, held, postings)
+                self._keep(asking, postings.ids[held], cosines)
+
+    def _keep(self, rows: np.ndarray, ids: np.ndarray, cosines: np.ndarray) -> None:
+        new = np.flatnonzero(cosines >= np.maximum(self._cosines[rows, -1], self._min_cosine))
+        new = new[~((self._ids[rows[new]] == ids[new, None]) & (self._cosines[rows[new]] > 0)).any(axis=1)]
+        changed, k = np.unique(rows[new]), self._ids.shape[1]
+        rows = np.append(np.repeat(changed, k), rows[new])
+        ids, cosines = np.append(self._ids[changed], ids[new]), np.append(self._cosines[changed], cosines[new])
+        order = np.lexsort((ids, -cosines, rows))
+        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        self._ids[changed], self._cosines[changed] = ids[best], cosines[best]
+
+    def matches(self) -> pa.RecordBatch:
+        """``id, tag, original_id, cosine`` for every place that is taken."""
+        taken = np.nonzero(self._cosines)
+        keys = self._questions.select(QUESTION_KEY).take(taken[0])
+        columns = [keys["id"].cast(pa.int64()), keys["tag"], self._ids[taken], self._cosines[taken]]
+        return pa.record_batch(columns, [*QUESTION_KEY, "original_id", "cosine"])
+
+
+def _partial_cosines(
+    rows: np.ndarray, weights: np.ndarray, starts: np.ndarray, counts: np.ndarray, postings: _Postings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The questions and originals that meet in the given postings, and the sum of their products there, rounded up."""
+    met, unit = ranges(starts, counts), 2 ** (PRODUCT_BITS - 1)
+    # With each product in the low bits of its pair's number, one plain sort groups them.
+    packed = (np.repeat(rows << 31, counts) | postings.holders[met]) << PRODUCT_BITS
+    packed |= (np.repeat(weights * unit, counts) * postings.held_weights[met]).astype(np.int64) + 1
+    packed.sort()
+    pairs = packed >> PRODUCT_BITS
+    lasts = np.flatnonzero(np.diff(pairs, append=-1) != 0)
+    sums = np.diff(np.cumsum(packed & (2 * unit - 1))[lasts], prepend=0)
+    pairs = pairs[lasts]
+    return pairs >> 31, pairs & (2**31 - 1), sums / unit
+
+
+def _cosines(
+    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, asking: np.ndarray, held: np.ndarray, postings: _Postings
+) -> np.ndarray:
+    """The cosine of each question in ``asking`` with its original in ``held``, from the questions' entries."""
+    keys, cosines = rows * len(postings.vocabulary) + terms, np.zeros(len(held))
+    order, is_asked = np.argsort(keys), np.zeros(len(postings.vocabulary), bool)
+    is_asked[terms] = True
+    for part in cuts(postings.sizes[held], POSTINGS_PER_BATCH):
+        sizes = postings.sizes[held[part]]
+        entries, pairs = ranges(postings.starts[held[part]], sizes), np.repeat(np.arange(len(sizes)), sizes)
+        likely = np.flatnonzero(is_asked[postings.terms[entries]])
+        entries, pairs = entries[likely], pairs[likely]
+        shared, places = find(keys[order], asking[part][pairs] * len(is_asked) + postings.terms[entries])
+        products = postings.weights[entries[shared]] * weights[order[places]]
+        cosines[part] = np.bincount(pairs[shared], products, len(sizes))
+    return cosines
 
 
 def _with_cosine(pairs: DataFrame, asked: DataFrame, known: DataFrame, min_cosine: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's and with expected rows."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -96,6 +97,25 @@ def physical_plan(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def moved_records(spark, job):
+    """What ``job`` returns, and the number of rows that its tasks shuffle or write."""
+
+    def total():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+        attempts = map(context.statusStore().lastStageAttempt, stages)
+        return sum(each.shuffleWriteRecords() + each.outputRecords() for each in attempts)
+
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return job(), total()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """``expression`` applied to a column of ``values``, in their order."""
     df = literal_rows(spark, enumerate(values), f"n int, value {data_type}")
