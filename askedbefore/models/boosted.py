@@ -2,51 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askedbefore.execution import concurrently, materialize, spread, union_all
+from askedbefore.execution import concurrently, materialize
 from askedbefore.functions.ranking import positive_probability
 from askedbefore.operators.classes import classes_per_tag
-from askedbefore.operators.ranking import merge_class_scores
-from askedbefore.operators.similarity import ROW_KEY, Centroids, overlap_scores
-from askedbefore.operators.skew import lookup_join
+from askedbefore.operators.similarity import Centroids, TermMatrix, centroid_cosines
 from askedbefore.operators.splitting import ModelSets
+from askedbefore.operators.standings import ROW_KEY, own_cells, row_batches, top_classes, true_ranks
+from askedbefore.operators.tiles import map_tiles
 
 FEATURES = ["cosine", "behind_best", "overlap", "popularity"]
 CELL_KEY = ["tag", *FEATURES]
 # Trees only ever compare a feature with a few thresholds, so similarities are kept to this many steps.
 SIMILARITY_STEPS = 50
+# The number of values that each feature can take; popularity is the binary logarithm of a label.
+CELL_SHAPE = (SIMILARITY_STEPS + 1, SIMILARITY_STEPS + 1, SIMILARITY_STEPS + 1, 32)
 
 
-def boosted_scores(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int = 42) -> DataFrame:
-    """Fit each tag's scorer on the training rows of ``sets``, and give every test row its ``scores``.
+def boosted_ranks(sets: ModelSets, trees: int = 10, depth: int = 4, seed: int = 42) -> DataFrame:
+    """Fit each tag's scorer on the training rows of ``sets``, and give every test row its ``true_rank``.
 
-    Every training row is a candidate for every class of its tag; none is sampled away. Candidates with equal
-    features form one *cell*, so the trees are grown on, and applied to, a table whose size the features bound.
+    Every row is a candidate for every class of its tag; none is sampled away. Candidates with equal features
+    form one *cell*, so the trees are grown on, and applied to, a table whose size the features bound. Candidates
+    are counted and ranked in the task that works out their features, and are never stored.
     """
-    keys = [*ROW_KEY, "split"]
-    cosines = Centroids.fit(sets).leave_one_out_scores().withColumnRenamed("scores", "cosines")
-    overlaps = overlap_scores(sets.rows.select(*keys, "terms"), sets).withColumnRenamed("scores", "overlaps")
-    similarities = materialize(cosines.join(overlaps, keys))
-    trains, is_own = F.col("split") == "train", F.col("class_label") == F.col("label")
-    counts = F.count_if(trains & is_own).alias("relevant"), F.count_if(trains & ~is_own).alias("irrelevant")
-    cells = materialize(_candidates(similarities, keys).groupBy(*CELL_KEY).agg(*counts))
-
+    spark, (rows, classes) = sets.rows.sparkSession, _candidate_sides(sets)
+    schema = ", ".join(["tag string", *(f"{name} bigint" for name in [*FEATURES, "relevant", "irrelevant"])])
+    counts = F.sum("relevant").alias("relevant"), F.sum("irrelevant").alias("irrelevant")
+    cells = materialize(map_tiles(rows, classes, "label", _count_cells, schema).groupBy(*CELL_KEY).agg(*counts))
     sizes = classes_per_tag(sets.classes)
-    contested = [tag for tag, size in sizes.items() if size > 1]
 
-    def score(tag: str) -> DataFrame:
+    def score(tag: str) -> tuple[np.ndarray, np.ndarray]:
         booster = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
-        return _fit_and_score(booster, cells.where(F.col("tag") == tag), sizes[tag])
+        own = cells.where(F.col("tag") == tag)
+        scored = _fit_and_score(booster, own, sizes[tag]) if sizes[tag] > 1 else own.withColumn("score", F.lit(1.0))
+        *features, scores = (column.to_numpy() for column in scored.select(*FEATURES, "score").toArrow().columns)
+        return np.ravel_multi_index(features, CELL_SHAPE, order="F"), scores
+
+    cell_scores = spark.sparkContext.broadcast(dict(zip(sizes, concurrently(spark, score, sizes))))
+
+    def scorer(block: pa.RecordBatch) -> Callable[[pa.RecordBatch], list[np.ndarray]]:
+        by_cell, cells_of = np.bincount(*cell_scores.value[block["tag"][0].as_py()]), _cell_numbers(block)
+        return lambda batch: [by_cell.take(cells_of(batch), mode="clip")]
 
-    certain = cells.where(~F.col("tag").isin(contested)).select(*CELL_KEY, F.lit(1.0).alias("score"))
-    cell_scores = materialize(union_all([certain, *concurrently(cells.sparkSession, score, contested)]))
-    held_out = _candidates(spread(similarities.where(~trains), *ROW_KEY), keys)
-    scores = lookup_join(held_out, cell_scores, CELL_KEY, spread_by="id")
-    return merge_class_scores(sets.test.select(ROW_KEY), scores, ROW_KEY, sets.classes)
+    return true_ranks(rows.where(~F.col("trains")), classes, scorer).drop("method")
 
 
 def _fit_and_score(booster: GBTClassifier, cells: DataFrame, num_classes: int) -> DataFrame:
@@ -58,20 +65,52 @@ def _fit_and_score(booster: GBTClassifier, cells: DataFrame, num_classes: int) -
     return scored.select(*CELL_KEY, positive_probability(F.col("probability")).alias("score"))
 
 
-def _candidates(similarities: DataFrame, keys: list[str]) -> DataFrame:
-    """One row of :data:`FEATURES` for each entry of a row's lists of similarities."""
+def _candidate_sides(sets: ModelSets) -> tuple[DataFrame, DataFrame]:
+    """Rows with their vector, hashed ``words`` and best cosine; classes with their centroid and original's words."""
+    centroids, words = Centroids.fit(sets), F.transform(F.array_distinct("terms"), lambda term: F.xxhash64(term))
+    worded = sets.rows.select(*ROW_KEY, "kind", F.coalesce(words, F.array()).alias("words"))
+    vectors = centroids.rows.select(*ROW_KEY, "trains", "entries")
+    best = top_classes(vectors, centroids.classes, centroid_cosines).select(*ROW_KEY, "top_score")
+    originals = worded.where(F.col("kind") == "original").groupBy("tag", "label")
+    originals = originals.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    classes = centroids.classes.join(originals, ["tag", "label"], "left")
+    return (
+        materialize(vectors.join(best, ROW_KEY).join(worded.drop("kind"), ROW_KEY)),
+        materialize(classes.withColumn("words", F.coalesce("words", F.array()))),
+    )
 
-    def steps(similarity: Column) -> Column:
-        return F.ceil(similarity * SIMILARITY_STEPS - 1e-9)
 
-    entries = similarities.withColumn("best", F.array_max("cosines")).select(
-        *keys, "best", F.posexplode(F.arrays_zip("cosines", "overlaps")).alias("class_label", "entry")
-    )
-    return entries.select(
-        *keys,
-        "class_label",
-        steps(F.col("entry.cosines")).alias("cosine"),
-        steps(F.col("best") - F.col("entry.cosines")).alias("behind_best"),
-        steps(F.col("entry.overlaps")).alias("overlap"),
-        F.floor(F.log2(F.col("class_label") + 1)).alias("popularity"),
-    )
+def _cell_numbers(block: pa.RecordBatch) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """Gives a batch of rows the cell of each candidate in ``block``: its features as one number, the first lowest."""
+    cosines_of, originals = centroid_cosines(block), TermMatrix(block["words"])
+    sizes, popularity = block["words"].value_lengths().to_numpy(), np.floor(np.log2(block["label"].to_numpy() + 1.0))
+
+    def number(rows: pa.RecordBatch) -> np.ndarray:
+        (cosines,), shared = cosines_of(rows), originals.products(rows["words"])
+        overlaps = shared / np.maximum(rows["words"].value_lengths().to_numpy()[:, None] + sizes - shared, 1)
+        cells = popularity
+        for similarity in (overlaps, rows["top_score"].to_numpy()[:, None] - cosines, cosines):
+            similarity *= SIMILARITY_STEPS
+            similarity -= 1e-9
+            np.ceil(similarity, out=similarity)
+            cells = np.add(similarity, cells * (SIMILARITY_STEPS + 1), out=similarity)
+        return cells.astype(np.int64)
+
+    return number
+
+
+def _count_cells(rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every cell that a tile's candidates fall in, with its number of relevant and irrelevant training candidates."""
+    trained, relevant, is_used = (np.zeros(np.prod(CELL_SHAPE), kind) for kind in (np.int64, np.int64, bool))
+    for block in blocks:
+        cells_of = _cell_numbers(block)
+        for batch in row_batches(rows, block):
+            cells, trains = cells_of(batch), batch["trains"].to_numpy(zero_copy_only=False)
+            members, own = own_cells(batch, block)
+            np.add.at(trained, cells[trains].ravel(), 1)
+            np.add.at(relevant, cells[members, own][trains[members]], 1)
+            is_used[cells[~trains]] = True
+    used = np.flatnonzero(is_used | (trained > 0))
+    features = dict(zip(FEATURES, np.unravel_index(used, CELL_SHAPE, order="F")))
+    counts = {"relevant": relevant[used], "irrelevant": trained[used] - relevant[used]}
+    yield pa.record_batch({"tag": pa.repeat(rows["tag"][0], len(used))} | features | counts)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from askedbefore.functions.ranking import coarse, top_label
 from askedbefore.operators import ranking
 from askedbefore.operators.corpus import DEFAULT_TAGS, original_pairs
 from askedbefore.operators.neighbours import similar_originals
@@ -25,10 +23,6 @@ def _incoming_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_terms(questions, read_stop_words(spark, data_dir))
 
 
-def _own_score() -> Column:
-    return F.col("scores")[F.col("label")].alias("true_score")
-
-
 def merge_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out duplicate's word overlap with every class of its tag, as one list in label order."""
     sets = term_sets(spark, data_dir)
@@ -57,19 +51,14 @@ def baseline_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where closeness to each class's TF-IDF centroid ranks the right answer, and which answer comes first."""
     sets = term_sets(spark, data_dir).stored()
-    cosines = Centroids.fit(sets).scores(sets.test)
-    scored = cosines.select(*ROW_KEY, _own_score(), coarse(F.col("scores")).alias("scores"))
-    ranked = ranking.with_true_rank(scored).select(
-        "tag", "id", "answer_id", "true_score", "true_rank", top_label(F.col("scores")).alias("top_label")
-    )
+    ranked = Centroids.fit(sets).ranks().select("tag", "id", "answer_id", "true_score", "true_rank", "top_label")
     return ranking.with_answer_id(ranked, sets.classes, "top_label", "top_answer_id")
 
 
 def suspect_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates that read much more like another class than their own, and so may be wrongly linked."""
     sets = term_sets(spark, data_dir).stored()
-    cosines = Centroids.fit(sets).leave_one_out_scores()
-    return ranking.misfits(cosines.where(F.col("kind") == "duplicate"), sets.classes)
+    return ranking.misfits(Centroids.fit(sets).leave_one_out_scores("duplicate"), sets.classes)
 
 
 def approx_similar_originals(spark: SparkSession, data_dir: str) -> DataFrame:
