@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import concurrently, literal_rows, materialize, union_all
@@ -32,8 +33,19 @@ def _fit_and_score(rows: DataFrame, scale: Sequence[float], **solver) -> tuple[L
     train = scaled.where(F.col("split") == "train").select("id", "features", "binary_label", "weight")
     # Every iteration is a job over all partitions, so they are sized to the data rather than to the cluster.
     model = regression.fit(materialize(train.hint("rebalance", "id")))
-    scored = model.transform(scaled.where(F.col("split") == "test"))
-    return model, _predictions(scored.withColumn("probability", positive_probability(F.col("probability"))))
+    held_out = scaled.where(F.col("split") == "test")
+    return model, _predictions(held_out.withColumn("probability", positive_probability(_probabilities(model))))
+
+
+def _probabilities(model: LogisticRegressionModel) -> Column:
+    """The model's probability vector for ``features``, from its coefficients alone.
+
+    ``model.transform`` sends tasks the training summary with its session, which fails once that has observed metrics.
+    """
+    products = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) + model.intercept
+    negative = 1 / (1 + F.exp(margin))
+    return array_to_vector(F.array(negative, 1 - negative))
 
 
 def _predictions(scored: DataFrame) -> DataFrame:
