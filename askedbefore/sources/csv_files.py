@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askedbefore.execution import collect_at_most, materialize
+from askedbefore.functions.arrays import let
 from askedbefore.functions.parsing import ANY_TIME, CSV_TIME
-from askedbefore.operators.skew import lookup_join, running_total
+from askedbefore.operators.skew import running_total
 from askedbefore.sources import files
 from askedbefore.sources.lines import decoded, numbered_lines, with_inside
 from askedbefore.sources.records import Layout, field_problem, snake_case, typed_value, with_typed_row
@@ -51,6 +52,7 @@ LAYOUTS: dict[str, Layout] = {
 
 # Larger files are read in splits instead of whole.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+RUN_BYTES = 128 * 2**10
 MAX_RECORD_BYTES = 256 * 2**20
 MAX_COLUMNS = 10_000
 RECORDS_PER_WRITTEN_FILE = 250_000
@@ -138,35 +140,69 @@ def records_of_files(spark: SparkSession, paths: str | Sequence[str], encoding:
     )
     records = records_of_bytes(whole, encoding)
     if not listed.where(is_large).isEmpty():
-        lines = numbered_lines(spark, paths, encoding, min_file_bytes=MAX_WHOLE_FILE_BYTES + 1)
-        records = records.unionByName(_records_of_lines(lines))
+        runs = numbered_lines(spark, paths, encoding, min_file_bytes=MAX_WHOLE_FILE_BYTES + 1, run_bytes=RUN_BYTES)
+        records = records.unionByName(_records_of_runs(runs))
     return records.withColumn("file_id", F.col("file_name"))
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of split files together into the records that :func:`records_of_bytes` would find."""
-    text = F.col("line_text")
-    has_quote = text.contains('"')
-    # A stretch that is still open after a file's last quote was never one.
-    last_quoted = lines.groupBy("file_name").agg(F.max(F.when(has_quote, F.col("line_id"))).alias("last_quoted"))
-    per_split = materialize(lines.select("file_name", "split").distinct().join(last_quoted, "file_name"))
-    can_close = F.coalesce(F.col("line_id") < F.col("last_quoted"), F.lit(False))
-    placed = with_inside(
-        lines.join(per_split, ["file_name", "split"]),
-        from_outside=has_quote & can_close & text.rlike(_ENDS_IN_QUOTES),
-        from_inside=~has_quote | (can_close & F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)),
+def _records_of_runs(runs: DataFrame) -> DataFrame:
+    """Cut runs of lines of split files into the records that :func:`records_of_bytes` would find.
+
+    Only a few numbers for each run are put in order. They tell whether it starts within quotes, and at which position.
+    Each run is then cut where it lies, and only the pieces of records that cross runs have to be brought together.
+    """
+    text, inside, piece = F.col("line_text"), F.col("inside"), F.col("piece")
+    # A stretch that is still open after a file's last quote was never one. There is one such row per large file.
+    last_quoted = runs.groupBy("file_name").agg(F.max(F.when(text.contains('"'), F.col("line_id"))).alias("last"))
+    can_close = F.coalesce(F.col("line_id") < F.col("last"), F.lit(False))
+
+    def outcome(starts_inside: bool) -> Column:
+        """A quote after the run either closes a stretch that is ``open``, or is a piece of its own."""
+        return let(_pieces(text, F.lit(starts_inside), can_close), lambda pieces: F.struct(
+            (can_close & (F.try_element_at(pieces, F.lit(-1)) != '"')).alias("open"), F.size(pieces).alias("pieces")
+        ))
+
+    outcomes = materialize(runs.join(F.broadcast(last_quoted), "file_name").select(
+        "file_name", "split", "line_id", can_close.alias("probed"), F.array(outcome(False), outcome(True)).alias("by")
+    ))
+    placed = with_inside(outcomes, from_outside=F.col("by")[0]["open"], from_inside=F.col("by")[1]["open"])
+    actual = F.col("by")[inside.cast("int")]
+    ended = actual["pieces"] - F.col("probed").cast("int")
+    numbered = running_total(placed, "ended", ended, ["file_name"], F.col("split"), ["line_id"], size_like=outcomes)
+    starts = numbered.select("line_id", "inside", actual["open"].alias("open"), (F.col("ended") - ended).alias("first"))
+
+    cut = runs.join(materialize(starts), "line_id").withColumn("pieces", _pieces(text, inside, F.col("open")))
+    goes_on = inside & (F.col("nth") == 0)
+    breaks_off = F.col("open") & (F.col("nth") == F.col("count") - 1)
+    unmarked = piece.substr(goes_on.cast("int") + 1, F.length(piece) - goes_on.cast("int") - 2 * breaks_off.cast("int"))
+    pieces = (
+        cut.withColumn("count", F.size("pieces"))
+        .select("file_name", *starts.columns, "count", F.posexplode_outer("pieces").alias("nth", "piece"))
+        .dropna(subset="nth")
+        .withColumns({"position": F.col("first") + F.col("nth"), "is_part": goes_on | breaks_off})
+        .withColumn("piece", F.when(F.col("is_part"), unmarked).otherwise(piece))
     )
-    starts = ~F.col("inside")
-    filled = placed.where(~(starts & text.isin("", "\r")))
-    numbered = running_total(filled, "number", starts.cast("int"), ["file_name"], F.col("split"), ["line_id"])
-    by_record = numbered.groupBy("file_name", (F.col("number") - 1).alias("position"))
-    sizes = by_record.agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    is_plain = ~F.col("is_part") & (F.col("position") > 0) & (F.octet_length(piece) < MAX_RECORD_BYTES)
+    others = _joined(materialize(pieces.where(~is_plain).select("file_name", "position", "line_id", "piece")))
+    records = pieces.where(is_plain).select("file_name", "position", piece.alias("record")).unionByName(others)
+    headers = others.where(F.col("position") == 0).select("file_name", _fields(F.col("record")).alias("header"))
+    return records.join(F.broadcast(headers), "file_name")
+
+
+def _pieces(run: Column, starts_inside: Column, closed: Column) -> Column:
+    """Cut a run like a file, with a quote before it if it ``starts_inside``, and a last line of one if ``closed``."""
+    marked = F.concat(F.when(starts_inside, '"').otherwise(""), run, F.when(closed, '\n"').otherwise(""))
+    return F.regexp_extract_all(marked, F.lit(_RECORD), 0)
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Put each record together from its pieces, refusing one that is too long."""
+    by_record = pieces.groupBy("file_name", "position")
+    sizes = by_record.agg(F.sum(F.octet_length("piece") + 1).alias("size"))
     for runaway in sizes.where(F.col("size") > MAX_RECORD_BYTES).take(1):
         raise ValueError(f"Record {runaway.position} of {runaway.file_name} runs on for {runaway.size:,} bytes.")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
-    records = materialize(by_record.agg(F.regexp_replace(joined, r"\r\z", "").alias("record")))
-    headers = records.where(F.col("position") == 0).select("file_name", _fields(F.col("record")).alias("header"))
-    return lookup_join(records, materialize(headers), "file_name", spread_by="position")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "piece")))["piece"], "\n")
+    return materialize(by_record.agg(joined.alias("record")))
 
 
 def _fields(record: Column) -> Column:

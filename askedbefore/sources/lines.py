@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,29 +22,49 @@ def numbered_lines(
     encoding: str = "UTF-8",
     min_file_bytes: int = 0,
     separator: str = "\n",
+    run_bytes: int | None = None,
 ) -> DataFrame:
     """``(file_name, split, line_id, line_text)`` for every line; a carriage return stays part of its line.
 
     ``line_id`` rises through each file and from file to file by name, with gaps. ``split`` is the byte offset
     of the piece of the file that one task read. Only one row per split is sorted; the lines themselves are not.
+    With ``run_bytes``, each row is a run of whole lines of about that size, joined by the ``separator``.
     """
-    lines = materialize(
+    read = (
         spark.read.option("lineSep", separator)
         .text(paths if isinstance(paths, str) else list(paths))
         .where(F.col("_metadata.file_size") >= min_file_bytes)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
             decoded(F.col("value"), encoding).alias("line_text"),
         )
     )
+    if run_bytes:
+        read = _in_runs(read, run_bytes, separator)
+    lines = materialize(read.withColumn("read_order", F.monotonically_increasing_id()))
     offsets = materialize(_offsets(lines))
     return lines.join(offsets, ["file_name", "split"]).select(
         "file_name", "split", (F.col("read_order") + F.col("offset")).alias("line_id"), "line_text"
     )
 
 
+def _in_runs(lines: DataFrame, run_bytes: int, separator: str) -> DataFrame:
+    """Join neighbouring lines of a split in the task that read them."""
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, texts = batch["file_name"], batch["line_text"]
+            filled = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // run_bytes
+            breaks = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+            breaks = breaks | (np.diff(batch["split"].to_numpy()) != 0) | (np.diff(filled) != 0)
+            bounds = np.flatnonzero(np.concatenate([[True], breaks, [True]])).astype(np.int32)
+            runs = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar(separator, texts.type))
+            yield batch.drop_columns("line_text").take(bounds[:-1]).append_column("line_text", runs)
+
+    return lines.mapInArrow(join, "file_name string, split bigint, line_text string")
+
+
 def with_inside(lines: DataFrame, from_outside: Column, from_inside: Column) -> DataFrame:
     """Add ``inside``: whether a line starts within a stretch, such as a quoted field, that earlier lines opened.
 

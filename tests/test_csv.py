@@ -18,7 +18,7 @@ from askedbefore.sources import csv_files
 from askedbefore.sources.records import accepted, rejected, snake_case
 from askedbefore.sources.warehouse import Warehouse
 from tests import samples
-from tests.helpers import assert_same, physical_plan, rows, session_settings
+from tests.helpers import assert_same, moved_records, physical_plan, rows, session_settings
 
 HARD_FIELD = 'café, "quoted"\nnext\r\n\nline \\'
 
@@ -198,3 +198,14 @@ def test_column_names():
     assert [
         snake_case(name) for name in ("RelatedPostId", "ID", "closed_date", "Up Votes")
     ] == ["related_post_id", "id", "closed_date", "up_votes"]
+
+
+def test_dates_are_read_from_a_large_file_without_moving_its_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("Id,At,Body\n" + "".join(f'{n},2016-05-04,"a\nb\nc"\n' for n in range(5000)))
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
+    schema = "id int, at string, body string"
+    read, moved = moved_records(
+        spark, lambda: rows(csv_files.csv_scan_dates(spark, str(tmp_path), "at", ANY_TIME, schema=schema))
+    )
+    assert read == [(n, datetime(2016, 5, 4), "a\nb\nc") for n in range(5000)]
+    assert moved < 500
