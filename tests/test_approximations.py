@@ -8,10 +8,10 @@ import pytest
 from askedbefore.execution import literal_rows
 from askedbefore.operators import neighbours
 from askedbefore.operators.corpus import original_pairs
-from askedbefore.operators.vocabulary import questions_to_match, with_terms
+from askedbefore.operators.vocabulary import approx_vocabulary_size, questions_to_match, with_terms
 from askedbefore.queries import reports, reports_sql, similarity, similarity_sql, text, text_sql
 from askedbefore.sources.forum import Forum, read_stop_words, read_table
-from tests.helpers import rows, run_sql
+from tests.helpers import physical_plan, rows, run_sql
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
@@ -88,3 +88,11 @@ def test_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
     )
     assert neighbours.similar_originals(copies.drop("answer_id"), copies).count() == 600 * 5 + 300
     assert sum(compared) < 900 * 15
+
+
+def test_vocabulary_sketches_stay_in_the_hash_table_however_many_tags_there_are(spark):
+    documents = literal_rows(spark, [(1, ["a", "b", "a"])], "id bigint, terms array<string>")
+    tags = literal_rows(spark, [(1, f"tag{n}") for n in range(500)], "id bigint, tag string")
+    sizes = approx_vocabulary_size(documents, tags)
+    assert [row[1:] for row in rows(sizes)] == [(1, 3, 2)] * 500
+    assert "ObjectHashAggregate" not in physical_plan(sizes) and "SortAggregate" not in physical_plan(sizes)
