@@ -200,6 +200,17 @@ def test_column_names():
     ] == ["related_post_id", "id", "closed_date", "up_votes"]
 
 
+@pytest.mark.parametrize("run_bytes", [1, 25])
+def test_records_may_cross_any_number_of_runs(spark, tmp_path, monkeypatch, run_bytes):
+    generator = random.Random(run_bytes)
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_bytes("".join(generator.choices(FRAGMENTS, k=80)).encode("latin-1"))
+    whole = csv_files.records_of_files(spark, str(tmp_path))
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "RUN_BYTES", run_bytes)
+    assert_same(csv_files.records_of_files(spark, str(tmp_path)), whole)
+
+
 def test_dates_are_read_from_a_large_file_without_moving_its_lines(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text("Id,At,Body\n" + "".join(f'{n},2016-05-04,"a\nb\nc"\n' for n in range(5000)))
     monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
