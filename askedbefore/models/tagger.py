@@ -1,7 +1,7 @@
 """A part-of-speech tagger learned by counting: a hidden Markov model that falls back on endings for rare words.
 
 The model follows Brants, "TnT: A Statistical Part-of-Speech Tagger", 2000. Counts per word and ending are tables of
-any size, joined to the tokens. Only the transitions between parts are small enough to travel with the tasks.
+any size. Only the transitions between parts, and what is known of the most used words, travel with the tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from askedbefore.execution import collect_at_most, materialize
 from askedbefore.functions.text import lower_case
+from askedbefore.operators.lexicon import combine_word_vectors
 from askedbefore.operators.skew import lookup_join
 
 UNKNOWN_PART = "X"
@@ -63,21 +64,15 @@ class Tagger:
         return cls(parts, totals / totals.sum(), transitions / transitions.sum(axis=1)[:, None], materialize(counts))
 
     def tag(self, texts: DataFrame) -> DataFrame:
-        """Add the likeliest ``parts`` for each list of ``words``. The other columns, with ``id``, identify a row."""
+        """Add the likeliest ``parts`` for each list of ``words``."""
         keys, parts, log_transitions = texts.drop("words").columns, pa.array(self.parts), np.log(self.transitions)
 
-        @F.arrow_udf("array<string>")
-        def decode(fits: pa.Array) -> pa.Array:
-            bounds = fits.offsets.to_numpy() - fits.offsets[0].as_py()
-            matrix = fits.flatten().flatten().to_numpy().reshape(-1, len(parts))
-            return pa.ListArray.from_arrays(bounds, parts.take(likeliest_paths(matrix, bounds, log_transitions)))
+        def decode(fits: np.ndarray, _: np.ndarray, bounds: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(bounds, parts.take(likeliest_paths(fits, bounds, log_transitions)))
 
-        tokens = texts.select(*keys, F.posexplode_outer("words").alias("place", "token"))
-        tokens = materialize(tokens.withColumn("word", lower_case(F.col("token"))))
-        fitted = lookup_join(tokens, materialize(self._fits(tokens.select("word"))), "word", "left", spread_by="id")
-        entry = F.when(F.col("place").isNotNull(), F.struct("place", "token", "fit"))
-        lined_up = fitted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        return lined_up.select(*keys, F.col("entries.token").alias("words"), decode("entries.fit").alias("parts"))
+        lowered = F.transform("words", lambda word: lower_case(word))
+        tagged = combine_word_vectors(texts, lowered, self._fits, len(parts), decode, "array<string>")
+        return tagged.select(*keys, F.coalesce("words", F.array()).alias("words"), F.col("combined").alias("parts"))
 
     def _fits(self, words: DataFrame) -> DataFrame:
         """For each distinct ``word``: the logarithm of how much likelier each part is for it than for any word."""
@@ -91,7 +86,7 @@ class Tagger:
         seen = F.collect_list(F.when(F.col("counts").isNotNull(), F.struct("level", "counts")))
         chances = F.aggregate(F.sort_array(seen)["counts"], shares, refine)
         fit = F.zip_with(chances, shares, lambda chance, share: F.log(chance / share).cast("float"))
-        return lookup_join(cues, self.counts, "cue", "left", spread_by="word").groupBy("word").agg(fit.alias("fit"))
+        return lookup_join(cues, self.counts, "cue", "left", spread_by="word").groupBy("word").agg(fit.alias("vector"))
 
 
 def likeliest_paths(fits: np.ndarray, bounds: np.ndarray, log_transitions: np.ndarray) -> np.ndarray:
