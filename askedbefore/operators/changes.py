@@ -11,6 +11,8 @@ from askedbefore.operators.skew import lookup_join
 from askedbefore.sources.forum import Forum
 
 PAIR_KEY = ["kind", "tag", "id", "answer_id"]
+# 2**26 bits, in at most a million broadcast rows, however many ids there are.
+FILTER_WORDS = 2**20
 
 
 def with_origin(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,6 +50,16 @@ def apply_comparison(best: DataFrame, comparison: DataFrame) -> DataFrame:
     return best.join(comparison.select("question_id"), "question_id", "anti").unionByName(current)
 
 
+def _sifted(rows: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split ``rows`` into those whose ``key`` may be in ``changed`` and those whose is not."""
+    word = F.pmod(F.shiftright(F.xxhash64(F.col(key).cast("bigint")), 6), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(bigint({key})) & 63))")
+    bitmap = changed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_be = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(may_be).select(rows.columns), marked.where(~may_be).select(rows.columns)
+
+
 def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataFrame:
     """The pairs in which ``stored`` differs from the corpus of ``forum``, each with its ``change_type``.
 
@@ -69,8 +81,9 @@ def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataF
 
     content = F.struct("date", "text")
     texts = question_texts(forum.questions).select(F.col("id").alias("text_id"), content.alias("new"))
-    new = lookup_join(suspects, texts, "text_id", spread_by="id").drop("text_id")
-    old = stored.select(*PAIR_KEY, content.alias("old")).join(suspects.drop("text_id"), PAIR_KEY)
+    new = lookup_join(suspects, _sifted(texts, suspects, "text_id")[0], "text_id", spread_by="id").drop("text_id")
+    touched, _ = _sifted(stored, suspects, "id")
+    old = touched.select(*PAIR_KEY, content.alias("old")).join(suspects.drop("text_id"), PAIR_KEY)
     return (
         new.join(old, [*PAIR_KEY, "change_type"], "full")
         .where(~F.col("new").eqNullSafe(F.col("old")))
@@ -82,4 +95,5 @@ def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataF
 def apply_corpus_changes(stored: DataFrame, differences: DataFrame) -> DataFrame:
     """The corpus after the inserts, updates and deletes of :func:`corpus_changes`."""
     written = project_pairs(differences.where(F.col("change_type") != "deleted"))
-    return stored.join(differences.select(*PAIR_KEY), PAIR_KEY, "anti").unionByName(written)
+    touched, untouched = _sifted(stored, differences, "id")
+    return touched.join(differences.select(*PAIR_KEY), PAIR_KEY, "anti").unionByName(untouched).unionByName(written)
