@@ -105,7 +105,9 @@ def moved_records(spark, job):
         context.listenerBus().waitUntilEmpty()
         tracker = spark.sparkContext.statusTracker()
         stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-        attempts = map(context.statusStore().lastStageAttempt, stages)
+        # A skipped stage moves nothing, and a long session forgets it at once.
+        ran = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
+        attempts = map(context.statusStore().lastStageAttempt, ran)
         return sum(each.shuffleWriteRecords() + each.outputRecords() for each in attempts)
 
     group = uuid.uuid4().hex
