@@ -11,7 +11,6 @@ from askedbefore.models.rankers import Rankers
 from askedbefore.models.scoring import OneVsRestModel
 from askedbefore.operators.classes import classes_per_tag
 from askedbefore.operators.corpus import CLASS_KEY
-from askedbefore.operators.ranking import with_true_rank
 from askedbefore.operators.skew import lookup_join, running_total
 from askedbefore.operators.splitting import model_sets
 from askedbefore.plans.corpus import corpus_table
@@ -76,5 +75,5 @@ def _mean_places(rankers: Rankers, shared: DataFrame, compared: DataFrame, side:
     model = OneVsRestModel(classifiers, rankers.model.scales, classes_per_tag(classifiers))
     labels = classifiers.select(*ORIGINAL_KEY, "label")
     rows = lookup_join(compared.select(*ORIGINAL_KEY, "id", "text"), labels, ORIGINAL_KEY, spread_by="id")
-    ranked = with_true_rank(Rankers(rankers.features, model).score(rows))
+    ranked = model.ranked(rankers.features.transform(rows))
     return ranked.groupBy(ORIGINAL_KEY).agg(F.avg("true_rank").alias(f"{side}_rank"))

@@ -172,3 +172,23 @@ def test_saved_rankers_score_the_same(spark, texts, model, tmp_path):
     rankers = Rankers(FEATURES, model)
     rankers.save(str(tmp_path))
     assert_same(Rankers.load(spark, str(tmp_path)).score(texts.test), rankers.score(texts.test))
+
+
+def test_a_block_reads_only_the_rows_of_its_own_tags(sets, model, tmp_path, monkeypatch):
+    read, fit_block = [], trainer._fit_block
+
+    def noting_tags(batches, block, *rest):
+        read.append(([row.tag for row in block], sorted(set(batches.map(lambda batch: batch[0]).collect()))))
+        return fit_block(batches, block, *rest)
+
+    monkeypatch.setattr(trainer, "_fit_block", noting_tags)
+    in_blocks = one_vs_rest(sets.train, sets.classes, progress=Progress(str(tmp_path), block_size=2))
+    both = ["java", "python"]
+    assert sorted(read) == [(both, both), (["python"], ["python"]), (["python", "python"], ["python"])]
+    np.testing.assert_allclose(coefficients(in_blocks), coefficients(model), atol=1e-4)
+
+
+@pytest.mark.parametrize("page", [1, 2])
+def test_every_class_is_listed_once_across_pages(sets, monkeypatch, page):
+    monkeypatch.setattr(trainer, "CLASSES_PER_PAGE", page)
+    assert [(row.tag, row.label) for row in trainer._in_order(sets.classes)] == rows(sets.classes, "tag", "label")
