@@ -192,3 +192,16 @@ def test_a_block_reads_only_the_rows_of_its_own_tags(sets, model, tmp_path, monk
 def test_every_class_is_listed_once_across_pages(sets, monkeypatch, page):
     monkeypatch.setattr(trainer, "CLASSES_PER_PAGE", page)
     assert [(row.tag, row.label) for row in trainer._in_order(sets.classes)] == rows(sets.classes, "tag", "label")
+
+
+def test_a_pass_collects_only_its_share_of_the_coefficients(sets, model, monkeypatch):
+    sizes, summed_losses = [], trainer._summed_losses
+
+    def noting_size(batches, requests):
+        sizes.append(sum(trial.size for _, trial, *_ in requests.values()))
+        return summed_losses(batches, requests)
+
+    monkeypatch.setattr(trainer, "MAX_BLOCK_COEFFICIENTS", 8 * 41)
+    monkeypatch.setattr(trainer, "_summed_losses", noting_size)
+    np.testing.assert_allclose(coefficients(one_vs_rest(sets.train, sets.classes)), coefficients(model), atol=1e-4)
+    assert max(sizes) == 2 * 41
