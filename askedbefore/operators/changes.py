@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
@@ -50,14 +52,22 @@ def apply_comparison(best: DataFrame, comparison: DataFrame) -> DataFrame:
     return best.join(comparison.select("question_id"), "question_id", "anti").unionByName(current)
 
 
+def _word_and_bit(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key.cast("bigint"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), bit
+
+
 def _sifted(rows: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Without shuffling them, split ``rows`` into those whose ``key`` may be in ``changed`` and those whose is not."""
-    word = F.pmod(F.shiftright(F.xxhash64(F.col(key).cast("bigint")), 6), F.lit(FILTER_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(bigint({key})) & 63))")
-    bitmap = changed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    may_be = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(may_be).select(rows.columns), marked.where(~may_be).select(rows.columns)
+    """Without shuffling them, split ``rows`` into those whose ``key`` may be in ``changed`` and those whose is not.
+
+    Spark moves a filter, unlike a join, down to the scans. So a merged table is sifted before its parts are joined.
+    """
+    word, bit = _word_and_bit(F.col(key))
+    bitmap = F.broadcast(changed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    row_word, row_bit = _word_and_bit(F.col(key).outer())
+    may_be = bitmap.where((F.col("_word") == row_word) & (F.col("_bits").bitwiseAND(row_bit) != 0)).exists()
+    return rows.where(may_be), rows.where(~may_be)
 
 
 def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataFrame:
@@ -67,7 +77,9 @@ def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataF
     merged question.
     """
     text_id = "id" if rules.text_from == "duplicate" else "original_id"
-    wanted = pair_keys(forum, rules).select(*PAIR_KEY, F.col(text_id).alias("text_id"))
+    # Three joins need the questions' ids. They share this shuffle, so the table's parts are put together only once.
+    by_id = replace(forum, questions=forum.questions.where(F.col("id").isNotNull()).repartition("id"))
+    wanted = pair_keys(by_id, rules).select(*PAIR_KEY, F.col(text_id).alias("text_id"))
     compared = wanted.join(stored.select(*PAIR_KEY, F.lit(True).alias("was_stored")), PAIR_KEY, "full")
     edited = merged_rows(forum.questions).select(F.col("id").alias("text_id"), F.lit(True).alias("edited"))
     change_type = (

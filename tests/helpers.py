@@ -99,6 +99,16 @@ def physical_plan(df):
 
 def moved_records(spark, job):
     """What ``job`` returns, and the number of rows that its tasks shuffle or write."""
+    return stage_total(spark, job, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def read_records(spark, job):
+    """What ``job`` returns, and the number of rows that its tasks read."""
+    return stage_total(spark, job, lambda stage: stage.inputRecords())
+
+
+def stage_total(spark, job, counter):
+    """What ``job`` returns, and the sum of ``counter`` over the stages that it runs."""
 
     def total():
         context = spark.sparkContext._jsc.sc()
@@ -108,7 +118,7 @@ def moved_records(spark, job):
         # A skipped stage moves nothing, and a long session forgets it at once.
         ran = [stage for stage in stages if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks]
         attempts = map(context.statusStore().lastStageAttempt, ran)
-        return sum(each.shuffleWriteRecords() + each.outputRecords() for each in attempts)
+        return sum(map(counter, attempts))
 
     group = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)

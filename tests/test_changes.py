@@ -1,9 +1,29 @@
-"""A refresh moves only the pairs that it touches."""
+"""A refresh moves only the pairs that it touches. All posts here are made up for the tests."""
+
+import random
 
 from pyspark.sql import functions as F
 
-from askedbefore.operators.changes import apply_corpus_changes
-from tests.helpers import moved_records, rows
+from askedbefore.execution import materialize
+from askedbefore.operators.changes import apply_corpus_changes, corpus_changes, with_origin
+from askedbefore.operators.corpus import CorpusRules, labelled_pairs
+from askedbefore.sources.forum import with_parsed_date
+from askedbefore.sources.warehouse import Warehouse
+from tests import samples
+from tests.helpers import moved_records, read_records, rows, stage_total
+
+
+def merged(folder, forum, exported, rules=CorpusRules()):
+    """The corpus of ``forum``, its stored tables after ``exported`` was merged into them, and the ``rules``."""
+    warehouse = Warehouse(forum.spark, str(folder)).seed(forum.tables())
+    for name, new in exported.tables().items():
+        table = warehouse.table(name)
+        table.upsert(with_origin(with_parsed_date(new), table.read()), ["id"])
+    return materialize(labelled_pairs(forum, rules)), warehouse.forum(), rules
+
+
+def changed(state):
+    return rows(corpus_changes(*state), "id", "answer_id", "text", "change_type")
 
 
 def test_unchanged_pairs_are_not_shuffled(spark, as_if_large):
@@ -15,3 +35,30 @@ def test_unchanged_pairs_are_not_shuffled(spark, as_if_large):
     refreshed, moved = moved_records(spark, lambda: rows(apply_corpus_changes(stored, differences), "id", "text"))
     assert refreshed == [(1, "new"), *((n, "old") for n in range(2, 5000))]
     assert moved < 100
+
+
+def test_stored_questions_are_read_once_for_ids_and_once_for_texts_that_stay_in_place(spark, tmp_path, as_if_large):
+    generator, count, length = random.Random(1), 2000, 1000
+    questions = [(n, generator.randbytes(length // 2).hex()) for n in range(count)]
+    forum = samples.forum(spark, questions, [(11, 1, 0), (12, 2, 0)], [(1, "java")], [(3, 1, 3)])
+    state = merged(tmp_path, forum, samples.forum(spark, [(1, "edited")], [], [(2, "java")], []))
+    found, read = read_records(spark, lambda: changed(state))
+    _, shuffled = stage_total(spark, lambda: changed(state), lambda stage: stage.shuffleWriteBytes())
+    assert found == [(1, 11, "edited", "updated"), (2, 12, questions[2][1], "inserted")]
+    assert shuffled < count * length / 4
+    assert read < 2.5 * count
+
+
+def test_null_and_repeated_ids_and_missing_texts_are_compared_and_applied(spark, tmp_path, as_if_large):
+    questions = [(None, "no id"), (1, None), (2, "emptied"), (3, None), *[(4, "twice"), (5, "kept"), (6, "")] * 2]
+    answers = [(10, None, 0), *((10 + n, n, None) for n in range(1, 7))]
+    tags = [(None, "java"), (1, None), *((n, "java") for n in (1, 1, 2, 3, 5, 6))]
+    forum = samples.forum(spark, questions, answers, tags, [(None, 1, 3), (1, None, 3), (9, 1, 3)])
+    exported = samples.forum(spark, [(1, ""), (2, None), (3, None)], [], [(4, "java"), (6, None)], [])
+    state = merged(tmp_path, forum, exported)
+    updated = [(1, 11, "", "updated"), (2, 12, None, "updated")]
+    assert changed(state) == updated + [(4, 14, "twice", "inserted")] * 4 + [(6, 16, "", "deleted")] * 16
+
+    stored = state[0].unionByName(state[0].where("id = 3").withColumn("id", F.lit(None).cast("bigint")))
+    refreshed = rows(apply_corpus_changes(stored, materialize(corpus_changes(*state))), "id", "text")
+    assert refreshed == [(1, ""), (2, None), (3, None), *[(4, "twice")] * 4, *[(5, "kept")] * 4, (None, None)]

@@ -63,6 +63,15 @@ def test_added_rows_may_bring_columns_but_not_change_them(spark, tmp_path, tagge
     assert rows(table.read()) == [("a", 1, None), ("b", 2, True)]
 
 
+def test_a_search_in_a_new_column_opens_only_the_parts_that_have_it(spark, tmp_path, tagged):
+    table = Table(spark, str(tmp_path)).replace(tagged(("a", 1), ("a", None)))
+    older = set(table.read().inputFiles())
+    table.upsert(tagged(("b", 2)).selectExpr("*", "true AS new"), ["id"])
+    assert older.isdisjoint(table.read().where("new").inputFiles())
+    table.replace(table.read()).upsert(tagged(("c", 3)).selectExpr("*", "true AS new"), ["id"])
+    assert rows(table.read()) == [("a", 1, None), ("a", None, None), ("b", 2, True), ("c", 3, True)]
+
+
 def test_many_appends_leave_few_parts(spark, tmp_path, tagged, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
     table = Table(spark, str(tmp_path))
