@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
-from askedbefore.operators.corpus import CorpusRules, best_answer, pair_keys, project_pairs, question_texts
+from askedbefore.operators.corpus import (
+    CorpusRules,
+    best_answer,
+    duplicate_edges,
+    pair_keys,
+    project_pairs,
+    question_texts,
+)
 from askedbefore.operators.skew import lookup_join
 from askedbefore.sources.forum import Forum
 
@@ -79,23 +86,27 @@ def corpus_changes(stored: DataFrame, forum: Forum, rules: CorpusRules) -> DataF
     text_id = "id" if rules.text_from == "duplicate" else "original_id"
     # Three joins need the questions' ids. They share this shuffle, so the table's parts are put together only once.
     by_id = replace(forum, questions=forum.questions.where(F.col("id").isNotNull()).repartition("id"))
-    wanted = pair_keys(by_id, rules).select(*PAIR_KEY, F.col(text_id).alias("text_id"))
-    compared = wanted.join(stored.select(*PAIR_KEY, F.lit(True).alias("was_stored")), PAIR_KEY, "full")
-    edited = merged_rows(forum.questions).select(F.col("id").alias("text_id"), F.lit(True).alias("edited"))
+    wanted, keys_like = pair_keys(by_id, rules), duplicate_edges(forum.post_links)
+    if rules.which == "all":
+        # A question with very many answers is hot too. The links don't show that, so the pairs are counted.
+        wanted, keys_like = materialize(wanted), None
+    edited = merged_rows(forum.questions).select(F.col("id").alias(text_id), F.lit(True).alias("edited"))
+    marked = lookup_join(wanted, edited, text_id, "left", spread_by=["id", "answer_id"], keys_like=keys_like)
+    compared = marked.join(stored.select(*PAIR_KEY, F.lit(True).alias("was_stored")), PAIR_KEY, "full")
     change_type = (
-        F.when(F.col("text_id").isNull(), "deleted")
+        F.when(F.col("original_id").isNull(), "deleted")
         .when(F.col("was_stored").isNull(), "inserted")
         .when(F.col("edited"), "updated")
     )
-    marked = lookup_join(materialize(compared), edited, "text_id", "left", spread_by="id")
-    typed = marked.select(*PAIR_KEY, "text_id", change_type.alias("change_type"))
+    typed = compared.select(*PAIR_KEY, "original_id", change_type.alias("change_type"))
     suspects = materialize(typed.dropna(subset="change_type"))
 
     content = F.struct("date", "text")
-    texts = question_texts(forum.questions).select(F.col("id").alias("text_id"), content.alias("new"))
-    new = lookup_join(suspects, _sifted(texts, suspects, "text_id")[0], "text_id", spread_by="id").drop("text_id")
+    texts = question_texts(forum.questions).select(F.col("id").alias(text_id), content.alias("new"))
+    current = suspects.where(F.col("change_type") != "deleted")
+    new = lookup_join(current, _sifted(texts, suspects, text_id)[0], text_id, spread_by=["id", "answer_id"])
     touched, _ = _sifted(stored, suspects, "id")
-    old = touched.select(*PAIR_KEY, content.alias("old")).join(suspects.drop("text_id"), PAIR_KEY)
+    old = touched.select(*PAIR_KEY, content.alias("old")).join(suspects.drop("original_id"), PAIR_KEY)
     return (
         new.join(old, [*PAIR_KEY, "change_type"], "full")
         .where(~F.col("new").eqNullSafe(F.col("old")))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from askedbefore.execution import materialize
@@ -10,7 +11,7 @@ from askedbefore.operators.corpus import CorpusRules, labelled_pairs
 from askedbefore.sources.forum import with_parsed_date
 from askedbefore.sources.warehouse import Warehouse
 from tests import samples
-from tests.helpers import moved_records, read_records, rows, stage_total
+from tests.helpers import assert_same, moved_records, read_records, rows, stage_total
 
 
 def merged(folder, forum, exported, rules=CorpusRules()):
@@ -62,3 +63,26 @@ def test_null_and_repeated_ids_and_missing_texts_are_compared_and_applied(spark,
     stored = state[0].unionByName(state[0].where("id = 3").withColumn("id", F.lit(None).cast("bigint")))
     refreshed = rows(apply_corpus_changes(stored, materialize(corpus_changes(*state))), "id", "text")
     assert refreshed == [(1, ""), (2, None), (3, None), *[(4, "twice")] * 4, *[(5, "kept")] * 4, (None, None)]
+
+
+def test_unchanged_pairs_are_compared_without_being_written_out(spark, tmp_path, as_if_large):
+    ids = range(500)
+    forum = samples.forum(spark, [(n, "old") for n in ids], [(n, n, 0) for n in ids], [(n, "java") for n in ids], [])
+    state = merged(tmp_path, forum, samples.forum(spark, [(1, "new")], [], [(2, "c")], [(3, 4, 3)]))
+    found, written = stage_total(spark, lambda: changed(state), lambda stage: stage.outputRecords())
+    assert found == [(1, 1, "new", "updated"), (2, 2, "old", "deleted"), (3, 4, "old", "inserted")]
+    assert written == len(found)
+
+
+@pytest.mark.parametrize("which", ["best", "all"])
+@pytest.mark.parametrize("text_from", ["duplicate", "original"])
+def test_changes_to_busy_questions_give_the_rebuilt_corpus(spark, tmp_path, as_if_large, which, text_from):
+    ids = range(30)
+    answers = [*((100 + n, n, 0) for n in ids), *((200 + n, 0, 0) for n in ids)]
+    links = [*((n, 0, 3) for n in ids), *((1, n, 3) for n in ids), (77, 0, 3), (78, 0, 3), (2, 79, 3), (None, 0, 3)]
+    forum = samples.forum(spark, [(n, f"body {n}") for n in ids], answers, [(n, "java") for n in ids], links)
+    exported = samples.forum(spark, [(0, "edited"), (1, None), (77, "late")], [(300, 5, 9)], [(6, "c")], [])
+    stored, later, rules = merged(tmp_path, forum, exported, CorpusRules(which=which, text_from=text_from))
+    differences = materialize(corpus_changes(stored, later, rules))
+    assert set(rows(differences, "change_type")) == {("inserted",), ("updated",), ("deleted",)}
+    assert_same(apply_corpus_changes(stored, differences), labelled_pairs(later, rules))
