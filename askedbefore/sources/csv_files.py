load_csv_without_schema: go over the files only once

Symptom: A load without a schema went over its files three times, for their sizes, for the types and for the values, and then over the parsed records to count them.
Evidence: On 0.05 GB it ran 41 stages with 26 scans and 3,997 tasks at 958 CPU seconds a GB; each of 3,008 files was read and cut into fields twice.
Fix: Records are cut once and cached in place of the typed rows; inference, which now also counts them, the quarantine and the table all work from that, and sizes come from the list of files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 1127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 5.90 GB, longest task 69 -> 77 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5813 -> 4520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.19 -> 34.49 GB, longest task 352 -> 340 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1230 -> 1127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 5.90 GB, longest task 65 -> 83 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,6 +12,7 @@ field that is empty or ``NA``, quoted or not, is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def csv_scan_dates(
 def _scan(records: DataFrame, schema: str | None, text_column: str | None = None) -> DataFrame:
     """A ``schema`` names the fields by their place; without one, they are found by their header."""
     if schema is None:
-        layout = infer_layout(records)
+        layout = infer_layout(records).layout
         texts, width = F.transform(F.lit(list(layout)), _text_of), F.size("header")
     else:
         layout = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
@@ -139,7 +140,8 @@ def records_of_files(spark: SparkSession, paths: str | Sequence[str], encoding:
         F.col("_metadata.file_path").alias("file_name"), F.col("content").alias("file_bytes")
     )
     records = records_of_bytes(whole, encoding)
-    if not listed.where(is_large).isEmpty():
+    # A filter on the metadata is answered from the list of files, without a task for every few of them.
+    if not listed.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES).isEmpty():
         runs = numbered_lines(spark, paths, encoding, min_file_bytes=MAX_WHOLE_FILE_BYTES + 1, run_bytes=RUN_BYTES)
         records = records.unionByName(_records_of_runs(runs))
     return records.withColumn("file_id", F.col("file_name"))
@@ -219,8 +221,21 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", MISSING), field)
 
 
+def split_records(records: DataFrame) -> DataFrame:
+    """Records with their ``fields``, from which a layout can be inferred and then applied without splitting again.
+
+    An inferred layout rejects only records with the wrong number of fields, so only those keep their text.
+    """
+    text = F.when(F.size("fields") != F.size("header"), F.col("record"))
+    return _split(records).select("file_id", "file_name", "position", "header", "fields", text.alias("record"))
+
+
+def _split(records: DataFrame) -> DataFrame:
+    return records if "fields" in records.columns else records.withColumn("fields", _fields(F.col("record")))
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.where(F.col("position") > 0).withColumn("fields", _fields(F.col("record")))
+    return _split(records.where(F.col("position") > 0))
 
 
 def _text_of(name: Column) -> Column:
@@ -250,7 +265,8 @@ def parse_records(
         lost_date = is_filled & F.col("row")[snake_case(date_column)].isNull()
 
     names = F.lit(list(columns))
-    lacking = F.array_except(F.slice(names, 1, len(layout)), "header")
+    required = F.slice(names, 1, len(layout))
+    lacking = F.array_except(required, "header") if layout else required
     shape_problem = (
         F.when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", ")))
         .when(F.size("fields") != F.size("header"), "wrong number of fields")
@@ -269,7 +285,10 @@ def parse_records(
 
 
 def infer_types(records: DataFrame, by: Sequence[str] = (), types: Sequence[str] = tuple(TYPE_COUNTS)) -> DataFrame:
-    """Per column, how many values are ``filled``, how many fit each of ``types``, and the first that all fit."""
+    """Per column, how many values are ``filled``, how many fit each of ``types``, and the first that all fit.
+
+    The ``records``, and those that are ``ragged``, are counted under the first column of their file.
+    """
     is_complete = (F.col("position") > 0) & (F.size("fields") == F.size("header"))
     # Header lines and incomplete records give null values, so a column without any value is still listed.
     pairs = F.zip_with(
@@ -278,13 +297,17 @@ def infer_types(records: DataFrame, by: Sequence[str] = (), types: Sequence[str]
         lambda name, field: F.struct(name.alias("column_name"), _value(field).alias("value")),
     )
     cells = (
-        records.withColumn("fields", _fields(F.col("record")))
-        .select(*by, F.posexplode(pairs).alias("ordinal", "cell"))
-        .select(*by, "ordinal", "cell.*")
+        _split(records)
+        .withColumn("is_complete", is_complete)
+        .select(*by, "position", "is_complete", F.posexplode(pairs).alias("ordinal", "cell"))
+        .select(*by, "position", "is_complete", "ordinal", "cell.*")
     )
     value, filled = F.col("value"), F.col("filled")
+    starts_record = (F.col("position") > 0) & (F.col("ordinal") == 0)
     counts = cells.groupBy(*by, "column_name").agg(
         F.min("ordinal").alias("ordinal"),
+        F.count_if(starts_record).alias("records"),
+        F.count_if(starts_record & ~F.col("is_complete")).alias("ragged"),
         F.count(value).alias("filled"),
         *(F.count(typed_value(value, each, CSV_TIME)).alias(TYPE_COUNTS[each]) for each in types),
     )
@@ -292,9 +315,19 @@ def infer_types(records: DataFrame, by: Sequence[str] = (), types: Sequence[str]
     return counts.withColumn("inferred_type", F.coalesce(*fitting, F.lit("string")))
 
 
-def infer_layout(records: DataFrame, types: Sequence[str] = tuple(TYPE_COUNTS)) -> Layout:
+@dataclass(frozen=True)
+class Inference:
+    """An inferred ``layout``, the number of ``records`` seen, and how many had the wrong number of fields."""
+
+    layout: Layout
+    records: int
+    ragged: int
+
+
+def infer_layout(records: DataFrame, types: Sequence[str] = tuple(TYPE_COUNTS)) -> Inference:
     """The layout, of ``types`` and text, that fits every complete record of files with no known schema."""
     columns = collect_at_most(infer_types(records, types=types), MAX_COLUMNS, "CSV columns")
     if not columns:
         raise ValueError("The files have no header.")
-    return {row.column_name: row.inferred_type for row in sorted(columns, key=lambda row: row.ordinal)}
+    layout = {row.column_name: row.inferred_type for row in sorted(columns, key=lambda row: row.ordinal)}
+    return Inference(layout, sum(row.records for row in columns), sum(row.ragged for row in columns))

@@ -13,12 +13,12 @@ from hypothesis import strategies as st
 
 from askedbefore.execution import literal_rows
 from askedbefore.functions.parsing import ANY_TIME
-from askedbefore.plans.ingest import load_csv
+from askedbefore.plans.ingest import LoadReport, load_csv
 from askedbefore.sources import csv_files
 from askedbefore.sources.records import accepted, rejected, snake_case
 from askedbefore.sources.warehouse import Warehouse
 from tests import samples
-from tests.helpers import assert_same, moved_records, physical_plan, rows, session_settings
+from tests.helpers import assert_same, moved_records, physical_plan, read_records, rows, session_settings, stage_total
 
 HARD_FIELD = 'café, "quoted"\nnext\r\n\nline \\'
 
@@ -142,6 +142,37 @@ def test_without_a_schema_decimals_are_numbers_and_only_ragged_records_are_rejec
     assert rows(warehouse.table("tags").read()) == [(2, 2000.0, 1.0, "1"), (None, -1.5, 2.0**63, '5"')]
 
 
+def test_without_a_schema_each_file_is_read_once(spark, tmp_path):
+    count, folder, warehouse = 40, tmp_path / "files", Warehouse(spark, str(tmp_path / "warehouse"))
+    folder.mkdir()
+    for number in range(count):
+        (folder / f"{number}.csv").write_text(f"Id,Weight\n{number},0.5\nshort\n")
+    files, tasks = stage_total(spark, lambda: csv_files.records_of_files(spark, str(folder)), lambda s: s.numTasks())
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        report, read = read_records(spark, lambda: load_csv(files, warehouse, "votes", without_schema=True))
+    assert report == LoadReport({"Id": "bigint", "Weight": "double"}, 2 * count, count, 0)
+    assert count <= read < 2 * count
+    assert tasks <= 1
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [1000, 20])
+def test_without_a_schema_odd_files_and_rows_are_accounted_for(spark, tmp_path, monkeypatch, max_whole_file_bytes):
+    contents = ["", "\n", "Id,Tag,Unused\n", 'Id,Tag\n1,a\n1,a\n\nNA,""\n,\n2,"b\nc",d\n', "Tag,Id,Id\ne,3,4\nx\nx"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", max_whole_file_bytes)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    report = load_csv(csv_files.records_of_files(spark, f"{tmp_path}/*.csv"), warehouse, "tags", without_schema=True)
+    assert report == LoadReport({"Id": "bigint", "Tag": "string", "Unused": "string"}, 8, 3, 0)
+    stored = rows(warehouse.table("tags").read(), "id", "tag", "unused")
+    assert stored == [(1, "a", None), (1, "a", None), (3, "e", None), (None, None, None), (None, None, None)]
+    assert [(name.rpartition("/")[2], *rest) for name, *rest in rows(warehouse.quarantine("tags").read())] == [
+        ("3.csv", 5, '2,"b\nc",d', "wrong number of fields"),
+        ("4.csv", 2, "x", "wrong number of fields"),
+        ("4.csv", 3, "x", "wrong number of fields"),
+    ]
+
+
 @pytest.mark.parametrize("written, neighbour", [("20200102", "20200102"), ("2020-01-02 00:00:00", "oops")])
 def test_a_date_is_a_timestamp_whatever_the_other_rows_hold(spark, tmp_path, written, neighbour):
     (tmp_path / "a.csv").write_text(f"Id,Day\n1,{written}\n2,{neighbour}\n")
